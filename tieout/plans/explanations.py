@@ -1,0 +1,89 @@
+"""Tracing breaks to the ledger lines, lots and other breaks whose amounts would explain them."""
+
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tieout.fields import FIELD_MEASURES
+from tieout.functions.keys import fold_case
+from tieout.operators.filters import live_positions
+from tieout.operators.layout import stack_rows
+from tieout.operators.running import with_running_total
+from tieout.plans.answers import lines_behind
+from tieout.plans.breaks import BREAK_KEY, field_breaks
+from tieout.plans.comparisons import PORTFOLIO_PERIOD
+from tieout.plans.reports import DETAIL_ROW
+from tieout.sources.books import Books
+from tieout.sources.workspace import materialize
+
+CENT = Decimal("0.01")
+
+
+def break_ledger_lines(books: Books) -> DataFrame:
+    """The latest-run ledger lines behind every break."""
+    breaks = field_breaks(books).select(*BREAK_KEY, "difference")
+    return lines_behind(books, breaks).select(*breaks.columns, "major_product", *DETAIL_ROW.names)
+
+
+def field_measure() -> Column:
+    """The lot measure that the row's financial field is compared with; null for other fields."""
+    label = fold_case("financial_field")
+    return F.coalesce(
+        *[F.when(label == field.lower(), F.col(name)) for field, name in FIELD_MEASURES.items()]
+    )
+
+
+def lots_behind(books: Books, breaks: DataFrame) -> DataFrame:
+    """Each break with every live lot of its portfolio, and the lot's measure as ``value``."""
+    lots = live_positions(books.positions).withColumnRenamed("position_date", "period")
+    return lots.join(breaks, list(PORTFOLIO_PERIOD)).withColumn("value", field_measure())
+
+
+def break_single_causes(books: Books) -> DataFrame:
+    """The breaks for which one ledger line or one lot is within a cent of the whole difference."""
+    breaks = materialize(field_breaks(books).select(*BREAK_KEY, "difference"))
+    fits = F.abs(F.abs("value") - F.abs("difference")) < CENT
+    lines = lines_behind(books, breaks).where(fits).select(*breaks.columns, "account_number")
+    lots = lots_behind(books, breaks).where(fits).select(*breaks.columns, "lot_id")
+    return (
+        stack_rows([lines, lots])
+        .groupBy(*breaks.columns)
+        .agg(
+            F.count("account_number").alias("line_count"),
+            F.count("lot_id").alias("lot_count"),
+            F.min("account_number").alias("account_number"),
+            F.min("lot_id").alias("lot_id"),
+        )
+    )
+
+
+def offsetting_breaks(books: Books) -> DataFrame:
+    """Pairs of equal and opposite breaks, the mark of an amount posted to the wrong portfolio.
+
+    Among the breaks of one period, field and amount, the nth overstated portfolio pairs with the
+    nth understated one. That is linear in the breaks, however many share an amount.
+    """
+    group = ["period", "financial_field", "amount"]
+    is_over, portfolio = F.col("is_over"), F.col("portfolio_number")
+    breaks = field_breaks(books).select(
+        *BREAK_KEY, F.abs("difference").alias("amount"), (F.col("difference") > 0).alias("is_over")
+    )
+    return (
+        with_running_total(breaks, [*group, "is_over"], [portfolio], F.lit(1))
+        .groupBy(*group, "running_total")
+        .agg(
+            F.max(F.when(is_over, portfolio)).alias("over_portfolio"),
+            F.max(F.when(~is_over, portfolio)).alias("under_portfolio"),
+            (F.max("group_total") == 1).alias("is_unambiguous"),
+        )
+        .dropna(subset=["over_portfolio", "under_portfolio"])
+        .select(
+            "period",
+            "financial_field",
+            "over_portfolio",
+            "under_portfolio",
+            "amount",
+            "is_unambiguous",
+        )
+    )
