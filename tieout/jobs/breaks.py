@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.models import patterns, persistence
-from tieout.plans import breaks, explanations
+from tieout.plans import breaks, combinations, explanations, root_causes
 from tieout.sources.books import Books
 
 
@@ -47,6 +47,16 @@ def break_single_causes(spark: SparkSession, data: str) -> DataFrame:
     return explanations.break_single_causes(Books.open(spark, data))
 
 
+def break_item_combinations(spark: SparkSession, data: str) -> DataFrame:
+    """Explain the other breaks by a small set of lines and lots that closes the gap."""
+    return combinations.break_item_combinations(Books.open(spark, data))
+
+
+def break_root_causes(spark: SparkSession, data: str) -> DataFrame:
+    """Assign each break its likely root cause and the team that should work on it."""
+    return root_causes.break_root_causes(Books.open(spark, data))
+
+
 def offsetting_breaks(spark: SparkSession, data: str) -> DataFrame:
     """Pair equal and opposite breaks across portfolios."""
     return explanations.offsetting_breaks(Books.open(spark, data))

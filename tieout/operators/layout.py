@@ -38,6 +38,8 @@ def stack_rows(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
-def order_by_portfolio(summary: DataFrame) -> DataFrame:
-    """Sort summary rows by portfolio number, nulls last, then by product and currency."""
-    return summary.orderBy(F.asc_nulls_last("portfolio_number"), "major_product", "currency")
+def order_by_portfolio(
+    rows: DataFrame, then_by: Sequence[str] = ("major_product", "currency")
+) -> DataFrame:
+    """Sort rows by portfolio number, nulls last."""
+    return rows.orderBy(F.asc_nulls_last("portfolio_number"), *then_by)

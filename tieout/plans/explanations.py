@@ -26,6 +26,11 @@ def break_ledger_lines(books: Books) -> DataFrame:
     return lines_behind(books, breaks).select(*breaks.columns, "major_product", *DETAIL_ROW.names)
 
 
+def has_measure() -> Column:
+    """Whether the row's financial field is, ignoring case, one that the holdings have a measure for."""
+    return fold_case("financial_field").isin([field.lower() for field in FIELD_MEASURES])
+
+
 def field_measure() -> Column:
     """The lot measure that the row's financial field is compared with; null for other fields."""
     label = fold_case("financial_field")
@@ -42,7 +47,12 @@ def lots_behind(books: Books, breaks: DataFrame) -> DataFrame:
 
 def break_single_causes(books: Books) -> DataFrame:
     """The breaks for which one ledger line or one lot is within a cent of the whole difference."""
-    breaks = materialize(field_breaks(books).select(*BREAK_KEY, "difference"))
+    return single_causes(books, materialize(field_breaks(books).select(*BREAK_KEY, "difference")))
+
+
+def single_causes(books: Books, breaks: DataFrame) -> DataFrame:
+    """Those of the breaks that a line or lot fits, with how many do and the first of each."""
+    breaks = breaks.select(*BREAK_KEY, "difference")
     fits = F.abs(F.abs("value") - F.abs("difference")) < CENT
     lines = lines_behind(books, breaks).where(fits).select(*breaks.columns, "account_number")
     lots = lots_behind(books, breaks).where(fits).select(*breaks.columns, "lot_id")
