@@ -9,64 +9,64 @@ from tieout.sources.books import Books
 
 def break_scorecard(spark: SparkSession, data: str) -> DataFrame:
     """Show per period and field how much of the book ties and how large the breaks are."""
-    return breaks.break_scorecard(Books.open(spark, data))
+    return breaks.break_scorecard(Books.open(spark, data).preload())
 
 
 def top_breaks(spark: SparkSession, data: str, count: int = 25) -> DataFrame:
     """List each period's largest breaks as the work queue for the close."""
-    return breaks.top_breaks(Books.open(spark, data), count)
+    return breaks.top_breaks(Books.open(spark, data).preload(), count)
 
 
 def break_aging(spark: SparkSession, data: str) -> DataFrame:
     """Report for how many closes each break has stayed open."""
-    return breaks.break_aging(Books.open(spark, data))
+    return breaks.break_aging(Books.open(spark, data).preload())
 
 
 def break_rollforward(spark: SparkSession, data: str) -> DataFrame:
     """Roll the open breaks forward from close to close: new, cleared and carried."""
-    return breaks.break_rollforward(Books.open(spark, data))
+    return breaks.break_rollforward(Books.open(spark, data).preload())
 
 
 def break_size_quantiles(spark: SparkSession, data: str) -> DataFrame:
     """Estimate break size quantiles per period and field, to set materiality thresholds."""
-    return breaks.break_size_quantiles(Books.open(spark, data))
+    return breaks.break_size_quantiles(Books.open(spark, data).preload())
 
 
 def masked_sign_mismatches(spark: SparkSession, data: str) -> DataFrame:
     """Find totals that tie only because the comparison ignores signs."""
-    return breaks.masked_sign_mismatches(Books.open(spark, data))
+    return breaks.masked_sign_mismatches(Books.open(spark, data).preload())
 
 
 def break_ledger_lines(spark: SparkSession, data: str) -> DataFrame:
     """List the ledger lines behind every break."""
-    return explanations.break_ledger_lines(Books.open(spark, data))
+    return explanations.break_ledger_lines(Books.open(spark, data).preload())
 
 
 def break_single_causes(spark: SparkSession, data: str) -> DataFrame:
     """Find breaks that one ledger line or one lot would explain."""
-    return explanations.break_single_causes(Books.open(spark, data))
+    return explanations.break_single_causes(Books.open(spark, data).preload())
 
 
 def break_item_combinations(spark: SparkSession, data: str) -> DataFrame:
     """Explain the other breaks by a small set of lines and lots that closes the gap."""
-    return combinations.break_item_combinations(Books.open(spark, data))
+    return combinations.break_item_combinations(Books.open(spark, data).preload())
 
 
 def break_root_causes(spark: SparkSession, data: str) -> DataFrame:
     """Assign each break its likely root cause and the team that should work on it."""
-    return root_causes.break_root_causes(Books.open(spark, data))
+    return root_causes.break_root_causes(Books.open(spark, data).preload())
 
 
 def offsetting_breaks(spark: SparkSession, data: str) -> DataFrame:
     """Pair equal and opposite breaks across portfolios."""
-    return explanations.offsetting_breaks(Books.open(spark, data))
+    return explanations.offsetting_breaks(Books.open(spark, data).preload())
 
 
 def break_persistence_forecast(spark: SparkSession, data: str) -> DataFrame:
     """Predict which breaks will still be open at the next close."""
-    return persistence.break_persistence_forecast(Books.open(spark, data))
+    return persistence.break_persistence_forecast(Books.open(spark, data).preload())
 
 
 def break_pattern_clusters(spark: SparkSession, data: str, clusters: int = 8) -> DataFrame:
     """Group portfolios by which fields break how often."""
-    return patterns.break_pattern_clusters(Books.open(spark, data), clusters)
+    return patterns.break_pattern_clusters(Books.open(spark, data).preload(), clusters)

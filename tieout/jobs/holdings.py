@@ -13,7 +13,7 @@ def currency_measure_totals(spark: SparkSession, data: str) -> DataFrame:
 
 def unreconciled_positions(spark: SparkSession, data: str) -> DataFrame:
     """List live holdings that the summary never shows, and say why."""
-    return holdings.unreconciled_positions(Books.open(spark, data))
+    return holdings.unreconciled_positions(Books.open(spark, data).preload())
 
 
 def live_flag_audit(spark: SparkSession, data: str) -> DataFrame:
@@ -33,5 +33,5 @@ def distinct_lot_estimates(spark: SparkSession, data: str) -> DataFrame:
 
 def correction_impact(spark: SparkSession, data: str) -> DataFrame:
     """Preview which breaks the pending lot corrections would clear, open or change."""
-    books = Books.open(spark, data)
+    books = Books.open(spark, data).preload()
     return corrections.correction_impact(books, books.table("position_corrections"))

@@ -9,7 +9,7 @@ from tieout.sources.books import Books
 
 def read_sources(spark: SparkSession, data: str) -> DataFrame:
     """Read the four sources against their declared schemas and show how complete they are."""
-    books = Books.open(spark, data)
+    books = Books.open(spark, data).preload()
     return quality.profile_columns(
         ledger=books.ledger,
         positions=books.positions,

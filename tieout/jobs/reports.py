@@ -18,7 +18,7 @@ def drill_down(
     today: date | None = TODAY,
 ) -> DataFrame:
     """Answer one call with the summary, the field comparison, the ledger lines or a failure."""
-    return calls.drill_down(Books.open(spark, data), portfolio, date_text, field, today)
+    return calls.drill_down(Books.open(spark, data).preload(), portfolio, date_text, field, today)
 
 
 def portfolio_reconciliation(
@@ -29,7 +29,7 @@ def portfolio_reconciliation(
     require_run: bool = False,
 ) -> DataFrame:
     """Compare the gross ledger and holdings totals of every portfolio for one period."""
-    return calls.portfolio_reconciliation(Books.open(spark, data), date_text, today, require_run)
+    return calls.portfolio_reconciliation(Books.open(spark, data).preload(), date_text, today, require_run)
 
 
 def field_reconciliation(
@@ -41,7 +41,7 @@ def field_reconciliation(
     require_run: bool = False,
 ) -> DataFrame:
     """Compare ledger and holdings per financial field for one portfolio and period."""
-    books = Books.open(spark, data)
+    books = Books.open(spark, data).preload()
     return calls.field_reconciliation(books, portfolio, date_text, today, require_run)
 
 
@@ -100,34 +100,34 @@ def current_portfolio_reconciliation(
     spark: SparkSession, data: str, today: date | None = PERIOD
 ) -> DataFrame:
     """Compare today's gross totals for every portfolio, over all runs."""
-    return reports.current_portfolio_reconciliation(Books.open(spark, data), today)
+    return reports.current_portfolio_reconciliation(Books.open(spark, data).preload(), today)
 
 
 def portfolio_reconciliation_history(spark: SparkSession, data: str) -> DataFrame:
     """Compare the gross totals of every portfolio for every period."""
-    return history.portfolio_reconciliation_history(Books.open(spark, data))
+    return history.portfolio_reconciliation_history(Books.open(spark, data).preload())
 
 
 def field_reconciliation_history(spark: SparkSession, data: str) -> DataFrame:
     """Compare every portfolio field by field for every period."""
-    return history.field_reconciliation_history(Books.open(spark, data))
+    return history.field_reconciliation_history(Books.open(spark, data).preload())
 
 
 def reconciliation_as_of(
     spark: SparkSession, data: str, moment: datetime = FIRST_CUTOFF
 ) -> DataFrame:
     """Reproduce the summary history as the books stood at an earlier moment."""
-    return history.reconciliation_as_of(Books.open(spark, data), moment)
+    return history.reconciliation_as_of(Books.open(spark, data).preload(), moment)
 
 
 def reconciliation_by_run(spark: SparkSession, data: str) -> DataFrame:
     """Show whether each ledger reload brought the books closer to the holdings."""
-    return history.reconciliation_by_run(Books.open(spark, data))
+    return history.reconciliation_by_run(Books.open(spark, data).preload())
 
 
 def summary_field_bridge(spark: SparkSession, data: str) -> DataFrame:
     """Explain why a portfolio that ties field by field still differs in the summary."""
-    return history.summary_field_bridge(Books.open(spark, data))
+    return history.summary_field_bridge(Books.open(spark, data).preload())
 
 
 def reconciliation_groups(spark: SparkSession, data: str) -> DataFrame:
@@ -137,4 +137,4 @@ def reconciliation_groups(spark: SparkSession, data: str) -> DataFrame:
 
 def group_reconciliation(spark: SparkSession, data: str) -> DataFrame:
     """Compare ledger and holdings per group of linked portfolios."""
-    return groups.group_reconciliation(Books.open(spark, data))
+    return groups.group_reconciliation(Books.open(spark, data).preload())

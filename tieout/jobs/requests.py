@@ -51,7 +51,7 @@ def serve_drill_requests(
     spark: SparkSession, data: str, store_dir: str | None = None, today: date | None = TODAY
 ) -> DataFrame:
     """Answer all unserved drill-down requests, store the answers and return each outcome."""
-    books = Books.open(spark, data)
+    books = Books.open(spark, data).preload()
     store_dir = store_dir or new_folder(spark, "answers")
     return serve_requests(books, books.table("requests"), store_dir, today)
 
@@ -64,7 +64,7 @@ def answer_detail_requests(spark: SparkSession, data: str, today: date | None =
 
 def answer_field_requests(spark: SparkSession, data: str, today: date | None = TODAY) -> DataFrame:
     """Answer every field-level request with its portfolio's comparison per field."""
-    books = Books.open(spark, data)
+    books = Books.open(spark, data).preload()
     return answers.answer_field_requests(books, books.table("requests"), today)
 
 

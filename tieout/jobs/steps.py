@@ -107,7 +107,7 @@ def known_portfolios_only(spark: SparkSession, data: str) -> DataFrame:
 
 def match_fields(spark: SparkSession, data: str) -> DataFrame:
     """Show the unrounded ledger and holdings totals that meet per field, null where one lacks."""
-    books = Books.open(spark, data)
+    books = Books.open(spark, data).preload()
     holdings = comparisons.holdings_by_portfolio(books.positions)
     fields = layout.measures_to_fields(holdings, PORTFOLIO_PERIOD)
     return _widened(joins.match_fields(latest_ledger_by_field(books), fields, PORTFOLIO_PERIOD))

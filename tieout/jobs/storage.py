@@ -54,7 +54,7 @@ def refresh_reconciliation(
     cutoffs: Sequence[datetime] = (FIRST_CUTOFF,),
 ) -> DataFrame:
     """Bring the stored summary history up to date, committing at each cutoff."""
-    books = Books.open(spark, data)
+    books = Books.open(spark, data).preload()
     store_dir = store_dir or new_folder(spark, "history")
     for cutoff in (*sorted(cutoffs), None):
         stored_history.refresh_history(books, store_dir, before=cutoff)
@@ -70,5 +70,5 @@ def period_close_pack(
     require_run: bool = False,
 ) -> DataFrame:
     """Write all three drill-down levels of a period and return the sign-off index."""
-    books, output_dir = Books.open(spark, data), output_dir or new_folder(spark, "close-packs")
+    books, output_dir = Books.open(spark, data).preload(), output_dir or new_folder(spark, "close-packs")
     return close_pack.write_close_pack(books, date_text, output_dir, today, require_run)

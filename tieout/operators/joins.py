@@ -5,9 +5,9 @@ table has a known size, so neither is hinted: Spark broadcasts one while it meas
 ``spark.sql.autoBroadcastJoinThreshold``, and beyond that shuffles and splits hot keys adaptively.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.keys import fold_case, trim_key
@@ -40,21 +40,28 @@ def listed_portfolios(portfolios: DataFrame) -> DataFrame:
 
 def known_portfolios_only(holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
     """The holdings whose portfolio the map lists in exactly that spelling, never repeated."""
-    return holdings.join(portfolios, "portfolio_number", "left_semi")
+    listed = listed_portfolios(portfolios)
+    return join_on_hot_key(holdings, listed, "portfolio_number", how="left_semi")
 
 
 def match_fields(ledger: DataFrame, holdings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Pair totals on ``keys`` and the field, ignoring case, and keep the unpaired of both sides.
 
-    The result shows the ledger's spelling of the field where there is one.
+    The holdings' fields are in lower case. The result shows the ledger's spelling if there is one.
     """
-    paired = _join_loosely(ledger, holdings, keys, "financial_field", fold_case, "full")
-    return paired.withColumn("financial_field", F.coalesce("financial_field", "_held")).drop("_held")
+    booked = ledger.withColumn("_label", fold_case("financial_field"))
+    held = holdings.withColumnRenamed("financial_field", "_label")
+    # Keys run from coarse to fine, and the join sorts faster with the finest first.
+    paired = booked.join(held, [*reversed(keys), "_label"], "full")
+    return paired.withColumn("financial_field", F.coalesce("financial_field", "_label")).drop("_label")
 
 
 def match_portfolios(ledger: DataFrame, holdings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Pair totals on ``keys`` and the trimmed portfolio number, and keep unpaired ledger totals."""
-    return _join_loosely(ledger, holdings, keys, "portfolio_number", trim_key, "left").drop("_held")
+    trimmed = trim_key("portfolio_number")
+    held = holdings.withColumn("_trimmed", trimmed).drop("portfolio_number")
+    paired = ledger.withColumn("_trimmed", trimmed).join(held, ["_trimmed", *keys], "left")
+    return paired.drop("_trimmed")
 
 
 def join_on_hot_key(
@@ -81,16 +88,3 @@ def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     """
     kept = materialize(rows)
     return F.broadcast(kept) if kept.count() <= limit else kept
-
-
-def _join_loosely(
-    ledger: DataFrame,
-    holdings: DataFrame,
-    keys: Sequence[str],
-    column: str,
-    loosen: Callable[[str], Column],
-    how: str,
-) -> DataFrame:
-    left = ledger.withColumn("_loose", loosen(column))
-    right = holdings.withColumn("_loose", loosen(column)).withColumnRenamed(column, "_held")
-    return left.join(right, [*keys, "_loose"], how).drop("_loose")

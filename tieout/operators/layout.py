@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 from tieout.fields import FIELD_MEASURES
 
 
-def report_columns(rows: DataFrame, *kept: str, **labelled: Column | str) -> DataFrame:
-    """Select the ``kept`` columns, then columns or expressions under new labels."""
-    return rows.select(
-        *kept,
-        *[
-            (F.col(value) if isinstance(value, str) else value).alias(label)
-            for label, value in labelled.items()
-        ],
-    )
+def report_columns(rows: DataFrame, *names: str, **labelled: Column | str) -> DataFrame:
+    """Select ``names`` in order, then any other labels. A label renames a column or adds one."""
+    sources = {name: F.col(name) for name in names} | {
+        label: F.col(value) if isinstance(value, str) else value for label, value in labelled.items()
+    }
+    return rows.select([source.alias(name) for name, source in sources.items()])
 
 
 def measures_to_fields(

@@ -37,6 +37,11 @@ def latest_runs(ledger: DataFrame) -> DataFrame:
     return highest.where(F.col("run_id") >= LOWEST_RUN_ID)
 
 
+def collect_latest_runs(ledger: DataFrame) -> dict[date, int]:
+    """:func:`latest_runs` as a mapping, for jobs that pin the runs over several writes."""
+    return dict(latest_runs(ledger).collect())
+
+
 def latest_run_per_period(ledger: DataFrame) -> DataFrame:
     """The lines of every period's latest run. The lines themselves are not shuffled."""
     return ledger.join(F.broadcast(latest_runs(ledger)), list(RUN), "left_semi")

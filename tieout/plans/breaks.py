@@ -14,6 +14,7 @@ from tieout.sources.books import Books
 from tieout.sources.workspace import materialize
 
 BREAK_KEY = ("period", "portfolio_number", "financial_field")
+BREAK_COLUMNS = (*BREAK_KEY, "ledger_total", "position_total", "difference")
 SERIES = ("portfolio_number", "financial_field")
 
 # The quantile sketch places an estimate within 1/SKETCH_ACCURACY of the wanted rank.

@@ -11,12 +11,16 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tieout.operators.filters import for_keys
 from tieout.operators.runs import max_run
 from tieout.plans import reports
 from tieout.plans.requests import FAILED, NO_RUN, normalize_periods, validate_dates
 from tieout.sources.books import Books
 
+MOST_NAMED_PRODUCTS = 200
+
 
 @dataclass(frozen=True)
 class CheckedCall:
@@ -85,7 +89,8 @@ def field_reconciliation(
     call = check_call(books, date_text, today, require_run)
     if call.reason:
         return failure_row(books.spark, call.reason)
-    return reports.field_reconciliation(books, portfolio, call.period, call.run_id)
+    own_books = _only_products_of(books, portfolio)
+    return reports.field_reconciliation(own_books, portfolio, call.period, call.run_id)
 
 
 def account_detail(
@@ -100,7 +105,8 @@ def account_detail(
     call = check_call(books, date_text, today, require_run)
     if call.reason:
         return failure_row(books.spark, call.reason)
-    return reports.account_detail(books, portfolio, call.period, field, call.run_id)
+    own_books = _only_products_of(books, portfolio)
+    return reports.account_detail(own_books, portfolio, call.period, field, call.run_id)
 
 
 def portfolio_balance(
@@ -114,7 +120,8 @@ def portfolio_balance(
     call = check_call(books, date_text, today, require_run)
     if call.reason:
         return failure_row(books.spark, call.reason)
-    return reports.portfolio_balance(books, portfolio, call.period, call.run_id)
+    own_books = _only_products_of(books, portfolio)
+    return reports.portfolio_balance(own_books, portfolio, call.period, call.run_id)
 
 
 def account_lookup(books: Books, account: str | None, date_text: str | None) -> DataFrame:
@@ -133,5 +140,18 @@ def portfolio_totals(books: Books, date_text: str | None) -> DataFrame:
     return reports.portfolio_totals(books, checked.period)
 
 
+def _only_products_of(books: Books, portfolio: str | None) -> Books:
+    """Name the portfolio's products in the ledger scan, once the run has been chosen over all.
+
+    Spark cannot foresee that one portfolio is a tiny part of a large map, and would shuffle the
+    whole run to join it. A portfolio with too many products to name is left to that join.
+    """
+    listings = for_keys(books.portfolios, portfolio_number=portfolio).select("major_product")
+    products = [product for (product,) in listings.take(MOST_NAMED_PRODUCTS + 1)]
+    if len(products) > MOST_NAMED_PRODUCTS:
+        return books
+    return books.replace(ledger=books.ledger.where(F.col("major_product").isin(products)))
+
+
 def _one_request(spark: SparkSession, date_text: str | None) -> DataFrame:
     return spark.sql("VALUES (CAST(? AS STRING)) AS request(date_text)", [date_text])

@@ -1,9 +1,9 @@
 """Explain the breaks that no single counted line or lot explains by a small set of them.
 
 An *item* is a line or lot that could be removed from a break's totals, or one nearby that could
-be added to them. Items that are wrong on their face (surplus copies, lots that lost their flag or
-whose portfolio is mistyped) are *suspects*. A set is one or two *parts*, where a part is a single
-item or all of the break's suspects together.
+be added to them. Items that are wrong on their face are *suspects*: surplus copies, lots that lost
+their live flag and lots under a mistyped portfolio. Any other item is a *guess*. A set is one or
+two *parts*, where a part is a single item or all of the break's suspects together.
 
 Every such set is considered, for breaks of any size. Pairs are never enumerated: each part looks
 up the amount that would complete it through an equality join, so the work is linear in the items
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import fill_missing
 from tieout.functions.keys import fold_case
+from tieout.operators.joins import join_on_hot_key
 from tieout.operators.layout import stack_rows
-from tieout.plans.breaks import BREAK_KEY, field_breaks
-from tieout.plans.evidence import nearby_lines, nearby_lots
+from tieout.plans.breaks import BREAK_COLUMNS, BREAK_KEY
+from tieout.plans.evidence import nearby_lines, nearby_lots, numbered_breaks
 from tieout.plans.explanations import CENT, single_causes
 from tieout.schemas import TOTAL
 from tieout.sources.books import Books
@@ -25,141 +26,158 @@ from tieout.sources.workspace import materialize
 
 ITEM_COLUMNS = ("item_type", "action", "account_number", "major_product", "lot_id", "amount")
 
-# The name of the part that stands for all suspects of a break.
-SUSPECTS = "suspects"
+# The part that stands for all suspects of a break. An item's own part is a hash of the item.
+ALL_SUSPECTS = 0
 
 
 def break_item_combinations(books: Books) -> DataFrame:
     """One row per item of each remaining break's best set, or one empty row if it has none.
 
-    Carrying out every item's ``action`` with its ``amount`` leaves ``residual``, which is under a
-    cent. The best set has the fewest items that are not suspects, then the fewest in all. A set
-    that merely empties both sides explains nothing and is passed over.
+    Carrying out every item's ``action`` with its ``amount`` leaves the two sides ``residual``
+    apart, which is under a cent. The best set has the fewest guesses, then the fewest items.
     """
-    breaks = materialize(field_breaks(books))
+    breaks = numbered_breaks(books)
     remaining = materialize(breaks.join(single_causes(books, breaks), list(BREAK_KEY), "left_anti"))
-    items = materialize(_items(books, remaining))
+    items = _items(books, remaining)
     best = _best_sets(_closing_sets(_parts(items)))
     is_member = F.array_contains("parts", F.col("part")) | (
-        F.col("is_suspect") & F.array_contains("parts", SUSPECTS)
+        F.col("is_suspect") & F.array_contains("parts", ALL_SUSPECTS)
+    )
+    members = join_on_hot_key(items, best, "break_id").where(is_member)
+    return remaining.join(members, "break_id", "left").select(
+        *BREAK_COLUMNS, fill_missing("item_count").alias("item_count"), "residual", *ITEM_COLUMNS
     )
-    members = items.join(best, list(BREAK_KEY)).where(is_member)
-    chosen = members.select(*BREAK_KEY, "item_count", "residual", *ITEM_COLUMNS)
-    return remaining.join(chosen, list(BREAK_KEY), "left").fillna({"item_count": 0})
 
 
 def _items(books: Books, breaks: DataFrame) -> DataFrame:
-    """Each break's items, with the ``change`` that each makes to its own side's total."""
-    times_counted = F.col("copies") * F.col("repeats")
+    """Each break's signed ``gap``, and its items with the ``shift`` that each gives to that gap."""
+    ledger, holdings = F.col("ledger_total"), F.col("position_total")
+    # Where a side is empty and shows no sign, the ledger is taken to book income as a credit.
+    signs = F.signum(ledger) * F.signum(holdings)
+    is_opposite = (signs < 0) | ((signs == 0) & fold_case("financial_field").endswith("income"))
+    sided = breaks.select(
+        "break_id",
+        *BREAK_KEY,
+        "measure",
+        is_opposite.alias("is_opposite"),
+        (ledger + _signed(holdings, is_opposite)).alias("gap"),
+        ledger,
+        holdings,
+    )
+    amount, is_line = F.col("amount"), F.col("item_type") == "line"
+    change = _signed(amount, F.col("action") == "add")
+    own_side = F.when(is_line, ledger).otherwise(holdings)
+    items = materialize(
+        stack_rows([_line_items(books, sided), _lot_items(books, sided)])
+        .where(amount != 0)
+        .select(
+            "break_id",
+            "gap",
+            *ITEM_COLUMNS,
+            "is_suspect",
+            F.xxhash64(*ITEM_COLUMNS).alias("part"),
+            _signed(change, is_line | F.col("is_opposite")).alias("shift"),
+            (F.abs(own_side + change) < CENT).alias("empties_side"),
+        )
+    )
+    # A left-out row can be reached in more than one way, but may be added only once.
+    is_added = F.col("action") == "add"
+    return stack_rows([items.where(~is_added), items.where(is_added).distinct()])
+
+
+def _line_items(books: Books, breaks: DataFrame) -> DataFrame:
     is_counted = F.col("left_out").isNull()
-    lines = nearby_lines(books, breaks).withColumns(
+    surplus_copies = F.when(is_counted, F.col("copies") * F.col("repeats") - 1).otherwise(0)
+    return nearby_lines(books, breaks).withColumns(
         {
             "item_type": F.lit("line"),
-            "is_added": ~is_counted,
-            "is_suspect": is_counted & (times_counted > 1),
-            "amount": F.col("amount") * F.greatest(F.when(is_counted, times_counted - 1), F.lit(1)),
+            "action": F.when(is_counted, "remove").otherwise("add"),
+            "is_suspect": surplus_copies > 0,
+            "amount": (F.col("amount") * F.greatest(surplus_copies, F.lit(1))).cast(TOTAL),
         }
     )
-    live_count = F.col("live_count")
-    lots = nearby_lots(books, breaks).withColumns(
+
+
+def _lot_items(books: Books, breaks: DataFrame) -> DataFrame:
+    live_count, is_stray = F.col("live_count"), F.col("is_stray")
+    amount = (
+        F.when(live_count == 0, F.col("newest_other"))
+        .when(is_stray | (live_count == 1), F.col("newest_live"))
+        .otherwise(F.col("live_total") - fill_missing("newest_live"))
+    )
+    return nearby_lots(books, breaks).withColumns(
         {
             "item_type": F.lit("lot"),
-            "is_added": F.col("is_stray") | (live_count == 0),
-            "is_suspect": F.col("is_stray") | (live_count != 1),
-            "amount": F.when(live_count == 0, F.col("newest_other"))
-            .when(F.col("is_stray") | (live_count == 1), F.col("newest_live"))
-            .otherwise(F.col("live_total") - fill_missing("newest_live")),
+            "action": F.when(is_stray | (live_count == 0), "add").otherwise("remove"),
+            "is_suspect": is_stray | (live_count != 1),
+            "amount": amount.cast(TOTAL),
         }
     )
-    action = F.when(F.col("is_added"), "add").otherwise("remove")
-    return (
-        stack_rows([lines, lots])
-        .where(F.col("amount") != 0)
-        .withColumns({"action": action, "amount": F.col("amount").cast(TOTAL)})
-        .select(*breaks.columns, *ITEM_COLUMNS, "is_suspect")
-        .distinct()
-        .withColumn("part", F.concat_ws("|", *ITEM_COLUMNS))
-    )
+
+
+def _signed(amount: Column, is_positive: Column) -> Column:
+    return F.when(is_positive, amount).otherwise(-amount)
 
 
 def _parts(items: DataFrame) -> DataFrame:
-    """The parts of each break, with the ``shift`` that each gives to its signed ``gap``."""
-    change = F.when(F.col("action") == "add", F.col("amount")).otherwise(-F.col("amount"))
-    is_line, is_suspect = F.col("item_type") == "line", F.col("is_suspect")
-    totals = [*BREAK_KEY, "ledger_total", "position_total"]
-    singles = items.select(
-        *totals,
-        "part",
-        F.lit(1).alias("item_count"),
-        (~is_suspect).cast("int").alias("guesses"),
-        F.when(is_line, change).otherwise(0).alias("ledger_change"),
-        F.when(is_line, 0).otherwise(change).alias("holdings_change"),
+    """The parts of each break. Items that shift it alike are one row, naming up to two of them."""
+    guesses = (~F.col("is_suspect")).cast("int").alias("guesses")
+    singles = (
+        items.groupBy("break_id", "gap", "shift", "empties_side", guesses)
+        .agg(F.min("part").alias("part"), F.max("part").alias("twin"))
+        .withColumn("item_count", F.lit(1))
     )
-    sums = ["item_count", "guesses", "ledger_change", "holdings_change"]
     bundles = (
-        singles.where(F.col("guesses") == 0)
-        .groupBy(totals)
-        .agg(F.lit(SUSPECTS).alias("part"), *[F.sum(name).alias(name) for name in sums])
+        items.where("is_suspect")
+        .groupBy("break_id", "gap")
+        .agg(F.sum("shift").alias("shift"), F.count("*").alias("item_count"))
         .where(F.col("item_count") > 1)
+        .withColumns({"guesses": F.lit(0), "part": F.lit(ALL_SUSPECTS), "twin": F.lit(ALL_SUSPECTS)})
     )
-    return stack_rows([singles, bundles]).withColumns(
-        {
-            "gap": _signed_gap("ledger_total", "position_total"),
-            "shift": _signed_gap("ledger_change", "holdings_change"),
-        }
-    )
-
-
-def _signed_gap(ledger: str, holdings: str) -> Column:
-    """Ledger less holdings, or plus where the ledger shows this field with the opposite sign."""
-    signs = F.signum("ledger_total") * F.signum("position_total")
-    is_credit_field = fold_case("financial_field").endswith("income")
-    is_opposite = (signs < 0) | ((signs == 0) & is_credit_field)
-    return F.col(ledger) + F.when(is_opposite, F.col(holdings)).otherwise(-F.col(holdings))
+    return materialize(stack_rows([singles, bundles]))
 
 
 def _closing_sets(parts: DataFrame) -> DataFrame:
     """The single parts and the pairs of parts whose shifts cancel the gap to within a cent."""
-    gap, shift = F.col("gap"), F.col("shift")
-    alone = parts.where(F.abs(gap + shift) < CENT).withColumn("parts", F.array("part"))
-
-    # Parts alike in every figure are interchangeable, and a pair needs at most two of them.
-    sums = ["item_count", "guesses", "ledger_change", "holdings_change"]
-    alike = Window.partitionBy(*sums, *BREAK_KEY).orderBy("part")
-    unlike = parts.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= 2)
-
-    # The smaller part of a pair looks for the larger one in the three cents where it can lie.
-    lacking = F.floor((-gap - shift) * 100)
-    smaller = unlike.where(2 * shift < CENT - gap).withColumn(
-        "cents", F.explode(F.array(lacking - 1, lacking, lacking + 1))
+    shift, left_over = F.col("shift"), F.col("gap") + F.col("shift")
+    alone = parts.withColumns({"parts": F.array("part"), "residual": F.abs(left_over)})
+
+    # In bands of two cents, the amounts that complete a part lie in one band or the next.
+    def band(amount: Column) -> Column:
+        return F.floor(amount * 50)
+
+    first_band = band(-left_over - CENT)
+    smaller = parts.where(left_over + shift < CENT).withColumn(
+        "band", F.explode(F.array(first_band, first_band + 1))
     )
-    larger = unlike.where(2 * shift > -CENT - gap).select(
-        *BREAK_KEY, F.floor(shift * 100).alias("cents"), F.struct("part", "shift", *sums).alias("other")
+    larger = parts.where(left_over + shift > -CENT).select(
+        "break_id",
+        band(shift).alias("band"),
+        F.struct("twin", "shift", "guesses", "item_count", "empties_side").alias("other"),
     )
-    both = F.array("part", "other.part")
-    overlap = F.array_contains(both, SUSPECTS) & (F.col("guesses") + F.col("other.guesses") == 0)
     pairs = (
-        smaller.join(larger, ["cents", *BREAK_KEY])
-        .where(F.abs(gap + shift + F.col("other.shift")) < CENT)
-        .where((F.col("part") != F.col("other.part")) & ~overlap)
+        smaller.join(larger, ["break_id", "band"])
+        .where(F.col("part") != F.col("other.twin"))
         .withColumns(
-            {"parts": F.sort_array(both), **{name: F.col(name) + F.col(f"other.{name}") for name in sums}}
+            {
+                "parts": F.sort_array(F.array("part", "other.twin")),
+                "residual": F.abs(left_over + F.col("other.shift")),
+                "guesses": F.col("guesses") + F.col("other.guesses"),
+                "item_count": F.col("item_count") + F.col("other.item_count"),
+            }
         )
     )
-    return stack_rows([alone, pairs.select(alone.columns)])
+    counts_a_suspect_twice = F.array_contains("parts", ALL_SUSPECTS) & (F.col("guesses") == 0)
+    # Taking everything off both sides closes any gap and explains none.
+    empties_both = fill_missing(F.col("empties_side") & F.col("other.empties_side"), False)
+    sets = stack_rows([alone, pairs.where(~counts_a_suspect_twice & ~empties_both)])
+    return sets.where(F.col("residual") < CENT)
 
 
 def _best_sets(sets: DataFrame) -> DataFrame:
-    ledger = F.abs(F.col("ledger_total") + F.col("ledger_change"))
-    holdings = F.abs(F.col("position_total") + F.col("holdings_change"))
-    had_both_sides = (F.col("ledger_total") != 0) & (F.col("position_total") != 0)
-    best_first = Window.partitionBy(*BREAK_KEY).orderBy(
-        "guesses", "item_count", F.abs("residual"), "parts"
-    )
+    best_first = Window.partitionBy("break_id").orderBy("guesses", "item_count", "residual", "parts")
     return (
-        sets.where(~(had_both_sides & (ledger < CENT)))
-        .withColumn("residual", (ledger - holdings).cast(TOTAL))
-        .withColumn("place", F.row_number().over(best_first))
+        sets.withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") == 1)
-        .select(*BREAK_KEY, "parts", "item_count", "residual")
+        .select("break_id", "parts", "item_count", F.col("residual").cast(TOTAL))
     )

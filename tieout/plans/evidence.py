@@ -3,14 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import fill_missing
+from tieout.fields import COMPARED_MEASURES
 from tieout.functions.keys import fold_case, plain_key, trim_key
 from tieout.operators.filters import is_live
 from tieout.operators.joins import join_on_hot_key
 from tieout.operators.runs import with_latest_run_id
-from tieout.plans.comparisons import PORTFOLIO_PERIOD
-from tieout.plans.explanations import field_measure, has_measure
+from tieout.plans.breaks import field_breaks
+from tieout.plans.explanations import measure_value, with_measure
 from tieout.sources.books import Books
+from tieout.sources.workspace import materialize
+
+
+def numbered_breaks(books: Books) -> DataFrame:
+    """The breaks with their ``measure`` and a ``break_id`` that is cheaper to carry than their key.
+
+    The checkpoint fixes the ids, so that a retried task cannot number them differently.
+    """
+    numbered = with_measure(field_breaks(books)).withColumn("break_id", F.monotonically_increasing_id())
+    return materialize(numbered)
 
 
 def nearby_lines(books: Books, breaks: DataFrame) -> DataFrame:
@@ -22,37 +32,36 @@ def nearby_lines(books: Books, breaks: DataFrame) -> DataFrame:
     - ``repeats``: how often repeated account and portfolio rows make each copy count;
     - ``left_out``: why the break's total misses the line, or null if it includes it.
     """
-    run_id = F.col("run_id")
+    run_id, rows = F.col("run_id"), F.count("*")
     lines = (
         with_latest_run_id(books.ledger, books.ledger)
         .where(run_id.isNull() | (run_id == F.col("latest_run_id")))
         .groupBy("period", "run_id", "account_number", "major_product", "balance")
-        .agg(F.count("*").alias("copies"))
+        .agg(rows.alias("copies"))
     )
-    chart = books.accounts.groupBy("account_number", F.col("financial_field").alias("own_field")).agg(
-        F.count("*").alias("account_rows")
-    )
-    listings = books.portfolios.groupBy("portfolio_number", F.col("major_product").alias("meant")).agg(
-        F.count("*").alias("listing_rows")
+    chart = (
+        books.accounts.groupBy("account_number", F.col("financial_field").alias("own_field"))
+        .agg(rows.alias("account_rows"))
+        .withColumn("own_label", fold_case(trim_key("own_field")))
     )
+    listings = books.portfolios.groupBy("portfolio_number", F.col("major_product").alias("meant"))
+    wanted = breaks.join(listings.agg(rows.alias("listing_rows")), "portfolio_number")
 
-    own_field, field = F.col("own_field"), F.col("financial_field")
-    own_label = fill_missing(fold_case(trim_key(own_field)), "").alias("own_label")
-    could_belong = F.col("own_label").isin("", F.col("label")) & F.col("label").isNotNull()
+    is_own_field = F.col("own_field") == F.col("financial_field")
+    could_belong = F.col("measure").isNotNull() & F.col("own_label").isin("", F.col("label"))
     left_out = (
         F.when(run_id.isNull(), "line_without_run")
         .when(F.col("major_product") != F.col("meant"), "mistyped_product")
-        .when(own_field == field, None)
+        .when(is_own_field, None)
         .when(F.col("own_label") == "", "unclassified_account")
         .otherwise("misspelled_field")
     )
-    wanted = breaks.withColumn("label", F.when(has_measure(), fold_case(field)))
     return (
         _with_meant_key(lines, books.portfolios, "major_product")
-        .join(chart.select("*", own_label), "account_number", "left")
+        .join(chart, "account_number", "left")
         .fillna({"own_label": "", "account_rows": 1})
-        .join(wanted.join(listings, "portfolio_number"), ["period", "meant"])
-        .where((own_field == field) | could_belong)
+        .join(wanted.withColumn("label", fold_case("financial_field")), ["meant", "period"])
+        .where(is_own_field | could_belong)
         .select(
             *breaks.columns,
             "account_number",
@@ -71,36 +80,41 @@ def nearby_lots(books: Books, breaks: DataFrame) -> DataFrame:
     Adds ``lot_id`` and, in the field's measure:
 
     - ``live_count`` and ``live_total``: the lot's live rows and their total;
-    - ``newest_live`` and ``newest_other``: its newest row with and without the live flag, the
-      larger amount breaking a tie;
+    - ``newest_live`` and ``newest_other``: its newest row with and without the live flag;
     - ``is_stray``: whether its portfolio number is mistyped, so that the break misses it.
     """
-    versions = (
-        _with_meant_key(books.positions, books.portfolios, "portfolio_number")
-        .withColumns(
-            {
-                "is_stray": F.col("portfolio_number") != F.col("meant"),
-                "portfolio_number": F.col("meant"),
-                "period": F.col("position_date"),
-            }
-        )
-        .join(breaks.where(has_measure()), list(PORTFOLIO_PERIOD))
-        .withColumn("value", field_measure())
-    )
-    version = F.struct("loaded_at", "value")
-    return versions.groupBy(*breaks.columns, "lot_id", "is_stray").agg(
+    version = F.struct("loaded_at", *COMPARED_MEASURES)
+    live_totals = [F.sum(F.when(is_live(), F.col(name))).alias(name) for name in COMPARED_MEASURES]
+    amounts = {
+        "live_total": F.struct(live_totals),
+        "newest_live": F.max(F.when(is_live(), version)),
+        "newest_other": F.max(F.when(is_live(), None).otherwise(version)),
+    }
+    lots = books.positions.groupBy(
+        "lot_id", F.col("position_date").alias("period"), "portfolio_number"
+    ).agg(
         F.count_if(is_live()).alias("live_count"),
-        F.sum(F.when(is_live(), F.col("value"))).alias("live_total"),
-        F.max(F.when(is_live(), version))["value"].alias("newest_live"),
-        F.max(F.when(is_live(), None).otherwise(version))["value"].alias("newest_other"),
+        *[amount.alias(name) for name, amount in amounts.items()],
+    )
+    meant = F.col("meant")
+    return (
+        _with_meant_key(lots, books.portfolios, "portfolio_number")
+        .withColumns({"is_stray": F.col("portfolio_number") != meant, "portfolio_number": meant})
+        .join(breaks.where(F.col("measure").isNotNull()), ["portfolio_number", "period"])
+        .select(
+            *breaks.columns,
+            "lot_id",
+            "is_stray",
+            "live_count",
+            *[measure_value(within=name).alias(name) for name in amounts],
+        )
     )
 
 
 def _with_meant_key(rows: DataFrame, portfolios: DataFrame, key: str) -> DataFrame:
     """Add ``meant``: the only listed key with the same plain form, or else the key itself."""
-    only_matches = (
-        portfolios.groupBy(plain_key(key).alias("plain"))
-        .agg(F.when(F.min(key) == F.max(key), F.min(key)).alias("meant"))
-    )
-    matched = join_on_hot_key(rows.withColumn("plain", plain_key(key)), only_matches, "plain", how="left")
+    plain = plain_key(key).alias("plain")
+    only_match = F.when(F.min(key) == F.max(key), F.min(key)).alias("meant")
+    listed = portfolios.groupBy(plain).agg(only_match)
+    matched = join_on_hot_key(rows.select("*", plain), listed, "plain", how="left")
     return matched.withColumn("meant", F.coalesce("meant", key))

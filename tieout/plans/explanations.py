@@ -5,14 +5,16 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.fields import FIELD_MEASURES
+from tieout.fields import COMPARED_MEASURES, FIELD_MEASURES
+from tieout.functions.amounts import fill_missing
 from tieout.functions.keys import fold_case
-from tieout.operators.filters import live_positions
+from tieout.operators.filters import exclude_fields, live_positions, with_values
+from tieout.operators.joins import with_accounts
 from tieout.operators.layout import stack_rows
 from tieout.operators.running import with_running_total
+from tieout.operators.runs import latest_run_per_period
 from tieout.plans.answers import lines_behind
 from tieout.plans.breaks import BREAK_KEY, field_breaks
-from tieout.plans.comparisons import PORTFOLIO_PERIOD
 from tieout.plans.reports import DETAIL_ROW
 from tieout.sources.books import Books
 from tieout.sources.workspace import materialize
@@ -26,23 +28,17 @@ def break_ledger_lines(books: Books) -> DataFrame:
     return lines_behind(books, breaks).select(*breaks.columns, "major_product", *DETAIL_ROW.names)
 
 
-def has_measure() -> Column:
-    """Whether the row's financial field is, ignoring case, one that the holdings have a measure for."""
-    return fold_case("financial_field").isin([field.lower() for field in FIELD_MEASURES])
+def with_measure(breaks: DataFrame) -> DataFrame:
+    """Add the name of the lot ``measure`` that each break's field is compared with, if any."""
+    labels = F.lit([field.lower() for field in FIELD_MEASURES])
+    measures = F.map_from_arrays(labels, F.lit(list(FIELD_MEASURES.values())))
+    return breaks.withColumn("measure", F.try_element_at(measures, fold_case("financial_field")))
 
 
-def field_measure() -> Column:
-    """The lot measure that the row's financial field is compared with; null for other fields."""
-    label = fold_case("financial_field")
-    return F.coalesce(
-        *[F.when(label == field.lower(), F.col(name)) for field, name in FIELD_MEASURES.items()]
-    )
-
-
-def lots_behind(books: Books, breaks: DataFrame) -> DataFrame:
-    """Each break with every live lot of its portfolio, and the lot's measure as ``value``."""
-    lots = live_positions(books.positions).withColumnRenamed("position_date", "period")
-    return lots.join(breaks, list(PORTFOLIO_PERIOD)).withColumn("value", field_measure())
+def measure_value(within: str | None = None) -> Column:
+    """The amount that ``measure`` names, among the row's columns or those of a struct in it."""
+    measure, prefix = F.col("measure"), f"{within}." if within else ""
+    return F.coalesce(*[F.when(measure == name, F.col(prefix + name)) for name in COMPARED_MEASURES])
 
 
 def break_single_causes(books: Books) -> DataFrame:
@@ -53,14 +49,11 @@ def break_single_causes(books: Books) -> DataFrame:
 def single_causes(books: Books, breaks: DataFrame) -> DataFrame:
     """Those of the breaks that a line or lot fits, with how many do and the first of each."""
     breaks = breaks.select(*BREAK_KEY, "difference")
-    fits = F.abs(F.abs("value") - F.abs("difference")) < CENT
-    lines = lines_behind(books, breaks).where(fits).select(*breaks.columns, "account_number")
-    lots = lots_behind(books, breaks).where(fits).select(*breaks.columns, "lot_id")
     return (
-        stack_rows([lines, lots])
+        stack_rows([_fitting_lines(books, breaks), _fitting_lots(books, breaks)])
         .groupBy(*breaks.columns)
         .agg(
-            F.count("account_number").alias("line_count"),
+            fill_missing(F.sum("line_count")).alias("line_count"),
             F.count("lot_id").alias("lot_count"),
             F.min("account_number").alias("account_number"),
             F.min("lot_id").alias("lot_id"),
@@ -97,3 +90,32 @@ def offsetting_breaks(books: Books) -> DataFrame:
             "is_unambiguous",
         )
     )
+
+
+def _fitting_lines(books: Books, breaks: DataFrame) -> DataFrame:
+    """Match on the amount, so a shared product's lines are not tried against each portfolio.
+
+    A difference is in whole cents, so a line fits just the cents next below and above its size.
+    """
+    hundredths = (F.abs("balance") * 10_000).cast("bigint").alias("hundredths")
+    nearest_cents = F.expr("sequence(hundredths div 100, (hundredths + 99) div 100)")
+    keys = ["cents", "major_product", "period", "financial_field"]
+    lines = (
+        with_accounts(latest_run_per_period(books.ledger), exclude_fields(books.accounts))
+        .select("*", hundredths)
+        .withColumn("cents", F.explode(nearest_cents))
+        .groupBy(*keys, "account_number")
+        .agg(F.count("*").alias("line_count"))
+    )
+    sized = breaks.withColumn("cents", (F.abs("difference") * 100).try_cast("bigint"))
+    wanted = sized.join(books.portfolios, "portfolio_number")
+    return lines.join(wanted, keys).select(*breaks.columns, "line_count", "account_number")
+
+
+def _fitting_lots(books: Books, breaks: DataFrame) -> DataFrame:
+    lots = live_positions(books.positions).withColumnRenamed("position_date", "period")
+    return (
+        lots.join(with_values(with_measure(breaks), "measure"), ["portfolio_number", "period"])
+        .where(F.abs(F.abs(measure_value()) - F.abs("difference")) < CENT)
+        .select(*breaks.columns, "lot_id")
+    )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tieout.fields import COMPARED_MEASURES
 from tieout.operators.filters import (
     classified_only,
-    exclude_fields,
     for_keys,
     for_period,
     for_today,
@@ -31,6 +30,7 @@ from tieout.plans.comparisons import (
     compare_fields,
     compare_portfolios,
     holdings_by_currency,
+    ledger_by_field,
     ledger_by_product,
 )
 from tieout.schemas import AMOUNT, TEXT, TOTAL, schema_of
@@ -56,8 +56,8 @@ def field_reconciliation(
     A period without a run gives no rows.
     """
     listings = for_keys(books.portfolios, portfolio_number=portfolio)
-    lines = with_portfolios(latest_run(books.ledger, period, run_id), listings)
-    ledger = net_totals(with_accounts(lines, exclude_fields(books.accounts)), ["financial_field"])
+    lines = latest_run(books.ledger, period, run_id)
+    ledger = ledger_by_field(lines, books.accounts, listings, keys=())
 
     lots = for_period(live_positions(books.positions), "position_date", period)
     own_lots = for_keys(lots, portfolio_number=portfolio).where(listings.exists())
@@ -88,14 +88,13 @@ def portfolio_balance(
 ) -> DataFrame:
     """One portfolio's signed balance in the latest run, unknown accounts included."""
     listings = for_keys(books.portfolios, portfolio_number=portfolio)
-    lines = with_portfolios(latest_run(books.ledger, period, run_id), listings)
-    return _signed_portfolio_totals(lines, "total_balance")
+    return _signed_totals(latest_run(books.ledger, period, run_id), listings, "total_balance")
 
 
 def portfolio_totals(books: Books, period: date) -> DataFrame:
     """Every portfolio's signed total over all runs of the period, so reloads add up."""
-    products = net_totals(for_period(books.ledger, "period", period), ["period", "major_product"])
-    return _signed_portfolio_totals(with_portfolios(products, books.portfolios), "total_value")
+    lines = for_period(books.ledger, "period", period)
+    return _signed_totals(lines, books.portfolios, "total_value")
 
 
 def latest_account_balances(books: Books) -> DataFrame:
@@ -123,9 +122,10 @@ def current_portfolio_reconciliation(books: Books, today: date | None = None) ->
 
 
 def _detail_rows(lines: DataFrame, *further: str) -> DataFrame:
-    return lines.withColumnRenamed("balance", "value").select(*DETAIL_ROW.names, *further)
+    return report_columns(lines, *DETAIL_ROW.names, *further, value="balance")
 
 
-def _signed_portfolio_totals(lines: DataFrame, label: str) -> DataFrame:
+def _signed_totals(lines: DataFrame, listings: DataFrame, label: str) -> DataFrame:
     keys = ["portfolio_number", "portfolio_description"]
-    return report_columns(net_totals(lines, keys), *keys, **{label: F.col("balance").cast(TOTAL)})
+    products = with_portfolios(net_totals(lines, ["period", "major_product"]), listings)
+    return net_totals(products, keys).select(*keys, F.col("balance").cast(TOTAL).alias(label))

@@ -3,6 +3,8 @@
 Every finding that can be put in figures proposes a fix to the ledger or the holdings total, and
 the fix is tried. A cause is ``confirmed`` if the break would then tie. It is ``suspected`` if the
 fix takes away at least half the gap, or if the finding has no amount to try.
+
+Each detector below returns findings: ``(break_id, cause, evidence, residual)``.
 """
 
 from dataclasses import dataclass
@@ -18,14 +20,12 @@ from tieout.operators.joins import join_on_hot_key
 from tieout.operators.layout import stack_rows
 from tieout.operators.periods import at_closes
 from tieout.operators.runs import RUN, latest_runs, with_latest_run_id
-from tieout.plans.breaks import SERIES, field_breaks
-from tieout.plans.comparisons import PORTFOLIO_PERIOD, ledger_by_field
-from tieout.plans.evidence import nearby_lines, nearby_lots
-from tieout.plans.explanations import has_measure
+from tieout.plans.breaks import BREAK_COLUMNS, SERIES
+from tieout.plans.comparisons import ledger_by_field
+from tieout.plans.evidence import nearby_lines, nearby_lots, numbered_breaks
 from tieout.plans.quality import is_field_variant
 from tieout.schemas import CENTS, TOTAL
 from tieout.sources.books import Books
-from tieout.sources.workspace import materialize
 
 LEDGER_TEAM = "ledger accounting"
 HOLDINGS_TEAM = "investment operations"
@@ -78,214 +78,196 @@ CAUSES = {
 # The ledger rounds each line to cents and the holdings don't, which leaves gaps up to this size.
 TOLERANCE = Decimal("0.05")
 
-# What a misplaced decimal point takes to undo.
-SLIP_FACTORS = tuple(map(Decimal, ("0.01", "0.1", "10", "100")))
+# Ways to mispost one line, each with the factor that puts its amount right.
+MISPOSTINGS = (
+    ("wrong_sign", Decimal("-1")),
+    ("decimal_slip", Decimal("0.01")),
+    ("decimal_slip", Decimal("0.1")),
+    ("decimal_slip", Decimal("10")),
+    ("decimal_slip", Decimal("100")),
+    ("unsupported_line", Decimal("0")),
+)
 
 
 def break_root_causes(books: Books) -> DataFrame:
-    """One row per break with its ``root_cause``, that cause's ``category`` and ``team``.
+    """One row per break with its ``root_cause``, and that cause's ``category`` and ``team``.
 
     ``certainty`` is ``confirmed``, ``suspected`` or ``none``. ``evidence`` names the row to look
     at first, and ``residual`` is the difference that the fix would leave, if it has an amount.
     """
-    breaks = materialize(field_breaks(books))
+    breaks = numbered_breaks(books)
+    reconciled = with_values(breaks, "measure")
+    shared, sole = _split_shared_listings(books.portfolios)
     findings = stack_rows(
         [
-            _try_fixes(stack_rows([_line_fixes(books, breaks), _lot_fixes(books, breaks)]), breaks),
-            _earlier_runs(books, breaks),
-            _opposite_breaks(breaks),
-            _shared_products(books, breaks),
-            _missing_lots(books, breaks),
             _own_shape(breaks),
+            _opposite_breaks(breaks),
+            _shared_products(shared, reconciled),
+            _wrong_lines(books.replace(portfolios=sole), reconciled),
+            _wrong_lots(books, reconciled),
+            _missing_lots(books, reconciled),
+            _earlier_runs(books, reconciled),
         ]
     )
     cause, is_confirmed = F.col("cause"), fill_missing(F.abs("residual") <= TOLERANCE, False)
-    best_first = Window.partitionBy(*SERIES, "period").orderBy(
-        is_confirmed.desc(), F.array_position(F.lit(list(CAUSES)), cause), "evidence"
-    )
+    listed_at = F.array_position(F.lit(list(CAUSES)), cause).cast("int")
+    best_first = Window.partitionBy("break_id").orderBy(is_confirmed.desc(), listed_at, "evidence")
+    best = findings.withColumn("place", F.row_number().over(best_first)).where(F.col("place") == 1)
     certainty = (
         F.when(is_confirmed, "confirmed").when(cause == "unexplained", "none").otherwise("suspected")
     )
-
-    def of_cause(attribute: str) -> Column:
-        values = [getattr(known, attribute) for known in CAUSES.values()]
-        return F.map_from_arrays(F.lit(list(CAUSES)), F.lit(values))[cause].alias(attribute)
-
-    return (
-        findings.withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") == 1)
-        .select(
-            *breaks.columns,
-            cause.alias("root_cause"),
-            of_cause("category"),
-            of_cause("team"),
-            certainty.alias("certainty"),
-            "evidence",
-            F.col("residual").cast(CENTS),
-        )
+    return breaks.join(best, "break_id").select(
+        *BREAK_COLUMNS,
+        cause.alias("root_cause"),
+        F.element_at(F.lit([known.category for known in CAUSES.values()]), listed_at).alias("category"),
+        F.element_at(F.lit([known.team for known in CAUSES.values()]), listed_at).alias("team"),
+        certainty.alias("certainty"),
+        "evidence",
+        "residual",
     )
 
 
-def _fix(cause: str | Column, ledger: Column | int = 0, holdings: Column | int = 0) -> Column:
-    return F.struct(
+def _findings(
+    rows: DataFrame, cause: Column | str, evidence: Column | None, residual: Column | int | None
+) -> DataFrame:
+    return rows.select(
+        "break_id",
         F.lit(cause).alias("cause"),
-        F.lit(ledger).cast(TOTAL).alias("ledger_fix"),
-        F.lit(holdings).cast(TOTAL).alias("holdings_fix"),
+        F.lit(evidence).alias("evidence"),
+        F.lit(residual).cast(CENTS).alias("residual"),
     )
 
 
-def _guess(cause: str | Column, ledger: Column | int = 0, holdings: Column | int = 0) -> Column:
-    """The fix if it closes the gap, else null."""
-    return F.when(F.abs(_residual(ledger, holdings)) <= TOLERANCE, _fix(cause, ledger, holdings))
+def _own_shape(breaks: DataFrame) -> DataFrame:
+    """What each break says by itself, down to ``unexplained``, so that none is left out."""
+    is_rounding, has_lines = F.abs("difference") <= TOLERANCE, F.col("ledger_total") != 0
+    has_no_measure = F.col("measure").isNull()
+    times_seen = F.count("*").over(Window.partitionBy(*SERIES, "difference"))
+    cause = (
+        F.when(is_rounding, "rounding")
+        .when(has_lines & is_field_variant(), "misspelled_field")
+        .when(has_no_measure, "field_without_holdings")
+        .when(~has_lines, "nothing_booked")
+        .when(F.col("position_total") == 0, "nothing_held")
+        .when(times_seen > 1, "standing_adjustment")
+        .otherwise("unexplained")
+    )
+    return _findings(breaks, cause, None, F.when(is_rounding | has_no_measure, 0))
 
 
-def _residual(ledger: Column | int, holdings: Column | int) -> Column:
-    return F.abs(F.col("ledger_total") + ledger) - F.abs(F.col("position_total") + holdings)
+def _opposite_breaks(breaks: DataFrame) -> DataFrame:
+    """Breaks that another portfolio has too, with the opposite sign."""
+    alike = ["period", "financial_field"]
+    mirrored = breaks.groupBy(*alike, (-F.col("difference")).alias("difference"))
+    others = mirrored.agg(F.min("portfolio_number").alias("other"))
+    paired = join_on_hot_key(breaks, others, "difference", also=alike)
+    return _findings(paired, "posted_to_other_portfolio", F.format_string("portfolio %s", "other"), 0)
 
 
-def _line_fixes(books: Books, breaks: DataFrame) -> DataFrame:
-    amount, copies, repeats = F.col("amount"), F.col("copies"), F.col("repeats")
-    misposted = F.coalesce(
-        _guess("wrong_sign", ledger=-2 * amount),
-        *[_guess("decimal_slip", ledger=amount * (factor - 1)) for factor in SLIP_FACTORS],
-        F.when(F.col("position_total") != 0, _guess("unsupported_line", ledger=-amount)),
-    )
-    surplus = amount * (copies * repeats - 1)
-    fix = (
-        F.when(F.col("left_out").isNotNull(), _guess(F.col("left_out"), ledger=amount))
-        .when(amount.isNull(), _fix("missing_balance", ledger=amount))
-        .when(repeats > 1, _fix("repeated_mapping", ledger=-surplus))
-        .when(copies > 1, _fix("doubled_line", ledger=-surplus))
-        .otherwise(misposted)
+def _split_shared_listings(portfolios: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The map's rows for products with several portfolios, and those for all other products."""
+    owners = portfolios.groupBy("major_product").agg(
+        (F.count_distinct("portfolio_number") > 1).alias("is_shared")
     )
+    marked = join_on_hot_key(portfolios, owners, "major_product")
+    return marked.where("is_shared"), marked.where(~F.col("is_shared")).drop("is_shared")
+
+
+def _shared_products(shared_listings: DataFrame, breaks: DataFrame) -> DataFrame:
+    """Breaks whose ledger side includes what other portfolios hold."""
+    sharers = shared_listings.groupBy("portfolio_number").agg(F.min("major_product").alias("product"))
+    sharing = breaks.where(F.col("ledger_total") != 0).join(sharers, "portfolio_number")
+    return _findings(sharing, "shared_product", F.format_string("product %s", "product"), None)
+
+
+def _wrong_lines(books: Books, breaks: DataFrame) -> DataFrame:
+    """Ledger lines that count too often, not at all, or with the wrong amount."""
+    amount, times_counted = F.col("amount"), F.col("copies") * F.col("repeats")
+    is_left_out = F.col("left_out").isNotNull()
+    rules = [
+        (is_left_out, F.when(_closes(ledger=amount), F.col("left_out")), amount),
+        (amount.isNull(), "missing_balance", amount),
+        (F.col("repeats") > 1, "repeated_mapping", amount * (1 - times_counted)),
+        (F.col("copies") > 1, "doubled_line", amount * (1 - times_counted)),
+        (F.col("position_total") == 0, None, None),
+    ]
+    for cause, factor in MISPOSTINGS:
+        rules.append((_closes(ledger=amount * float(factor - 1)), cause, amount * (factor - 1)))
     line = F.format_string("account %s, product %s", "account_number", "major_product")
-    return _findings(nearby_lines(books, breaks.where(has_measure())), breaks, fix, line)
+    return _try_fixes(nearby_lines(books, breaks), rules, "ledger_total", line)
 
 
-def _lot_fixes(books: Books, breaks: DataFrame) -> DataFrame:
+def _wrong_lots(books: Books, breaks: DataFrame) -> DataFrame:
+    """Lots that count twice or not at all, or that the ledger has not caught up with."""
     live_count, live_total = F.col("live_count"), F.col("live_total")
-    mistimed = F.coalesce(
-        _guess("restated_lot", holdings=F.col("newest_other") - live_total),
-        _guess("unbooked_lot", holdings=-live_total),
-    )
-    fix = (
-        F.when(F.col("is_stray"), _fix("mistyped_portfolio", holdings=live_total))
-        .when(live_count == 0, _fix("lost_live_flag", holdings=F.col("newest_other")))
-        .when(live_count > 1, _fix("doubled_lot", holdings=F.col("newest_live") - live_total))
-        .otherwise(mistimed)
-    )
-    findings = _findings(nearby_lots(books, breaks), breaks, fix, F.format_string("lot %d", "lot_id"))
-    return with_values(findings, "holdings_fix")
-
-
-def _findings(rows: DataFrame, breaks: DataFrame, fix: Column, evidence: Column) -> DataFrame:
-    # Inlining works the fix out once per row; a filter on its fields would repeat the work.
-    found = with_values(rows.select("*", F.inline(F.array(fix))), "cause")
-    return found.select(
-        *breaks.columns, "cause", "ledger_fix", "holdings_fix", evidence.alias("evidence")
+    restatement = F.col("newest_other") - live_total
+    rules = [
+        (F.col("is_stray"), "mistyped_portfolio", fill_missing(live_total)),
+        (live_count == 0, "lost_live_flag", fill_missing("newest_other")),
+        (live_count > 1, "doubled_lot", fill_missing("newest_live") - fill_missing(live_total)),
+        (_closes(holdings=restatement), "restated_lot", restatement),
+        (_closes(holdings=-live_total), "unbooked_lot", -live_total),
+    ]
+    lot = F.format_string("lot %d", "lot_id")
+    return _try_fixes(nearby_lots(books, breaks), rules, "position_total", lot)
+
+
+def _closes(ledger: Column | int = 0, holdings: Column | int = 0) -> Column:
+    """A quick test, in doubles, of whether a fix ties the break; its residual is exact later."""
+    fixed_ledger = F.col("ledger_total").cast("double") + ledger
+    fixed_holdings = F.col("position_total").cast("double") + holdings
+    return F.abs(F.abs(fixed_ledger) - F.abs(fixed_holdings)) <= float(TOLERANCE)
+
+
+def _try_fixes(rows: DataFrame, rules: list[tuple], side: str, evidence: Column) -> DataFrame:
+    """Give each row the first ``(condition, cause, fix)`` that applies; try the fixes on a side."""
+    cause, fix = F.lit(None), F.lit(None)
+    for condition, its_cause, its_fix in reversed(rules):
+        cause = F.when(condition, its_cause).otherwise(cause)
+        fix = F.when(condition, its_fix).otherwise(fix)
+    found = with_values(rows.withColumns({"cause": cause, "fix": fix}), "cause")
+
+    adds_up = F.col("cause").isin([name for name, known in CAUSES.items() if known.adds_up])
+    tried = (
+        found.groupBy("break_id", "ledger_total", "position_total", "difference", "cause")
+        .agg(
+            F.when(adds_up, F.sum("fix")).otherwise(F.min("fix")).alias("fix"),
+            F.min(evidence).alias("evidence"),
+        )
+        .withColumn(side, F.col(side).cast(TOTAL) + F.col("fix"))
     )
+    residual = F.when(F.col("fix").isNotNull(), magnitude_difference("ledger_total", "position_total"))
+    helpful = tried.where(residual.isNull() | (2 * F.abs(residual) <= F.abs("difference")))
+    return _findings(helpful, F.col("cause"), F.col("evidence"), residual)
 
 
-def _try_fixes(fixes: DataFrame, breaks: DataFrame) -> DataFrame:
-    adds_up = F.col("cause").isin([name for name, cause in CAUSES.items() if cause.adds_up])
-    ledger, holdings = (
-        F.when(adds_up, F.sum(side)).otherwise(F.min(side)) for side in ("ledger_fix", "holdings_fix")
-    )
-    residual = F.col("residual")
-    return (
-        fixes.groupBy(*breaks.columns, "cause")
-        .agg(_residual(ledger, holdings).alias("residual"), F.min("evidence").alias("evidence"))
-        .where(residual.isNull() | (2 * F.abs(residual) <= F.abs("difference")))
+def _missing_lots(books: Books, breaks: DataFrame) -> DataFrame:
+    """Breaks at a close that lacks a lot which the portfolio held just before and again later."""
+    versions = books.positions.withColumnRenamed("position_date", "period")
+    next_seen = F.lead("period").over(Window.partitionBy("lot_id", "portfolio_number").orderBy("period"))
+    gaps = (
+        at_closes(versions, latest_runs(books.ledger))
+        .select("lot_id", "portfolio_number", "period", "next_period")
+        .distinct()
+        .withColumn("next_seen", next_seen)
+        .where(F.col("next_seen") > F.col("next_period"))
+        .groupBy("portfolio_number", F.col("next_period").alias("period"))
+        .agg(F.min("lot_id").alias("lot_id"))
     )
+    lacking = breaks.join(gaps, ["portfolio_number", "period"])
+    return _findings(lacking, "missing_lot", F.format_string("lot %d", "lot_id"), None)
 
 
 def _earlier_runs(books: Books, breaks: DataFrame) -> DataFrame:
     """Breaks that a superseded run of the period did not have."""
-    superseded = with_latest_run_id(books.ledger, books.ledger).where(
-        F.col("run_id") < F.col("latest_run_id")
-    )
+    lines = with_latest_run_id(books.ledger, books.ledger)
+    superseded = lines.where(F.col("run_id") < F.col("latest_run_id"))
     label = fold_case("financial_field").alias("label")
     totals = ledger_by_field(superseded, books.accounts, books.portfolios, RUN)
     residual = magnitude_difference("balance", "position_total")
     tied = (
         breaks.select("*", label)
-        .join(totals.select(*RUN, "portfolio_number", label, "balance"), [*PORTFOLIO_PERIOD, "label"])
+        .join(totals.select(*RUN, "portfolio_number", label, "balance"), ["portfolio_number", "period", "label"])
         .where((F.abs(residual) <= TOLERANCE) & (F.col("position_total") != 0))
     )
-    return _verdict(tied, breaks, "broken_by_reload", F.format_string("run %d", "run_id"), residual)
-
-
-def _opposite_breaks(breaks: DataFrame) -> DataFrame:
-    """Breaks that another portfolio has too, with the opposite sign."""
-    mirrored = breaks.groupBy("period", "financial_field", (-F.col("difference")).alias("difference"))
-    others = mirrored.agg(F.min("portfolio_number").alias("other"))
-    paired = join_on_hot_key(breaks, others, "difference", also=["period", "financial_field"])
-    evidence = F.format_string("portfolio %s", "other")
-    return _verdict(paired, breaks, "posted_to_other_portfolio", evidence, F.lit(0))
-
-
-def _shared_products(books: Books, breaks: DataFrame) -> DataFrame:
-    """Breaks whose ledger side is too large because it includes other portfolios' holdings."""
-    number = F.col("portfolio_number")
-    shared = (
-        books.portfolios.groupBy("major_product")
-        .agg((F.min(number) != F.max(number)).alias("is_shared"))
-        .where("is_shared")
-    )
-    sharers = (
-        join_on_hot_key(books.portfolios, shared, "major_product")
-        .groupBy(number)
-        .agg(F.min("major_product").alias("product"))
-    )
-    inflated = breaks.where(has_measure() & (F.col("difference") > 0)).join(sharers, "portfolio_number")
-    return _verdict(inflated, breaks, "shared_product", F.format_string("product %s", "product"))
-
-
-def _missing_lots(books: Books, breaks: DataFrame) -> DataFrame:
-    """Breaks at a close that lacks a lot which the portfolio held just before and again later."""
-    held = books.positions.select(F.col("position_date").alias("period"), "portfolio_number", "lot_id")
-    next_seen = F.lead("period").over(Window.partitionBy("lot_id").orderBy("period"))
-    gaps = (
-        at_closes(held, latest_runs(books.ledger))
-        .groupBy("lot_id", "period", "next_period")
-        .agg(F.min("portfolio_number").alias("portfolio_number"))
-        .withColumn("next_seen", next_seen)
-        .where(F.col("next_seen") > F.col("next_period"))
-        .groupBy(F.col("next_period").alias("period"), "portfolio_number")
-        .agg(F.min("lot_id").alias("lot_id"))
-    )
-    lacking = breaks.where(has_measure()).join(gaps, list(PORTFOLIO_PERIOD))
-    return _verdict(lacking, breaks, "missing_lot", F.format_string("lot %d", "lot_id"))
-
-
-def _own_shape(breaks: DataFrame) -> DataFrame:
-    """What each break says by itself, down to ``unexplained``, so that none is left out."""
-    same_amount = Window.partitionBy(*SERIES, "difference")
-    is_rounding = F.abs("difference") <= TOLERANCE
-    has_lines = F.col("ledger_total") != 0
-    cause = (
-        F.when(is_rounding, "rounding")
-        .when(has_lines & is_field_variant(), "misspelled_field")
-        .when(~has_measure(), "field_without_holdings")
-        .when(~has_lines, "nothing_booked")
-        .when(F.col("position_total") == 0, "nothing_held")
-        .when(F.count("*").over(same_amount) > 1, "standing_adjustment")
-        .otherwise("unexplained")
-    )
-    residual = F.when(is_rounding | ~has_measure(), 0)
-    return _verdict(breaks, breaks, cause, F.lit(None), residual)
-
-
-def _verdict(
-    rows: DataFrame,
-    breaks: DataFrame,
-    cause: str | Column,
-    evidence: Column,
-    residual: Column | None = None,
-) -> DataFrame:
-    return rows.select(
-        *breaks.columns,
-        F.lit(cause).alias("cause"),
-        F.lit(residual).alias("residual"),
-        evidence.alias("evidence"),
-    )
+    return _findings(tied, "broken_by_reload", F.format_string("run %d", "run_id"), residual)

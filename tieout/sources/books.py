@@ -1,6 +1,7 @@
 """The input tables of a reconciliation as one object."""
 
 import json
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.schemas import INPUT_SCHEMAS
 from tieout.sources.files import SharedPath
 from tieout.sources.readers import Source, read_table, stream_table
+from tieout.sources.workspace import run_together
+
+MAIN_TABLES = ("ledger", "positions", "accounts", "portfolios")
 
 
 class Books:
@@ -33,6 +37,11 @@ class Books:
             return cls(spark, **{name: Source(**source) for name, source in described.items()})
         return cls(spark, **{name: f"{data.rstrip('/')}/{name}.parquet" for name in INPUT_SCHEMAS})
 
+    def preload(self, *names: str) -> Self:
+        """Open and check tables side by side rather than in turn; by default the four main ones."""
+        run_together(self.spark, *[partial(self.table, name) for name in names or MAIN_TABLES])
+        return self
+
     def replace(self, **tables: Source | str | DataFrame) -> Self:
         """The same books with some tables swapped, for example for a snapshot or a what-if."""
         books = type(self)(self.spark, **{**self._given, **tables})

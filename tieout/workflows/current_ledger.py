@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators.filters import loaded_after_mark, loaded_before
-from tieout.operators.runs import RUN, for_runs, is_placed, latest_runs
+from tieout.operators.runs import RUN, collect_latest_runs, for_runs, is_placed
 from tieout.operators.totals import load_mark
 from tieout.schemas import LEDGER
 from tieout.sources.store import Store, Table
@@ -32,7 +32,7 @@ class RunChanges:
 def advance_runs(store: Store, delivery: DataFrame) -> RunChanges:
     """Weigh a delivery's runs, one per period, against the store's, and note the new highest."""
     stored = {date.fromisoformat(day): run for day, run in store.notes.get("runs", {}).items()}
-    offered = dict(latest_runs(delivery).collect())
+    offered = collect_latest_runs(delivery)
     accepted = {day: run for day, run in offered.items() if run >= stored.get(day, run)}
     store.notes["runs"] = {day.isoformat(): run for day, run in (stored | accepted).items()}
     return RunChanges(accepted, [day for day, run in accepted.items() if run > stored.get(day, run)])

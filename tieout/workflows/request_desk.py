@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tieout.functions.amounts import fill_missing
 from tieout.operators.filters import for_keys, for_periods
 from tieout.operators.layout import stack_rows
-from tieout.operators.periods import distinct_dates
+from tieout.operators.runs import collect_latest_runs, for_runs
 from tieout.operators.totals import control_totals
 from tieout.plans.answers import fields_of, lines_behind
 from tieout.plans.calls import failure_row
@@ -103,19 +103,19 @@ def fetch_answer(spark: SparkSession, store_dir: str, request_id: int) -> DataFr
 
 
 def _answers(books: Books, accepted: DataFrame) -> dict[str, DataFrame]:
-    periods = distinct_dates(accepted)
+    runs = collect_latest_runs(accepted)
     books = books.replace(
-        ledger=for_periods(books.ledger, "period", periods),
-        positions=for_periods(books.positions, "position_date", periods),
+        ledger=for_runs(books.ledger, runs),
+        positions=for_periods(books.positions, "position_date", runs),
     )
     asked = {
         name: for_keys(accepted, drill_level=name).select("period", *level.arguments).distinct()
         for name, level in LEVELS.items()
     }
+    # A summary question is just a period, so the calendar bounds how many there are.
+    summary_periods = F.broadcast(asked[PORTFOLIO_LEVEL])
     return {
-        PORTFOLIO_LEVEL: portfolio_reconciliation_history(books).join(
-            F.broadcast(asked[PORTFOLIO_LEVEL]), "period"
-        ),
+        PORTFOLIO_LEVEL: portfolio_reconciliation_history(books).join(summary_periods, "period"),
         FIELD_LEVEL: fields_of(books, asked[FIELD_LEVEL]),
         ACCOUNT_LEVEL: lines_behind(books, asked[ACCOUNT_LEVEL]),
     }

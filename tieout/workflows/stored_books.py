@@ -61,10 +61,9 @@ def apply_position_corrections(
         store.commit()
 
     applied = store.read(APPLIED_CORRECTIONS)
-    rivals = applied.join(corrections, list(LOT_DATE), "left_semi")
-    winners = materialize(
-        winning_corrections(stack_rows([corrections, rivals])).join(applied, "correction_id", "left_anti")
-    )
+    rivals = applied.join(corrections.select(*LOT_DATE).distinct(), list(LOT_DATE), "left_semi")
+    standing = winning_corrections(stack_rows([corrections, rivals]))
+    winners = materialize(standing.join(rivals, "correction_id", "left_anti"))
     dates = distinct_dates(winners, "position_date")
     corrected = corrected_positions(store.read(STORED_POSITIONS, dates), winners)
     undated = (
