@@ -43,7 +43,10 @@ def publish_views(books: Books, today: date | None = None, schema: str | None =
 
 
 def publish_functions(books: Books, schema: str | None = None) -> None:
-    """Create or replace the six reports that take arguments, as SQL table functions."""
+    """Create or replace the six reports that take arguments, as SQL table functions.
+
+    Spark takes no schema in a table function's name, so call permanent ones after ``USE schema``.
+    """
     statements = [
         f"{_create('FUNCTION', name, schema)}({', '.join(map(' '.join, parameters.items()))})"
         f" RETURNS TABLE RETURN {_definition(name, books, {})}"

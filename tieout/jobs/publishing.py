@@ -32,10 +32,11 @@ def publish_functions(
 ) -> DataFrame:
     """Publish the six parameterised reports as SQL table functions and call each once."""
     publish.publish_functions(Books.open(spark, data), schema)
-    prefix = f"{schema}." if schema else ""
+    if schema:
+        spark.catalog.setCurrentDatabase(schema)
     arguments = {"report_date": period, "portfolio": portfolio, "field": field, "account": account}
     answers = {
-        name: spark.sql(f"SELECT * FROM {prefix}{name}(:{', :'.join(parameters)})", arguments)
+        name: spark.sql(f"SELECT * FROM {name}(:{', :'.join(parameters)})", arguments)
         for name, parameters in publish.FUNCTIONS.items()
     }
     return _controls("report_name", answers)

@@ -50,12 +50,15 @@ def break_pattern_clusters(books: Books, clusters: int = 8, seed: int = 0) -> Da
     its passes stay short however many portfolios there are.
     """
     shares = materialize(break_shares(books))
-    if shares.isEmpty():
-        return shares.withColumn("cluster_id", F.lit(0))
     features = array_to_vector(F.array(*SHARE_COLUMNS))
     patterns = shares.groupBy(*SHARE_COLUMNS).count().withColumn("features", features)
+    clusters = min(clusters, patterns.count())
+    if clusters < 2:
+        return shares.withColumn("cluster_id", F.lit(0))
+    # Spark's default start can come up with fewer than k centres, on which the fit then fails.
     means = KMeans(
         k=clusters,
+        initMode="random",
         seed=seed,
         tol=TOLERANCE,
         maxIter=MAX_ITERATIONS,

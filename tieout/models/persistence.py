@@ -55,7 +55,16 @@ def _examples(series: DataFrame, test_closes: int) -> DataFrame:
             "persisted": F.when(later_closes > 0, stays_open),
         }
     ).withColumn("opened_at", F.max(F.when(~F.col("was_open"), close_no)).over(in_order))
-    return with_past.select(
+    portfolio_so_far = Window.partitionBy("portfolio_number").orderBy("close_no")
+    same_close = portfolio_so_far.rangeBetween(Window.currentRow, Window.currentRow)
+    in_context = with_past.withColumns(
+        {
+            "portfolio_breaks": F.count("*").over(portfolio_so_far),
+            "portfolio_carried": F.count_if("was_open").over(portfolio_so_far),
+            "fields_in_break": F.count("*").over(same_close),
+        }
+    )
+    return in_context.select(
         *BREAK_KEY,
         F.col("size").alias("break_size"),
         "persisted",
@@ -73,6 +82,10 @@ def _signals() -> list[Column]:
         F.col("opened_at") == 0,
         close_no == 0,
         F.col("times_open") / (close_no + 2),
+        F.col("portfolio_breaks") / (close_no + 2),
+        (F.col("portfolio_carried") + 1) / (F.col("portfolio_breaks") + 2),
+        F.log("fields_in_break"),
+        F.log1p(F.abs("position_total")),
         F.col("size") == F.col("last_size"),
         F.abs(F.col("log_share") - F.col("last_log_share")) < STEADY_CHANGE,
         F.col("log_share"),
@@ -80,7 +93,7 @@ def _signals() -> list[Column]:
         F.col("ledger_total") == 0,
         F.col("position_total") == 0,
         F.abs("ledger_total") > F.abs("position_total"),
-        F.col("financial_field").isin([field.lower() for field in RECONCILED_FIELDS]),
+        *[F.col("financial_field") == field.lower() for field in RECONCILED_FIELDS],
     ]
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import cents_total
+from tieout.functions.amounts import CENT, cents_total, fill_missing
 from tieout.functions.keys import fold_case
 from tieout.operators.periods import at_closes, opening_and_closing
 from tieout.operators.runs import latest_runs
@@ -17,8 +17,9 @@ BREAK_KEY = ("period", "portfolio_number", "financial_field")
 BREAK_COLUMNS = (*BREAK_KEY, "ledger_total", "position_total", "difference")
 SERIES = ("portfolio_number", "financial_field")
 
-# The quantile sketch places an estimate within 1/SKETCH_ACCURACY of the wanted rank.
-SKETCH_ACCURACY = 2000
+# A sketch of this size places an estimate within about 0.1% of the wanted rank.
+SKETCH_SIZE = 4096
+MOST_CENTS = 2**63 - 1
 
 
 def field_breaks(books: Books) -> DataFrame:
@@ -128,34 +129,27 @@ def break_rollforward(books: Books) -> DataFrame:
 
 
 def break_size_quantiles(books: Books, percent_points: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimated quantiles of break size per period and field, from a mergeable sketch.
+    """Estimated quantiles of break size per period and field, in one pass with no sort.
 
-    The sketch holds doubles, which lose the cents of very large amounts. A second pass therefore
-    swaps each estimate for the actual break size that it stands for.
+    The KLL sketch holds whole cents rather than doubles, so each estimate is an actual break size.
+    Sizes too large for a 64-bit count of cents are all represented by the largest of them.
     """
     group = ["period", "financial_field"]
-    sizes = materialize(_sized_breaks(books).select(*group, "size"))
-    rough_size = F.col("size").cast("double")
-    fractions = [point / 100 for point in percent_points]
-    estimates = (
-        sizes.groupBy(group)
+    cents = fill_missing((F.col("size") * 100).try_cast("bigint"), MOST_CENTS)
+    fractions = F.lit([point / 100 for point in percent_points])
+    estimates = F.kll_sketch_get_quantile_bigint("sketch", fractions)
+    by_point = F.explode(F.map_from_arrays(F.lit(list(percent_points)), estimates))
+    size = F.when(F.col("cents") < MOST_CENTS, F.col("cents") * CENT).otherwise(F.col("largest"))
+    return (
+        _sized_breaks(books)
+        .groupBy(group)
         .agg(
             F.count("*").alias("break_count"),
-            F.percentile_approx(rough_size, fractions, SKETCH_ACCURACY).alias("estimates"),
-        )
-        .select(
-            *group,
-            "break_count",
-            F.explode(F.map_from_arrays(F.lit(list(percent_points)), "estimates")).alias(
-                "percent_point", "rough_size"
-            ),
+            F.max("size").alias("largest"),
+            F.kll_sketch_agg_bigint(cents, SKETCH_SIZE).alias("sketch"),
         )
-    )
-    return (
-        sizes.withColumn("rough_size", rough_size)
-        .join(estimates, [*group, "rough_size"])
-        .groupBy(*group, "percent_point", "break_count")
-        .agg(F.min("size").alias("size_estimate"))
+        .select("*", by_point.alias("percent_point", "cents"))
+        .select(*group, "percent_point", "break_count", size.alias("size_estimate"))
     )
 
 

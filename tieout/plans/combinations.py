@@ -13,13 +13,13 @@ and a large portfolio spreads over the cluster by amount.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import fill_missing
+from tieout.functions.amounts import CENT, fill_missing
 from tieout.functions.keys import fold_case
 from tieout.operators.joins import join_on_hot_key
 from tieout.operators.layout import stack_rows
 from tieout.plans.breaks import BREAK_COLUMNS, BREAK_KEY
 from tieout.plans.evidence import nearby_lines, nearby_lots, numbered_breaks
-from tieout.plans.explanations import CENT, single_causes
+from tieout.plans.explanations import single_causes
 from tieout.schemas import TOTAL
 from tieout.sources.books import Books
 from tieout.sources.workspace import materialize

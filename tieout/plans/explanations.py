@@ -1,14 +1,12 @@
 """Tracing breaks to the ledger lines, lots and other breaks whose amounts would explain them."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.fields import COMPARED_MEASURES, FIELD_MEASURES
-from tieout.functions.amounts import fill_missing
+from tieout.functions.amounts import CENT, fill_missing
 from tieout.functions.keys import fold_case
-from tieout.operators.filters import exclude_fields, live_positions, with_values
+from tieout.operators.filters import live_positions, with_values
 from tieout.operators.joins import with_accounts
 from tieout.operators.layout import stack_rows
 from tieout.operators.running import with_running_total
@@ -19,8 +17,6 @@ from tieout.plans.reports import DETAIL_ROW
 from tieout.sources.books import Books
 from tieout.sources.workspace import materialize
 
-CENT = Decimal("0.01")
-
 
 def break_ledger_lines(books: Books) -> DataFrame:
     """The latest-run ledger lines behind every break."""
@@ -99,9 +95,9 @@ def _fitting_lines(books: Books, breaks: DataFrame) -> DataFrame:
     """
     hundredths = (F.abs("balance") * 10_000).cast("bigint").alias("hundredths")
     nearest_cents = F.expr("sequence(hundredths div 100, (hundredths + 99) div 100)")
-    keys = ["cents", "major_product", "period", "financial_field"]
+    keys = ["cents", "major_product", "period"]
     lines = (
-        with_accounts(latest_run_per_period(books.ledger), exclude_fields(books.accounts))
+        latest_run_per_period(books.ledger)
         .select("*", hundredths)
         .withColumn("cents", F.explode(nearest_cents))
         .groupBy(*keys, "account_number")
@@ -109,7 +105,8 @@ def _fitting_lines(books: Books, breaks: DataFrame) -> DataFrame:
     )
     sized = breaks.withColumn("cents", (F.abs("difference") * 100).try_cast("bigint"))
     wanted = sized.join(books.portfolios, "portfolio_number")
-    return lines.join(wanted, keys).select(*breaks.columns, "line_count", "account_number")
+    fitting = with_accounts(lines, books.accounts).join(wanted, [*keys, "financial_field"])
+    return fitting.select(*breaks.columns, "line_count", "account_number")
 
 
 def _fitting_lots(books: Books, breaks: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
@@ -79,6 +80,7 @@ def stream_table(spark: SparkSession, table: str, source: Source | str) -> DataF
     reader = spark.readStream.options(**{"maxFileAge": ANY_FILE_AGE, **source.options})
     if not source.is_path:
         return _conform(reader.table(source.location), table, source)
+    _check_delivered_columns(spark, table, source)
     path = source.location
     if SharedPath(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
@@ -88,6 +90,15 @@ def stream_table(spark: SparkSession, table: str, source: Source | str) -> DataF
     return _conform(reader.load(path, source.format, schema_of(**types)), table, source)
 
 
+def _check_delivered_columns(spark: SparkSession, table: str, source: Source) -> None:
+    """A declared schema would read a missing column as null, so look at any files already there."""
+    try:
+        read_table(spark, table, source)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+
+
 def _read_stored(spark: SparkSession, table: str, store_dir: str) -> DataFrame:
     store, stored = Store(spark, store_dir), Table(table, INPUT_SCHEMAS[table])
     if not store.has(stored):
