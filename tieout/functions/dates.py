@@ -1,6 +1,6 @@
 """Expressions for reporting dates. None raises on bad text or depends on the session time zone."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,10 +17,15 @@ def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
-def instant_literal(moment: datetime) -> Column:
-    """A timestamp constant. A moment without a time zone is taken as UTC."""
+def epoch_micros(moment: datetime) -> int:
+    """The moment in microseconds since 1970. One without a time zone is taken as UTC."""
     aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return F.lit(aware.isoformat()).cast("timestamp")
+    return (aware - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+
+
+def instant_literal(micros: int) -> Column:
+    """A timestamp constant from microseconds since 1970."""
+    return F.timestamp_micros(F.lit(micros))
 
 
 def reporting_date(today: date | None = None) -> Column:

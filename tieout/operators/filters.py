@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.fields import EXCLUDED_FIELDS, RECONCILED_FIELDS
-from tieout.functions.dates import date_literal, instant_literal, reporting_date
+from tieout.functions.dates import date_literal, epoch_micros, instant_literal, reporting_date
 
 # The values of most_recent_ind on the current version of a lot and on a replaced one.
 LIVE = "Y"
@@ -38,12 +38,14 @@ def for_keys(rows: DataFrame, **keys: str | int | None) -> DataFrame:
 
 def loaded_before(rows: DataFrame, moment: datetime | None) -> DataFrame:
     """The rows that the warehouse already held at that moment; all rows if there is none."""
-    return rows if moment is None else rows.where(F.col("loaded_at") < instant_literal(moment))
+    if moment is None:
+        return rows
+    return rows.where(F.col("loaded_at") < instant_literal(epoch_micros(moment)))
 
 
 def loaded_after_mark(rows: DataFrame, mark: int | None) -> DataFrame:
     """The rows loaded after an incremental job's last ``load_mark``; all if it has none yet."""
-    return rows if mark is None else rows.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
+    return rows if mark is None else rows.where(F.col("loaded_at") > instant_literal(mark))
 
 
 def is_live() -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tieout.functions.keys import fold_case, trim_key
 from tieout.operators.filters import with_values
-from tieout.sources.workspace import materialize
 
 # At a few dates and numbers per row, this many rows take some tens of megabytes.
 BROADCAST_ROW_LIMIT = 500_000
@@ -80,11 +79,10 @@ def join_on_hot_key(
     return joined.drop(*renames.values())
 
 
-def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Compute a narrow summary, count it, and mark it for broadcast only if it is short.
+def broadcast_if_few(summary: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Count a narrow, materialized summary and mark it for broadcast only if it is short.
 
     Spark takes the summary of a large table to be large, and would shuffle the other side of a
     join before finding out. A summary over the limit is joined by a shuffle as usual.
     """
-    kept = materialize(rows)
-    return F.broadcast(kept) if kept.count() <= limit else kept
+    return F.broadcast(summary) if summary.count() <= limit else summary

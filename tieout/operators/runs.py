@@ -7,7 +7,7 @@ that it lacks does not fall back on an older run.
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import date_literal
@@ -75,12 +75,6 @@ def in_periods_with_run(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(latest_runs(ledger)), "period", "left_semi")
 
 
-def run_sequence(ledger: DataFrame) -> DataFrame:
-    """Every ``(period, run_id)`` with the period's ``previous_run_id`` and ``next_run_id``."""
-    in_order = Window.partitionBy("period").orderBy("run_id")
-    runs = ledger.where(is_placed()).select(*RUN).distinct()
-    return runs.select(
-        *RUN,
-        F.lag("run_id").over(in_order).alias("previous_run_id"),
-        F.lead("run_id").over(in_order).alias("next_run_id"),
-    )
+def all_runs(ledger: DataFrame) -> DataFrame:
+    """Every ``(period, run_id)`` that the ledger holds."""
+    return ledger.where(is_placed()).select(*RUN).distinct()

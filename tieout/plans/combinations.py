@@ -38,12 +38,13 @@ def break_item_combinations(books: Books) -> DataFrame:
     """
     breaks = numbered_breaks(books)
     remaining = materialize(breaks.join(single_causes(books, breaks), list(BREAK_KEY), "left_anti"))
-    items = _items(books, remaining)
+    items = materialize(_items(books, remaining))
     best = _best_sets(_closing_sets(_parts(items)))
     is_member = F.array_contains("parts", F.col("part")) | (
         F.col("is_suspect") & F.array_contains("parts", ALL_SUSPECTS)
     )
-    members = join_on_hot_key(items, best, "break_id").where(is_member)
+    # Repeated account rows can lead to a left-out line twice, but it is added only once.
+    members = join_on_hot_key(items, best, "break_id").where(is_member).distinct()
     return remaining.join(members, "break_id", "left").select(
         *BREAK_COLUMNS, fill_missing("item_count").alias("item_count"), "residual", *ITEM_COLUMNS
     )
@@ -67,7 +68,7 @@ def _items(books: Books, breaks: DataFrame) -> DataFrame:
     amount, is_line = F.col("amount"), F.col("item_type") == "line"
     change = _signed(amount, F.col("action") == "add")
     own_side = F.when(is_line, ledger).otherwise(holdings)
-    items = materialize(
+    return (
         stack_rows([_line_items(books, sided), _lot_items(books, sided)])
         .where(amount != 0)
         .select(
@@ -75,14 +76,11 @@ def _items(books: Books, breaks: DataFrame) -> DataFrame:
             "gap",
             *ITEM_COLUMNS,
             "is_suspect",
-            F.xxhash64(*ITEM_COLUMNS).alias("part"),
+            F.xxhash64(*ITEM_COLUMNS, "written").alias("part"),
             _signed(change, is_line | F.col("is_opposite")).alias("shift"),
             (F.abs(own_side + change) < CENT).alias("empties_side"),
         )
     )
-    # A left-out row can be reached in more than one way, but may be added only once.
-    is_added = F.col("action") == "add"
-    return stack_rows([items.where(~is_added), items.where(is_added).distinct()])
 
 
 def _line_items(books: Books, breaks: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tieout.fields import COMPARED_MEASURES
 from tieout.functions.keys import fold_case, plain_key, trim_key
-from tieout.operators.filters import is_live
-from tieout.operators.joins import join_on_hot_key
+from tieout.operators.filters import is_live, with_values
+from tieout.operators.joins import join_on_hot_key, with_portfolios
 from tieout.operators.runs import with_latest_run_id
 from tieout.plans.breaks import field_breaks
 from tieout.plans.explanations import measure_value, with_measure
@@ -19,8 +19,8 @@ def numbered_breaks(books: Books) -> DataFrame:
 
     The checkpoint fixes the ids, so that a retried task cannot number them differently.
     """
-    numbered = with_measure(field_breaks(books)).withColumn("break_id", F.monotonically_increasing_id())
-    return materialize(numbered)
+    breaks = with_measure(field_breaks(books))
+    return materialize(breaks.withColumn("break_id", F.monotonically_increasing_id()))
 
 
 def nearby_lines(books: Books, breaks: DataFrame) -> DataFrame:
@@ -33,39 +33,43 @@ def nearby_lines(books: Books, breaks: DataFrame) -> DataFrame:
     - ``left_out``: why the break's total misses the line, or null if it includes it.
     """
     run_id, rows = F.col("run_id"), F.count("*")
-    lines = (
+    candidates = (
         with_latest_run_id(books.ledger, books.ledger)
         .where(run_id.isNull() | (run_id == F.col("latest_run_id")))
-        .groupBy("period", "run_id", "account_number", "major_product", "balance")
-        .agg(rows.alias("copies"))
+        .withColumnRenamed("major_product", "written")
+    )
+    lines = candidates.groupBy("period", "run_id", "account_number", "written", "balance").agg(
+        rows.alias("copies")
     )
     chart = (
         books.accounts.groupBy("account_number", F.col("financial_field").alias("own_field"))
         .agg(rows.alias("account_rows"))
         .withColumn("own_label", fold_case(trim_key("own_field")))
     )
-    listings = books.portfolios.groupBy("portfolio_number", F.col("major_product").alias("meant"))
-    wanted = breaks.join(listings.agg(rows.alias("listing_rows")), "portfolio_number")
+    listings = books.portfolios.groupBy("portfolio_number", "major_product").agg(
+        rows.alias("listing_rows")
+    )
+    products = with_portfolios(_spellings(candidates, books.portfolios, "major_product"), listings)
+    wanted = breaks.join(products, ["portfolio_number", "period"])
 
     is_own_field = F.col("own_field") == F.col("financial_field")
     could_belong = F.col("measure").isNotNull() & F.col("own_label").isin("", F.col("label"))
     left_out = (
         F.when(run_id.isNull(), "line_without_run")
-        .when(F.col("major_product") != F.col("meant"), "mistyped_product")
+        .when(F.col("written") != F.col("major_product"), "mistyped_product")
         .when(is_own_field, None)
         .when(F.col("own_label") == "", "unclassified_account")
         .otherwise("misspelled_field")
     )
     return (
-        _with_meant_key(lines, books.portfolios, "major_product")
-        .join(chart, "account_number", "left")
+        lines.join(chart, "account_number", "left")
         .fillna({"own_label": "", "account_rows": 1})
-        .join(wanted.withColumn("label", fold_case("financial_field")), ["meant", "period"])
+        .join(wanted.withColumn("label", fold_case("financial_field")), ["written", "period"])
         .where(is_own_field | could_belong)
         .select(
             *breaks.columns,
             "account_number",
-            "major_product",
+            F.col("written").alias("major_product"),
             F.col("balance").alias("amount"),
             "copies",
             (F.col("account_rows") * F.col("listing_rows")).alias("repeats"),
@@ -77,7 +81,7 @@ def nearby_lines(books: Books, breaks: DataFrame) -> DataFrame:
 def nearby_lots(books: Books, breaks: DataFrame) -> DataFrame:
     """Each break in a reconciled field with the lots kept under, or meant for, its portfolio.
 
-    Adds ``lot_id`` and, in the field's measure:
+    Adds ``lot_id``, the lot's portfolio number as ``written`` and, in the field's measure:
 
     - ``live_count`` and ``live_total``: the lot's live rows and their total;
     - ``newest_live`` and ``newest_other``: its newest row with and without the live flag;
@@ -90,31 +94,32 @@ def nearby_lots(books: Books, breaks: DataFrame) -> DataFrame:
         "newest_live": F.max(F.when(is_live(), version)),
         "newest_other": F.max(F.when(is_live(), None).otherwise(version)),
     }
-    lots = books.positions.groupBy(
-        "lot_id", F.col("position_date").alias("period"), "portfolio_number"
-    ).agg(
+    versions = books.positions.withColumnsRenamed(
+        {"position_date": "period", "portfolio_number": "written"}
+    )
+    lots = versions.groupBy("lot_id", "period", "written").agg(
         F.count_if(is_live()).alias("live_count"),
         *[amount.alias(name) for name, amount in amounts.items()],
     )
-    meant = F.col("meant")
-    return (
-        _with_meant_key(lots, books.portfolios, "portfolio_number")
-        .withColumns({"is_stray": F.col("portfolio_number") != meant, "portfolio_number": meant})
-        .join(breaks.where(F.col("measure").isNotNull()), ["portfolio_number", "period"])
-        .select(
-            *breaks.columns,
-            "lot_id",
-            "is_stray",
-            "live_count",
-            *[measure_value(within=name).alias(name) for name in amounts],
-        )
+    numbers = _spellings(versions, books.portfolios, "portfolio_number")
+    wanted = with_values(breaks, "measure").join(numbers, ["portfolio_number", "period"])
+    return lots.join(wanted, ["written", "period"]).select(
+        *breaks.columns,
+        "lot_id",
+        "written",
+        (F.col("written") != F.col("portfolio_number")).alias("is_stray"),
+        "live_count",
+        *[measure_value(within=name).alias(name) for name in amounts],
     )
 
 
-def _with_meant_key(rows: DataFrame, portfolios: DataFrame, key: str) -> DataFrame:
-    """Add ``meant``: the only listed key with the same plain form, or else the key itself."""
-    plain = plain_key(key).alias("plain")
-    only_match = F.when(F.min(key) == F.max(key), F.min(key)).alias("meant")
-    listed = portfolios.groupBy(plain).agg(only_match)
-    matched = join_on_hot_key(rows.select("*", plain), listed, "plain", how="left")
-    return matched.withColumn("meant", F.coalesce("meant", key))
+def _spellings(rows: DataFrame, portfolios: DataFrame, key: str) -> DataFrame:
+    """Each period's keys as ``written``, and under ``key`` the one that each is taken to mean.
+
+    That is the only listed key with the same plain form, or else the key as it was written.
+    """
+    only_match = F.when(F.min(key) == F.max(key), F.min(key)).alias("only_match")
+    listed = portfolios.groupBy(plain_key(key).alias("plain")).agg(only_match)
+    written = rows.select("period", "written").distinct().withColumn("plain", plain_key("written"))
+    matched = join_on_hot_key(written, listed, "plain", how="left")
+    return matched.select("period", "written", F.coalesce("only_match", "written").alias(key))

@@ -95,18 +95,17 @@ def _fitting_lines(books: Books, breaks: DataFrame) -> DataFrame:
     """
     hundredths = (F.abs("balance") * 10_000).cast("bigint").alias("hundredths")
     nearest_cents = F.expr("sequence(hundredths div 100, (hundredths + 99) div 100)")
-    keys = ["cents", "major_product", "period"]
+    keys = ["cents", "major_product", "period", "financial_field"]
     lines = (
-        latest_run_per_period(books.ledger)
+        with_accounts(latest_run_per_period(books.ledger), books.accounts)
         .select("*", hundredths)
         .withColumn("cents", F.explode(nearest_cents))
-        .groupBy(*keys, "account_number")
-        .agg(F.count("*").alias("line_count"))
+        .groupBy(keys)
+        .agg(F.count("*").alias("line_count"), F.min("account_number").alias("account_number"))
     )
     sized = breaks.withColumn("cents", (F.abs("difference") * 100).try_cast("bigint"))
     wanted = sized.join(books.portfolios, "portfolio_number")
-    fitting = with_accounts(lines, books.accounts).join(wanted, [*keys, "financial_field"])
-    return fitting.select(*breaks.columns, "line_count", "account_number")
+    return lines.join(wanted, keys).select(*breaks.columns, "line_count", "account_number")
 
 
 def _fitting_lots(books: Books, breaks: DataFrame) -> DataFrame:

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.fields import FIELD_MEASURES
-from tieout.functions.amounts import magnitude_difference, round_money
+from tieout.fields import COMPARED_MEASURES, RECONCILED_FIELDS
 from tieout.operators.components import component_roots
 from tieout.operators.filters import include_fields, with_values
 from tieout.operators.joins import join_on_hot_key
-from tieout.operators.layout import stack_rows
 from tieout.operators.periods import for_every_period
-from tieout.operators.runs import in_periods_with_run, latest_run_per_period, latest_runs
-from tieout.plans.comparisons import holdings_by_portfolio, product_field_totals
+from tieout.operators.runs import latest_run_per_period, latest_runs
+from tieout.operators.totals import measure_totals, net_totals
+from tieout.plans.comparisons import compare_fields, holdings_by_portfolio, product_field_totals
 from tieout.sources.books import Books
 from tieout.sources.workspace import materialize
 
@@ -51,36 +50,17 @@ def group_reconciliation(books: Books) -> DataFrame:
     """
     listings = materialize(grouped_listings(books.portfolios))
 
-    def group_of(member: str) -> DataFrame:
-        return listings.select(member, "group_key").distinct()
+    def in_groups(totals: DataFrame, member: str) -> DataFrame:
+        return totals.join(listings.select(member, "group_key").distinct(), member)
 
-    accounts = include_fields(books.accounts).select("account_number", "financial_field").distinct()
-    booked = product_field_totals(latest_run_per_period(books.ledger), accounts)
-    held = in_periods_with_run(holdings_by_portfolio(books.positions), books.ledger)
-    amounts = stack_rows(
-        [
-            booked.join(group_of("major_product"), "major_product"),
-            held.join(group_of("portfolio_number"), "portfolio_number"),
-            for_every_period(listings.select("group_key").distinct(), latest_runs(books.ledger)),
-        ]
-    )
-    both_sides = [
-        F.struct(
-            F.sum(F.when(F.col("financial_field") == field, F.col("balance"))).alias("ledger"),
-            F.sum(measure).alias("holdings"),
-        ).alias(field)
-        for field, measure in FIELD_MEASURES.items()
-    ]
     keys = ["period", "group_key"]
-    return (
-        amounts.groupBy(keys)
-        .agg(*both_sides)
-        .unpivot(keys, None, "financial_field", "totals")
-        .select(
-            *keys,
-            "financial_field",
-            round_money("totals.ledger").alias("ledger_total"),
-            round_money("totals.holdings").alias("position_total"),
-            magnitude_difference("totals.ledger", "totals.holdings").alias("difference"),
-        )
-    )
+    accounts = include_fields(books.accounts).select("account_number", "financial_field").distinct()
+    products = product_field_totals(latest_run_per_period(books.ledger), accounts)
+    booked = net_totals(in_groups(products, "major_product"), [*keys, "financial_field"])
+    portfolios = holdings_by_portfolio(books.positions)
+    held = measure_totals(in_groups(portfolios, "portfolio_number"), COMPARED_MEASURES, keys)
+
+    shown = for_every_period(listings.select("group_key").distinct(), latest_runs(books.ledger))
+    compared = compare_fields(booked, shown.join(held, keys, "left"), keys)
+    spellings = {field.lower(): field for field in RECONCILED_FIELDS}
+    return compared.replace(spellings, subset="financial_field")

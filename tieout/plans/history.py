@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.fields import MEASURES, SUMMARY_MEASURES
-from tieout.functions.amounts import cents_total, exact_total, fill_missing, magnitude
+from tieout.functions.amounts import cents_total, magnitude
 from tieout.operators.filters import LIVE, include_fields, live_positions, loaded_before
 from tieout.operators.joins import (
     broadcast_if_few,
@@ -18,10 +18,11 @@ from tieout.operators.layout import stack_rows
 from tieout.operators.periods import for_every_period
 from tieout.operators.runs import (
     RUN,
+    all_runs,
     in_periods_with_run,
+    is_placed,
     latest_run_per_period,
     latest_runs,
-    run_sequence,
 )
 from tieout.operators.totals import currency_totals, measure_totals
 from tieout.plans.comparisons import (
@@ -36,8 +37,9 @@ from tieout.plans.comparisons import (
     ledger_by_product,
     product_field_totals,
 )
-from tieout.schemas import DATE, NUMBER, schema_of
+from tieout.schemas import DATE, NUMBER, TOTAL, schema_of
 from tieout.sources.books import Books
+from tieout.sources.workspace import materialize
 
 HISTORY_ROW = schema_of(schema_of(period=DATE, run_id=NUMBER), SUMMARY_ROW)
 
@@ -85,8 +87,9 @@ def reconciliation_as_of(books: Books, moment: datetime) -> DataFrame:
         SUMMARY_MEASURES,
         [*lot, "loaded_at", "portfolio_number", "currency"],
     )
+    newest_first = Window.partitionBy(lot).orderBy(F.desc("loaded_at"))
     newest = (
-        versions.withColumn("age", F.rank().over(Window.partitionBy(lot).orderBy(F.desc("loaded_at"))))
+        versions.withColumn("age", F.rank().over(newest_first))
         .where(F.col("age") == 1)
         .withColumn("most_recent_ind", F.lit(LIVE))
     )
@@ -97,17 +100,16 @@ def reconciliation_as_of(books: Books, moment: datetime) -> DataFrame:
 
 def reconciliation_by_run(books: Books) -> DataFrame:
     """The breaks that each run would leave if it were the period's only one."""
-    runs = broadcast_if_few(run_sequence(books.ledger))
-    ledger = ledger_by_field(
-        books.ledger.join(runs, list(RUN), "left_semi"), books.accounts, books.portfolios, RUN
-    )
+    runs = materialize(all_runs(books.ledger))
+    ledger = ledger_by_field(books.ledger.where(is_placed()), books.accounts, books.portfolios, RUN)
     holdings = known_portfolios_only(holdings_by_portfolio(books.positions), books.portfolios)
-    compared = compare_fields(ledger, holdings.join(runs, "period"), [*RUN, "portfolio_number"])
+    held_per_run = holdings.join(broadcast_if_few(runs), "period")
+    compared = compare_fields(ledger, held_per_run, [*RUN, "portfolio_number"])
     breaks = compared.where(F.col("difference") != 0).select(*RUN, "portfolio_number", "difference")
 
     in_order = Window.partitionBy("period").orderBy("run_id")
     return (
-        stack_rows([breaks, runs.select(*RUN)])
+        stack_rows([breaks, runs])
         .groupBy(*RUN)
         .agg(
             F.count("difference").alias("break_count"),
@@ -133,32 +135,23 @@ def summary_field_bridge(books: Books) -> DataFrame:
     subtotals = product_field_totals(
         latest_run_per_period(books.ledger), include_fields(books.accounts)
     )
-    fields = (
+    keys = list(PORTFOLIO_PERIOD)
+    booked = (
         with_portfolios(subtotals, books.portfolios)
-        .groupBy(*PORTFOLIO_PERIOD, "financial_field")
-        .agg(
-            magnitude(F.sum("balance")).alias("by_field"),
-            F.sum(magnitude("balance")).alias("by_product"),
-        )
+        .groupBy(*keys, "financial_field")
+        .agg(F.sum("balance").alias("net"), F.sum(F.abs("balance")).alias("gross"))
+        .groupBy(keys)
+        .agg(F.sum(F.abs("net")).alias("by_field"), F.sum("gross").alias("by_product"))
     )
-    currencies = currency_totals(live_positions(books.positions), MEASURES).select(
-        F.col("position_date").alias("period"),
-        "portfolio_number",
-        *MEASURES,
-        gross_holdings().alias("by_currency"),
+    currencies = currency_totals(live_positions(books.positions), MEASURES).withColumns(
+        {"period": F.col("position_date"), "by_currency": gross_holdings()}
     )
-    shown = _portfolio_periods(books).withColumn("is_shown", F.lit(True))
-    amounts = ["by_field", "by_product", "by_currency", *MEASURES]
-    totals = (
-        stack_rows([fields, currencies, shown])
-        .groupBy(*PORTFOLIO_PERIOD)
-        .agg(
-            F.bool_or("is_shown").alias("is_shown"),
-            *[F.abs(exact_total(name)).alias(name) for name in amounts],
-        )
-        .where("is_shown")
+    held = measure_totals(currencies, ["by_currency", *MEASURES], keys)
+    totals = _portfolio_periods(books).join(booked, keys, "left").join(held, keys, "left")
+
+    by_field, by_product, by_currency, book, ifrs_book, accrued, unrealized = (
+        magnitude(name).cast(TOTAL) for name in ("by_field", "by_product", "by_currency", *MEASURES)
     )
-    by_field, by_product, by_currency, book, ifrs_book, accrued, unrealized = map(F.col, amounts)
     twice_booked = accrued + unrealized
     return totals.select(
         *PORTFOLIO_PERIOD,

@@ -7,9 +7,10 @@ from tieout.functions.amounts import exact_total, fill_missing
 from tieout.operators.filters import with_values
 from tieout.operators.joins import broadcast_if_few, with_portfolios
 from tieout.operators.periods import opening_and_closing
-from tieout.operators.runs import RUN, is_placed, run_sequence, with_latest_run_id
+from tieout.operators.runs import RUN, all_runs, is_placed, with_latest_run_id
 from tieout.operators.totals import net_totals
 from tieout.schemas import TOTAL
+from tieout.sources.workspace import materialize
 
 
 def run_inventory(ledger: DataFrame) -> DataFrame:
@@ -34,9 +35,16 @@ def run_inventory(ledger: DataFrame) -> DataFrame:
 
 def run_restatements(ledger: DataFrame) -> DataFrame:
     """The account and product totals that each reload added, removed or changed."""
-    runs = broadcast_if_few(run_sequence(ledger))
+    in_order = Window.partitionBy("period").orderBy("run_id")
+    runs = all_runs(ledger).withColumns(
+        {
+            "previous_run_id": F.lag("run_id").over(in_order),
+            "next_run_id": F.lead("run_id").over(in_order),
+        }
+    )
+    lines = ledger.join(broadcast_if_few(materialize(runs)), list(RUN))
     keys = ["account_number", "major_product"]
-    sides = opening_and_closing(ledger.join(runs, list(RUN)), "run_id", ["period", *keys], "balance")
+    sides = opening_and_closing(lines, "run_id", ["period", *keys], "balance")
     old, new = F.col("opening").cast(TOTAL), F.col("closing").cast(TOTAL)
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (

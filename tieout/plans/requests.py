@@ -65,7 +65,8 @@ def normalize_periods(
         .when(period.isNull(), BAD_DAY)
         .when(is_future, F.format_string(FUTURE_DATE, period_text(period)))
     )
-    adjusted = requests.withColumn("period", snap_month_end(clamped_date(text)))
+    clamped = requests.withColumn("period", clamped_date(text))
+    adjusted = clamped.withColumn("period", snap_month_end(period))
     return _with_outcome(adjusted, reason).withColumn("period", F.when(~is_future, period))
 
 

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,11 +19,15 @@ class SharedPath:
         return self._system.isFile(self._path)
 
     def glob(self, pattern: str) -> list[str]:
-        """The entries below this folder that match ``pattern``, as sorted relative paths."""
+        """The entries below this folder that match ``pattern``, as relative paths."""
         depth = pattern.count("/") + 1
-        matches = self._system.globStatus(self._hadoop_path(self._path, pattern)) or []
-        paths = (match.getPath().toString() for match in matches)
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        paths = (match.getPath().toString() for match in self._sorted_matches(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last, by name, of this folder's entries that match ``pattern``."""
+        matches = self._sorted_matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
         """The whole content of a small UTF-8 file."""
@@ -42,3 +47,6 @@ class SharedPath:
             stream.close()
         if self._system.exists(self._path) or not self._system.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
+
+    def _sorted_matches(self, pattern: str) -> Sequence:
+        return self._system.globStatus(self._hadoop_path(self._path, pattern)) or []

@@ -14,6 +14,9 @@ from tieout.sources.store import Store, Table
 # A file stream skips files much older than the newest it has seen. No delivery is too late here.
 ANY_FILE_AGE = "36500d"
 
+# Unless the source sets a limit, a backlog is worked off in batches of this many files.
+FILES_PER_BATCH = 10_000
+
 
 class MissingColumnsError(ValueError):
     """A source lacks columns that its table declares."""
@@ -77,7 +80,10 @@ def read_table(spark: SparkSession, table: str, source: Source | str) -> DataFra
 def stream_table(spark: SparkSession, table: str, source: Source | str) -> DataFrame:
     """Read one of the input tables as a stream of the rows that arrive in it."""
     source = Source(source) if isinstance(source, str) else source
-    reader = spark.readStream.options(**{"maxFileAge": ANY_FILE_AGE, **source.options})
+    options = {"maxFileAge": ANY_FILE_AGE, **source.options}
+    if "maxBytesPerTrigger" not in options:
+        options.setdefault("maxFilesPerTrigger", str(FILES_PER_BATCH))
+    reader = spark.readStream.options(**options)
     if not source.is_path:
         return _conform(reader.table(source.location), table, source)
     _check_delivered_columns(spark, table, source)

@@ -49,9 +49,9 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        commits = SharedPath(spark, f"{self.path}/_commits").glob("*.json")
-        self._version = int(commits[-1].removesuffix(".json")) if commits else 0
-        manifest = json.loads(self._manifest(self._version).read_text()) if commits else {}
+        last_commit = SharedPath(spark, f"{self.path}/_commits").last_name("*.json")
+        self._version = int(last_commit.removesuffix(".json")) if last_commit else 0
+        manifest = json.loads(self._manifest(self._version).read_text()) if last_commit else {}
         self._folders: dict[str, list[str]] = manifest.get("folders", {})
         self.notes: dict[str, Any] = manifest.get("notes", {})
 

@@ -41,15 +41,18 @@ def merge_into_store(
 
     After a stop Spark offers the last batch again, and the id shows whether it already counts.
     """
+    store = Store(stream.sparkSession, store_dir)
 
     def merge_once(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, store_dir)
-        if batch_id > store.notes.get("batch_id", -1):
+        last_merged = store.notes.get("batch_id", -1)
+        if batch_id == last_merged + 1:
             merge(store, batch)
             store.commit(batch_id=batch_id)
-        else:
+        elif batch_id == last_merged:
             # An aggregating stream only saves its own state if the batch is run.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"{store_dir} is at batch {last_merged}, its stream at {batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(merge_once)
     return _start(writer, f"{store_dir}/_progress", interval)

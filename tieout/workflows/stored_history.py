@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.functions.dates import epoch_micros
 from tieout.operators.filters import for_periods, loaded_after_mark, loaded_before
 from tieout.operators.layout import stack_rows
 from tieout.operators.totals import load_mark
@@ -23,11 +24,14 @@ def refresh_history(books: Books, store_dir: str, before: datetime | None = None
     """Take in the rows loaded since the last call and before the given moment.
 
     Returns the periods that were rewritten. ``refreshed`` is false for what the first call stores
-    and true for periods redone later. New rows are told by ``loaded_at``, so a change to accounts
-    or portfolios calls for a new store.
+    and true for periods redone later. A moment that the store has passed changes nothing. New rows
+    are told by ``loaded_at``, so a change to accounts or portfolios calls for a new store.
     """
     store = Store(books.spark, store_dir)
     marks = store.notes.get("load_marks", {})
+    if before and any(mark >= epoch_micros(before) for mark in marks.values()):
+        return []
+
     facts = {name: loaded_before(books.table(name), before) for name in DATE_COLUMNS}
     arrivals = stack_rows(
         loaded_after_mark(rows, marks.get(name))
