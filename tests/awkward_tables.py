@@ -44,7 +44,7 @@ EXTRACT_FIELDS = (
     ["7"] * 8 + ["", "007", "-7", "9" * 18, "9" * 19, "７", "7\n"],
     ["001", "", ' "001" '],
     ["MP1", "", "MP|1", "MP1 ", "MP2", "MP3"],
-    ["1.5", "-0", "", "1.", ".5", "1.23456", "5-", "1e3", "1,000", "9" * 14 + ".9999", "9" * 15, "2\n"],
+    ["1.5", "-0", "", "1.", ".5", "1.23456", "5-", "1e3", "1,000", "2\n", "9" * 15, *HUGE_AMOUNTS],
 )
 
 
@@ -84,7 +84,8 @@ def awkward_tables(seed):
         return rows + random.choices(rows, k=len(rows) // 8)
 
     labels = ["Core", 'Say "cash",\nplease', "", None]
-    accounts = [(account, pick(labels), field) for account, field in zip(ACCOUNTS, FIELDS, strict=True)]
+    chart = zip(ACCOUNTS, FIELDS, strict=True)
+    accounts = [(account, pick(labels), field) for account, field in chart]
     accounts += [(pick([*ACCOUNTS, None]), pick(labels), pick(FIELDS)) for _ in range(4)]
     portfolios = [("PF0000001", "MP1", "Core")]
     portfolios += [(number, pick(PRODUCTS), pick(labels)) for number in PORTFOLIOS + PORTFOLIOS[:3]]

@@ -62,7 +62,8 @@ def test_permanent_reports_follow_the_sources_and_the_clock(spark, tmp_path):
 
     publish_views(books, schema="finance")
     publish_functions(books, schema="finance")
-    assert "current_date()" in spark.sql("SHOW CREATE TABLE finance.current_client_balances").first()[0]
+    (definition,) = spark.sql("SHOW CREATE TABLE finance.current_client_balances").first()
+    assert "current_date()" in definition
     assert spark.table("finance.current_client_balances").count() == 0
 
     today = spark.sql("SELECT current_date()").first()[0]

@@ -30,5 +30,6 @@ def test_options_take_the_types_of_the_jobs_parameters():
     assert parse(["top_breaks", "data", "--count", "3"]).count == 3
     assert parse(["resolve_runs", "data"]).today is None
     assert parse(["resolve_runs", "data", "--today", "2024-01-02"]).today == date(2024, 1, 2)
-    assert parse(["merge_ledger_runs", "data", "--cutoffs", "2024-01-02"]).cutoffs == [datetime(2024, 1, 2)]
+    merge = parse(["merge_ledger_runs", "data", "--cutoffs", "2024-01-02"])
+    assert merge.cutoffs == [datetime(2024, 1, 2)]
     assert parse(["portfolio_reconciliation", "data", "--require-run"]).require_run

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.small_tables import LOADED, MONTH_END
-from tests.support import assert_same_rows, bag, books_of, frame, run_sql
+from tests.support import assert_same_rows, bag, books_of, run_sql
 from tieout import Books
 from tieout.jobs.cross_checks import cross_check_sql
 from tieout.models.account_fields import suggest_account_fields
@@ -46,11 +46,12 @@ def test_quantiles_are_break_sizes_near_the_wanted_rank(spark, data_dir):
 def test_quantiles_tell_apart_sizes_that_a_double_cannot(spark):
     sizes = [Decimal("9999999999999900.00") + Decimal(cents) / 100 for cents in range(100)]
     common = [(MONTH_END, 1, "1", "MP", "99999999999999", LOADED)] * 100
+    own = [(MONTH_END, 1, "1", f"MP{at}", Decimal(at) / 100, LOADED) for at in range(100)]
     books = books_of(
         spark,
         accounts=[("1", None, "Book Value")],
-        portfolios=[(f"PF{at}", product, None) for at in range(100) for product in ("MP", f"MP{at}")],
-        ledger=common + [(MONTH_END, 1, "1", f"MP{at}", Decimal(at) / 100, LOADED) for at in range(100)],
+        portfolios=[(f"PF{at}", key, None) for at in range(100) for key in ("MP", f"MP{at}")],
+        ledger=common + own,
         positions=[],
     )
     estimates = bag(break_size_quantiles(books), ["percent_point", "size_estimate"])
@@ -121,9 +122,8 @@ def test_the_forecast_ranks_held_out_breaks_without_seeing_ahead(spark, medium_d
     assert (np.sign(persisting[:, None] - clearing).mean() + 1) / 2 >= 0.85
 
     # Breaking everything at the last close changes held-out outcomes, but must move no forecast.
-    at_last_close = F.col("period") == date(2024, 5, 31)
-    broken = books.ledger.withColumn("balance", F.when(at_last_close, 1).otherwise(F.col("balance")))
-    other_rows = held_out(books.replace(ledger=broken))
+    broken = F.when(F.col("period") == date(2024, 5, 31), 1).otherwise(F.col("balance"))
+    other_rows = held_out(books.replace(ledger=books.ledger.withColumn("balance", broken)))
     assert [row.persisted for row in other_rows] != [row.persisted for row in rows]
     unmoved = pytest.approx([row.probability for row in rows], abs=1e-6)
     assert [row.probability for row in other_rows] == unmoved

@@ -10,10 +10,11 @@ import pytest
 
 from tests.small_tables import LOADED
 from tests.support import assert_same_rows, bag, books_of, run_sql
+from tieout.diagnosis.causes import CAUSES
+from tieout.diagnosis.combinations import break_item_combinations
+from tieout.diagnosis.root_causes import break_root_causes
 from tieout.jobs.cross_checks import cross_check_sql
 from tieout.plans.breaks import BREAK_COLUMNS, BREAK_KEY
-from tieout.plans.combinations import break_item_combinations
-from tieout.plans.root_causes import CAUSES, break_root_causes
 
 BEFORE, CLOSE, AFTER = date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31)
 CENT = Decimal("0.01")
@@ -153,7 +154,8 @@ def test_a_closing_pair_is_found_exactly_when_one_exists(spark):
         lines, lots = amounts[: random.randint(2, 4)], amounts[4 : random.randint(6, 9)]
         books.portfolio(f"PF{number}", lines, lots)
         difference, booked, held = (
-            total.quantize(CENT, "ROUND_HALF_UP") for total in (sum(lines) - sum(lots), sum(lines), sum(lots))
+            total.quantize(CENT, "ROUND_HALF_UP")
+            for total in (sum(lines) - sum(lots), sum(lines), sum(lots))
         )
         if difference and all(abs(amount - abs(difference)) >= CENT for amount in lines + lots):
             pairs = combinations([*lines, *(-amount for amount in lots)], 2)

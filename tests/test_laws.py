@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag
-from tieout.plans import breaks, explanations, history, holdings, quality
+from tieout.diagnosis import explanations
+from tieout.plans import breaks, history, holdings, quality
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +53,8 @@ def test_rollforwards_lead_from_opening_to_closing(awkward_books):
 
 
 def test_the_bridge_adds_up(awkward_books):
-    for _period, _portfolio, *effects, summary in history.summary_field_bridge(awkward_books).collect():
+    bridge = history.summary_field_bridge(awkward_books)
+    for _period, _portfolio, *effects, summary in bridge.collect():
         assert sum(effects) == summary
 
 

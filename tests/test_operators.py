@@ -8,8 +8,8 @@ import pytest
 
 from tests.support import assert_matches_sql, frame, settings
 from tieout.jobs.registry import JOBS
-from tieout.operators.joins import broadcast_if_few
 from tieout.operators.running import with_running_total
+from tieout.operators.scaling import broadcast_if_small
 from tieout.plans.groups import reconciliation_groups
 
 # Keeps small inputs in many partitions, as large ones would be.
@@ -36,7 +36,7 @@ def test_running_totals_carry_over_from_slice_to_slice(spark):
         peaks = accumulate((-1 if row["mark"] is None else row["mark"] for row in members), max)
         assert [row.running_total for row in result] == totals
         assert {row.group_total for row in result} == {totals[-1]}
-        assert [row.running_peak for row in result] == [peak if peak >= 0 else None for peak in peaks]
+        assert [row.running_peak for row in result] == [top if top >= 0 else None for top in peaks]
 
 
 @pytest.mark.parametrize("name", ["audit_line_sample", "offsetting_breaks", "stale_answers"])
@@ -58,7 +58,8 @@ def test_groups_span_long_chains_hubs_and_tangles(spark):
     groups = []
     for portfolio, product in listings:
         met = [group for group in groups if portfolio in group or product in group]
-        groups = [group for group in groups if group not in met] + [{portfolio, product}.union(*met)]
+        groups = [group for group in groups if group not in met]
+        groups.append({portfolio, product}.union(*met))
     expected = [("alone", "alone", 1, 0)]
     for group in groups:
         members = group.intersection(names)
@@ -69,8 +70,12 @@ def test_groups_span_long_chains_hubs_and_tangles(spark):
     assert sorted(reconciliation_groups(portfolios).collect()) == sorted(expected)
 
 
-def test_a_summary_is_broadcast_only_below_the_limit(spark, capsys):
+@pytest.mark.parametrize(("distinct_ids", "is_broadcast"), [(10, True), (5000, False)])
+def test_a_summary_is_broadcast_only_if_it_measures_small(
+    spark, monkeypatch, capsys, distinct_ids, is_broadcast
+):
+    monkeypatch.setattr("tieout.operators.scaling.BROADCAST_LIMIT_BYTES", 1000)
+    summary = spark.range(10_000).selectExpr(f"id % {distinct_ids} AS id").distinct()
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        for limit in (10, 9):
-            spark.range(100).join(broadcast_if_few(spark.range(10), limit), "id").explain()
-            assert ("BroadcastHashJoin" in capsys.readouterr().out) == (limit == 10)
+        spark.range(100).join(broadcast_if_small(summary), "id").explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast

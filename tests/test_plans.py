@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.small_tables import PERIOD
 from tests.support import settings
 from tieout import Books, drill_down
+from tieout.diagnosis import explanations
 from tieout.jobs.registry import JOBS
-from tieout.plans import answers, explanations, history, reports
+from tieout.plans import answers, history, reports
 from tieout.workflows.stored_books import store_books
 
 CLOSE = date(2024, 2, 29)
@@ -61,11 +62,14 @@ def scans(plan, table):
         ("field_reconciliation_history", 2, 1),
     ],
 )
-def test_reports_scan_little_and_stay_in_the_jvm(spark, sample_dir, name, ledger_scans, positions_scans):
+def test_reports_scan_little_and_stay_in_the_jvm(
+    spark, sample_dir, name, ledger_scans, positions_scans
+):
     rows = JOBS[name](spark, sample_dir)
     assert rows.toArrow().num_rows
     plan = plan_of(rows)
-    assert (len(scans(plan, "ledger")), len(scans(plan, "positions"))) == (ledger_scans, positions_scans)
+    assert len(scans(plan, "ledger")) == ledger_scans
+    assert len(scans(plan, "positions")) == positions_scans
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
     assert "loaded_at" not in plan
 
@@ -75,8 +79,9 @@ def test_a_call_pushes_period_run_and_products_into_the_scan(small_books):
     (ledger,), (positions,) = scans(plan, "ledger"), scans(plan, "positions")
     for pushed in ("period,2023-10-01", "run_id,2", "major_product,MP1"):
         assert f"EqualTo({pushed})" in ledger
-    for pushed in ("position_date,2023-10-01", "most_recent_ind,Y", "portfolio_number,Portfolio123"):
+    for pushed in ("position_date,2023-10-01", "portfolio_number,Portfolio123"):
         assert f"EqualTo({pushed})" in positions
+    assert "EqualTo(most_recent_ind,Y)" in positions
 
 
 def test_stored_books_skip_other_periods_and_superseded_runs(small_books, tmp_path):
@@ -108,7 +113,10 @@ def hot_books(spark, sample_dir):
     [
         (lambda books: reports.current_client_balances(books, CLOSE), "major_product"),
         (explanations.break_ledger_lines, "major_product"),
-        (lambda books: answers.answer_account_lookups(books, books.table("account_requests")), "period"),
+        (
+            lambda books: answers.answer_account_lookups(books, books.table("account_requests")),
+            "account_number",
+        ),
     ],
     ids=["current_client_balances", "break_ledger_lines", "answer_account_lookups"],
 )
@@ -119,8 +127,10 @@ def test_joins_of_single_lines_split_a_hot_key(spark, hot_books, report, hot_key
         assert re.search(rf"SortMergeJoin\(skew=true\) \[[^]]*{hot_key}", plan_of(rows))
 
 
-def test_only_the_list_of_periods_is_broadcast_regardless_of_size(spark, sample_dir):
+def test_only_the_list_of_periods_is_broadcast_regardless_of_size(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("tieout.operators.scaling.BROADCAST_LIMIT_BYTES", 0)
     with settings(spark, AS_IF_HUGE):
         plan = plan_of(explanations.break_ledger_lines(Books.open(spark, sample_dir)))
     broadcast_keys = re.findall(r"BroadcastHashJoin \[([^]]*)\]", plan)
-    assert set(re.findall(r"(\w+)#", " ".join(broadcast_keys))) == {"period", "position_date", "run_id"}
+    columns = re.findall(r"(\w+)#", " ".join(broadcast_keys))
+    assert set(columns) == {"period", "position_date", "run_id"}

@@ -33,6 +33,7 @@ EMPTY_FIELDS = [
     ("unrealized gain/loss - asset", 0, 0, 0),
 ]
 DETAIL = [("1000", "Bonds", Decimal("1000.005")), ("1010", "Loans", -200)]
+TOO_LATE = "Date 2025-10-01 is later than allowed maximum (MAX_DATE)"
 
 
 def failure(reason):
@@ -53,7 +54,7 @@ def failure(reason):
         ("x' OR '1'='1", "2023-10-01", "x' OR '1'='1", []),
         ("Portfolio123", "01-10-2023", None, failure("Invalid date format, expected YYYY-MM-DD")),
         ("Portfolio123", None, "Book Value", failure("Input date is NULL or empty")),
-        (None, "2025-10-01", None, failure("Date 2025-10-01 is later than allowed maximum (MAX_DATE)")),
+        (None, "2025-10-01", None, failure(TOO_LATE)),
         (None, "2023-10-27", None, failure("No runid found for period 2023-10-27")),
         (None, "1582-10-10", None, failure("No runid found for period 1582-10-10")),
     ],
@@ -107,9 +108,10 @@ def test_todays_summary_adds_up_runs_and_admits_padded_keys(small_books):
 def test_account_lookup_reads_all_runs_and_takes_the_date_as_written(small_books):
     lines = calls.account_lookup(small_books, "1000", "2023-10-01")
     assert sorted(row.value for row in lines.collect()) == [70, 500, 900, Decimal("1000.005")]
-    for account, date_text in [("1000", "2023-10-28"), ("1000", "2999-01-01"), (None, "2023-10-01")]:
-        assert calls.account_lookup(small_books, account, date_text).collect() == []
-    assert calls.account_lookup(small_books, "1000", "2023-02-30").collect() == failure("Invalid date")
+    for arguments in [("1000", "2023-10-28"), ("1000", "2999-01-01"), (None, "2023-10-01")]:
+        assert calls.account_lookup(small_books, *arguments).collect() == []
+    unrepaired = calls.account_lookup(small_books, "1000", "2023-02-30")
+    assert unrepaired.collect() == failure("Invalid date")
 
 
 @pytest.mark.parametrize(

@@ -45,8 +45,8 @@ def repaired(requests):
 
 def outcomes(spark, check, texts):
     """The period or the reason for each text, in order."""
-    log = frame(spark, "requests", [(at, None, text, None, LOADED) for at, text in enumerate(texts)])
-    rows = sorted(check(log).collect(), key=lambda row: row.request_id)
+    log = [(number, None, text, None, LOADED) for number, text in enumerate(texts)]
+    rows = sorted(check(frame(spark, "requests", log)).collect(), key=lambda row: row.request_id)
     assert all((row.status == "OK") == (row.reason is None) == bool(row.period) for row in rows)
     return [row.reason or row.period for row in rows]
 
@@ -62,8 +62,8 @@ def test_the_first_rule_broken_gives_the_reason(spark, ansi):
 def test_every_day_number_of_unusual_years(spark):
     days = list(product([1, 1500, 1582, 1900, 2000, 2023], range(1, 13), range(1, 100)))
     texts = [f"{year:04}-{month:02}-{day:02}" for year, month, day in days]
-    both = zip(outcomes(spark, repaired, texts), outcomes(spark, validate_dates, texts), strict=True)
-    for (year, month, day), (period, strict) in zip(days, both, strict=True):
+    both = outcomes(spark, repaired, texts), outcomes(spark, validate_dates, texts)
+    for (year, month, day), period, strict in zip(days, *both, strict=True):
         length = calendar.monthrange(year, month)[1]
         assert period == date(year, month, day if day < 28 else length)
         assert strict == (date(year, month, day) if day <= length else INVALID)

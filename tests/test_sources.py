@@ -16,7 +16,8 @@ from tieout.sources.workspace import run_together, shared_folder
 
 def test_own_column_names_and_types_are_brought_to_the_declared_ones(spark, tmp_path):
     export = tmp_path / "export.csv"
-    export.write_text("Day,LOAD,GL no.,major_product,balance,note\n2023-10-01,2,007, MP1 ,1.2345,x\n")
+    header = "Day,LOAD,GL no.,major_product,balance,note"
+    export.write_text(f"{header}\n2023-10-01,2,007, MP1 ,1.2345,x\n")
     source = Source(
         str(export),
         format="csv",

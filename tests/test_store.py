@@ -11,7 +11,8 @@ LINES = Table("lines", LEDGER, ("period", "run_id"))
 
 
 def lines(spark, *dated_amounts):
-    return frame(spark, "ledger", [(day, None, "1", "MP", amount, LOADED) for day, amount in dated_amounts])
+    rows = [(day, None, "1", "MP", amount, LOADED) for day, amount in dated_amounts]
+    return frame(spark, "ledger", rows)
 
 
 def amounts(store, dates=None):

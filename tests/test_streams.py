@@ -67,7 +67,8 @@ def test_a_batch_that_dies_before_its_commit_counts_once_after_the_restart(spark
         rows = streams.stream_latest_run_totals(spark, str(tmp_path), f"{tmp_path}/store")
         return bag(rows, ["major_product", "run_id", "total_balance"])
 
-    deliver(tmp_path, "ledger", [(PERIOD, 1, "1", "MP1", 5, LOADED), (PERIOD, 1, "1", "MP2", 6, LOADED)])
+    deliver(tmp_path, "ledger", [(PERIOD, 1, "1", "MP1", 5, LOADED)])
+    deliver(tmp_path, "ledger", [(PERIOD, 1, "1", "MP2", 6, LOADED)])
     assert totals() == {("MP1", 1, 5): 1, ("MP2", 1, 6): 1}
     deliver(tmp_path, "ledger", [(PERIOD, 2, "1", "MP1", 7, LOADED)])
     with stopped_before_commit():
@@ -104,7 +105,8 @@ def test_unmatched_lines_are_quarantined_once(spark, awkward_rows, awkward_dir,
     streams.stream_enriched_ledger(spark, awkward_dir, str(tmp_path))
     accounts = {row[0] for row in awkward_rows["accounts"]} - {None}
     products = {row[1] for row in awkward_rows["portfolios"]} - {None}
-    unmatched = [row for row in awkward_rows["ledger"] if row[2] not in accounts or row[3] not in products]
+    lines = awkward_rows["ledger"]
+    unmatched = [row for row in lines if row[2] not in accounts or row[3] not in products]
     quarantine = read_appended(spark, str(tmp_path), ledger.UNMATCHED_LINES)
     assert bag(quarantine.drop("reason")) == bag(arrow_table("ledger", unmatched))
 

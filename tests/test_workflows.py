@@ -6,14 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.small_tables import LOADED, MONTH_END, PERIOD, SMALL_TABLES, TODAY
-from tests.support import (
-    assert_matches_sql,
-    bag,
-    data_files,
-    frame,
-    moment,
-    stopped_before_commit,
-)
+from tests.support import assert_matches_sql, bag, data_files, frame, moment, stopped_before_commit
 from tieout import Source, drill_down
 from tieout.plans.history import portfolio_reconciliation_history
 from tieout.sources.readers import read_table
@@ -121,8 +114,8 @@ def test_no_correction_is_applied_twice(spark, awkward_books, awkward_dir, store
 def test_a_correction_that_arrives_after_a_later_one_is_ignored(spark, small_books, store_dir):
     for number, issued_at in ((1, LATER), (2, LOADED)):
         row = (number, 2, PERIOD, "N", "Portfolio123", "EUR", number, 0, 0, 0, issued_at)
-        corrections = frame(spark, "position_corrections", [row])
-        history = stored_books.apply_position_corrections(small_books.positions, corrections, store_dir)
+        offered = frame(spark, "position_corrections", [row])
+        history = stored_books.apply_position_corrections(small_books.positions, offered, store_dir)
     versions = bag(history.where("lot_id = 2"), ["most_recent_ind", "book_value"])
     assert versions == {("N", 100): 1, ("Y", 1): 1}
 
@@ -145,6 +138,7 @@ def test_a_refresh_rewrites_only_the_periods_touched(spark, small_books, store_d
 
     files = data_files(store_dir)
     assert stored_history.refresh_history(books, store_dir) == []
+    assert stored_history.refresh_history(books, store_dir, before=LATER) == []
     assert data_files(store_dir) == files
 
 
@@ -187,12 +181,13 @@ def test_requests_are_served_once_and_keep_their_answers(spark, small_books, sto
     log = frame(spark, "requests", [(number, *call, LOADED) for number, call in enumerate(calls)])
     request_desk.serve_requests(small_books, log.where("request_id < 4"), store_dir)
 
-    reloaded = small_books.replace(ledger=frame(spark, "ledger", [(PERIOD, 3, "1000", "MP1", 5, LATER)]))
+    new_run = frame(spark, "ledger", [(PERIOD, 3, "1000", "MP1", 5, LATER)])
+    reloaded = small_books.replace(ledger=new_run)
     with stopped_before_commit():
         request_desk.serve_requests(reloaded, log, store_dir)
     outcomes = request_desk.serve_requests(reloaded, log, store_dir)
 
-    assert [row.answer_rows for row in outcomes.orderBy("request_id").collect()] == [4, 6, None, 2, 1]
+    assert [row.answer_rows for row in sorted(outcomes.collect())] == [4, 6, None, 2, 1]
     for number, call in enumerate(calls):
         books_when_served = small_books if number < 4 else reloaded
         answer = request_desk.fetch_answer(spark, store_dir, number)

@@ -88,14 +88,17 @@ def _definition(name: str, books: Books, settings: Mapping[str, str]) -> str:
     }
     template = Template((files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8"))
     for word in set(template.get_identifiers()) - known.keys():
-        is_table = word in INPUT_SCHEMAS
-        query = _select(word, books.source(word)) if is_table else _definition(word, books, settings)
-        known[word] = f"({query})"
+        if word in INPUT_SCHEMAS:
+            known[word] = f"({_select(word, books.source(word))})"
+        else:
+            known[word] = f"({_definition(word, books, settings)})"
     return template.substitute(known)
 
 
 def _select(table: str, source: Source) -> str:
     if source.options or source.format == "store":
         raise ValueError(f"SQL cannot name the source of {table}; put it in the catalog first")
-    relation = f"{source.format}.{quote_name(source.location)}" if source.is_path else source.location
+    relation = source.location
+    if source.is_path:
+        relation = f"{source.format}.{quote_name(source.location)}"
     return f"SELECT {', '.join(source.select_list(table))} FROM {relation}"

@@ -37,7 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("data", help="folder of <table>.parquet, or JSON file of sources")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        command.add_argument("--save", metavar="PATH", help="write the whole result to a new folder")
+        command.add_argument("--save", metavar="PATH", help="write all rows to a new folder")
         command.add_argument("--format", default="parquet", help="file format for --save")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         for option in _options_of(job):
@@ -54,9 +54,9 @@ def _reading(option: inspect.Parameter) -> dict[str, Any]:
     if option.annotation is bool:
         return {"action": "store_true"}
     value_type = next(iter(get_args(option.annotation)), option.annotation)
-    reading = {"type": PARSERS[value_type], "default": option.default, "help": "default: %(default)s"}
+    parse = PARSERS[value_type]
     if option.name == "today":
-        return reading | {"default": None, "help": "default: the clock"}
+        return {"type": parse, "help": "default: the clock"}
     if get_origin(option.annotation) is Sequence:
-        return reading | {"nargs": "*", "default": (), "help": "default: none"}
-    return reading
+        return {"type": parse, "nargs": "*", "default": (), "help": "default: none"}
+    return {"type": parse, "default": option.default, "help": "default: %(default)s"}

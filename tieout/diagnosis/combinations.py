@@ -10,16 +10,17 @@ up the amount that would complete it through an equality join, so the work is li
 and a large portfolio spreads over the cluster by amount.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.diagnosis.evidence import nearby_lines, nearby_lots, numbered_breaks
+from tieout.diagnosis.explanations import single_causes
 from tieout.functions.amounts import CENT, fill_missing
 from tieout.functions.keys import fold_case
-from tieout.operators.joins import join_on_hot_key
+from tieout.operators.filters import first_per_group
 from tieout.operators.layout import stack_rows
+from tieout.operators.scaling import join_on_hot_key
 from tieout.plans.breaks import BREAK_COLUMNS, BREAK_KEY
-from tieout.plans.evidence import nearby_lines, nearby_lots, numbered_breaks
-from tieout.plans.explanations import single_causes
 from tieout.schemas import TOTAL
 from tieout.sources.books import Books
 from tieout.sources.workspace import materialize
@@ -130,7 +131,9 @@ def _parts(items: DataFrame) -> DataFrame:
         .groupBy("break_id", "gap")
         .agg(F.sum("shift").alias("shift"), F.count("*").alias("item_count"))
         .where(F.col("item_count") > 1)
-        .withColumns({"guesses": F.lit(0), "part": F.lit(ALL_SUSPECTS), "twin": F.lit(ALL_SUSPECTS)})
+        .withColumns(
+            {"guesses": F.lit(0), "part": F.lit(ALL_SUSPECTS), "twin": F.lit(ALL_SUSPECTS)}
+        )
     )
     return materialize(stack_rows([singles, bundles]))
 
@@ -173,9 +176,5 @@ def _closing_sets(parts: DataFrame) -> DataFrame:
 
 
 def _best_sets(sets: DataFrame) -> DataFrame:
-    best_first = Window.partitionBy("break_id").orderBy("guesses", "item_count", "residual", "parts")
-    return (
-        sets.withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") == 1)
-        .select("break_id", "parts", "item_count", F.col("residual").cast(TOTAL))
-    )
+    best = first_per_group(sets, ["break_id"], ["guesses", "item_count", "residual", "parts"])
+    return best.select("break_id", "parts", "item_count", F.col("residual").cast(TOTAL))

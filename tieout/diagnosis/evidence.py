@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.diagnosis.explanations import measure_value, with_measure
 from tieout.fields import COMPARED_MEASURES
 from tieout.functions.keys import fold_case, plain_key, trim_key
 from tieout.operators.filters import is_live, with_values
-from tieout.operators.joins import join_on_hot_key, with_portfolios
+from tieout.operators.joins import with_accounts, with_portfolios
 from tieout.operators.runs import with_latest_run_id
+from tieout.operators.scaling import join_on_hot_key
 from tieout.plans.breaks import field_breaks
-from tieout.plans.explanations import measure_value, with_measure
 from tieout.sources.books import Books
 from tieout.sources.workspace import materialize
 
@@ -62,7 +63,7 @@ def nearby_lines(books: Books, breaks: DataFrame) -> DataFrame:
         .otherwise("misspelled_field")
     )
     return (
-        lines.join(chart, "account_number", "left")
+        with_accounts(lines, chart, how="left")
         .fillna({"own_label": "", "account_rows": 1})
         .join(wanted.withColumn("label", fold_case("financial_field")), ["written", "period"])
         .where(is_own_field | could_belong)

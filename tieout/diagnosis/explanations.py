@@ -34,7 +34,8 @@ def with_measure(breaks: DataFrame) -> DataFrame:
 def measure_value(within: str | None = None) -> Column:
     """The amount that ``measure`` names, among the row's columns or those of a struct in it."""
     measure, prefix = F.col("measure"), f"{within}." if within else ""
-    return F.coalesce(*[F.when(measure == name, F.col(prefix + name)) for name in COMPARED_MEASURES])
+    choices = [F.when(measure == name, F.col(prefix + name)) for name in COMPARED_MEASURES]
+    return F.coalesce(*choices)
 
 
 def break_single_causes(books: Books) -> DataFrame:

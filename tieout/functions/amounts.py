@@ -26,7 +26,7 @@ def round_money(amount: Column | str) -> Column:
 
 
 def magnitude_difference(ledger: Column | str, holdings: Column | str) -> Column:
-    """``|ledger| - |holdings|`` in cents. Signs are ignored as the ledger shows credits negative."""
+    """``|ledger| - |holdings|`` in cents. Signs are dropped, as ledger credits are negative."""
     return round_money(magnitude(ledger) - magnitude(holdings))
 
 

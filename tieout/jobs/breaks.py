@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.diagnosis import combinations, explanations, root_causes
 from tieout.models import patterns, persistence
-from tieout.plans import breaks, combinations, explanations, root_causes
+from tieout.plans import breaks
 from tieout.sources.books import Books
 
 

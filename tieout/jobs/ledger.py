@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.plans import balances, reloads
+from tieout.plans import balances, reloads, sampling
 from tieout.sources.books import Books
 
 
@@ -40,7 +40,7 @@ def portfolio_field_matrix(spark: SparkSession, data: str) -> DataFrame:
 
 def audit_line_sample(spark: SparkSession, data: str, draws: int = 100) -> DataFrame:
     """Draw a repeatable monetary-unit sample of each period's ledger lines."""
-    return balances.audit_line_sample(Books.open(spark, data).ledger, draws)
+    return sampling.audit_line_sample(Books.open(spark, data).ledger, draws)
 
 
 def unusual_balances(

@@ -29,7 +29,8 @@ def portfolio_reconciliation(
     require_run: bool = False,
 ) -> DataFrame:
     """Compare the gross ledger and holdings totals of every portfolio for one period."""
-    return calls.portfolio_reconciliation(Books.open(spark, data).preload(), date_text, today, require_run)
+    books = Books.open(spark, data).preload()
+    return calls.portfolio_reconciliation(books, date_text, today, require_run)
 
 
 def field_reconciliation(

@@ -12,7 +12,12 @@ SELECT
         WHERE portfolios.major_product = seen.major_product
     ) AS portfolio_count
 FROM (
-    SELECT period, run_id, major_product, count(*) AS line_count, coalesce(sum(balance), 0) AS last_balance
+    SELECT
+        period,
+        run_id,
+        major_product,
+        count(*) AS line_count,
+        coalesce(sum(balance), 0) AS last_balance
     FROM ledger
     WHERE major_product IS NOT NULL
     GROUP BY period, run_id, major_product

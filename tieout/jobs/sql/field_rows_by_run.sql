@@ -16,9 +16,7 @@ WITH booked AS (
 ),
 held AS (
     SELECT *
-    FROM (SELECT DISTINCT period, run_id FROM ledger WHERE period IS NOT NULL AND run_id IS NOT NULL)
-    JOIN $listed_portfolios ON true
-    JOIN (SELECT label FROM $reconciled_fields) ON true
+    FROM (FROM $all_runs, $listed_portfolios, $reconciled_fields)
     LEFT JOIN (
         SELECT period, portfolio_number, label, sum(value) AS worth
         FROM $lot_field_values

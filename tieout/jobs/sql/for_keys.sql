@@ -1,2 +1,3 @@
 -- The labelled lines of one portfolio and field.
-SELECT * FROM $enriched_ledger WHERE portfolio_number = 'PF0000001' AND financial_field = 'Book Value'
+SELECT * FROM $enriched_ledger
+WHERE portfolio_number = 'PF0000001' AND financial_field = 'Book Value'

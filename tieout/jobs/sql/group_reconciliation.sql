@@ -5,7 +5,9 @@ booked AS (
     FROM $latest_run_per_period
     JOIN (SELECT DISTINCT account_number, financial_field FROM accounts) USING (account_number)
     JOIN (
-        SELECT DISTINCT major_product, group_key FROM portfolios JOIN members USING (portfolio_number)
+        SELECT DISTINCT major_product, group_key
+        FROM portfolios
+        JOIN members USING (portfolio_number)
     ) USING (major_product)
     GROUP BY ALL
 ),

@@ -13,7 +13,8 @@ WITH judged AS (
                 OR try_cast(part[1] AS DATE) IS NULL
             ) THEN 'bad_period'
             WHEN NOT regexp_full_match(part[2], '[0-9]{0,18}') THEN 'bad_run_id'
-            WHEN NOT regexp_full_match(part[5], '(-?[0-9]{1,14}(\.[0-9]{1,4})?)?') THEN 'bad_balance'
+            WHEN NOT regexp_full_match(part[5], '(-?[0-9]{1,14}(\.[0-9]{1,4})?)?')
+                THEN 'bad_balance'
             ELSE 'loaded'
         END AS outcome
     FROM ledger_extract

@@ -3,7 +3,8 @@ WITH placed AS (
     SELECT
         *,
         abs(difference) AS amount,
-        rank() OVER (PARTITION BY period, financial_field, difference ORDER BY portfolio_number) AS place,
+        rank() OVER (PARTITION BY period, financial_field, difference ORDER BY portfolio_number)
+            AS place,
         count(*) OVER (PARTITION BY period, financial_field, abs(difference)) AS group_size
     FROM $field_breaks
 )

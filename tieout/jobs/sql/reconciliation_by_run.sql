@@ -7,6 +7,6 @@ SELECT
     coalesce(sum(abs(difference)), 0) AS gross_difference,
     break_count - lag(break_count) OVER (PARTITION BY period ORDER BY run_id) AS break_change,
     run_id = max(run_id) OVER (PARTITION BY period) AS is_latest
-FROM (SELECT DISTINCT period, run_id FROM ledger WHERE period IS NOT NULL AND run_id IS NOT NULL)
+FROM $all_runs
 LEFT JOIN (FROM $field_rows_by_run WHERE difference <> 0) USING (period, run_id)
 GROUP BY period, run_id

@@ -4,6 +4,8 @@ SELECT
     period,
     run_id,
     if(run_id IS NULL, 'FAILED', 'OK') AS status,
-    CASE WHEN run_id IS NULL THEN coalesce(reason, 'No runid found for period ' || period) END AS reason
+    CASE
+        WHEN run_id IS NULL THEN coalesce(reason, 'No runid found for period ' || period)
+    END AS reason
 FROM $normalize_periods
 LEFT JOIN $latest_runs USING (period)

@@ -1,6 +1,10 @@
 -- The totals that differ between each run and the one before it.
 WITH totals AS (
-    SELECT period, run_id, [account_number, major_product] AS key, coalesce(sum(balance), 0) AS total
+    SELECT
+        period,
+        run_id,
+        [account_number, major_product] AS key,
+        coalesce(sum(balance), 0) AS total
     FROM ledger
     WHERE period IS NOT NULL AND run_id IS NOT NULL
     GROUP BY ALL

@@ -9,7 +9,8 @@ SELECT
         WHEN seen_run_id < latest_run_id THEN 'superseded'
         ELSE 'incomplete_run'
     END AS staleness,
-    (sum(lines) FILTER (loaded_at > requested_at AND loads.run_id = calls.run_id))::BIGINT AS unseen_lines
+    (sum(lines) FILTER (loaded_at > requested_at AND loads.run_id = calls.run_id))::BIGINT
+        AS unseen_lines
 FROM $accepted_requests AS calls
 JOIN (SELECT period, run_id, loaded_at, count(*) AS lines FROM ledger GROUP BY ALL) AS loads
     USING (period)

@@ -7,14 +7,13 @@ SELECT
     count(*) AS line_count,
     coalesce(sum(balance), 0) AS total_balance
 FROM (
-    SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY period, run_id ORDER BY loaded_at) AS wave
+    SELECT *, count(*) FILTER (pause > 1800000000) OVER in_order AS wave
     FROM (
-        SELECT
-            *,
-            epoch_us(loaded_at)
-                - lag(epoch_us(loaded_at)) OVER (PARTITION BY period, run_id ORDER BY loaded_at) AS pause
+        SELECT *, epoch_us(loaded_at) - lag(epoch_us(loaded_at)) OVER in_order AS pause
         FROM ledger
         WHERE period IS NOT NULL AND run_id IS NOT NULL
+        WINDOW in_order AS (PARTITION BY period, run_id ORDER BY loaded_at)
     )
+    WINDOW in_order AS (PARTITION BY period, run_id ORDER BY loaded_at)
 )
 GROUP BY period, run_id, wave

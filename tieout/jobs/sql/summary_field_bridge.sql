@@ -1,6 +1,7 @@
 -- The steps from a portfolio's field differences to its summary difference.
 WITH lines AS (
-    SELECT * FROM $latest_enriched_ledger WHERE financial_field IN (SELECT field FROM $reconciled_fields)
+    SELECT * FROM $latest_enriched_ledger
+    WHERE financial_field IN (SELECT field FROM $reconciled_fields)
 ),
 parts AS (
     SELECT period, portfolio_number, abs(sum(balance)) AS by_field

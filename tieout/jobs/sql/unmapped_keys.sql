@@ -20,7 +20,13 @@ SELECT
     coalesce(len(candidates), 0) AS candidate_count,
     CASE WHEN candidate_count = 1 THEN candidates[1] END AS suggested_key
 FROM (
-    SELECT key_type, key, plain, count(*) AS row_count, min(day) AS first_date, max(day) AS last_date
+    SELECT
+        key_type,
+        key,
+        plain,
+        count(*) AS row_count,
+        min(day) AS first_date,
+        max(day) AS last_date
     FROM keys
     GROUP BY ALL
     HAVING NOT bool_or(is_listed)

@@ -11,7 +11,8 @@ SELECT
         )
         WHEN NOT EXISTS (
             FROM $portfolio_reconciliation_history AS shown
-            WHERE shown.period = position_date AND trim(shown.portfolio_number, ' ') = trim(holder, ' ')
+            WHERE shown.period = position_date
+                AND trim(shown.portfolio_number, ' ') = trim(holder, ' ')
         ) THEN 'no_ledger_lines'
     END AS cause,
     row_count,

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.fields import COMPARED_MEASURES, MEASURES, SUMMARY_MEASURES
+from tieout.fields import MEASURES, SUMMARY_MEASURES
 from tieout.functions import amounts, dates, keys
 from tieout.jobs.defaults import FIELD, PERIOD, PORTFOLIO, TODAY
 from tieout.operators import filters, joins, layout, runs, totals
@@ -28,8 +28,9 @@ def read_positions(spark: SparkSession, data: str) -> DataFrame:
 
 
 def read_accounts(spark: SparkSession, data: str) -> DataFrame:
-    """Show the chart of accounts as the reports read it."""
-    return Books.open(spark, data).accounts
+    """Show the chart of accounts as the reports read it, and how many lines each row labels."""
+    books = Books.open(spark, data)
+    return totals.with_line_counts(books.accounts, books.ledger)
 
 
 def read_portfolios(spark: SparkSession, data: str) -> DataFrame:
@@ -234,8 +235,8 @@ def period_text(spark: SparkSession, data: str) -> DataFrame:
     return read_ledger(spark, data).withColumn("date_text", dates.period_text(F.col("period")))
 
 
-def _per_lot(positions: DataFrame, **columns: Column) -> DataFrame:
-    return layout.report_columns(positions, "lot_id", "position_date", "portfolio_number", **columns)
+def _per_lot(lots: DataFrame, **columns: Column) -> DataFrame:
+    return layout.report_columns(lots, "lot_id", "position_date", "portfolio_number", **columns)
 
 
 def _per_request(spark: SparkSession, data: str, **columns: Column) -> DataFrame:

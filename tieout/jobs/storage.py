@@ -20,7 +20,8 @@ def load_ledger_extract(spark: SparkSession, data: str, store_dir: str | None =
 def store_books(spark: SparkSession, data: str, store_dir: str | None = None) -> DataFrame:
     """Store ledger and positions by snapshot and return the control totals of the copy."""
     store_dir = store_dir or new_folder(spark, "books")
-    return stored_books.snapshot_totals(stored_books.store_books(Books.open(spark, data), store_dir))
+    stored = stored_books.store_books(Books.open(spark, data), store_dir)
+    return stored_books.snapshot_totals(stored)
 
 
 def merge_ledger_runs(
@@ -42,9 +43,9 @@ def apply_position_corrections(
 ) -> DataFrame:
     """Merge pending lot corrections into the stored position history."""
     books = Books.open(spark, data)
-    return stored_books.apply_position_corrections(
-        books.positions, books.table("position_corrections"), store_dir or new_folder(spark, "books")
-    )
+    store_dir = store_dir or new_folder(spark, "books")
+    corrections = books.table("position_corrections")
+    return stored_books.apply_position_corrections(books.positions, corrections, store_dir)
 
 
 def refresh_reconciliation(
@@ -70,5 +71,6 @@ def period_close_pack(
     require_run: bool = False,
 ) -> DataFrame:
     """Write all three drill-down levels of a period and return the sign-off index."""
-    books, output_dir = Books.open(spark, data).preload(), output_dir or new_folder(spark, "close-packs")
+    books = Books.open(spark, data).preload()
+    output_dir = output_dir or new_folder(spark, "close-packs")
     return close_pack.write_close_pack(books, date_text, output_dir, today, require_run)

@@ -1,4 +1,4 @@
-"""Streams: work off what has arrived, or keep running at an interval, and return the stored table."""
+"""Streams: work off what has arrived, or run on at an interval, and return the stored table."""
 
 from datetime import date
 
@@ -17,7 +17,8 @@ def stream_enriched_ledger(
     spark: SparkSession, data: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Label arriving ledger lines with account and portfolio, setting unmatched ones aside."""
-    books, output_dir = Books.open(spark, data), output_dir or new_folder(spark, "enriched-ledger")
+    books = Books.open(spark, data)
+    output_dir = output_dir or new_folder(spark, "enriched-ledger")
     await_all(
         ledger.start_enriched_ledger(
             books.stream("ledger"), books.accounts, books.portfolios, output_dir, interval
@@ -30,7 +31,8 @@ def stream_latest_run_totals(
     spark: SparkSession, data: str, store_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep each product's latest-run balance current as ledger loads arrive."""
-    books, store_dir = Books.open(spark, data), store_dir or new_folder(spark, "run-totals")
+    books = Books.open(spark, data)
+    store_dir = store_dir or new_folder(spark, "run-totals")
     await_all(ledger.start_latest_run_totals(books.stream("ledger"), store_dir, interval))
     return Store(spark, store_dir).read(ledger.RUN_TOTALS)
 
@@ -39,7 +41,8 @@ def stream_load_waves(
     spark: SparkSession, data: str, store_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Track when each ledger load went quiet and when stragglers reopened it."""
-    books, store_dir = Books.open(spark, data), store_dir or new_folder(spark, "load-waves")
+    books = Books.open(spark, data)
+    store_dir = store_dir or new_folder(spark, "load-waves")
     await_all(ledger.start_load_waves(books.stream("ledger"), store_dir, interval))
     return Store(spark, store_dir).read(ledger.WAVES)
 
@@ -48,7 +51,8 @@ def stream_corrected_holdings(
     spark: SparkSession, data: str, store_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the live holdings totals current as lot corrections arrive."""
-    books, store_dir = Books.open(spark, data), store_dir or new_folder(spark, "holdings")
+    books = Books.open(spark, data)
+    store_dir = store_dir or new_folder(spark, "holdings")
     corrections = books.stream("position_corrections")
     await_all(holdings.start_corrected_holdings(books.positions, corrections, store_dir, interval))
     return Store(spark, store_dir).read(holdings.HOLDINGS_TOTALS)
@@ -58,7 +62,8 @@ def stream_portfolio_reconciliation(
     spark: SparkSession, data: str, store_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the summary of all portfolios current as ledger and position loads arrive."""
-    books, store_dir = Books.open(spark, data), store_dir or new_folder(spark, "comparison")
+    books = Books.open(spark, data)
+    store_dir = store_dir or new_folder(spark, "comparison")
     lines, lots = books.stream("ledger"), books.stream("positions")
     await_all(
         reconciliation.start_portfolio_reconciliation(
@@ -76,7 +81,8 @@ def stream_request_checks(
     interval: str | None = None,
 ) -> DataFrame:
     """Check and route arriving requests, sending accepted and failed ones to separate tables."""
-    books, output_dir = Books.open(spark, data), output_dir or new_folder(spark, "request-checks")
+    books = Books.open(spark, data)
+    output_dir = output_dir or new_folder(spark, "request-checks")
     arriving = books.stream("requests")
     await_all(requests.start_request_checks(arriving, books.ledger, output_dir, today, interval))
     tables = (requests.ACCEPTED_REQUESTS, requests.FAILED_REQUESTS)
@@ -92,6 +98,7 @@ def stream_request_failure_rates(
     interval: str | None = None,
 ) -> DataFrame:
     """Count hour by hour how many requests carry a bad or a repaired date."""
-    books, store_dir = Books.open(spark, data), store_dir or new_folder(spark, "failure-rates")
+    books = Books.open(spark, data)
+    store_dir = store_dir or new_folder(spark, "failure-rates")
     await_all(requests.start_failure_rates(books.stream("requests"), store_dir, today, interval))
     return Store(spark, store_dir).read(requests.HOURLY_RATES)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import fill_missing
 from tieout.functions.keys import fold_case
 from tieout.operators.filters import for_keys, with_values
+from tieout.operators.totals import with_line_counts
 from tieout.schemas import RATIO, TEXT
 from tieout.sources.workspace import materialize
 
@@ -25,19 +26,9 @@ SMOOTHING = 0.1
 
 def suggest_account_fields(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per account with its known field, if any, and the field that naive Bayes expects."""
-    examples = materialize(_examples(accounts))
-    line_counts = ledger.groupBy("account_number").agg(F.count("*").alias("line_count"))
-    return (
-        _classify(examples)
-        .join(line_counts, "account_number", "left")
-        .select(
-            "account_number",
-            "known_field",
-            "data_split",
-            fill_missing("line_count").alias("line_count"),
-            "suggested_field",
-            "confidence",
-        )
+    classified = _classify(materialize(_examples(accounts)))
+    return with_line_counts(classified, ledger).select(
+        "account_number", "known_field", "data_split", "line_count", "suggested_field", "confidence"
     )
 
 
@@ -53,7 +44,10 @@ def _examples(accounts: DataFrame) -> DataFrame:
         with_values(accounts, "account_number")
         .withColumn("term", F.explode_outer(_terms(F.col("account_description"))))
         .groupBy("account_number")
-        .agg(F.when(is_known, F.min(field)).alias("known_field"), F.collect_set("term").alias("terms"))
+        .agg(
+            F.when(is_known, F.min(field)).alias("known_field"),
+            F.collect_set("term").alias("terms"),
+        )
         .withColumn("data_split", split)
     )
 

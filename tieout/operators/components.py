@@ -7,7 +7,7 @@ flattens a chain in about the logarithm of its length, and never has more links
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import join_on_hot_key
+from tieout.operators.scaling import join_on_hot_key
 from tieout.sources.workspace import materialize
 
 

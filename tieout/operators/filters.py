@@ -1,9 +1,9 @@
 """Row filters. Arguments become literals, so they reach the scan and quotes in them are inert."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.fields import EXCLUDED_FIELDS, RECONCILED_FIELDS
@@ -78,3 +78,11 @@ def with_values(rows: DataFrame, *columns: str) -> DataFrame:
     for column in columns:
         rows = rows.where(F.col(column).isNotNull())
     return rows
+
+
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Each group's first row. Each task keeps only its own first, so large groups don't pile up."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

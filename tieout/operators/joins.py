@@ -1,8 +1,10 @@
 """Joins between ledger lines, holdings and the tables that label them.
 
-Null keys match nothing, and repeated account or portfolio rows repeat what they match. Neither
-table has a known size, so neither is hinted: Spark broadcasts one while it measures under
-``spark.sql.autoBroadcastJoinThreshold``, and beyond that shuffles and splits hot keys adaptively.
+Null keys match nothing, and repeated account or portfolio rows repeat what they match.
+
+The chart of accounts doesn't grow with the books and is broadcast once its size has been checked.
+The portfolio map does grow, so it is left to Spark: broadcast while it measures under
+``spark.sql.autoBroadcastJoinThreshold``, and beyond that shuffled, with hot keys split.
 """
 
 from collections.abc import Sequence
@@ -12,14 +14,12 @@ from pyspark.sql import functions as F
 
 from tieout.functions.keys import fold_case, trim_key
 from tieout.operators.filters import with_values
-
-# At a few dates and numbers per row, this many rows take some tens of megabytes.
-BROADCAST_ROW_LIMIT = 500_000
+from tieout.operators.scaling import broadcast_if_small, join_on_hot_key
 
 
-def with_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the account's description and field. Lines of unknown accounts drop out."""
-    return lines.join(accounts, "account_number")
+def with_accounts(lines: DataFrame, accounts: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the account's description and field. Lines of unknown accounts drop out by default."""
+    return lines.join(broadcast_if_small(accounts), "account_number", how)
 
 
 def with_portfolios(lines: DataFrame, portfolios: DataFrame) -> DataFrame:
@@ -52,7 +52,8 @@ def match_fields(ledger: DataFrame, holdings: DataFrame, keys: Sequence[str] = (
     held = holdings.withColumnRenamed("financial_field", "_label")
     # Keys run from coarse to fine, and the join sorts faster with the finest first.
     paired = booked.join(held, [*reversed(keys), "_label"], "full")
-    return paired.withColumn("financial_field", F.coalesce("financial_field", "_label")).drop("_label")
+    spelling = F.coalesce("financial_field", "_label")
+    return paired.withColumn("financial_field", spelling).drop("_label")
 
 
 def match_portfolios(ledger: DataFrame, holdings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -61,28 +62,3 @@ def match_portfolios(ledger: DataFrame, holdings: DataFrame, keys: Sequence[str]
     held = holdings.withColumn("_trimmed", trimmed).drop("portfolio_number")
     paired = ledger.withColumn("_trimmed", trimmed).join(held, ["_trimmed", *keys], "left")
     return paired.drop("_trimmed")
-
-
-def join_on_hot_key(
-    rows: DataFrame, summary: DataFrame, key: str, also: Sequence[str] = (), how: str = "inner"
-) -> DataFrame:
-    """Join rows, many of which may share a ``key``, to a summary grouped by the join columns.
-
-    Spark splits a hot key only when both sides of a join come straight from a shuffle, and such a
-    summary is already partitioned. A null-safe comparison has it shuffled again. Null keys still
-    match nothing.
-    """
-    renames = {name: f"_{name}" for name in (key, *also)}
-    matches = [F.col(key).eqNullSafe(F.col(renames[key]))]
-    matches += [F.col(name) == F.col(renames[name]) for name in also]
-    joined = rows.join(with_values(summary, key).withColumnsRenamed(renames), matches, how)
-    return joined.drop(*renames.values())
-
-
-def broadcast_if_few(summary: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Count a narrow, materialized summary and mark it for broadcast only if it is short.
-
-    Spark takes the summary of a large table to be large, and would shuffle the other side of a
-    join before finding out. A summary over the limit is joined by a shuffle as usual.
-    """
-    return F.broadcast(summary) if summary.count() <= limit else summary

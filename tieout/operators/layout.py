@@ -11,9 +11,9 @@ from tieout.fields import FIELD_MEASURES
 
 def report_columns(rows: DataFrame, *names: str, **labelled: Column | str) -> DataFrame:
     """Select ``names`` in order, then any other labels. A label renames a column or adds one."""
-    sources = {name: F.col(name) for name in names} | {
-        label: F.col(value) if isinstance(value, str) else value for label, value in labelled.items()
-    }
+    sources = {name: F.col(name) for name in names}
+    for label, value in labelled.items():
+        sources[label] = F.col(value) if isinstance(value, str) else value
     return rows.select([source.alias(name) for name, source in sources.items()])
 
 

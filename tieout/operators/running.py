@@ -43,7 +43,8 @@ def with_running_total(
         )
     )
 
-    so_far = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    own_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+    so_far = own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     added = {"running_total": F.col("_total_before") + F.sum(amount).over(so_far)}
     if peak:
         added["running_peak"] = F.greatest("_peak_before", highest.over(so_far))

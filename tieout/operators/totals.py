@@ -35,6 +35,12 @@ def control_totals(rows: DataFrame, amount: str, keys: Sequence[str] = ()) -> Da
     )
 
 
+def with_line_counts(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add ``line_count``, the number of ledger lines of any run with each row's account."""
+    counts = ledger.groupBy("account_number").agg(F.count("*").alias("line_count"))
+    return accounts.join(counts, "account_number", "left").fillna({"line_count": 0})
+
+
 def load_mark() -> Column:
-    """Aggregate: the newest ``loaded_at`` in epoch microseconds, where the next increment starts."""
+    """Aggregate: the newest ``loaded_at`` in epoch microseconds, from which a job carries on."""
     return F.unix_micros(F.max("loaded_at")).alias("load_mark")

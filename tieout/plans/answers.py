@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.filters import for_keys, with_values
-from tieout.operators.joins import (
-    join_on_hot_key,
-    known_portfolios_only,
-    with_accounts,
-    with_portfolios,
-)
+from tieout.operators.joins import known_portfolios_only, with_accounts, with_portfolios
 from tieout.operators.layout import stack_rows
 from tieout.operators.running import with_running_total
 from tieout.operators.runs import is_placed, latest_run_per_period, with_latest_run_id
+from tieout.operators.scaling import join_on_hot_key
 from tieout.operators.totals import net_totals
 from tieout.plans.comparisons import (
     FIELD_ROW,
@@ -89,7 +85,7 @@ def answer_account_lookups(books: Books, account_requests: DataFrame) -> DataFra
     """The ledger lines, of all runs, for each distinct account and date that was asked for."""
     questions = _count_requests(validate_dates(account_requests), ["period", "account_number"])
     labelled = with_accounts(questions, books.accounts)
-    lines = join_on_hot_key(books.ledger, labelled, "account_number", also=["period"])
+    lines = join_on_hot_key(books.ledger, labelled, "account_number", "period")
     return lines.withColumnRenamed("balance", "value").select(
         "period", "request_count", *DETAIL_ROW.names
     )

@@ -1,4 +1,4 @@
-"""Views of the latest-run ledger on its own: movements, layout by field, samples and outliers."""
+"""Views of the latest-run ledger on its own: movements, layout by field and outliers."""
 
 from decimal import Decimal
 
@@ -9,7 +9,6 @@ from tieout.functions.amounts import exact_total, fill_missing
 from tieout.operators.filters import with_values
 from tieout.operators.joins import with_portfolios
 from tieout.operators.periods import at_closes, opening_and_closing
-from tieout.operators.running import with_running_total
 from tieout.operators.runs import latest_run_per_period, latest_runs
 from tieout.operators.totals import net_totals
 from tieout.plans.comparisons import PORTFOLIO_PERIOD, product_field_totals
@@ -69,44 +68,6 @@ def portfolio_field_matrix(books: Books) -> DataFrame:
     )
 
 
-def audit_line_sample(ledger: DataFrame, draws: int = 100) -> DataFrame:
-    """A repeatable monetary-unit sample of each period's latest run.
-
-    The lines are laid end to end by size and the draws fall at even steps along them, so a line's
-    chance is its share of the period's gross total and a large line can be drawn several times.
-    The draws are first placed among product totals; only the products hit have their lines sorted.
-    """
-    lines = latest_run_per_period(ledger).where(F.col("balance") != 0)
-    weight = F.sum(F.abs("balance")).alias("weight")
-
-    def hit_by_draws(laid_out: DataFrame, reach: Column) -> DataFrame:
-        gross, start = F.col("gross"), reach - F.col("weight")
-        passed, last = (F.call_function("div", 2 * draws * at + gross, 2 * gross) for at in (start, reach))
-        placed = laid_out.withColumns({"start": start, "first_draw": passed + 1, "last_draw": last})
-        return placed.where(F.col("first_draw") <= F.col("last_draw"))
-
-    products = lines.groupBy("period", F.col("major_product").alias("product")).agg(weight)
-    products = with_running_total(products, ["period"], [F.asc_nulls_last("product")], "weight")
-    products = hit_by_draws(products.withColumnRenamed("group_total", "gross"), F.col("running_total"))
-
-    # At most one product per draw and period is left, so they are safe to broadcast.
-    place = ["first_draw", "start", "gross"]
-    drawn = F.broadcast(products.select("period", F.struct("product").alias("key"), *place))
-    # Equal lines lie side by side and a draw cannot tell them apart, so they are one long line.
-    line = ["run_id", "major_product", "account_number", "balance"]
-    candidates = (
-        lines.withColumn("key", F.struct(F.col("major_product").alias("product")))
-        .join(drawn, ["period", "key"])
-        .groupBy("period", *place, *line)
-        .agg(weight)
-    )
-    order = [F.asc_nulls_last("account_number"), "balance"]
-    laid_out = with_running_total(candidates, ["period", "first_draw"], order, "weight")
-    draw_no = F.explode(F.sequence("first_draw", "last_draw").cast("array<int>"))
-    sample = hit_by_draws(laid_out, F.col("start") + F.col("running_total"))
-    return sample.select("period", draw_no.alias("draw_no"), *line)
-
-
 def unusual_balances(ledger: DataFrame, min_periods: int = 6, threshold: int = 10) -> DataFrame:
     """Balances more than ``threshold`` median absolute deviations from their own median.
 
@@ -137,5 +98,6 @@ def unusual_balances(ledger: DataFrame, min_periods: int = 6, threshold: int = 1
 
 def _median(values: Column) -> Column:
     ordered, count = F.sort_array(values), F.size(values)
-    lower, upper = F.get(ordered, F.shiftright(count - 1, 1)), F.get(ordered, F.shiftright(count, 1))
+    lower = F.get(ordered, ((count - 1) / 2).cast("int"))
+    upper = F.get(ordered, (count / 2).cast("int"))
     return (lower + upper) * Decimal("0.5")

@@ -32,11 +32,12 @@ def break_series(books: Books) -> DataFrame:
 
     A series has a few rows per period, so the one shuffle by series also serves later windows.
     """
+    amounts = ("size", "ledger_total", "position_total")
     sizes = (
         _sized_breaks(books)
         .repartition(*SERIES)
         .groupBy(*BREAK_KEY)
-        .agg(*[cents_total(name).alias(name) for name in ("size", "ledger_total", "position_total")])
+        .agg(*[cents_total(name).alias(name) for name in amounts])
     )
     return at_closes(sizes, latest_runs(books.ledger))
 

@@ -1,11 +1,18 @@
 """Lot corrections: which one wins, what it does to the history, and to the breaks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.fields import COMPARED_MEASURES
 from tieout.functions.amounts import magnitude_difference
-from tieout.operators.filters import LIVE, SUPERSEDED, is_live, live_positions, with_values
+from tieout.operators.filters import (
+    LIVE,
+    SUPERSEDED,
+    first_per_group,
+    is_live,
+    live_positions,
+    with_values,
+)
 from tieout.operators.joins import known_portfolios_only, match_fields
 from tieout.operators.layout import measures_to_fields, stack_rows
 from tieout.operators.runs import in_periods_with_run
@@ -22,17 +29,9 @@ CANCEL = "Y"
 
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
-    """The last correction issued for each lot and date; the highest id breaks a tie.
-
-    Each task keeps only its own winner per lot before the shuffle, so redeliveries cannot pile up.
-    """
-    last_first = Window.partitionBy(*LOT_DATE).orderBy(F.desc("issued_at"), F.desc("correction_id"))
-    return (
-        with_values(corrections, "position_date")
-        .withColumn("place", F.row_number().over(last_first))
-        .where(F.col("place") == 1)
-        .drop("place")
-    )
+    """The last correction issued for each lot and date; the highest id breaks a tie."""
+    dated = with_values(corrections, "position_date")
+    return first_per_group(dated, LOT_DATE, [F.desc("issued_at"), F.desc("correction_id")])
 
 
 def restated_lots(winners: DataFrame) -> DataFrame:
@@ -80,7 +79,8 @@ def correction_impact(books: Books, corrections: DataFrame) -> DataFrame:
     )
     reported = known_portfolios_only(in_periods_with_run(holdings, books.ledger), books.portfolios)
     held_before, held_after = F.col("position_total.before"), F.col("position_total.after")
-    moved = measures_to_fields(reported, PORTFOLIO_PERIOD).where(~held_before.eqNullSafe(held_after))
+    fields = measures_to_fields(reported, PORTFOLIO_PERIOD)
+    moved = fields.where(~held_before.eqNullSafe(held_after))
 
     before = magnitude_difference("balance", held_before)
     after = magnitude_difference("balance", held_after)

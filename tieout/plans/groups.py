@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tieout.fields import COMPARED_MEASURES, RECONCILED_FIELDS
 from tieout.operators.components import component_roots
 from tieout.operators.filters import include_fields, with_values
-from tieout.operators.joins import join_on_hot_key
 from tieout.operators.periods import for_every_period
 from tieout.operators.runs import latest_run_per_period, latest_runs
+from tieout.operators.scaling import join_on_hot_key
 from tieout.operators.totals import measure_totals, net_totals
 from tieout.plans.comparisons import compare_fields, holdings_by_portfolio, product_field_totals
 from tieout.sources.books import Books

@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from tieout.fields import MEASURES, SUMMARY_MEASURES
 from tieout.functions.amounts import cents_total, magnitude
 from tieout.operators.filters import LIVE, include_fields, live_positions, loaded_before
-from tieout.operators.joins import (
-    broadcast_if_few,
-    known_portfolios_only,
-    listed_portfolios,
-    with_portfolios,
-)
+from tieout.operators.joins import known_portfolios_only, listed_portfolios, with_portfolios
 from tieout.operators.layout import stack_rows
 from tieout.operators.periods import for_every_period
 from tieout.operators.runs import (
@@ -24,6 +19,7 @@ from tieout.operators.runs import (
     latest_run_per_period,
     latest_runs,
 )
+from tieout.operators.scaling import broadcast_if_small
 from tieout.operators.totals import currency_totals, measure_totals
 from tieout.plans.comparisons import (
     PORTFOLIO_PERIOD,
@@ -103,7 +99,7 @@ def reconciliation_by_run(books: Books) -> DataFrame:
     runs = materialize(all_runs(books.ledger))
     ledger = ledger_by_field(books.ledger.where(is_placed()), books.accounts, books.portfolios, RUN)
     holdings = known_portfolios_only(holdings_by_portfolio(books.positions), books.portfolios)
-    held_per_run = holdings.join(broadcast_if_few(runs), "period")
+    held_per_run = holdings.join(broadcast_if_small(runs), "period")
     compared = compare_fields(ledger, held_per_run, [*RUN, "portfolio_number"])
     breaks = compared.where(F.col("difference") != 0).select(*RUN, "portfolio_number", "difference")
 

@@ -8,9 +8,9 @@ from tieout.fields import EXCLUDED_FIELDS, RECONCILED_FIELDS
 from tieout.functions.amounts import exact_total, fill_missing
 from tieout.functions.keys import fold_case, plain_key, trim_key
 from tieout.operators.filters import with_values
-from tieout.operators.joins import join_on_hot_key
 from tieout.operators.layout import stack_rows
 from tieout.operators.runs import is_placed, latest_run_per_period, with_latest_run_id
+from tieout.operators.scaling import broadcast_if_small, join_on_hot_key
 from tieout.schemas import LEDGER_LINE, TOTAL
 from tieout.sources.books import Books
 
@@ -42,7 +42,7 @@ def ledger_coverage(books: Books) -> DataFrame:
     lines = with_latest_run_id(books.ledger, books.ledger)
     # The product matters only for lines that got this far, and is looked up after totalling.
     per_product = (
-        join_on_hot_key(lines, accounts, "account_number", how="left")
+        join_on_hot_key(lines, broadcast_if_small(accounts), "account_number", how="left")
         .withColumn("early_exit", early_exit)
         .withColumn("major_product", F.when(F.col("early_exit").isNull(), F.col("major_product")))
         .groupBy("period", "early_exit", "major_product", "by_field")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import exact_total, fill_missing
 from tieout.operators.filters import with_values
-from tieout.operators.joins import broadcast_if_few, with_portfolios
+from tieout.operators.joins import with_portfolios
 from tieout.operators.periods import opening_and_closing
 from tieout.operators.runs import RUN, all_runs, is_placed, with_latest_run_id
+from tieout.operators.scaling import broadcast_if_small
 from tieout.operators.totals import net_totals
 from tieout.schemas import TOTAL
 from tieout.sources.workspace import materialize
@@ -42,7 +43,7 @@ def run_restatements(ledger: DataFrame) -> DataFrame:
             "next_run_id": F.lead("run_id").over(in_order),
         }
     )
-    lines = ledger.join(broadcast_if_few(materialize(runs)), list(RUN))
+    lines = ledger.join(broadcast_if_small(materialize(runs)), list(RUN))
     keys = ["account_number", "major_product"]
     sides = opening_and_closing(lines, "run_id", ["period", *keys], "balance")
     old, new = F.col("opening").cast(TOTAL), F.col("closing").cast(TOTAL)

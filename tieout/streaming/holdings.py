@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tieout.fields import MEASURES
 from tieout.operators.filters import for_periods, live_positions, with_values
-from tieout.operators.joins import join_on_hot_key
 from tieout.operators.layout import stack_rows
 from tieout.operators.periods import distinct_dates
+from tieout.operators.scaling import join_on_hot_key
 from tieout.operators.totals import measure_totals
 from tieout.plans.corrections import LOT_DATE, restated_lots, winning_corrections
 from tieout.plans.holdings import HOLDING_GROUP
@@ -67,7 +67,7 @@ def _changes(starting: DataFrame, received: DataFrame, arrived: DataFrame) -> li
     lot = list(LOT_DATE)
     earlier = received.join(arrived, lot, "left_semi")
     first_time = arrived.join(received, lot, "left_anti")
-    first_corrected = join_on_hot_key(starting, first_time, "lot_id", ["position_date"], "left_semi")
+    first_corrected = join_on_hot_key(starting, first_time, *lot, how="left_semi")
     return [
         _signed(first_corrected, -1),
         _signed(restated_lots(winning_corrections(earlier)), -1),

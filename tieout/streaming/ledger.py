@@ -10,6 +10,7 @@ from tieout.functions.amounts import exact_total
 from tieout.operators.joins import enriched_ledger
 from tieout.operators.layout import stack_rows
 from tieout.operators.runs import RUN, for_runs, is_placed
+from tieout.operators.scaling import broadcast_if_small, join_on_hot_key
 from tieout.schemas import AMOUNT, DATE, INSTANT, LEDGER, NUMBER, TEXT, TOTAL, schema_of
 from tieout.sources.store import Store, Table
 from tieout.sources.workspace import cached
@@ -62,10 +63,12 @@ def start_enriched_ledger(
     interval: str | None = None,
 ) -> list[StreamingQuery]:
     """Append each line with its account and portfolio labels, or once to the quarantine."""
-    known_account = lines.join(accounts, "account_number", "left_semi")
+    numbers = broadcast_if_small(accounts.select("account_number"))
+    products = portfolios.select("major_product").distinct()
+    known_account = lines.join(numbers, "account_number", "semi")
     unmatched = {
-        "unknown_account": lines.join(accounts, "account_number", "left_anti"),
-        "unknown_product": known_account.join(portfolios, "major_product", "left_anti"),
+        "unknown_account": lines.join(numbers, "account_number", "anti"),
+        "unknown_product": join_on_hot_key(known_account, products, "major_product", how="anti"),
     }
     quarantined = stack_rows(
         rows.withColumn("reason", F.lit(reason)) for reason, rows in unmatched.items()

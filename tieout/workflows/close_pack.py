@@ -58,8 +58,9 @@ def write_close_pack(
 
     pack = open_pack(books.spark, output_dir, call.period, call.run_id)
     if not pack.notes.get("complete"):
-        contents = zip(OUTPUTS, _contents(books, call.period, call.run_id), strict=True)
-        writes = [partial(pack.replace, table, rows) for table, rows in contents if not pack.has(table)]
+        contents = _contents(books, call.period, call.run_id)
+        missing = [table for table in OUTPUTS if not pack.has(table)]
+        writes = [partial(pack.replace, table, contents[table.name]) for table in missing]
         try:
             run_together(books.spark, *writes)
         finally:
@@ -93,7 +94,7 @@ def sign_off_index(summary: DataFrame, fields: DataFrame, detail: DataFrame) ->
     )
 
 
-def _contents(books: Books, period: date, run_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _contents(books: Books, period: date, run_id: int) -> dict[str, DataFrame]:
     lines = latest_run(books.ledger, period, run_id)
     portfolios = with_values(books.portfolios, "portfolio_number")
     holdings = holdings_by_portfolio(for_period(books.positions, "position_date", period))
@@ -103,5 +104,8 @@ def _contents(books: Books, period: date, run_id: int) -> tuple[DataFrame, DataF
         keys=["portfolio_number"],
     )
     detail = enriched_ledger(lines, classified_only(books.accounts), portfolios)
-    summary = portfolio_reconciliation(books, period, run_id)
-    return summary, fields, detail.withColumnRenamed("balance", "value")
+    return {
+        SUMMARY.name: portfolio_reconciliation(books, period, run_id),
+        FIELDS.name: fields,
+        DETAIL.name: detail.withColumnRenamed("balance", "value"),
+    }

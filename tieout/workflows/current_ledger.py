@@ -35,7 +35,8 @@ def advance_runs(store: Store, delivery: DataFrame) -> RunChanges:
     offered = collect_latest_runs(delivery)
     accepted = {day: run for day, run in offered.items() if run >= stored.get(day, run)}
     store.notes["runs"] = {day.isoformat(): run for day, run in (stored | accepted).items()}
-    return RunChanges(accepted, [day for day, run in accepted.items() if run > stored.get(day, run)])
+    superseded = [day for day, run in accepted.items() if run > stored.get(day, run)]
+    return RunChanges(accepted, superseded)
 
 
 def merge_delivery(delivery: DataFrame, delivery_id: str, store_dir: str) -> None:
