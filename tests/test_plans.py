@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.small_tables import PERIOD
-from tests.support import settings
+from tests.support import assert_matches_sql, settings
 from tieout import Books, drill_down
 from tieout.diagnosis import explanations
 from tieout.jobs.registry import JOBS
@@ -74,6 +74,11 @@ def test_reports_scan_little_and_stay_in_the_jvm(
     assert "loaded_at" not in plan
 
 
+@pytest.mark.parametrize("name", ["publish_views", "publish_functions"])
+def test_published_reports_use_only_equality_joins(spark, sample_dir, name):
+    assert not re.search("Cartesian|NestedLoop", plan_of(JOBS[name](spark, sample_dir)))
+
+
 def test_a_call_pushes_period_run_and_products_into_the_scan(small_books):
     plan = plan_of(drill_down(small_books, "Portfolio123", "2023-10-01"))
     (ledger,), (positions,) = scans(plan, "ledger"), scans(plan, "positions")
@@ -93,6 +98,13 @@ def test_stored_books_skip_other_periods_and_superseded_runs(small_books, tmp_pa
     assert "dynamicpruningexpression(run_id" in all_periods
 
 
+@pytest.fixture
+def as_if_huge(spark, monkeypatch):
+    monkeypatch.setattr("tieout.operators.scaling.BROADCAST_LIMIT_BYTES", 0)
+    with settings(spark, AS_IF_HUGE):
+        yield
+
+
 @pytest.fixture(scope="module")
 def hot_books(spark, sample_dir):
     """The sample books with most lines on one account, product and run."""
@@ -120,17 +132,20 @@ def hot_books(spark, sample_dir):
     ],
     ids=["current_client_balances", "break_ledger_lines", "answer_account_lookups"],
 )
-def test_joins_of_single_lines_split_a_hot_key(spark, hot_books, report, hot_key):
-    with settings(spark, AS_IF_HUGE):
-        rows = report(hot_books)
-        assert rows.toArrow().num_rows
-        assert re.search(rf"SortMergeJoin\(skew=true\) \[[^]]*{hot_key}", plan_of(rows))
+def test_joins_of_single_lines_split_a_hot_key(as_if_huge, hot_books, report, hot_key):
+    rows = report(hot_books)
+    assert rows.toArrow().num_rows
+    assert re.search(rf"SortMergeJoin\(skew=true\) \[[^]]*{hot_key}", plan_of(rows))
 
 
-def test_only_the_list_of_periods_is_broadcast_regardless_of_size(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr("tieout.operators.scaling.BROADCAST_LIMIT_BYTES", 0)
-    with settings(spark, AS_IF_HUGE):
-        plan = plan_of(explanations.break_ledger_lines(Books.open(spark, sample_dir)))
-    broadcast_keys = re.findall(r"BroadcastHashJoin \[([^]]*)\]", plan)
+def test_only_the_list_of_periods_is_broadcast_regardless_of_size(as_if_huge, spark, sample_dir):
+    names = ("field_reconciliation_history", "top_breaks", "break_ledger_lines")
+    plans = " ".join(plan_of(JOBS[name](spark, sample_dir)) for name in names)
+    broadcast_keys = re.findall(r"BroadcastHashJoin \[([^]]*)\]", plans)
     columns = re.findall(r"(\w+)#", " ".join(broadcast_keys))
     assert set(columns) == {"period", "position_date", "run_id"}
+
+
+@pytest.mark.parametrize("name", ["serve_drill_requests", "run_restatements", "ledger_coverage"])
+def test_results_are_the_same_when_nothing_fits_a_broadcast(as_if_huge, spark, awkward_dir, name):
+    assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)

@@ -7,11 +7,12 @@ from unittest.mock import Mock
 import pytest
 
 from tests.small_tables import PERIOD, TODAY
-from tests.support import bag
+from tests.support import bag, settings
 from tieout import Books, Source, drill_down
+from tieout.operators.runs import all_runs
 from tieout.schemas import LEDGER, LEDGER_LINE
 from tieout.sources.readers import MissingColumnsError, read_table
-from tieout.sources.workspace import run_together, shared_folder
+from tieout.sources.workspace import materialize, run_together, shared_folder
 
 
 def test_own_column_names_and_types_are_brought_to_the_declared_ones(spark, tmp_path):
@@ -84,6 +85,19 @@ def test_a_cluster_works_in_the_folder_that_it_names_and_in_no_other():
         shared_folder(cluster_session(None))
 
 
+def test_materialized_rows_shed_the_size_estimate_of_their_joins(spark, capsys):
+    rows = spark.range(10_000)
+    kept = materialize(rows.join(rows, "id").join(rows, "id"))
+    spark.range(10**9).join(kept, "id").explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
+def test_materialized_rows_can_be_joined_back_to_their_source(spark, small_books):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        runs = materialize(all_runs(small_books.ledger))
+        assert small_books.ledger.join(runs, runs.columns).count() == small_books.ledger.count()
+
+
 def test_actions_run_together_all_end_before_a_failure_is_raised(spark):
     counted = []
     with pytest.raises(ZeroDivisionError):

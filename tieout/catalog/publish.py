@@ -58,7 +58,7 @@ def publish_functions(books: Books, schema: str | None = None) -> None:
 def snapshot_portfolios(portfolios: DataFrame, name: str) -> DataFrame:
     """Keep a copy of the portfolio map under ``name`` for the session; the first call wins.
 
-    The copy is checkpointed, not cached: a cache would reread the live map after losing an
+    The copy is written out, not cached: a cache would reread the live map after losing an
     executor. Use it in reports through ``books.replace(portfolios=name)``.
     """
     spark = portfolios.sparkSession

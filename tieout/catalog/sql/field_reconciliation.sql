@@ -21,10 +21,13 @@ measures AS (
         AND most_recent_ind = 'Y'
         AND EXISTS (SELECT 1 FROM listings)
 ),
+numbered_lines AS (
+    SELECT run_id FROM $ledger WHERE period = report_date AND run_id IS NOT NULL
+),
 holdings_side AS (
     SELECT explode(map($measure_by_label)) AS (label, held)
     FROM measures
-    WHERE report_date IN (SELECT period FROM $ledger WHERE run_id IS NOT NULL)
+    WHERE EXISTS (SELECT 1 FROM numbered_lines)
 )
 SELECT
     coalesce(financial_field, label) AS financial_field,

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from typing import Any, get_args, get_origin
@@ -20,6 +21,8 @@ WRITE_OPTIONS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tieout").setLevel(logging.INFO)
     job = JOBS[args.job]
     options = {option.name: getattr(args, option.name) for option in _options_of(job)}
     result = job(build_session(args.master), args.data, **options)

@@ -18,7 +18,7 @@ from tieout.sources.workspace import materialize
 def numbered_breaks(books: Books) -> DataFrame:
     """The breaks with their ``measure`` and a ``break_id`` that is cheaper to carry than their key.
 
-    The checkpoint fixes the ids, so that a retried task cannot number them differently.
+    The ids are written down, so that a retried task cannot number the breaks differently.
     """
     breaks = with_measure(field_breaks(books))
     return materialize(breaks.withColumn("break_id", F.monotonically_increasing_id()))

@@ -11,7 +11,7 @@ from tieout.operators.joins import with_accounts
 from tieout.operators.layout import stack_rows
 from tieout.operators.running import with_running_total
 from tieout.operators.runs import latest_run_per_period
-from tieout.plans.answers import lines_behind
+from tieout.plans.answers import lines_behind, with_products
 from tieout.plans.breaks import BREAK_KEY, field_breaks
 from tieout.plans.reports import DETAIL_ROW
 from tieout.sources.books import Books
@@ -21,7 +21,8 @@ from tieout.sources.workspace import materialize
 def break_ledger_lines(books: Books) -> DataFrame:
     """The latest-run ledger lines behind every break."""
     breaks = field_breaks(books).select(*BREAK_KEY, "difference")
-    return lines_behind(books, breaks).select(*breaks.columns, "major_product", *DETAIL_ROW.names)
+    lines = lines_behind(books, with_products(breaks, books.portfolios))
+    return lines.select(*breaks.columns, "major_product", *DETAIL_ROW.names)
 
 
 def with_measure(breaks: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def _fitting_lines(books: Books, breaks: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("line_count"), F.min("account_number").alias("account_number"))
     )
     sized = breaks.withColumn("cents", (F.abs("difference") * 100).try_cast("bigint"))
-    wanted = sized.join(books.portfolios, "portfolio_number")
+    wanted = with_products(sized, books.portfolios)
     return lines.join(wanted, keys).select(*breaks.columns, "line_count", "account_number")
 
 

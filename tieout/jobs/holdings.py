@@ -21,6 +21,12 @@ def live_flag_audit(spark: SparkSession, data: str) -> DataFrame:
     return holdings.live_flag_audit(Books.open(spark, data).positions)
 
 
+def holdings_after_close(spark: SparkSession, data: str) -> DataFrame:
+    """Find live holdings that were loaded after their period's latest ledger run began."""
+    books = Books.open(spark, data)
+    return holdings.holdings_after_close(books.positions, books.ledger)
+
+
 def lot_rollforward(spark: SparkSession, data: str) -> DataFrame:
     """Explain each portfolio's change in book value by lots added, removed and revalued."""
     return holdings.lot_rollforward(Books.open(spark, data).positions)

@@ -33,6 +33,11 @@ def repeated_ledger_lines(spark: SparkSession, data: str) -> DataFrame:
     return quality.repeated_ledger_lines(Books.open(spark, data).ledger)
 
 
+def reversed_postings(spark: SparkSession, data: str) -> DataFrame:
+    """Find postings that are reversed within their run and so swell the gross totals."""
+    return quality.reversed_postings(Books.open(spark, data).ledger)
+
+
 def reference_key_audit(spark: SparkSession, data: str) -> DataFrame:
     """Find account and portfolio rows that multiply or misclassify ledger lines."""
     return quality.reference_key_audit(Books.open(spark, data))

@@ -18,7 +18,8 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
     )
     links = materialize(ordered.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = materialize(_large_star(links))
+        links = materialize(_small_star(links))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -22,7 +22,7 @@ def with_running_total(
 
     The rows are cut into sorted slices of even size. Each slice is summed on its own, and starts
     from the total of the slices before it. ``order`` should tell the rows of a group apart, since
-    equal rows cannot be cut. The cuts come from a sample, so they are checkpointed: both passes,
+    equal rows cannot be cut. The cuts come from a sample, so they are written down: both passes,
     and any retried task, must see the same ones.
     """
     cut = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())

@@ -5,23 +5,26 @@ from pyspark.sql import functions as F
 
 from tieout.operators.filters import with_values
 
-BROADCAST_LIMIT_BYTES = 128 * 2**20
+BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 # How much larger rows are taken to be in memory than in their compressed files.
 DECOMPRESSION_FACTOR = 8
 
+# The most that a number, a date or the header of a text takes in a row.
+BYTES_PER_VALUE = 24
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark rows that are expected to be few for broadcast, if they are. Else they are shuffled.
 
-    Spark's estimate from file sizes is free but gives up on summaries and on tables without
+    Spark's estimate from file sizes is free but gives up on joins and on tables without
     statistics. Those are measured, which costs far less than shuffling a ledger to find out.
     """
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if estimate * DECOMPRESSION_FACTOR <= BROADCAST_LIMIT_BYTES:
-        return F.broadcast(rows)
-    (measured,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(rows) if (measured or 0) <= BROADCAST_LIMIT_BYTES else rows
+    fits = (
+        _estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
+        or _measured_bytes(rows) <= BROADCAST_LIMIT_BYTES
+    )
+    return F.broadcast(rows) if fits else rows
 
 
 def join_on_hot_key(
@@ -38,3 +41,14 @@ def join_on_hot_key(
     matches += [F.col(name) == F.col(renames[name]) for name in other_keys]
     joined = rows.join(with_values(summary, key).withColumnsRenamed(renames), matches, how)
     return joined.drop(*renames.values())
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    on_disk = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(on_disk) * DECOMPRESSION_FACTOR
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    text = F.concat_ws("", *[name for name, kind in rows.dtypes if kind == "string"])
+    row_bytes = F.octet_length(text) + BYTES_PER_VALUE * len(rows.columns)
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tieout.operators.filters import for_keys, with_values
 from tieout.operators.joins import known_portfolios_only, with_accounts, with_portfolios
-from tieout.operators.layout import stack_rows
+from tieout.operators.layout import report_columns, stack_rows
 from tieout.operators.running import with_running_total
 from tieout.operators.runs import is_placed, latest_run_per_period, with_latest_run_id
-from tieout.operators.scaling import join_on_hot_key
+from tieout.operators.scaling import broadcast_if_small
 from tieout.operators.totals import net_totals
 from tieout.plans.comparisons import (
     FIELD_ROW,
@@ -23,20 +23,31 @@ from tieout.plans.reports import DETAIL_ROW
 from tieout.plans.requests import FIELD_LEVEL, accepted_requests, route_requests, validate_dates
 from tieout.schemas import TOTAL
 from tieout.sources.books import Books
+from tieout.sources.workspace import materialize
 
 
-def lines_behind(books: Books, totals: DataFrame) -> DataFrame:
-    """Each ``(period, portfolio_number, financial_field)`` row with its latest-run lines.
+def with_products(totals: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Each row once for every product that the map lists under its ``portfolio_number``."""
+    return totals.join(portfolios.drop("portfolio_description"), "portfolio_number")
 
-    The rows are taken to their products first, so a line is never repeated for a portfolio that
-    nobody asked about.
-    """
-    wanted = totals.join(books.portfolios.drop("portfolio_description"), "portfolio_number")
+
+def lines_behind(books: Books, wanted: DataFrame) -> DataFrame:
+    """Each row with the latest-run lines of its period, ``major_product`` and financial field."""
     lines = with_accounts(latest_run_per_period(books.ledger), books.accounts)
-    matched = lines.join(wanted, ["period", "major_product", "financial_field"])
+    matched = lines.join(wanted, ["major_product", "period", "financial_field"])
     return matched.withColumnRenamed("balance", "value")
 
 
+def lines_of(books: Books, questions: DataFrame) -> DataFrame:
+    """The lines for each ``(period, portfolio_number, financial_field)`` row of the questions.
+
+    Questions are taken to their products first, so a line is never repeated for a portfolio that
+    nobody asked about, and while they are few the ledger is not shuffled at all.
+    """
+    wanted = materialize(with_products(questions, books.portfolios))
+    return lines_behind(books, broadcast_if_small(wanted))
+
+
 def fields_of(books: Books, questions: DataFrame) -> DataFrame:
     """The field comparison for each distinct ``(period, portfolio_number)`` of the questions."""
     keys = list(PORTFOLIO_PERIOD)
@@ -54,7 +65,7 @@ def answer_detail_requests(
     """The ledger lines for each distinct period, portfolio and field that was asked for."""
     keys = [*PORTFOLIO_PERIOD, "financial_field"]
     questions = _count_requests(accepted_requests(requests, books.ledger, today), keys)
-    return lines_behind(books, questions).select(*questions.columns, *DETAIL_ROW.names)
+    return lines_of(books, questions).select(*questions.columns, *DETAIL_ROW.names)
 
 
 def answer_field_requests(
@@ -83,12 +94,11 @@ def answer_balance_requests(
 
 def answer_account_lookups(books: Books, account_requests: DataFrame) -> DataFrame:
     """The ledger lines, of all runs, for each distinct account and date that was asked for."""
-    questions = _count_requests(validate_dates(account_requests), ["period", "account_number"])
-    labelled = with_accounts(questions, books.accounts)
-    lines = join_on_hot_key(books.ledger, labelled, "account_number", "period")
-    return lines.withColumnRenamed("balance", "value").select(
-        "period", "request_count", *DETAIL_ROW.names
-    )
+    keys = ["account_number", "period"]
+    questions = _count_requests(validate_dates(account_requests), keys)
+    labelled = broadcast_if_small(materialize(with_accounts(questions, books.accounts)))
+    lines = books.ledger.join(labelled, keys)
+    return report_columns(lines, "period", "request_count", *DETAIL_ROW.names, value="balance")
 
 
 def stale_answers(ledger: DataFrame, requests: DataFrame, today: date | None = None) -> DataFrame:

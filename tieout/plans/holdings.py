@@ -17,7 +17,7 @@ from tieout.operators.filters import (
 from tieout.operators.joins import with_accounts, with_portfolios
 from tieout.operators.layout import stack_measures
 from tieout.operators.periods import at_closes, opening_and_closing
-from tieout.operators.runs import latest_run_per_period, with_latest_run_id
+from tieout.operators.runs import RUN, latest_run_per_period, with_latest_run_id
 from tieout.sources.books import Books
 
 HOLDING_GROUP = ("position_date", "portfolio_number", "currency")
@@ -99,6 +99,29 @@ def live_flag_audit(positions: DataFrame) -> DataFrame:
     )
 
 
+def holdings_after_close(positions: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per period and portfolio, the live holdings loaded after the latest ledger run began.
+
+    This is a cut-off control: a sign-off given when the run came in did not see these versions.
+    """
+    began = latest_run_per_period(ledger).groupBy(*RUN).agg(F.min("loaded_at").alias("closed_at"))
+    is_late = F.col("loaded_at") > F.col("closed_at")
+    return (
+        live_positions(positions)
+        .withColumnRenamed("position_date", "period")
+        # There is one latest run per period, so the calendar bounds this broadcast.
+        .join(F.broadcast(began), "period")
+        .groupBy(*RUN, "closed_at", "portfolio_number")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(is_late).alias("late_count"),
+            exact_total("book_value", where=is_late).alias("late_book_value"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+        .where(F.col("late_count") > 0)
+    )
+
+
 def lot_rollforward(positions: DataFrame) -> DataFrame:
     """Each portfolio's change in book value between month ends: lots added, removed and revalued.
 

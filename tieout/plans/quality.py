@@ -9,7 +9,7 @@ from tieout.functions.amounts import exact_total, fill_missing
 from tieout.functions.keys import fold_case, plain_key, trim_key
 from tieout.operators.filters import with_values
 from tieout.operators.layout import stack_rows
-from tieout.operators.runs import is_placed, latest_run_per_period, with_latest_run_id
+from tieout.operators.runs import RUN, is_placed, latest_run_per_period, with_latest_run_id
 from tieout.operators.scaling import broadcast_if_small, join_on_hot_key
 from tieout.schemas import LEDGER_LINE, TOTAL
 from tieout.sources.books import Books
@@ -121,6 +121,21 @@ def repeated_ledger_lines(ledger: DataFrame) -> DataFrame:
     )
 
 
+def reversed_postings(ledger: DataFrame) -> DataFrame:
+    """Postings that a line of the same run, account and product reverses exactly.
+
+    They cancel in every reconciliation, yet swell gross totals and draw the audit sample.
+    """
+    balance, pair_count = F.col("balance"), F.col("pair_count")
+    return (
+        ledger.where(balance != 0)
+        .groupBy(*RUN, "account_number", "major_product", F.abs(balance).alias("amount"))
+        .agg(F.least(F.count_if(balance > 0), F.count_if(balance < 0)).alias("pair_count"))
+        .where(pair_count > 0)
+        .withColumn("gross_added", (F.col("amount") * (2 * pair_count)).cast(TOTAL))
+    )
+
+
 def is_field_variant() -> Column:
     """Whether the financial field is a known one but for its case or padding."""
     known = [*RECONCILED_FIELDS, *EXCLUDED_FIELDS]

@@ -9,7 +9,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One job has dozens of stages, and streams and iterations run the same ones again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows plan building severalfold.

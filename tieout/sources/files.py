@@ -48,5 +48,9 @@ class SharedPath:
         if self._system.exists(self._path) or not self._system.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def delete_on_exit(self) -> None:
+        """Have a folder that this application made removed when the application ends."""
+        self._system.deleteOnExit(self._path)
+
     def _sorted_matches(self, pattern: str) -> Sequence:
         return self._system.globStatus(self._hadoop_path(self._path, pattern)) or []

@@ -7,6 +7,7 @@ manifest lists the folders that count. Nothing is ever deleted. A store has one
 """
 
 import json
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 from tieout.schemas import TEXT, schema_of
 from tieout.sources.files import SharedPath
 
+log = logging.getLogger(__name__)
+
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -90,6 +93,7 @@ class Store:
         manifest = json.dumps({"folders": self._folders, "notes": self.notes}, indent=1)
         self._manifest(self._version + 1).create_text(manifest)
         self._version += 1
+        log.info("Committed version %d of %s", self._version, self.path)
 
     def unused_folders(self, table: Table) -> list[str]:
         """Replaced and abandoned folders, which housekeeping may remove while no job runs."""

@@ -9,6 +9,8 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.sources.files import SharedPath
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's working folder. Only a local session may fall back on a temporary one."""
@@ -18,7 +20,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tieout-")
-    if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
 
@@ -29,9 +30,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the working folder, cutting their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows once into a table in the working folder, cutting their lineage.
+
+    Unlike a checkpoint, a table tells Spark its true size. A checkpoint keeps the estimate of the
+    plan behind it, which rules out broadcasts and, in a loop of joins, grows until planning stalls.
+    The table's folder is made here, and is removed again when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder)
+    SharedPath(spark, folder).delete_on_exit()
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """Keep a stored ledger that holds only each period's highest run, as deliveries arrive."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -12,6 +13,8 @@ from tieout.schemas import LEDGER
 from tieout.sources.store import Store, Table
 from tieout.sources.workspace import run_together
 
+log = logging.getLogger(__name__)
+
 CURRENT_LEDGER = Table("ledger", LEDGER, RUN)
 UNPLACED_LINES = Table("quarantine", LEDGER)
 
@@ -36,6 +39,7 @@ def advance_runs(store: Store, delivery: DataFrame) -> RunChanges:
     accepted = {day: run for day, run in offered.items() if run >= stored.get(day, run)}
     store.notes["runs"] = {day.isoformat(): run for day, run in (stored | accepted).items()}
     superseded = [day for day, run in accepted.items() if run > stored.get(day, run)]
+    log.info("Taking %d of %d runs, %d as reloads", len(accepted), len(offered), len(superseded))
     return RunChanges(accepted, superseded)
 
 
@@ -47,9 +51,11 @@ def merge_delivery(delivery: DataFrame, delivery_id: str, store_dir: str) -> Non
     """
     store = Store(delivery.sparkSession, store_dir)
     merged = store.notes.get("deliveries", [])
-    if delivery_id not in merged:
-        _merge(store, delivery)
-        store.commit(deliveries=[*merged, delivery_id])
+    if delivery_id in merged:
+        log.info("Delivery %s has been merged before", delivery_id)
+        return
+    _merge(store, delivery)
+    store.commit(deliveries=[*merged, delivery_id])
 
 
 def merge_new_lines(ledger: DataFrame, store_dir: str, before: datetime | None = None) -> None:

@@ -17,7 +17,7 @@ from tieout.operators.filters import for_keys, for_periods
 from tieout.operators.layout import stack_rows
 from tieout.operators.runs import collect_latest_runs, for_runs
 from tieout.operators.totals import control_totals
-from tieout.plans.answers import fields_of, lines_behind
+from tieout.plans.answers import fields_of, lines_of
 from tieout.plans.calls import failure_row
 from tieout.plans.comparisons import FIELD_ROW, SUMMARY_ROW
 from tieout.plans.history import portfolio_reconciliation_history
@@ -117,7 +117,7 @@ def _answers(books: Books, accepted: DataFrame) -> dict[str, DataFrame]:
     return {
         PORTFOLIO_LEVEL: portfolio_reconciliation_history(books).join(summary_periods, "period"),
         FIELD_LEVEL: fields_of(books, asked[FIELD_LEVEL]),
-        ACCOUNT_LEVEL: lines_behind(books, asked[ACCOUNT_LEVEL]),
+        ACCOUNT_LEVEL: lines_of(books, asked[ACCOUNT_LEVEL]),
     }
 
 

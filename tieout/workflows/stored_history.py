@@ -1,5 +1,6 @@
 """Keep the summary history as a stored table, redoing only the periods that new rows touch."""
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from tieout.schemas import FLAG, schema_of
 from tieout.sources.books import Books
 from tieout.sources.store import Store, Table
 
+log = logging.getLogger(__name__)
+
 HISTORY = Table("history", schema_of(HISTORY_ROW, refreshed=FLAG), ("period",))
 
 # The tables whose new rows touch a period, each with the column that names it.
@@ -44,6 +47,7 @@ def refresh_history(books: Books, store_dir: str, before: datetime | None = None
         return []
 
     periods = sorted({arrival.day for arrival in arrivals if arrival.day})
+    log.info("Redoing periods: %s", ", ".join(map(str, periods)))
     touched = {name: for_periods(rows, DATE_COLUMNS[name], periods) for name, rows in facts.items()}
     history = portfolio_reconciliation_history(books.replace(**touched))
     store.replace(HISTORY, history.withColumn("refreshed", F.lit(is_refresh)), periods)
