@@ -1,6 +1,7 @@
 """Every job runs on sample, awkward and empty tables, and agrees with its SQL where it has one."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -34,11 +35,21 @@ def results(request, spark, data_dir):
     pool.shutdown(cancel_futures=True)
 
 
+def assert_documented(name, columns):
+    page = Path(__file__).parents[1] / "docs" / "jobs.md"
+    row = f"| `{name}` | {JOBS[name].__doc__} | `{', '.join(columns)}` |"
+    assert row in page.read_text(encoding="utf-8").splitlines()
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_job_agrees_with_its_sql(results, data_dir, name):
-    assert_matches_sql(results[name].result(), name, data_dir)
+    result = results[name].result()
+    assert_matches_sql(result, name, data_dir)
+    assert_documented(name, result.column_names)
 
 
 @pytest.mark.parametrize("name", UNSTATED)
 def test_estimates_and_models_give_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+    result = JOBS[name](spark, empty_dir)
+    assert result.collect() == []
+    assert_documented(name, result.columns)

@@ -2,6 +2,7 @@
 
 import json
 from decimal import Decimal
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -85,6 +86,12 @@ def test_a_cluster_works_in_the_folder_that_it_names_and_in_no_other():
         shared_folder(cluster_session(None))
 
 
+def test_only_a_local_session_falls_back_on_a_temporary_folder():
+    session = cluster_session(None)
+    session.sparkContext.master = "local[2]"
+    assert Path(shared_folder(session)).is_dir()
+
+
 def test_materialized_rows_shed_the_size_estimate_of_their_joins(spark, capsys):
     rows = spark.range(10_000)
     kept = materialize(rows.join(rows, "id").join(rows, "id"))

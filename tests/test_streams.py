@@ -77,6 +77,12 @@ def test_a_batch_that_dies_before_its_commit_counts_once_after_the_restart(spark
     assert totals() == {("MP1", 2, 7): 1}
 
 
+def test_a_store_that_is_ahead_of_its_stream_is_refused(spark, small_dir, tmp_path):
+    Store(spark, str(tmp_path)).commit(batch_id=7)
+    with pytest.raises(Exception, match="is at batch 7, its stream at 0"):
+        streams.stream_load_waves(spark, small_dir, str(tmp_path))
+
+
 def test_a_late_line_joins_two_waves(spark, tmp_path):
     def waves_after(*minutes):
         lines = [(PERIOD, 1, "1", "MP1", 1, LOADED + timedelta(minutes=at)) for at in minutes]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.plans import balances, reloads, sampling
-from tieout.sources.books import Books
+from tieout.sources.books import LEDGER_SIDE, Books
 
 
 def run_inventory(spark: SparkSession, data: str) -> DataFrame:
@@ -35,7 +35,8 @@ def monthly_movements(spark: SparkSession, data: str) -> DataFrame:
 
 def portfolio_field_matrix(spark: SparkSession, data: str) -> DataFrame:
     """Lay out each portfolio's ledger by financial field, one row per period."""
-    return balances.portfolio_field_matrix(Books.open(spark, data))
+    books = Books.open(spark, data).preload(*LEDGER_SIDE)
+    return balances.portfolio_field_matrix(books)
 
 
 def audit_line_sample(spark: SparkSession, data: str, draws: int = 100) -> DataFrame:

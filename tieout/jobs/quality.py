@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.models import account_fields
 from tieout.plans import quality
-from tieout.sources.books import Books
+from tieout.sources.books import LEDGER_SIDE, Books
 
 
 def read_sources(spark: SparkSession, data: str) -> DataFrame:
@@ -20,7 +20,8 @@ def read_sources(spark: SparkSession, data: str) -> DataFrame:
 
 def ledger_coverage(spark: SparkSession, data: str) -> DataFrame:
     """Account for every ledger line: which are reconciled, and why the others fall out."""
-    return quality.ledger_coverage(Books.open(spark, data))
+    books = Books.open(spark, data).preload(*LEDGER_SIDE)
+    return quality.ledger_coverage(books)
 
 
 def unmapped_keys(spark: SparkSession, data: str) -> DataFrame:
@@ -40,7 +41,8 @@ def reversed_postings(spark: SparkSession, data: str) -> DataFrame:
 
 def reference_key_audit(spark: SparkSession, data: str) -> DataFrame:
     """Find account and portfolio rows that multiply or misclassify ledger lines."""
-    return quality.reference_key_audit(Books.open(spark, data))
+    books = Books.open(spark, data).preload(*LEDGER_SIDE)
+    return quality.reference_key_audit(books)
 
 
 def suggest_account_fields(spark: SparkSession, data: str) -> DataFrame:

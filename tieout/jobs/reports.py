@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.defaults import ACCOUNT, FIELD, FIRST_CUTOFF, PERIOD, PERIOD_TEXT, PORTFOLIO, TODAY
 from tieout.plans import calls, groups, history, reports
-from tieout.sources.books import Books
+from tieout.sources.books import LEDGER_SIDE, Books
 
 
 def drill_down(
@@ -56,7 +56,7 @@ def account_detail(
     require_run: bool = False,
 ) -> DataFrame:
     """List the latest-run ledger lines behind one portfolio's total for one field."""
-    books = Books.open(spark, data)
+    books = Books.open(spark, data).preload(*LEDGER_SIDE)
     return calls.account_detail(books, portfolio, date_text, field, today, require_run)
 
 
@@ -94,7 +94,8 @@ def current_client_balances(
     spark: SparkSession, data: str, today: date | None = PERIOD
 ) -> DataFrame:
     """List today's ledger lines with their account and portfolio."""
-    return reports.current_client_balances(Books.open(spark, data), today)
+    books = Books.open(spark, data).preload(*LEDGER_SIDE)
+    return reports.current_client_balances(books, today)
 
 
 def current_portfolio_reconciliation(

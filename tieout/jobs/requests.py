@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.defaults import TODAY
 from tieout.plans import answers, requests
-from tieout.sources.books import Books
+from tieout.sources.books import LEDGER_SIDE, Books
 from tieout.sources.workspace import new_folder
 from tieout.workflows.request_desk import serve_requests
 
@@ -34,7 +34,7 @@ def resolve_runs(spark: SparkSession, data: str, today: date | None = TODAY) ->
 
 def rejected_requests(spark: SparkSession, data: str, today: date | None = TODAY) -> DataFrame:
     """Collect the failed calls of both request logs, each with its reason."""
-    books = Books.open(spark, data)
+    books = Books.open(spark, data).preload("requests", "account_requests", "ledger")
     return requests.rejected_requests(
         requests=requests.resolve_runs(books.table("requests"), books.ledger, today),
         account_requests=requests.validate_dates(books.table("account_requests")),
@@ -58,7 +58,7 @@ def serve_drill_requests(
 
 def answer_detail_requests(spark: SparkSession, data: str, today: date | None = TODAY) -> DataFrame:
     """Answer all line-level requests, each distinct question once."""
-    books = Books.open(spark, data)
+    books = Books.open(spark, data).preload("requests", *LEDGER_SIDE)
     return answers.answer_detail_requests(books, books.table("requests"), today)
 
 
@@ -72,13 +72,13 @@ def answer_balance_requests(
     spark: SparkSession, data: str, today: date | None = TODAY
 ) -> DataFrame:
     """Give the signed latest-run balance for every request that names a portfolio."""
-    books = Books.open(spark, data)
+    books = Books.open(spark, data).preload("requests", "ledger", "portfolios")
     return answers.answer_balance_requests(books, books.table("requests"), today)
 
 
 def answer_account_lookups(spark: SparkSession, data: str) -> DataFrame:
     """Answer all account requests, each distinct account and date once."""
-    books = Books.open(spark, data)
+    books = Books.open(spark, data).preload("account_requests", "ledger", "accounts")
     return answers.answer_account_lookups(books, books.table("account_requests"))
 
 

@@ -1,5 +1,5 @@
 -- The outcome and the typed values of every delivered line.
-WITH judged AS (
+WITH checked AS (
     SELECT
         line_id,
         file_name,
@@ -28,4 +28,4 @@ SELECT
     nullif(kept[3], '') AS account_number,
     nullif(kept[4], '') AS major_product,
     nullif(kept[5], '')::DECIMAL(18, 4) AS balance
-FROM (SELECT *, CASE WHEN outcome = 'loaded' THEN part END AS kept FROM judged)
+FROM (SELECT *, CASE WHEN outcome = 'loaded' THEN part END AS kept FROM checked)

@@ -11,7 +11,8 @@ from tieout.sources.files import SharedPath
 from tieout.sources.readers import Source, read_table, stream_table
 from tieout.sources.workspace import run_together
 
-MAIN_TABLES = ("ledger", "positions", "accounts", "portfolios")
+LEDGER_SIDE = ("ledger", "accounts", "portfolios")
+MAIN_TABLES = (*LEDGER_SIDE, "positions")
 
 
 class Books:
