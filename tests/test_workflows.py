@@ -59,6 +59,19 @@ def test_stored_books_are_an_exact_copy_after_a_rerun(spark, small_books, awkwar
         assert bag(copy) == bag(awkward_books.table(name))
 
 
+def test_storing_again_writes_only_the_dates_that_changed(spark, small_books, store_dir):
+    stored_books.store_books(small_books, store_dir)
+    files = data_files(store_dir)
+    stored_books.store_books(small_books, store_dir)
+    assert data_files(store_dir) == files
+
+    *kept, _month_end_line = SMALL_TABLES["ledger"]
+    ledger = frame(spark, "ledger", [*kept, (None, 1, "1000", "MP1", 1, LOADED)])
+    copy = stored_books.store_books(small_books.replace(ledger=ledger), store_dir)
+    assert bag(copy.ledger) == bag(ledger)
+    assert len(data_files(store_dir) - files) == 1
+
+
 def test_the_order_of_deliveries_does_not_matter(spark, awkward_rows, awkward_dir, store_dir):
     by_run = sorted(awkward_rows["ledger"], key=lambda line: line[1] or 0)
     deliveries = {

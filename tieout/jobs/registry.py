@@ -19,7 +19,7 @@ from tieout.jobs import (
     streams,
 )
 
-type Job = Callable[..., DataFrame]
+Job = Callable[..., DataFrame]
 
 GROUPS = (reports, breaks, requests, ledger, holdings, quality, storage, streams, publishing, steps)
 

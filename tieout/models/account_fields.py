@@ -40,6 +40,7 @@ def _examples(accounts: DataFrame) -> DataFrame:
         .when(F.substring("account_number", -1, 1).isin(*HELD_OUT_ENDINGS), "test")
         .otherwise("train")
     )
+    # The set holds each term once, so repeated rows of an account don't make it grow.
     return (
         with_values(accounts, "account_number")
         .withColumn("term", F.explode_outer(_terms(F.col("account_description"))))

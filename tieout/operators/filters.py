@@ -19,9 +19,10 @@ def for_period(rows: DataFrame, column: str, period: date) -> DataFrame:
     return rows.where(F.col(column) == date_literal(period))
 
 
-def for_periods(rows: DataFrame, column: str, periods: Collection[date]) -> DataFrame:
-    """The snapshots of the given dates."""
-    return rows.where(F.col(column).isin([date_literal(period) for period in periods]))
+def for_periods(rows: DataFrame, column: str, periods: Collection[date | None]) -> DataFrame:
+    """The snapshots of the given dates. ``None`` stands for the rows without a date."""
+    is_listed = F.col(column).isin([date_literal(period) for period in periods if period])
+    return rows.where(is_listed | F.col(column).isNull() if None in periods else is_listed)
 
 
 def for_today(rows: DataFrame, column: str, today: date | None = None) -> DataFrame:

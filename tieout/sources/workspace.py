@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.sources.files import SharedPath
 
+Result = TypeVar("Result")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's working folder. Only a local session may fall back on a temporary one."""
@@ -53,7 +56,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, so one's last tasks don't idle the cluster.
 
     All actions have ended by the time this returns or raises.

@@ -47,7 +47,7 @@ def write_close_pack(
 ) -> DataFrame:
     """Write the outputs that the period's pack still lacks, and return its sign-off index.
 
-    A pack belongs to one run, so a reload starts a new pack and never mixes into an old one.
+    A pack belongs to one run, so a reload starts a new pack, and a complete pack never changes.
     A call that fails, as in :mod:`tieout.plans.calls`, writes nothing.
     """
     call = check_call(books, date_text, today, require_run)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.operators.filters import for_periods
 from tieout.operators.layout import stack_rows
 from tieout.operators.periods import distinct_dates
 from tieout.operators.runs import RUN
@@ -20,14 +21,17 @@ UNDATED_CORRECTIONS = Table("quarantined_corrections", POSITION_CORRECTIONS)
 
 
 def store_books(books: Books, store_dir: str) -> Books:
-    """Store both fact tables, in place of any earlier copy, and return books that read them."""
+    """Make the store an exact copy of both fact tables, and return books that read from it.
+
+    A rerun writes only the dates whose rows differ from the stored ones.
+    """
     store = Store(books.spark, store_dir)
     run_together(
         books.spark,
-        lambda: store.replace(STORED_LEDGER, books.ledger),
-        lambda: store.replace(STORED_POSITIONS, books.positions),
+        lambda: _mirror(store, STORED_LEDGER, books.ledger),
+        lambda: _mirror(store, STORED_POSITIONS, books.positions),
     )
-    # A fresh copy of the positions has had no correction applied to it.
+    # The positions are as their source has them again, without any correction applied here.
     store.clear(APPLIED_CORRECTIONS, UNDATED_CORRECTIONS)
     store.commit()
     return books.replace(ledger=store.read(STORED_LEDGER), positions=store.read(STORED_POSITIONS))
@@ -79,3 +83,21 @@ def apply_position_corrections(
     )
     store.commit()
     return store.read(STORED_POSITIONS)
+
+
+def _mirror(store: Store, table: Table, source: DataFrame) -> None:
+    if not store.has(table):
+        store.replace(table, source)
+        return
+    column = table.partition_by[0]
+    differences = _fingerprints(source, column) ^ _fingerprints(store.read(table), column)
+    dates = {day for day, *_ in differences}
+    store.replace(table, for_periods(source, column, dates), dates)
+
+
+def _fingerprints(rows: DataFrame, date_column: str) -> set[tuple]:
+    """Each date with a count and a checksum of its rows, whatever their order."""
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*rows.columns, *[F.isnull(name) for name in rows.columns])
+    checksum = F.sum(row_hash.cast("decimal(20,0)"))
+    return set(rows.groupBy(date_column).agg(F.count("*"), checksum).collect())
