@@ -52,7 +52,7 @@ def single_causes(books: Books, breaks: DataFrame) -> DataFrame:
         .groupBy(*breaks.columns)
         .agg(
             fill_missing(F.sum("line_count")).alias("line_count"),
-            F.count("lot_id").alias("lot_count"),
+            fill_missing(F.sum("lot_count")).alias("lot_count"),
             F.min("account_number").alias("account_number"),
             F.min("lot_id").alias("lot_id"),
         )
@@ -111,9 +111,16 @@ def _fitting_lines(books: Books, breaks: DataFrame) -> DataFrame:
 
 
 def _fitting_lots(books: Books, breaks: DataFrame) -> DataFrame:
-    lots = live_positions(books.positions).withColumnRenamed("position_date", "period")
+    """Try each distinct set of lot amounts against its portfolio's few breaks."""
+    keys = ["portfolio_number", "period"]
+    lots = (
+        live_positions(books.positions)
+        .withColumnRenamed("position_date", "period")
+        .groupBy(*keys, *COMPARED_MEASURES)
+        .agg(F.count("*").alias("lot_count"), F.min("lot_id").alias("lot_id"))
+    )
     return (
-        lots.join(with_values(with_measure(breaks), "measure"), ["portfolio_number", "period"])
+        lots.join(with_values(with_measure(breaks), "measure"), keys)
         .where(F.abs(F.abs(measure_value()) - F.abs("difference")) < CENT)
-        .select(*breaks.columns, "lot_id")
+        .select(*breaks.columns, "lot_count", "lot_id")
     )

@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Into how many parts a folder's rows are salted before Spark sizes the write tasks.
+WRITE_SALTS = 8
+
 
 @dataclass(frozen=True)
 class Table:
@@ -103,9 +106,8 @@ class Store:
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         write_id = uuid4().hex
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in table.schema])
-        # Unlike repartition, rebalance spreads a large partition value over many tasks.
-        sized = typed.hint("rebalance", *table.partition_by).withColumn("write_id", F.lit(write_id))
-        writer = sized.write.mode("append").partitionBy(*table.partition_by, "write_id")
+        tagged = _spread_evenly(typed, table.partition_by).withColumn("write_id", F.lit(write_id))
+        writer = tagged.write.mode("append").partitionBy(*table.partition_by, "write_id")
         writer.parquet(f"{self.path}/{table.name}")
         return self._list(table, write_id)
 
@@ -122,3 +124,15 @@ class Store:
 
     def _manifest(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_commits/{version:012d}.json")
+
+
+def _spread_evenly(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Gather each folder's rows into few files, without giving a large folder to one task.
+
+    Rebalancing merges small folders and splits large ones, but judges by compressed bytes, and so
+    overlooks a mass of near-identical rows. The salt spreads those too.
+    """
+    if not partition_by:
+        return rows.hint("rebalance")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % WRITE_SALTS)
+    return salted.hint("rebalance", *partition_by, "_salt").drop("_salt")
