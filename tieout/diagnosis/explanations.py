@@ -95,12 +95,13 @@ def _fitting_lines(books: Books, breaks: DataFrame) -> DataFrame:
 
     A difference is in whole cents, so a line fits just the cents next below and above its size.
     """
-    hundredths = (F.abs("balance") * 10_000).cast("bigint").alias("hundredths")
-    nearest_cents = F.expr("sequence(hundredths div 100, (hundredths + 99) div 100)")
+    # A unit is a hundredth of a cent, the smallest step of an amount.
+    units = (F.abs("balance") * 10_000).cast("bigint").alias("units")
+    nearest_cents = F.expr("sequence(units div 100, (units + 99) div 100)")
     keys = ["cents", "major_product", "period", "financial_field"]
     lines = (
         with_accounts(latest_run_per_period(books.ledger), books.accounts)
-        .select("*", hundredths)
+        .select("*", units)
         .withColumn("cents", F.explode(nearest_cents))
         .groupBy(keys)
         .agg(F.count("*").alias("line_count"), F.min("account_number").alias("account_number"))
