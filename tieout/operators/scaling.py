@@ -21,7 +21,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     statistics. Those are measured, which costs far less than shuffling a ledger to find out.
     """
     fits = (
-        _estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
+        estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
         or _measured_bytes(rows) <= BROADCAST_LIMIT_BYTES
     )
     return F.broadcast(rows) if fits else rows
@@ -43,7 +43,8 @@ def join_on_hot_key(
     return joined.drop(*renames.values())
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of the rows in memory, going by Spark's estimate. Nothing is read."""
     on_disk = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(on_disk) * DECOMPRESSION_FACTOR
 

@@ -21,7 +21,7 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit decides where it runs.
 
-    The library gives the same results in any session and never changes its SQL settings.
+    The library gives the same results in any session and leaves its SQL settings as they were.
     """
     builder = SparkSession.builder.appName("tieout").config(map={**SETTINGS, **(settings or {})})
     if master:
