@@ -102,10 +102,10 @@ class BenchmarkMatcher:
         words = split_words(texts, BY_PUNCTUATION)
         rows, windows, firsts, ends = self._matches(words)
         data, bounds = flat_bytes(texts)
-        origins, *offsets = char_offsets(
-            data, np.stack([bounds[rows], words.starts[firsts], words.ends[ends - 1]])
-        )
-        spans = list(zip(*(values.tolist() for values in (firsts, ends, *(offsets - origins)))))
+        in_bytes = np.stack([bounds[rows], words.starts[firsts], words.ends[ends - 1]])
+        in_chars = char_offsets(data, in_bytes)
+        in_words = np.stack([firsts, ends]) - words.bounds[rows]
+        spans = list(zip(*in_words.tolist(), *(in_chars[1:] - in_chars[0]).tolist()))
         windows = windows.tolist()
         own_matches = pairwise(np.searchsorted(rows, np.arange(len(texts) + 1)).tolist())
         for n_words, (a, b) in zip(np.diff(words.bounds).tolist(), own_matches):

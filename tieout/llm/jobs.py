@@ -29,8 +29,8 @@ def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = No
     """Count each document's tokens, and keep the count current while its secrets are masked."""
     ranks = load_vocabulary(spark, vocabulary)
     indexed = find_secrets(index_tokens(read_documents(spark, data_dir), ranks))
-    edits = masking_edits(F.col("secrets"))
-    return apply_edits(indexed.withColumn("n_before", F.col("n_tokens")), edits, ranks).select(
+    planned = {"n_before": F.col("n_tokens"), "edits": masking_edits(F.col("secrets"))}
+    return apply_edits(indexed.withColumns(planned), ranks).select(
         "doc_id",
         F.col("n_before").alias("n_tokens"),
         F.col("n_tokens").alias("n_tokens_masked"),

@@ -100,10 +100,10 @@ def index_tokens(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     return docs.withColumn("token_tree", build("text")).withColumn("n_tokens", _tokens_at_root())
 
 
-def apply_edits(indexed: DataFrame, edits: Column, vocabulary: Broadcast) -> DataFrame:
+def apply_edits(indexed: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """Edit ``text``, and bring ``token_tree`` and ``n_tokens`` up to date without a shuffle.
 
-    ``edits`` is an array of ``(start, end, text)`` in code points of the text as it is now. They
+    The column ``edits`` lists ``(start, end, text)`` in code points of the text as it is now. They
     apply in order of position, ties in the order listed. Ranges are cut back to the text, and to
     what earlier edits have left. An edit without a start is ignored, one without an end inserts,
     and one without a text deletes. A null text is edited as an empty one.
@@ -119,10 +119,9 @@ def apply_edits(indexed: DataFrame, edits: Column, vocabulary: Broadcast) -> Dat
             done = [job and _revised(**job, counter=counter) for job in jobs.to_pylist()]
             yield pa.array(done, REVISION)
 
-    job = F.struct("text", F.col("token_tree").alias("tree"), edits.alias("edits"))
-    if_edited = F.get(F.filter(F.array(job), lambda own: F.size(own["edits"]) > 0), 0)
+    job = F.when(F.size("edits") > 0, F.struct("text", F.col("token_tree").alias("tree"), "edits"))
     # The whole revision waits in a column that is replaced anyway, so no other name is taken.
-    indexed, revision = indexed.withColumn("n_recounted", revise(if_edited)), F.col("n_recounted")
+    indexed, revision = indexed.withColumn("n_recounted", revise(job)), F.col("n_recounted")
     revised = {
         "text": F.coalesce(revision["text"], "text"),
         "token_tree": F.coalesce(revision["tree"], "token_tree"),
