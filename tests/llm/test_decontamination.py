@@ -36,7 +36,8 @@ def test_hits_items_and_offsets_are_exact(spark, small_blocks, automaton_bytes):
     items += [items[2], (20, items[3][1], None), (None, "no id here", "?!"), (21, "TICK, tock", "")]
 
     def quotation():
-        quoted = random.choice(items)[1].split(" ")[random.randint(0, 16) :][: random.randint(8, 14)]
+        first = random.randint(0, 16)
+        quoted = random.choice(items)[1].split(" ")[first : first + random.randint(8, 14)]
         return random.choice((" ", ", ", "\n- ")).join(quoted).replace("ka", "KA")
 
     rows = [(n, f"😀 {quotation()} {prose(random, n % 3)} {quotation()}") for n in range(80)]
@@ -44,7 +45,8 @@ def test_hits_items_and_offsets_are_exact(spark, small_blocks, automaton_bytes):
     docs = with_clashing_columns(documents(spark, rows), "spans", "n_hit", "other")
     benchmark = spark.createDataFrame(items, ITEMS)
 
-    result = find_contamination(docs, benchmark, ("question", "answer"), 10, automaton_bytes).collect()
+    columns = ("question", "answer")
+    result = find_contamination(docs, benchmark, columns, automaton_bytes=automaton_bytes).collect()
     assert len(result) == len(rows)
     for row in result:
         found = (row.n_words, row.n_hit, row.contaminated, row.item_ids, row.spans)

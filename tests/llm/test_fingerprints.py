@@ -1,5 +1,6 @@
 """Closed syncmers against their definition, and what follows from their being context-free."""
 
+import re
 from random import Random
 
 import pytest
@@ -41,8 +42,7 @@ def test_anchors_are_the_closed_syncmers(spark, k, s, symbol):
     result, named = with_fingerprints(docs, k, s, symbol).collect(), set()
     assert len(result) == len(rows)
     for row in result:
-        text = row.text or ""
-        symbols = [word.decode() for word in text.encode().split()] if symbol == WORDS else list(text)
+        symbols = re.findall(symbol, row.text or "", re.ASCII)
         expected = list(closed_syncmers(symbols, k, s))
         assert [anchor.position for anchor in row.anchors] == (expected or [0])
         assert row.fingerprint == sorted({anchor.hash for anchor in row.anchors})
@@ -54,7 +54,8 @@ def test_anchors_are_the_closed_syncmers(spark, k, s, symbol):
 def test_a_moved_passage_keeps_its_anchors(spark):
     random = Random(17)
     passage = prose(random, 200)
-    others = [f"{prose(random, 37)} {passage} {prose(random, 63)}", passage, prose(random, 200), None]
+    framed = f"{prose(random, 37)} {passage} {prose(random, 63)}"
+    others = [framed, passage, prose(random, 200), None]
     own, other = syncmers(F.lit(passage)), syncmers(F.col("text"))
     compared = documents(spark, list(enumerate(others))).select(
         "doc_id",

@@ -69,7 +69,7 @@ def test_the_dual_traversal_finds_each_pair_once(n_left):
     expected = [(a, b) for a in links for b in links[a] if a < (n_left or b) <= b]
     left = Level(*(values[:n_left] for values in leaves(sets)))
     right = n_left and Level(*(values[n_left:] for values in leaves(sets)))
-    found = [(a, b + (n_left or 0)) for pair in similar_pairs(left, right, 75) for a, b in zip(*pair)]
+    found = [pair for a, b in similar_pairs(left, right, 75) for pair in zip(a, b + (n_left or 0))]
     assert sorted(found) == sorted(expected)
 
 

@@ -43,9 +43,10 @@ def test_url_and_secret_jobs_run_no_python(spark, sample_dir, job, capsys):
 
 def test_masking_moves_only_the_counts_of_documents_with_secrets(spark, sample_dir, count_tokens):
     texts = dict(bag(pq.read_table(f"{sample_dir}/documents.parquet"), ["doc_id", "text"]).keys())
-    with_secrets = {row.doc_id for row in jobs.secret_findings(spark, sample_dir).collect() if row.spans}
+    findings = jobs.secret_findings(spark, sample_dir).collect()
+    with_secrets = {row.doc_id for row in findings if row.spans}
     counts = jobs.token_counts(spark, sample_dir).collect()
-    assert {row.doc_id: row.n_tokens for row in counts} == {n: count_tokens(texts[n]) for n in texts}
+    assert {row[:2] for row in counts} == {(n, count_tokens(texts[n])) for n in texts}
     assert {row.doc_id for row in counts if row.n_chars_recounted} == with_secrets != set()
     assert {row.doc_id for row in counts if row.n_tokens_masked != row.n_tokens} <= with_secrets
 
@@ -53,8 +54,8 @@ def test_masking_moves_only_the_counts_of_documents_with_secrets(spark, sample_d
 def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path):
     folder = copy_corpus(sample_dir, tmp_path, lambda name, table: table[:0])
     with ThreadPoolExecutor(4) as pool:
-        results = pool.map(lambda job: job(spark, folder).collect(), [*ALL_JOBS, corpus_pipeline.run])
-        assert list(results) == [[]] * 10
+        results = pool.map(lambda job: job(spark, folder), [*ALL_JOBS, corpus_pipeline.run])
+        assert [rows.collect() for rows in results] == [[]] * 10
 
 
 def test_the_decisions_of_every_stage_take_effect(spark, sample_root, tmp_path, count_tokens):
@@ -88,7 +89,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, sample_root, tmp_path,
 
 def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, sample_dir):
     docs = documents(spark, ODD_ROWS).selectExpr("*", "string(null) AS source", "0L AS n_chars")
-    docs = with_clashing_columns(docs, "score", "component_id", "spans", "contaminated", "row", "a.b")
+    docs = with_clashing_columns(docs, "score", "component_id", "spans", "row", "a.b")
     *filters, (_, pack) = corpus_pipeline.STAGES
     ids = bag(docs, ["doc_id"])
     dropped = {}

@@ -56,7 +56,8 @@ def test_every_token_is_placed_once_and_no_conflict_arises(spark):
     for held in sequences.values():
         *offsets, end = accumulate((row.n_tokens for row in held), initial=0)
         assert [row.offset for row in held] == offsets and end <= 100
-        assert len({row.source for row in held}) == len({row.cluster_id for row in held}) == len(held)
+        assert len({row.source for row in held}) == len(held)
+        assert len({row.cluster_id for row in held}) == len(held)
     assert sum(row[3] for row in rows) / (100 * len(sequences)) > 0.8
 
 

@@ -43,7 +43,7 @@ def test_backpropagation_agrees_with_finite_differences():
         chances = model.probabilities(texts)
         return -np.log(np.where(labels, chances, 1 - chances)).mean()
 
-    for name, gradient in network.gradients(texts, labels)._asdict().items():
+    for name, gradient in network.gradients(*cut_chunks(texts), labels)._asdict().items():
         step, weights = random.normal(0, 1e-7, gradient.shape), getattr(network, name)
         above, below = (loss(network._replace(**{name: weights + way * step})) for way in (1, -1))
         assert (above - below) / 2 == pytest.approx((gradient * step).sum(), rel=1e-3)
@@ -55,7 +55,7 @@ def test_every_window_of_a_text_lies_in_some_chunk(length):
     chunks, _ = cut_chunks(pa.array([data]))
 
     def windows(values):
-        return {tuple(values[at : at + FILTER_BYTES]) for at in range(len(values) - FILTER_BYTES + 1)}
+        return set(zip(*(values[at:] for at in range(FILTER_BYTES))))
 
     assert windows(data) <= set().union(*map(windows, chunks.tolist()))
 
@@ -89,7 +89,8 @@ def test_the_sample_keeps_to_both_of_its_bounds(spark, samples):
 
 
 @pytest.mark.parametrize(
-    "marks", [[], [(9004, 1)], [(9001, 0), (9008, 1), (9008, 1), (9002, None), (None, 0), (9007, 5)]]
+    "marks",
+    [[], [(9004, 1)], [(9001, 0), (9008, 1), (9008, 1), (9002, None), (None, 0), (9007, 5)]],
 )
 def test_odd_rows_and_odd_labels_still_give_scores(spark, small_blocks, marks):
     docs = with_clashing_columns(documents(spark, ODD_ROWS), "score", "label", "quality", "n_bytes")

@@ -16,7 +16,8 @@ from tieout.llm.secret_scan import CHARACTER_CLASSES, find_secrets, mask_secrets
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 SHAPES = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
-SCRAPS = ["Token", "API_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "x.y", "AKIA", "Q7" * 4, "c0ffee"]
+SCRAPS = ["Token", "API_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "x.y"]
+SCRAPS += ["AKIA", "Q7" * 4, "c0ffee"]
 
 
 def by_regular_expressions(text):

@@ -39,7 +39,7 @@ def test_exactly_the_repeated_bytes_go(spark, small_blocks):
     edges = [(-3, digits), (-2, f"<{digits[5:55]}>"), (-1, f"<{digits[60:109]}>")]
     periodic = [(600, "tock tick " * 40), (601, "z" * 300), (602, "z" * 50), (603, "z" * 49)]
     spans = assert_exact(spark, families(seed=7) + edges + periodic + ODD_ROWS, 50)
-    assert [spans[doc_id] for doc_id in (-3, -2, -1, 601, 602)] == [[], [(1, 51)], [], [], [(0, 50)]]
+    assert [spans[n] for n in (-3, -2, -1, 601, 602)] == [[], [(1, 51)], [], [], [(0, 50)]]
 
 
 def test_a_line_in_hundreds_of_different_surroundings(spark, small_blocks):

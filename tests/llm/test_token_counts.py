@@ -14,7 +14,8 @@ from tieout.llm.tokenizer import TokenCounter, token_count
 EDITS = "array<struct<start: int, end: int, text: string>>"
 
 # Whatever can move a pre-token's edge: white space of all kinds, contractions, digits and marks.
-TRICKY = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "'", "'ll", "s", "é", "à", "7", ".", "😀"]
+TRICKY = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85"]
+TRICKY += ["'", "'ll", "s", "é", "à", "7", ".", "😀"]
 
 
 def tricky_text(random, count):

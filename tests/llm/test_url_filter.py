@@ -59,9 +59,11 @@ def test_the_longest_fitting_rule_decides(spark):
     ]
     cases.append(cases[0])
     pages = spark.createDataFrame([(None, url) for url, *_ in cases], PAGES)
-    odd_rules = [("allow", "TIE", None), ("block", "tie", ""), ("block", None, "/"), (None, "org", "")]
+    odd_rules = [("allow", "TIE", None), ("block", "tie", "")]
+    odd_rules += [("block", None, "/"), (None, "org", "")]
     rules = rule_table(spark, [*URL_RULES, *odd_rules])
-    judged = filter_urls(with_clashing_columns(pages, "host", "verdict", "address"), rules).collect()
+    pages = with_clashing_columns(pages, "host", "verdict", "address")
+    judged = filter_urls(pages, rules).collect()
     assert Counter(row[1 : 5 if row.rule else 4] for row in judged) == Counter(c[1:] for c in cases)
     for row in judged:
         assert row.rule or row.verdict == ("allow" if row.accept_probability >= 0.5 else "block")
@@ -73,7 +75,8 @@ def test_scores_are_exact_and_carry_over_to_unseen_addresses(spark):
     unseen = dict(labelled[300:])
     pages = spark.createDataFrame([(n, f"http://{own}") for n, own in enumerate(unseen)], PAGES)
     judged = filter_urls(pages, rule_table(spark, []), fit_url_model(examples, order=3)).collect()
-    assert np.mean([(row.verdict == "allow") == unseen[row.host + row.path] for row in judged]) > 0.97
+    is_right = [(row.verdict == "allow") == unseen[row.host + row.path] for row in judged]
+    assert np.mean(is_right) > 0.97
 
     counted = examples.where(F.pmod(F.xxhash64("address"), F.lit(CALIBRATION_FOLDS)) > 0).collect()
     for row in judged[:10]:
@@ -85,7 +88,8 @@ def test_scores_are_exact_and_carry_over_to_unseen_addresses(spark):
 
 
 def test_without_any_example_every_page_is_allowed(spark):
-    judged = filter_urls(spark.createDataFrame([(1, "http://a.test/")], PAGES), rule_table(spark, []))
+    pages = spark.createDataFrame([(1, "http://a.test/")], PAGES)
+    judged = filter_urls(pages, rule_table(spark, []))
     assert bag(judged, ["verdict", "accept_probability"]) == {("allow", 0.5): 1}
 
 

@@ -6,7 +6,7 @@ maximum of those descriptions over the text give one probability.
 """
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,10 @@ N_HIDDEN = 16
 # The symbol that fills up the one chunk of a short text.
 PADDING = 256
 
-TEXTS_PER_CLASS = 8
+# A training step sees so many texts of each label, and of each up to so many chunks from anywhere
+# in it. That bounds the step, and keeps the network from recognising whole training texts.
+TEXTS_PER_CLASS = 16
+CHUNKS_PER_TEXT = 8
 LEARNING_RATE = 0.01
 
 
@@ -44,9 +47,8 @@ class ByteNetwork(NamedTuple):
         pooled = np.concatenate([responses.max(axis=2) for responses in self._responses(chunks)])
         return self._judge(self._describe(pooled), bounds)[1]
 
-    def gradients(self, texts: pa.Array, labels: np.ndarray) -> "ByteNetwork":
-        """The gradient of the mean cross-entropy, by backpropagation."""
-        chunks, bounds = cut_chunks(texts)
+    def gradients(self, chunks: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> Self:
+        """The gradient of the mean cross-entropy over these chunked texts, by backpropagation."""
         peaks = np.concatenate([responses.argmax(axis=2) for responses in self._responses(chunks)])
         windows = sliding_window_view(chunks, FILTER_BYTES, axis=1)
         peak_bytes = windows[np.arange(len(chunks))[:, None], peaks]
@@ -129,12 +131,16 @@ def train_network(
     """
     random = np.random.default_rng(seed)
     network = untrained_network(random)
-    texts, labels = pa.array(texts, pa.large_string()), np.array(labels)
+    chunks, bounds = cut_chunks(pa.array(texts, pa.large_string()))
+    labels = np.array(labels)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     moments = [np.zeros((2, *weights.shape)) for weights in network]
     for step in range(1, steps + 1) if all(map(len, classes)) else ():
         batch = np.concatenate([random.choice(rows, TEXTS_PER_CLASS) for rows in classes])
-        gradients = network.gradients(texts.take(batch), labels[batch])
+        firsts, ends = bounds[batch], bounds[batch + 1]
+        counts = np.minimum(ends - firsts, random.integers(CHUNKS_PER_TEXT, size=len(batch)) + 1)
+        drawn = random.integers(np.repeat(firsts, counts), np.repeat(ends, counts))
+        gradients = network.gradients(chunks[drawn], bounds_of(counts), labels[batch])
         rate = LEARNING_RATE * min(1, 3 * (1 - step / (steps + 1)))
         for weights, gradient, (mean, square) in zip(network, gradients, moments):
             mean += 0.1 * (gradient - mean)

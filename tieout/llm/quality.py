@@ -23,10 +23,10 @@ def fit_quality_model(
     labels: DataFrame,
     max_documents: int = 4000,
     max_bytes: int = 2**25,
-    steps: int = 400,
+    steps: int = 600,
     seed: int = 0,
 ) -> ByteNetwork:
-    """Fit the network to whole texts of ``(doc_id, text)``, as ``(doc_id, quality)`` labels them.
+    """Fit the network to a sample of ``(doc_id, text)``, as ``(doc_id, quality)`` labels them.
 
     The sample is drawn by a hash of the id from all labelled documents, and holds at most
     ``max_documents`` of them and ``max_bytes`` of text. Only the text is an input of the network.
