@@ -41,11 +41,12 @@ def test_url_and_secret_jobs_run_no_python(spark, sample_dir, job, capsys):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
-def test_masking_moves_only_the_counts_of_documents_with_secrets(spark, sample_dir, count_tokens):
-    texts = dict(bag(pq.read_table(f"{sample_dir}/documents.parquet"), ["doc_id", "text"]).keys())
-    findings = jobs.secret_findings(spark, sample_dir).collect()
+def test_masking_moves_only_the_counts_of_documents_with_secrets(spark, sample_root, count_tokens):
+    folder = str(sample_root / "sf0.01")
+    texts = dict(bag(pq.read_table(f"{folder}/documents.parquet"), ["doc_id", "text"]).keys())
+    findings = jobs.secret_findings(spark, folder).collect()
     with_secrets = {row.doc_id for row in findings if row.spans}
-    counts = jobs.token_counts(spark, sample_dir).collect()
+    counts = jobs.token_counts(spark, folder).collect()
     assert {row[:2] for row in counts} == {(n, count_tokens(texts[n])) for n in texts}
     assert {row.doc_id for row in counts if row.n_chars_recounted} == with_secrets != set()
     assert {row.doc_id for row in counts if row.n_tokens_masked != row.n_tokens} <= with_secrets
@@ -82,7 +83,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, sample_root, tmp_path,
     packed = corpus_pipeline.run(spark, copy_corpus(source, tmp_path, plant))
     assert dict(packed.where("doc_id >= 5000").groupBy("doc_id").sum("n_tokens").collect()) == {
         5000: count_tokens(clean[0]),
-        5005: count_tokens(f"{clean[3]} [REDACTED] "),
+        5005: count_tokens(f"{clean[3]} password=[REDACTED] "),
         5006: count_tokens(clean[4]),
     }
 

@@ -48,7 +48,7 @@ def test_known_shapes_are_located_exactly(spark):
     result = find_secrets(with_clashing_columns(documents(spark, rows), "secrets")).collect()
     assert len(result) == len(rows)
     for row in result:
-        shaped = [span for span in row.secrets if span.kind != "entropy"]
+        shaped = [span[:3] for span in row.secrets if span.kind != "entropy"]
         assert shaped == by_regular_expressions(row.text)
     assert {span.kind for row in result for span in row.secrets} >= SHAPES.keys()
 
@@ -83,7 +83,7 @@ def test_random_keys_are_flagged_and_harmless_strings_are_not(spark):
 
 def test_overlapping_findings_get_one_mask_and_nothing_else_changes(spark):
     texts = {
-        f'😀 token = "{"0123abcdef" * 4}" and AKIA{"Z" * 16}': '😀 *" and *',
+        f'😀 token = "{"0123abcdef" * 4}" and AKIA{"Z" * 16}': '😀 token = "*" and *',
         "password=12345": "password=12345",
         "": "",
         None: None,

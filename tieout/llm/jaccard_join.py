@@ -61,8 +61,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     components = jaccard_components(docs, shingle_words, percent)
     later = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     has_id = F.col("doc_id").isNotNull()
-    kept = docs.where(has_id).join(later, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return docs.where(~has_id).unionByName(kept)
+    kept = docs.where(has_id).join(later, "doc_id", "left_anti")
+    return docs.where(~has_id).unionByName(kept.dropDuplicates(["doc_id", "text"]))
 
 
 def _profiles(

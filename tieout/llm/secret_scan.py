@@ -63,19 +63,22 @@ def find_secrets(
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
 ) -> DataFrame:
-    """Add ``secrets``: ``(kind, start, end)`` of every finding in ``text``, by start and kind.
+    """Add ``secrets``: ``(kind, start, end, value_start)`` of every finding in ``text``.
 
-    Offsets are code points from 0, without the end. Findings of different kinds may overlap. An
-    ``assign`` runs from the keyword to the end of the value. An ``entropy`` finding is a whole
-    candidate with a random run of some class in it; only these are suppressed by the ``allow_list``
-    of regular expressions.
+    Findings are ordered by start and kind, and different kinds may overlap. Offsets are code points
+    from 0, without the end. An ``assign`` starts at its keyword, ahead of its value. An ``entropy``
+    finding is a whole candidate with a random run of some class in it; only these are suppressed by
+    the ``allow_list`` of regular expressions.
 
     A null text has no findings. A column already named ``secrets`` is replaced. Every row is
     handled by itself, repeated or not, and nothing is shuffled.
     """
 
-    def is_assigned(match: Column) -> Column:
-        return F.length(F.regexp_extract(match["value"], ASSIGNMENT, 2)) >= SHORTEST_ASSIGNED_VALUE
+    def assigned(match: Column) -> Column:
+        return match.withField("value", F.regexp_extract(match["value"], ASSIGNMENT, 2))
+
+    def is_long(assignment: Column) -> Column:
+        return F.length(assignment["value"]) >= SHORTEST_ASSIGNED_VALUE
 
     def is_random(candidate: Column) -> Column:
         allowed = reduce(or_, map(candidate["value"].rlike, allow_list), F.lit(False))
@@ -84,8 +87,9 @@ def find_secrets(
 
     text, candidates = F.col("text"), F.col("secrets")
     may_assign = F.when(text.contains(":") | text.contains("="), text)
+    assignments = F.transform(match_spans(may_assign, ASSIGNMENT), assigned)
     found = F.concat(
-        _sortable("assign", F.filter(match_spans(may_assign, ASSIGNMENT), is_assigned)),
+        _sortable("assign", F.filter(assignments, is_long)),
         _inner_matches("access", ACCESS_KEY, candidates),
         _inner_matches("hex", HEX_KEY, candidates),
         _sortable("entropy", F.filter(candidates, is_random)),
@@ -95,7 +99,7 @@ def find_secrets(
 
 
 def mask_secrets(docs: DataFrame, mask: str = MASK, **options) -> DataFrame:
-    """Put one mask over each stretch that ``find_secrets`` finds. Only ``text`` changes."""
+    """Mask the values that ``find_secrets`` finds, overlapping ones as one."""
     found = find_secrets(docs.select("text", F.struct("*").alias("row")), **options)
     spans = F.col("secrets")
 
@@ -106,14 +110,15 @@ def mask_secrets(docs: DataFrame, mask: str = MASK, **options) -> DataFrame:
 
     masked = F.array_join(let(F.split("text", ""), around_spans), mask)
     text = F.when(F.size(spans) > 0, masked).otherwise(F.col("text"))
-    return found.withColumn("secrets", merge_spans(spans)).select(
+    return found.withColumn("secrets", masking_edits(spans)).select(
         *[(text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns]
     )
 
 
 def masking_edits(secrets: Column, mask: str = MASK) -> Column:
-    """``(start, end, text)`` edits that put one mask over each stretch of findings."""
-    return F.transform(merge_spans(secrets), lambda span: span.withField("text", F.lit(mask)))
+    """``(start, end, text)`` edits that put one mask over each stretch of secret values."""
+    values = F.transform(secrets, lambda found: found.withField("start", found["value_start"]))
+    return F.transform(merge_spans(values), lambda span: span.withField("text", F.lit(mask)))
 
 
 def peak_entropy(run: Column, kind: CharacterClass) -> Column:
@@ -164,7 +169,8 @@ def _inner_matches(kind: str, pattern: str, candidates: Column) -> Column:
 def _sortable(kind: str, spans: Column, origin: Column | int = 0) -> Column:
     def entry(span: Column) -> Column:
         start, end = ((span[name] + origin).alias(name) for name in ("start", "end"))
-        finding = F.struct(F.lit(kind).alias("kind"), start, end)
+        value_start = (end - F.length(span["value"])).alias("value_start")
+        finding = F.struct(F.lit(kind).alias("kind"), start, end, value_start)
         return F.struct(start, F.lit(KINDS.index(kind)).alias("order"), finding.alias("finding"))
 
     return F.transform(spans, entry)
