@@ -1,59 +1,42 @@
 """Root causes against planted faults, and item combinations against trying every set."""
 
 from collections import defaultdict
-from datetime import date, timedelta
 from decimal import Decimal
-from itertools import combinations
+from itertools import compress, product
 from random import Random
 
 import pytest
 
-from tests.small_tables import LOADED
+from tests.planted import AFTER, BEFORE, Planted
 from tests.support import assert_same_rows, bag, books_of, run_sql
-from tieout.diagnosis.causes import CAUSES
+from tieout.diagnosis import candidates, combinations, evidence, root_causes
+from tieout.diagnosis.causes import CAUSES, TOLERANCE
 from tieout.diagnosis.combinations import break_item_combinations
 from tieout.diagnosis.root_causes import break_root_causes
 from tieout.jobs.cross_checks import cross_check_sql
 from tieout.plans.breaks import BREAK_COLUMNS, BREAK_KEY
+from tieout.sources.workspace import materialize
 
-BEFORE, CLOSE, AFTER = date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31)
-CENT = Decimal("0.01")
-ACCOUNTS = [
-    ("1", None, "Book Value"),
-    ("2", None, None),
-    ("3", None, "Book Value "),
-    ("4", None, "Fees"),
-]
-
-
-class Planted:
-    """Books under construction, in which each portfolio has a product of the same name."""
-
-    def __init__(self):
-        self.tables = {"ledger": [], "positions": [], "portfolios": [], "accounts": ACCOUNTS}
-
-    def portfolio(self, name, lines=(), lots=()):
-        self.tables["portfolios"].append((name, name, None))
-        for amount in lines:
-            self.line(name, amount)
-        for amount in lots:
-            self.lot(name, amount)
-
-    def line(self, product, amount, account="1", run_id=2, period=CLOSE):
-        self.tables["ledger"].append((period, run_id, account, product, amount, LOADED))
-
-    def lot(self, portfolio, amount, lot_id=None, flag="Y", period=CLOSE):
-        count = len(self.tables["positions"])
-        values = (portfolio, "USD", amount, None, None, None)
-        loaded_at = LOADED + timedelta(seconds=count)
-        self.tables["positions"].append((period, flag, *values, lot_id or -count, loaded_at))
+# Lines that would total 1,000 plus the length of their cause's name, but for that fault.
+SHARED_FAULTS = {
+    "doubled_line": [1000, 12, 12],
+    "wrong_sign": [1000, -10],
+    "decimal_slip": [1000, 1200],
+}
 
 
 def plant_one_fault_per_cause():
     books = Planted()
     books.portfolio("rounding", lines=["100.02"], lots=[100])
     books.portfolio("shared_product", lines=[301], lots=[100])
-    books.tables["portfolios"].append(("co-owner", "shared_product", None))
+    books.co_owner("co-owner", "shared_product", lots=[201])
+    for cause, lines in SHARED_FAULTS.items():
+        books.portfolio(f"{cause}, held whole", lines, lots=[1000 + len(cause)])
+        books.co_owner(f"{cause}, mirrored", f"{cause}, held whole", lots=[1000 + len(cause)])
+        books.portfolio(f"{cause}, held in part", lines, lots=[640])
+        books.co_owner(f"{cause}, the rest", f"{cause}, held in part", lots=[360 + len(cause)])
+    books.portfolio("misspelled and short", lines=[100], lots=[170])
+    books.line("misspelled and short", 3, account="3")
     books.portfolio("misspelled_field", lines=[100], lots=[103])
     books.line("misspelled_field", 3, account="3")
     books.portfolio("field_without_holdings")
@@ -126,6 +109,24 @@ def test_a_cause_is_confirmed_only_if_its_fix_ties_the_break(verdicts):
     ]
 
 
+@pytest.mark.parametrize("cause", SHARED_FAULTS)
+def test_a_fault_on_a_shared_product_reaches_its_own_team(verdicts, cause):
+    scopes = {"held whole": "portfolio", "mirrored": "portfolio"}
+    for owner, scope in (scopes | {"held in part": "group", "the rest": "group"}).items():
+        (row,) = verdicts[f"{cause}, {owner}"]
+        found = (row.root_cause, row.team, row.scope, row.certainty, row.residual)
+        assert found == (cause, CAUSES[cause].team, scope, "confirmed", 0)
+
+
+def test_sharing_and_misspelling_are_confirmed_only_if_mending_them_ties(verdicts):
+    def certainties(name, cause):
+        return {row.certainty for row in verdicts[name] if row.root_cause == cause}
+
+    assert certainties("co-owner", "shared_product") == {"confirmed"}
+    assert certainties("misspelled_field", "misspelled_field") == {"confirmed"}
+    assert certainties("misspelled and short", "misspelled_field") == {"suspected"}
+
+
 def test_every_break_gets_exactly_one_cause(awkward_books, awkward_dir):
     causes = break_root_causes(awkward_books).toArrow()
     assert set(causes["root_cause"].to_pylist()) <= set(CAUSES)
@@ -134,58 +135,141 @@ def test_every_break_gets_exactly_one_cause(awkward_books, awkward_dir):
 
 
 def sets_by_break(books):
-    """Each remaining break's items, after checking that carrying them out ties it."""
+    """Each remaining break's rows, after checking that carrying out their items ties it."""
     sets = defaultdict(list)
     for row in break_item_combinations(books).collect():
-        sets[row[:3]] += [row] if row.item_count else []
-    for items in filter(None, sets.values()):
-        totals = {"line": items[0].ledger_total, "lot": items[0].position_total}
-        for item in items:
-            totals[item.item_type] += item.amount if item.action == "add" else -item.amount
-        assert abs(abs(totals["line"]) - abs(totals["lot"])) <= items[0].residual < CENT
-        assert len(items) == items[0].item_count
+        sets[row[:3]].append(row)
+    for first, *others in sets.values():
+        assert bool(first.item_count) == (first.status in ("explained", "ambiguous"))
+        assert len(others) == max(first.item_count - 1, 0)
+        if first.item_count:
+            totals = {"line": first.ledger_total, "lot": first.position_total}
+            for item in (first, *others):
+                totals[item.item_type] += item.amount if item.action == "add" else -item.amount
+            assert abs(abs(totals["line"]) - abs(totals["lot"])) <= first.residual <= TOLERANCE
     return sets
 
 
-def test_a_closing_pair_is_found_exactly_when_one_exists(spark):
-    random, books, expected = Random(0), Planted(), {}
+def test_the_smallest_closing_set_is_found_exactly_when_one_exists(spark):
+    random, books, expected, gaps = Random(0), Planted(), {}, [0]
     for number in range(150):
-        amounts = [Decimal(units) / 1000 for units in random.sample(range(50, 900), 9)]
+        amounts = [1000 * units for units in random.sample(range(5, 500), 9)]
         lines, lots = amounts[: random.randint(2, 4)], amounts[4 : random.randint(6, 9)]
-        books.portfolio(f"PF{number}", lines, lots)
-        difference, booked, held = (
-            total.quantize(CENT, "ROUND_HALF_UP")
-            for total in (sum(lines) - sum(lots), sum(lines), sum(lots))
-        )
-        if difference and all(abs(amount - abs(difference)) >= CENT for amount in lines + lots):
-            pairs = combinations([*lines, *(-amount for amount in lots)], 2)
-            expected[f"PF{number}"] = any(abs(sum(pair) - booked + held) < CENT for pair in pairs)
+        signed = [*lines, *(-amount for amount in lots)]
+        # A gap that one item or another portfolio's gap accounts for needs no set.
+        if abs(sum(signed)) not in (*gaps, *lines, *lots):
+            gaps.append(abs(sum(signed)))
+            books.portfolio(f"PF{number}", lines, lots)
+            sizes = [
+                sum(chosen)
+                for chosen in product((0, 1), repeat=len(signed))
+                if sum(compress(signed, chosen)) == sum(signed) and not all(chosen)
+            ]
+            rivals = sizes.count(min(sizes)) - 1 if sizes else None
+            expected[f"PF{number}"] = (min(sizes, default=0), rivals)
 
     sets = sets_by_break(books_of(spark, **books.tables))
-    assert {portfolio: bool(items) for (_, portfolio, _), items in sets.items()} == expected
-    assert 10 < sum(expected.values()) < len(expected) - 10
+    assert {key[1]: (row.item_count, row.rival_sets) for key, (row, *_) in sets.items()} == expected
+    assert {size for size, _ in expected.values()} >= {0, 2, 3, 4, 5}
 
 
-def test_suspects_count_as_one_part_and_left_out_rows_can_be_added(spark):
+def test_sets_are_built_from_every_kind_of_evidence(spark):
     books = Planted()
-    books.portfolio("twins", lines=[100], lots=[100, 7, 7, 7000])
-    books.line("twins", 7000)
+    books.portfolio("three lines", lines=[100, 11, 23, 47], lots=[100])
+    books.portfolio("twins", lines=[100, 7000], lots=[100, 7, 7, 7000])
     books.portfolio("credit", lines=[-100, -31, -42], lots=[100])
     books.portfolio("untidy", lines=[1000, 30, 30, 500, 500], lots=[1410, 9])
     books.lot("UNTIDY", 120)
     books.portfolio("swapped", lines=[777], lots=[60, 40])
     books.line("swapped", 100, account="2")
+    books.portfolio("behind", lines=[5230])
+    books.line("behind", 5000, run_id=1)
+    books.lot("behind", 4100, lot_id=1, flag="N")
+    books.lot("behind", 4177, lot_id=1)
+    books.lot("behind", 900, period=BEFORE)
+    books.line("behind", 900, period=BEFORE)
+    books.portfolio("over", lines=[1313], lots=[1000])
+    books.portfolio("under", lines=[1687], lots=[2000])
+    books.portfolio("either way", lines=[9000, 100, 400, 200, 300], lots=[9500])
     books.portfolio("all of it", lines=[126], lots=[100])
+    books.portfolio("nearly", lines=["100.02"], lots=[100])
+    books.portfolio("unheld", lines=[5, 12])
+    books.portfolio("pooled", lines=[950], lots=[410])
+    books.co_owner("pooled too", "pooled", lots=[540])
 
-    sets = sets_by_break(books_of(spark, **books.tables))
-    found = {key[1]: sorted((row.action, row.amount) for row in rows) for key, rows in sets.items()}
+    sets = {key[1]: rows for key, rows in sets_by_break(books_of(spark, **books.tables)).items()}
+    found = {
+        name: sorted((row.action, row.amount) for row in rows)
+        if rows[0].status == "explained"
+        else rows[0].status
+        for name, rows in sets.items()
+    }
     assert found == {
+        "three lines": [("remove", 11), ("remove", 23), ("remove", 47)],
         "twins": [("remove", 7), ("remove", 7)],
         "credit": [("remove", -42), ("remove", -31)],
         "untidy": [("add", 120), ("remove", 9), ("remove", 30), ("remove", 500)],
         "swapped": [("add", 100), ("remove", 777)],
-        "all of it": [],
+        "behind": [("add", 900), ("remove", 77), ("remove", 230)],
+        "over": [("remove", 313)],
+        "under": [("remove", -313)],
+        "either way": "ambiguous",
+        "all of it": "no_set",
+        "nearly": "rounding",
+        "unheld": "one_sided",
+        "pooled": "shared_product",
+        "pooled too": "shared_product",
     }
+    kinds = {row.evidence for row in sets["behind"]}
+    assert kinds == {"gone_lot", "restated_lot", "changed_by_reload"}
+
+
+def test_opposite_breaks_count_only_where_such_sizes_are_rare(spark):
+    crowded = [(cents, Decimal(cents) / 100) for cents in [*range(100, 200), -150]]
+    rows = [*crowded, (1, Decimal(7000)), (2, Decimal(-7000))]
+    breaks = spark.createDataFrame(rows, "break_id long, difference decimal(38,2)").selectExpr(
+        "*", "string(break_id) AS portfolio_number", "1 AS period", "'Fees' AS financial_field"
+    )
+    assert sorted(evidence.opposite_breaks(breaks).collect()) == [
+        (1, "portfolios 1 and 2"),
+        (2, "portfolios 1 and 2"),
+    ]
+
+
+def test_among_thousands_of_lots_chance_explains_nothing_and_evidence_still_does(spark):
+    random, books = Random(1), Planted()
+    for number in range(11):
+        lots = [Decimal(random.randrange(100, 10**7)) / 100 for _ in range(5000)]
+        gap = Decimal(random.randrange(10**7, 2 * 10**7)) / 100 if number else -400_010
+        books.portfolio(f"PF{number}", [sum(lots) - gap], lots)
+    for amount in range(100_001, 100_005):
+        books.lot("PF0", amount, flag="y")
+
+    sets = sets_by_break(books_of(spark, **books.tables))
+    outcomes = {key[1]: (rows[0].status, rows[0].item_count) for key, rows in sets.items()}
+    assert outcomes.pop("PF0") == ("explained", 4)
+    assert list(outcomes.values()) == [("too_many_candidates", 0)] * 10
+
+
+def test_a_product_with_thousands_of_owners_is_searched_once(spark, monkeypatch):
+    written = []
+
+    def counting(rows):
+        table = materialize(rows)
+        written.append(table.count())
+        return table
+
+    for module in (candidates, combinations, evidence, root_causes):
+        monkeypatch.setattr(module, "materialize", counting)
+    planted, lines = Planted(), range(1000, 1300)
+    planted.portfolio("pool", [*lines, 1001, 1002], [sum(lines)])
+    for number in range(1999):
+        planted.co_owner(f"PF{number}", "pool", [sum(lines)])
+    books = books_of(spark, **planted.tables)
+
+    assert bag(break_root_causes(books), ["root_cause"]) == {("doubled_line",): 2000}
+    assert bag(break_item_combinations(books), ["amount"]) == {(1001,): 2000, (1002,): 2000}
+    assert max(written) < 10 * 2000
 
 
 def test_combinations_cover_the_breaks_that_no_single_item_explains(awkward_books, awkward_dir):
@@ -195,4 +279,4 @@ def test_combinations_cover_the_breaks_that_no_single_item_explains(awkward_book
     )
     sets = sets_by_break(awkward_books)
     assert set(sets) == breaks - explained
-    assert any(sets.values())
+    assert any(rows[0].item_count for rows in sets.values())

@@ -53,3 +53,6 @@ CAUSES = {
 
 # The ledger rounds each line to cents and the holdings don't, which leaves gaps up to this size.
 TOLERANCE = Decimal("0.05")
+
+# A match that unrelated amounts would give more often than this is no explanation.
+SIGNIFICANCE = 0.01

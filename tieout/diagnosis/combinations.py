@@ -1,23 +1,23 @@
-"""Explain the breaks that no single counted line or lot explains by a small set of them.
+"""Explain the breaks that no single counted line or lot explains by a small set of items.
 
-An *item* is a line or lot that could be removed from a break's totals, or one nearby that could
-be added to them. Items that are wrong on their face are *suspects*: surplus copies, lots that lost
-their live flag and lots under a mistyped portfolio. Any other item is a *guess*. A set is one or
-two *parts*, where a part is a single item or all of the break's suspects together.
+Enough amounts add up to anything, so a closing set means something only if few enough sets were
+there to try. That gives one rule for breaks of every size. Items with the same evidence count as
+one *part*, and are told apart, rarest evidence first, for as long as a set that closes to the cent
+would still be unlikely by chance. Every set of parts, of any size, is then considered.
 
-Every such set is considered, for breaks of any size. Pairs are never enumerated: each part looks
-up the amount that would complete it through an equality join, so the work is linear in the items
-and a large portfolio spreads over the cluster by amount.
+Sets are not listed whole. Each half of a break's parts lists its own subsets, and these look up
+the amount that they lack in the other half through an equality join.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.diagnosis.evidence import nearby_lines, nearby_lots, numbered_breaks
+from tieout.diagnosis.candidates import ITEM_COLUMNS, NO_EVIDENCE, PLACE, candidate_items
+from tieout.diagnosis.causes import SIGNIFICANCE, TOLERANCE
+from tieout.diagnosis.evidence import BookTotals
 from tieout.diagnosis.explanations import single_causes
 from tieout.functions.amounts import CENT, fill_missing
 from tieout.functions.keys import fold_case
-from tieout.operators.filters import first_per_group
 from tieout.operators.layout import stack_rows
 from tieout.operators.scaling import join_on_hot_key
 from tieout.plans.breaks import BREAK_COLUMNS, BREAK_KEY
@@ -25,156 +25,232 @@ from tieout.schemas import TOTAL
 from tieout.sources.books import Books
 from tieout.sources.workspace import materialize
 
-ITEM_COLUMNS = ("item_type", "action", "account_number", "major_product", "lot_id", "amount")
-
-# The part that stands for all suspects of a break. An item's own part is a hash of the item.
-ALL_SUSPECTS = 0
+# The totals of subsets spread over about this many times a typical item, or more.
+SPREAD_IN_ITEMS = 4
 
 
 def break_item_combinations(books: Books) -> DataFrame:
-    """One row per item of each remaining break's best set, or one empty row if it has none.
+    """One row per item of each remaining break's best set, or one row without if it has none.
 
     Carrying out every item's ``action`` with its ``amount`` leaves the two sides ``residual``
-    apart, which is under a cent. The best set has the fewest guesses, then the fewest items.
+    apart. The best set has the fewest parts, then the fewest without evidence. ``rival_sets``
+    counts the other closing sets that are as small, and ``chance`` estimates how often unrelated
+    amounts would close as well. ``status`` is the first of these that applies:
+
+    - ``rounding``: the gap is too small to need an explanation;
+    - ``explained``, or ``ambiguous`` if there are rivals: only these two list items;
+    - ``coincidence``: a set closes, but no better than chance would have it;
+    - ``one_sided``: one side is empty, and emptying the other would explain nothing;
+    - ``shared_product``: the ledger side includes what other portfolios hold;
+    - ``too_many_candidates``: items were too many to be told apart, and no set of parts closes;
+    - ``no_set``: no subset of the ``candidate_count`` items closes.
     """
-    breaks = numbered_breaks(books)
-    remaining = materialize(breaks.join(single_causes(books, breaks), list(BREAK_KEY), "left_anti"))
-    items = materialize(_items(books, remaining))
-    best = _best_sets(_closing_sets(_parts(items)))
-    is_member = F.array_contains("parts", F.col("part")) | (
-        F.col("is_suspect") & F.array_contains("parts", ALL_SUSPECTS)
+    totals = BookTotals.of(books)
+    breaks = totals.numbered_breaks()
+    unexplained = breaks.join(single_causes(books, breaks), list(BREAK_KEY), "left_anti")
+    remaining = materialize(_with_signed_gap(unexplained))
+    is_rounding = F.abs("difference") <= TOLERANCE
+    searched = remaining.where(~is_rounding & F.col("measure").isNotNull())
+
+    items, claims = candidate_items(books, totals, searched, breaks)
+    bundles = materialize(_bundles(items, claims))
+    parts = materialize(_parts(bundles, items, claims))
+    best = materialize(_best_sets(_closing_sets(_half_sets(parts, searched))))
+    is_credible = F.col("chance") <= SIGNIFICANCE
+    search = bundles.groupBy("break_id").agg(
+        F.sum("item_count").alias("candidate_count"), F.bool_and("is_split").alias("is_exhaustive")
     )
-    # Repeated account rows can lead to a left-out line twice, but it is added only once.
-    members = join_on_hot_key(items, best, "break_id").where(is_member).distinct()
-    return remaining.join(members, "break_id", "left").select(
-        *BREAK_COLUMNS, fill_missing("item_count").alias("item_count"), "residual", *ITEM_COLUMNS
+    status = (
+        F.when(is_rounding, "rounding")
+        .when(is_credible & (F.col("rival_sets") == 0), "explained")
+        .when(is_credible, "ambiguous")
+        .when(F.col("chance").isNotNull(), "coincidence")
+        .when((F.col("ledger_total") == 0) | (F.col("position_total") == 0), "one_sided")
+        .when(F.col("is_sharing"), "shared_product")
+        .when(~F.col("is_exhaustive"), "too_many_candidates")
+        .otherwise("no_set")
+    )
+    return (
+        remaining.join(_sharing_portfolios(totals.portfolios), "portfolio_number", "left")
+        .join(search, "break_id", "left")
+        .join(best, "break_id", "left")
+        .join(_members(best.where(is_credible), parts, items, claims), "break_id", "left")
+        .select(
+            *BREAK_COLUMNS,
+            status.alias("status"),
+            fill_missing("candidate_count").alias("candidate_count"),
+            fill_missing(F.when(is_credible, F.col("item_count"))).alias("item_count"),
+            "rival_sets",
+            "chance",
+            "residual",
+            "evidence",
+            *ITEM_COLUMNS,
+        )
     )
 
 
-def _items(books: Books, breaks: DataFrame) -> DataFrame:
-    """Each break's signed ``gap``, and its items with the ``shift`` that each gives to that gap."""
+def _with_signed_gap(breaks: DataFrame) -> DataFrame:
+    """Add the ``gap``: the ledger total plus the holdings total times its ``holdings_sign``."""
     ledger, holdings = F.col("ledger_total"), F.col("position_total")
     # Where a side is empty and shows no sign, the ledger is taken to book income as a credit.
     signs = F.signum(ledger) * F.signum(holdings)
     is_opposite = (signs < 0) | ((signs == 0) & fold_case("financial_field").endswith("income"))
-    sided = breaks.select(
-        "break_id",
-        *BREAK_KEY,
-        "measure",
-        is_opposite.alias("is_opposite"),
-        (ledger + _signed(holdings, is_opposite)).alias("gap"),
-        ledger,
-        holdings,
+    sign = F.when(is_opposite, 1).otherwise(-1)
+    gap = (ledger + sign * holdings).cast(TOTAL)
+    return breaks.withColumns({"holdings_sign": sign, "gap": gap})
+
+
+def _change() -> Column:
+    return F.when(F.col("action") == "add", F.col("amount")).otherwise(-F.col("amount"))
+
+
+def _bundles(items: DataFrame, claims: DataFrame) -> DataFrame:
+    """Each break's items added up by evidence, and whether each bundle ``is_split`` into parts."""
+    per_place = items.groupBy(*PLACE, "evidence", "item_type").agg(
+        F.count("*").alias("item_count"),
+        F.sum(_change()).alias("change"),
+        F.sum(F.log(F.abs("amount")).cast("decimal(12,6)")).alias("log_sizes"),
     )
-    amount, is_line = F.col("amount"), F.col("item_type") == "line"
-    change = _signed(amount, F.col("action") == "add")
-    own_side = F.when(is_line, ledger).otherwise(holdings)
+    whole_break = Window.partitionBy("break_id")
+    rarest_first = whole_break.orderBy(F.col("evidence") == NO_EVIDENCE, "item_count", "evidence")
+    typical = F.exp(F.sum("log_sizes").over(whole_break) / F.sum("item_count").over(whole_break))
+    part_count = F.count("*").over(whole_break) + F.sum(F.col("item_count") - 1).over(rarest_first)
+    is_telling = _chance(F.pow(2, part_count), F.lit(0)) <= SIGNIFICANCE
     return (
-        stack_rows([_line_items(books, sided), _lot_items(books, sided)])
-        .where(amount != 0)
-        .select(
-            "break_id",
-            "gap",
-            *ITEM_COLUMNS,
-            "is_suspect",
-            F.xxhash64(*ITEM_COLUMNS, "written").alias("part"),
-            _signed(change, is_line | F.col("is_opposite")).alias("shift"),
-            (F.abs(own_side + change) < CENT).alias("empties_side"),
-        )
+        join_on_hot_key(claims, per_place, *PLACE)
+        .groupBy("break_id", "evidence", "item_type")
+        .agg(*[F.sum(name).alias(name) for name in ("item_count", "change", "log_sizes")])
+        .withColumn("spread", SPREAD_IN_ITEMS * typical)
+        .withColumn("is_split", (F.col("item_count") == 1) | is_telling)
     )
 
 
-def _line_items(books: Books, breaks: DataFrame) -> DataFrame:
-    is_counted = F.col("left_out").isNull()
-    surplus_copies = F.when(is_counted, F.col("copies") * F.col("repeats") - 1).otherwise(0)
-    return nearby_lines(books, breaks).withColumns(
-        {
-            "item_type": F.lit("line"),
-            "action": F.when(is_counted, "remove").otherwise("add"),
-            "is_suspect": surplus_copies > 0,
-            "amount": (F.col("amount") * F.greatest(surplus_copies, F.lit(1))).cast(TOTAL),
-        }
-    )
+def _chance(sets_tried: Column, residual: Column) -> Column:
+    """How many of so many unrelated totals are expected to come as close, to the nearest cent."""
+    return sets_tried * (2 * residual + CENT).cast("double") / F.col("spread")
 
 
-def _lot_items(books: Books, breaks: DataFrame) -> DataFrame:
-    live_count, is_stray = F.col("live_count"), F.col("is_stray")
-    amount = (
-        F.when(live_count == 0, F.col("newest_other"))
-        .when(is_stray | (live_count == 1), F.col("newest_live"))
-        .otherwise(F.col("live_total") - fill_missing("newest_live"))
-    )
-    return nearby_lots(books, breaks).withColumns(
-        {
-            "item_type": F.lit("lot"),
-            "action": F.when(is_stray | (live_count == 0), "add").otherwise("remove"),
-            "is_suspect": is_stray | (live_count != 1),
-            "amount": amount.cast(TOTAL),
-        }
-    )
+def _items_of(bundles: DataFrame, items: DataFrame, claims: DataFrame) -> DataFrame:
+    return bundles.join(claims, "break_id").join(items, [*PLACE, "evidence", "item_type"])
 
 
-def _signed(amount: Column, is_positive: Column) -> Column:
-    return F.when(is_positive, amount).otherwise(-amount)
+def _parts(bundles: DataFrame, items: DataFrame, claims: DataFrame) -> DataFrame:
+    """Each break's parts, each with its own ``bit``. Their number is logarithmic in the amounts."""
+    singles = _items_of(bundles.where("is_split"), items, claims).withColumns(
+        {"item_count": F.lit(1), "change": _change()}
+    )
+    in_order = Window.partitionBy("break_id").orderBy("evidence", *ITEM_COLUMNS)
+    parts = stack_rows([singles.drop(*PLACE), bundles.where("NOT is_split")])
+    return parts.withColumn("bit", F.row_number().over(in_order) - 1)
 
 
-def _parts(items: DataFrame) -> DataFrame:
-    """The parts of each break. Items that shift it alike are one row, naming up to two of them."""
-    guesses = (~F.col("is_suspect")).cast("int").alias("guesses")
-    singles = (
-        items.groupBy("break_id", "gap", "shift", "empties_side", guesses)
-        .agg(F.min("part").alias("part"), F.max("part").alias("twin"))
-        .withColumn("item_count", F.lit(1))
+def _half_sets(parts: DataFrame, breaks: DataFrame) -> DataFrame:
+    """The subsets of each break's lower and upper bits. Those that act alike are one row."""
+    is_line, change = F.col("item_type") == "line", F.col("change")
+    part = F.struct(
+        "bit",
+        F.when(is_line, change).otherwise(change * F.col("holdings_sign")).alias("shift"),
+        F.when(is_line, change).otherwise(0).alias("ledger_change"),
+        (F.col("evidence") == NO_EVIDENCE).cast("long").alias("guesses"),
+        "item_count",
     )
-    bundles = (
-        items.where("is_suspect")
-        .groupBy("break_id", "gap")
-        .agg(F.sum("shift").alias("shift"), F.count("*").alias("item_count"))
-        .where(F.col("item_count") > 1)
-        .withColumns(
-            {"guesses": F.lit(0), "part": F.lit(ALL_SUSPECTS), "twin": F.lit(ALL_SUSPECTS)}
+    lower_bits = F.shiftright(F.size("parts"), 1)
+    halves = F.stack(F.lit(2), F.lit(0), lower_bits, F.lit(1), F.size("parts") - lower_bits)
+    subsets = F.sequence(F.lit(0).cast("long"), F.pow(2, "width").cast("long") - 1)
+
+    def total(name: str, kind: str) -> Column:
+        def add(so_far: Column, own: Column) -> Column:
+            return (so_far + own[name]).cast(kind)
+
+        return F.aggregate("chosen", F.lit(0).cast(kind), add).alias(name)
+
+    about_break = ["break_id", "gap", "ledger_total", "spread"]
+    return (
+        parts.join(breaks.select("break_id", "gap", "ledger_total", "holdings_sign"), "break_id")
+        .groupBy(about_break)
+        .agg(F.collect_list(part).alias("parts"))
+        .select("*", halves.alias("half", "width"))
+        .withColumn("subset", F.explode(subsets))
+        .withColumn("bits", F.col("subset") * F.pow(2, F.col("half") * lower_bits).cast("long"))
+        .withColumn("chosen", F.filter("parts", lambda own: F.getbit("bits", own["bit"]) == 1))
+        .select(
+            *about_break,
+            "half",
+            F.size("parts").alias("part_count"),
+            F.size("chosen").alias("size"),
+            total("shift", TOTAL.simpleString()),
+            total("ledger_change", TOTAL.simpleString()),
+            F.struct(total("guesses", "long"), total("item_count", "long"), "bits").alias("set"),
         )
+        .groupBy(*about_break, "half", "part_count", "size", "shift", "ledger_change")
+        .agg(F.count("*").alias("ways"), F.min("set").alias("set"))
     )
-    return materialize(stack_rows([singles, bundles]))
 
 
-def _closing_sets(parts: DataFrame) -> DataFrame:
-    """The single parts and the pairs of parts whose shifts cancel the gap to within a cent."""
-    shift, left_over = F.col("shift"), F.col("gap") + F.col("shift")
-    alone = parts.withColumns({"parts": F.array("part"), "residual": F.abs(left_over)})
+def _closing_sets(half_sets: DataFrame) -> DataFrame:
+    """The pairs of half sets that cancel the gap without emptying both sides."""
 
-    # In bands of two cents, the amounts that complete a part lie in one band or the next.
+    # In bands twice as wide as the tolerance, what completes a half lies in one band or the next.
     def band(amount: Column) -> Column:
-        return F.floor(amount * 50)
+        return F.floor(amount / (2 * TOLERANCE))
 
-    first_band = band(-left_over - CENT)
-    smaller = parts.where(left_over + shift < CENT).withColumn(
-        "band", F.explode(F.array(first_band, first_band + 1))
-    )
-    larger = parts.where(left_over + shift > -CENT).select(
+    def both(name: str) -> Column:
+        return F.col(name) + F.col(f"upper.{name}")
+
+    first_band = band(-F.col("gap") - F.col("shift") - TOLERANCE)
+    bands = F.explode(F.array(first_band, first_band + 1))
+    lower = half_sets.where("half = 0").withColumn("band", bands)
+    upper = half_sets.where("half = 1").select(
         "break_id",
-        band(shift).alias("band"),
-        F.struct("twin", "shift", "guesses", "item_count", "empties_side").alias("other"),
+        band(F.col("shift")).alias("band"),
+        F.struct("size", "shift", "ledger_change", "ways", "set").alias("upper"),
     )
-    pairs = (
-        smaller.join(larger, ["break_id", "band"])
-        .where(F.col("part") != F.col("other.twin"))
-        .withColumns(
-            {
-                "parts": F.sort_array(F.array("part", "other.twin")),
-                "residual": F.abs(left_over + F.col("other.shift")),
-                "guesses": F.col("guesses") + F.col("other.guesses"),
-                "item_count": F.col("item_count") + F.col("other.item_count"),
-            }
+    return (
+        lower.join(upper, ["break_id", "band"])
+        .where(F.abs(F.col("ledger_total") + both("ledger_change")) > TOLERANCE)
+        .select(
+            "break_id",
+            "spread",
+            "part_count",
+            both("size").alias("size"),
+            F.abs(F.col("gap") + both("shift")).cast(TOTAL).alias("residual"),
+            (F.col("ways") * F.col("upper.ways")).alias("ways"),
+            *[both(f"set.{name}").alias(name) for name in ("guesses", "item_count", "bits")],
         )
+        .where((F.col("residual") <= TOLERANCE) & (F.col("size") > 0))
     )
-    counts_a_suspect_twice = F.array_contains("parts", ALL_SUSPECTS) & (F.col("guesses") == 0)
-    # Taking everything off both sides closes any gap and explains none.
-    empties_both = fill_missing(F.col("empties_side") & F.col("other.empties_side"), False)
-    sets = stack_rows([alone, pairs.where(~counts_a_suspect_twice & ~empties_both)])
-    return sets.where(F.col("residual") < CENT)
 
 
 def _best_sets(sets: DataFrame) -> DataFrame:
-    best = first_per_group(sets, ["break_id"], ["guesses", "item_count", "residual", "parts"])
-    return best.select("break_id", "parts", "item_count", F.col("residual").cast(TOTAL))
+    """Only sets as small as the best count as tried, since they would have been preferred."""
+    preferred = F.min(F.struct("guesses", "item_count", "residual", "bits")).alias("set")
+    size, residual = F.col("best.size"), F.col("best.set.residual")
+    sets_tried = F.least(F.pow("part_count", size), F.pow(2, "part_count"))
+    return (
+        sets.groupBy("break_id", "spread", "part_count", "size")
+        .agg(F.sum("ways").alias("ways"), preferred)
+        .groupBy("break_id", "spread", "part_count")
+        .agg(F.min(F.struct("size", "ways", "set")).alias("best"))
+        .select(
+            "break_id",
+            "best.set.*",
+            (F.col("best.ways") - 1).alias("rival_sets"),
+            F.least(_chance(sets_tried, residual), F.lit(1.0)).alias("chance"),
+        )
+    )
+
+
+def _members(sets: DataFrame, parts: DataFrame, items: DataFrame, claims: DataFrame) -> DataFrame:
+    chosen = parts.join(sets.select("break_id", "bits"), "break_id")
+    chosen = chosen.where(F.getbit("bits", F.col("bit")) == 1)
+    bundled = _items_of(chosen.where("NOT is_split").drop(*ITEM_COLUMNS[1:]), items, claims)
+    members = stack_rows([chosen.where("is_split"), bundled])
+    return members.select("break_id", "evidence", *ITEM_COLUMNS)
+
+
+def _sharing_portfolios(portfolios: DataFrame) -> DataFrame:
+    number = F.col("portfolio_number")
+    has_several = (F.min(number) < F.max(number)).alias("is_sharing")
+    owners = portfolios.groupBy("major_product").agg(has_several)
+    sharing = join_on_hot_key(portfolios, owners.where("is_sharing"), "major_product")
+    return sharing.select(number, "is_sharing").distinct()

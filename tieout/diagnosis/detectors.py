@@ -1,25 +1,28 @@
 """The searches for causes. Each gives findings: ``(break_id, cause, evidence, residual)``."""
 
 from decimal import Decimal
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.diagnosis.causes import CAUSES, TOLERANCE
-from tieout.diagnosis.evidence import nearby_lines, nearby_lots
+from tieout.diagnosis.evidence import (
+    LINE_PLACE,
+    BookTotals,
+    opposite_breaks,
+    plain_label,
+    with_line_places,
+)
+from tieout.diagnosis.explanations import measure_value, with_measure
+from tieout.fields import EXCLUDED_FIELDS
 from tieout.functions.amounts import fill_missing, magnitude_difference
 from tieout.functions.keys import fold_case
 from tieout.operators.filters import with_values
 from tieout.operators.layout import stack_rows
-from tieout.operators.periods import at_closes
-from tieout.operators.runs import RUN, latest_runs, with_latest_run_id
-from tieout.operators.scaling import join_on_hot_key
-from tieout.plans.breaks import SERIES
-from tieout.plans.comparisons import ledger_by_field
+from tieout.plans.breaks import BREAK_KEY, SERIES
+from tieout.plans.comparisons import PORTFOLIO_PERIOD
 from tieout.plans.quality import is_field_variant
 from tieout.schemas import CENTS, TOTAL
-from tieout.sources.books import Books
 
 # Ways to mispost one line, each with the factor that puts its amount right.
 MISPOSTINGS = (
@@ -31,147 +34,197 @@ MISPOSTINGS = (
     ("unsupported_line", Decimal("0")),
 )
 
-
-class Rule(NamedTuple):
-    """A row for which ``applies`` holds has this ``cause``; ``fix`` mends its side's total."""
-
-    applies: Column
-    cause: Column | str
-    fix: Column
-
-
-def all_findings(books: Books, breaks: DataFrame) -> DataFrame:
-    """Everything that could have caused each of the numbered breaks: at least one row for each."""
-    reconciled = with_values(breaks, "measure")
-    shared, sole = _split_shared_listings(books.portfolios)
-    return stack_rows(
-        [
-            _own_shape(breaks),
-            _opposite_breaks(breaks),
-            _shared_products(shared, reconciled),
-            # A shared product is a cause by itself, so its lines are not tried for every owner.
-            _wrong_lines(books.replace(portfolios=sole), reconciled),
-            _wrong_lots(books, reconciled),
-            _missing_lots(books, reconciled),
-            _earlier_runs(books, reconciled),
-        ]
-    )
+GAP_COLUMNS = ["break_id", "ledger_total", "position_total", "difference"]
 
 
-def _own_shape(breaks: DataFrame) -> DataFrame:
+def own_shape(breaks: DataFrame) -> DataFrame:
     """What each break says by itself, down to ``unexplained``, so that none is left out."""
     is_rounding = F.abs("difference") <= TOLERANCE
     has_lines = F.col("ledger_total") != 0
-    has_no_measure = F.col("measure").isNull()
+    is_misspelled, has_no_measure = has_lines & is_field_variant(), F.col("measure").isNull()
     times_seen = F.count("*").over(Window.partitionBy(*SERIES, "difference"))
     cause = (
         F.when(is_rounding, "rounding")
-        .when(has_lines & is_field_variant(), "misspelled_field")
+        .when(is_misspelled, "misspelled_field")
         .when(has_no_measure, "field_without_holdings")
         .when(~has_lines, "nothing_booked")
         .when(F.col("position_total") == 0, "nothing_held")
         .when(times_seen > 1, "standing_adjustment")
         .otherwise("unexplained")
     )
-    return _findings(breaks, cause, residual=F.when(is_rounding | has_no_measure, 0))
-
-
-def _opposite_breaks(breaks: DataFrame) -> DataFrame:
-    """Two breaks that cancel, and that no third of the same size could be confused with."""
-    number = F.col("portfolio_number")
-    pairs = (
-        breaks.groupBy("period", "financial_field", F.abs("difference"))
-        .agg(
-            ((F.count("*") == 2) & (F.sum("difference") == 0)).alias("is_pair"),
-            F.array(F.min("break_id"), F.max("break_id")).alias("both"),
-            F.format_string("portfolios %s and %s", F.min(number), F.max(number)).alias("names"),
-        )
-        .where("is_pair")
-        .withColumn("break_id", F.explode("both"))
+    # Spelled right, an excluded field would leave the comparison altogether.
+    is_excluded = plain_label().isin([field.lower() for field in EXCLUDED_FIELDS])
+    is_settled = is_rounding | is_excluded | (has_no_measure & ~is_misspelled)
+    return findings(breaks, cause, residual=F.when(is_settled, 0))
+
+
+def transfers(breaks: DataFrame) -> DataFrame:
+    """Pairs of breaks that moving one amount between their portfolios would both clear."""
+    return findings(opposite_breaks(breaks), "posted_to_other_portfolio", F.col("names"), F.lit(0))
+
+
+def misspelled_fields(totals: BookTotals, breaks: DataFrame) -> DataFrame:
+    """What is left of a field's breaks once all of its spellings are added up."""
+    variant = F.when(is_field_variant(), F.col("financial_field"))
+    labelled = {"financial_field": plain_label()}
+    merged = (
+        totals.by_portfolio(totals.latest_products())
+        .withColumns({"variant": variant, **labelled})
+        .groupBy(*BREAK_KEY)
+        .agg(F.sum("balance").alias("balance"), F.min("variant").alias("variant"))
     )
-    return _findings(pairs, "posted_to_other_portfolio", F.col("names"), residual=F.lit(0))
-
-
-def _split_shared_listings(portfolios: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The map's rows for products with several portfolios, and those for all other products."""
-    owners = portfolios.groupBy("major_product").agg(
-        (F.count_distinct("portfolio_number") > 1).alias("is_shared")
+    left = magnitude_difference("balance", measure_value())
+    mended = (
+        with_values(with_measure(merged), "variant", "measure")
+        .join(totals.holdings, list(PORTFOLIO_PERIOD), "left")
+        .select(*BREAK_KEY, "variant", left.alias("left"))
     )
-    marked = join_on_hot_key(portfolios, owners, "major_product")
-    return marked.where("is_shared"), marked.where(~F.col("is_shared")).drop("is_shared")
-
+    tried = breaks.withColumns(labelled).join(mended, list(BREAK_KEY)).where(helps(F.col("left")))
+    evidence = F.format_string("field '%s'", "variant")
+    return findings(tried, "misspelled_field", evidence, F.col("left"))
 
-def _shared_products(shared_listings: DataFrame, breaks: DataFrame) -> DataFrame:
-    """Breaks whose ledger side includes what other portfolios hold."""
-    first_product = F.min("major_product").alias("product")
-    sharers = shared_listings.groupBy("portfolio_number").agg(first_product)
-    sharing = breaks.where(F.col("ledger_total") != 0).join(sharers, "portfolio_number")
-    return _findings(sharing, "shared_product", F.format_string("product %s", "product"))
 
-
-def _wrong_lines(books: Books, breaks: DataFrame) -> DataFrame:
+def wrong_lines(totals: BookTotals, lines: DataFrame, stakes: DataFrame) -> DataFrame:
     """Ledger lines that count too often, not at all, or with the wrong amount."""
-    amount, is_counted = F.col("amount"), F.col("left_out").isNull()
-    surplus = amount * (F.col("copies") * F.col("repeats") - 1)
-    rules = [
-        Rule(~is_counted & _would_tie(ledger_fix=amount), F.col("left_out"), amount),
-        Rule(is_counted & amount.isNull(), "missing_balance", amount),
-        Rule(is_counted & (F.col("repeats") > 1), "repeated_mapping", -surplus),
-        Rule(is_counted & (F.col("copies") > 1), "doubled_line", -surplus),
+    placed = with_line_places(stakes)
+    fixes = [
+        _faulty_lines(lines, placed),
+        _misposted_lines(lines, placed),
+        _relisted(totals, stakes),
     ]
-    has_holdings = F.col("position_total") != 0
-    for cause, factor in MISPOSTINGS:
-        ties = _would_tie(ledger_fix=amount * float(factor - 1))
-        rules.append(Rule(is_counted & has_holdings & ties, cause, amount * (factor - 1)))
-    line = F.format_string("account %s, product %s", "account_number", "major_product")
-    return _try_fixes(nearby_lines(books, breaks), rules, "ledger_total", line)
+    same_columns = (rows.select(*GAP_COLUMNS, "cause", "fix", "evidence") for rows in fixes)
+    return _try_fixes(stack_rows(same_columns), "ledger_total")
 
 
-def _wrong_lots(books: Books, breaks: DataFrame) -> DataFrame:
+def wrong_lots(lots: DataFrame, holders: DataFrame) -> DataFrame:
     """Lots that count twice or not at all, or that the ledger has not caught up with."""
-    live_count, live_total = F.col("live_count"), F.col("live_total")
-    restatement = live_total - F.col("newest_other")
-    rules = [
-        Rule(F.col("is_stray"), "mistyped_portfolio", fill_missing(live_total)),
-        Rule(live_count == 0, "lost_live_flag", fill_missing("newest_other")),
-        Rule(live_count > 1, "doubled_lot", fill_missing("newest_live") - fill_missing(live_total)),
-        Rule(_would_tie(holdings_fix=-restatement), "restated_lot", -restatement),
-        Rule(_would_tie(holdings_fix=-live_total), "unbooked_lot", -live_total),
-    ]
-    lot = F.format_string("lot %d", "lot_id")
-    return _try_fixes(nearby_lots(books, breaks), rules, "position_total", lot)
-
-
-def _missing_lots(books: Books, breaks: DataFrame) -> DataFrame:
-    """Breaks at a close that lacks a lot which the portfolio held just before and again later."""
-    holding = ["lot_id", "portfolio_number"]
-    versions = books.positions.withColumnRenamed("position_date", "period")
-    gaps = (
-        at_closes(versions, latest_runs(books.ledger))
-        .select(*holding, "period", "next_period")
-        .distinct()
-        .withColumn("seen", F.lead("period").over(Window.partitionBy(holding).orderBy("period")))
-        .where(F.col("seen") > F.col("next_period"))
-        .groupBy("portfolio_number", F.col("next_period").alias("period"))
-        .agg(F.min("lot_id").alias("lot_id"))
+    live_count, is_absent = F.col("live_count"), F.col("row_count") == 0
+    live_total, newest_live, newest_other = (
+        measure_value(within=name) for name in ("live_total", "newest_live", "newest_other")
     )
-    lacking = breaks.join(gaps, ["portfolio_number", "period"])
-    return _findings(lacking, "missing_lot", F.format_string("lot %d", "lot_id"))
+    surplus = fill_missing(live_total) - fill_missing(newest_live)
+    restatement = live_total - newest_other
+    is_skipped = F.col("before").isNotNull() & F.col("after").isNotNull()
+    fix = (
+        F.when(is_absent, F.when(is_skipped, _fix("missing_lot", F.lit(None))))
+        .when(F.col("is_stray"), _fix("mistyped_portfolio", fill_missing(live_total)))
+        .when(live_count == 0, _fix("lost_live_flag", fill_missing(newest_other)))
+        .when(live_count > 1, _fix("doubled_lot", -surplus))
+        .when(_would_tie(holdings_fix=-restatement), _fix("restated_lot", -restatement))
+        .when(_would_tie(holdings_fix=-live_total), _fix("unbooked_lot", -live_total))
+    )
+    fixes = lots.join(holders, list(PORTFOLIO_PERIOD)).select(
+        *GAP_COLUMNS, F.inline(F.array(fix)), F.format_string("lot %d", "lot_id").alias("evidence")
+    )
+    return _try_fixes(fixes, "position_total")
 
 
-def _earlier_runs(books: Books, breaks: DataFrame) -> DataFrame:
-    """Breaks that a superseded run of the period did not have."""
-    lines = with_latest_run_id(books.ledger, books.ledger)
-    superseded = lines.where(F.col("run_id") < F.col("latest_run_id"))
-    totals = ledger_by_field(superseded, books.accounts, books.portfolios, RUN)
+def earlier_runs(totals: BookTotals, stakes: DataFrame) -> DataFrame:
+    """Gaps that a superseded run of the period did not have."""
     label = {"financial_field": fold_case("financial_field")}
+    earlier = totals.superseded_products().withColumns(label)
     residual = magnitude_difference("balance", "position_total")
     tied = (
-        breaks.withColumns(label)
-        .join(totals.withColumns(label), [*SERIES, "period"])
-        .where((F.abs(residual) <= TOLERANCE) & (F.col("position_total") != 0))
+        stakes.where(F.col("position_total") != 0)
+        .withColumns(label)
+        .join(earlier, ["major_product", "period", "financial_field"])
+        .groupBy("break_id", "position_total", "run_id")
+        .agg(F.sum(F.col("balance") * F.col("listing_rows")).alias("balance"))
+        .where(F.abs(residual) <= TOLERANCE)
+    )
+    return findings(tied, "broken_by_reload", F.format_string("run %d", "run_id"), residual)
+
+
+def helps(residual: Column) -> Column:
+    """Whether a fix that leaves this much ties the break or takes away at least half of it."""
+    return (F.abs(residual) <= TOLERANCE) | (2 * F.abs(residual) <= F.abs("difference"))
+
+
+def findings(
+    rows: DataFrame,
+    cause: Column | str,
+    evidence: Column | None = None,
+    residual: Column | None = None,
+) -> DataFrame:
+    """One finding for each row."""
+    return rows.select(
+        "break_id",
+        F.lit(cause).alias("cause"),
+        F.lit(evidence).cast("string").alias("evidence"),
+        F.lit(residual).cast(CENTS).alias("residual"),
+    )
+
+
+def _faulty_lines(lines: DataFrame, stakes: DataFrame) -> DataFrame:
+    """Lines that are wrong on their face, added up once per product for all of its owners."""
+    amount, copies, account_rows = F.col("amount"), F.col("copies"), F.col("account_rows")
+    cause = (
+        F.when(amount.isNull(), "missing_balance")
+        .when(account_rows > 1, "repeated_mapping")
+        .when(copies > 1, "doubled_line")
+    )
+    faults = (
+        with_values(lines.where("is_counted").withColumn("cause", cause), "cause")
+        .groupBy(*LINE_PLACE, "cause")
+        .agg(
+            F.sum(amount * (1 - copies * account_rows)).alias("fix"),
+            F.min(_line()).alias("evidence"),
+        )
+    )
+    # Repeated listings are mended along with repeated accounts, but not along with doubled lines.
+    times = F.when(F.col("cause") == "doubled_line", F.col("listing_rows")).otherwise(1)
+    return stakes.join(faults, LINE_PLACE).withColumn("fix", (F.col("fix") * times).cast(TOTAL))
+
+
+def _relisted(totals: BookTotals, stakes: DataFrame) -> DataFrame:
+    return (
+        stakes.where(F.col("listing_rows") > 1)
+        .join(totals.latest_products(), ["major_product", "period", "financial_field"])
+        .withColumns(
+            {
+                "cause": F.lit("repeated_mapping"),
+                "fix": (fill_missing("balance") * (1 - F.col("listing_rows"))).cast(TOTAL),
+                "evidence": F.format_string("product %s", "major_product"),
+            }
+        )
     )
-    return _findings(tied, "broken_by_reload", F.format_string("run %d", "run_id"), residual)
+
+
+def _misposted_lines(lines: DataFrame, stakes: DataFrame) -> DataFrame:
+    """Each gap works out the amounts that a culprit would have, and looks them up."""
+
+    def ways(*options: tuple[str | None, Decimal]) -> Column:
+        structs = F.array(*[F.struct(F.lit(cause), F.lit(gain)) for cause, gain in options])
+        return structs.cast("array<struct<slip: string, gain: decimal(5, 2)>>")
+
+    mispostings = ways(*[(cause, factor - 1) for cause, factor in MISPOSTINGS])
+    repairs = F.when(F.col("is_counted"), mispostings).otherwise(ways((None, Decimal(1))))
+    held, gain = F.col("position_total"), F.col("gain") * F.col("listing_rows")
+    culprits = [(target - F.col("ledger_total")).cast("double") / gain for target in (held, -held)]
+    wanted, slack = F.col("wanted"), 2 * float(TOLERANCE)
+    wholes = F.array_distinct(F.array(F.floor(wanted - slack), F.floor(wanted + slack)))
+    lookups = (
+        stakes.where((held != 0) | ~F.col("is_counted"))
+        .select(*GAP_COLUMNS, *LINE_PLACE, "listing_rows", F.inline(repairs))
+        .withColumn("wanted", F.explode(F.array(culprits)))
+        .withColumn("whole", F.explode(wholes))
+    )
+    fix = (F.col("amount") * gain).cast(TOTAL)
+    return (
+        lines.where(~F.col("is_counted") | (F.col("copies") * F.col("account_rows") == 1))
+        .withColumn("whole", F.floor("amount").cast("long"))
+        .join(lookups, ["whole", *LINE_PLACE])
+        .where(_would_tie(ledger_fix=fix))
+        .withColumns({"cause": F.coalesce("slip", "left_out"), "fix": fix, "evidence": _line()})
+    )
+
+
+def _line() -> Column:
+    return F.format_string("account %s, product %s", "account_number", "written")
+
+
+def _fix(cause: str, change: Column) -> Column:
+    return F.struct(F.lit(cause).alias("cause"), change.cast(TOTAL).alias("fix"))
 
 
 def _would_tie(ledger_fix: Column | int = 0, holdings_fix: Column | int = 0) -> Column:
@@ -181,38 +234,19 @@ def _would_tie(ledger_fix: Column | int = 0, holdings_fix: Column | int = 0) ->
     return F.abs(F.abs(ledger) - F.abs(holdings)) <= float(TOLERANCE)
 
 
-def _try_fixes(rows: DataFrame, rules: list[Rule], side: str, evidence: Column) -> DataFrame:
-    """Give each row the first rule that applies, and try each cause's fix on the ``side`` total."""
-    cause, fix = F.lit(None), F.lit(None)
-    for rule in reversed(rules):
-        cause = F.when(rule.applies, rule.cause).otherwise(cause)
-        fix = F.when(rule.applies, rule.fix).otherwise(fix)
-
+def _try_fixes(fixes: DataFrame, side: str) -> DataFrame:
+    """Try each ``cause``'s ``fix`` on the ``side`` total, and keep those that help or have none."""
     adds_up = F.col("cause").isin([name for name, known in CAUSES.items() if known.adds_up])
     left_over = magnitude_difference("ledger_total", "position_total")
     residual = F.when(F.col("fix").isNotNull(), left_over)
     helpful = (
-        with_values(rows.withColumns({"cause": cause, "fix": fix}), "cause")
-        .groupBy("break_id", "ledger_total", "position_total", "difference", "cause")
+        with_values(fixes, "cause")
+        .groupBy(*GAP_COLUMNS, "cause")
         .agg(
             F.when(adds_up, F.sum("fix")).otherwise(F.min("fix")).alias("fix"),
-            F.min(evidence).alias("evidence"),
+            F.min("evidence").alias("evidence"),
         )
         .withColumn(side, F.col(side).cast(TOTAL) + F.col("fix"))
-        .where(residual.isNull() | (2 * F.abs(residual) <= F.abs("difference")))
-    )
-    return _findings(helpful, F.col("cause"), F.col("evidence"), residual)
-
-
-def _findings(
-    rows: DataFrame,
-    cause: Column | str,
-    evidence: Column | None = None,
-    residual: Column | None = None,
-) -> DataFrame:
-    return rows.select(
-        "break_id",
-        F.lit(cause).alias("cause"),
-        F.lit(evidence).alias("evidence"),
-        F.lit(residual).cast(CENTS).alias("residual"),
+        .where(residual.isNull() | helps(residual))
     )
+    return findings(helpful, F.col("cause"), F.col("evidence"), residual)

@@ -1,126 +1,235 @@
-"""The ledger lines and lots around each break: those it counts, and those it may have missed."""
+"""The totals, lines and lots around the breaks: those they count, and those they may have missed.
 
-from pyspark.sql import DataFrame
+Lines stay with their product and lots with their portfolio. Neither is repeated for each break that
+it bears on, so a product that thousands of portfolios share costs no more than any other.
+"""
+
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.diagnosis.explanations import measure_value, with_measure
-from tieout.fields import COMPARED_MEASURES
+from tieout.diagnosis.causes import SIGNIFICANCE
+from tieout.diagnosis.explanations import with_measure
+from tieout.fields import COMPARED_MEASURES, RECONCILED_FIELDS
+from tieout.functions.amounts import CENT, fill_missing
 from tieout.functions.keys import fold_case, plain_key, trim_key
-from tieout.operators.filters import is_live, with_values
-from tieout.operators.joins import with_accounts, with_portfolios
-from tieout.operators.runs import with_latest_run_id
-from tieout.operators.scaling import join_on_hot_key
-from tieout.plans.breaks import field_breaks
+from tieout.operators.filters import exclude_fields, is_live, with_values
+from tieout.operators.joins import known_portfolios_only, with_accounts, with_portfolios
+from tieout.operators.periods import at_closes
+from tieout.operators.runs import (
+    RUN,
+    in_periods_with_run,
+    is_placed,
+    latest_runs,
+    with_latest_run_id,
+)
+from tieout.operators.scaling import broadcast_if_small, join_on_hot_key
+from tieout.operators.totals import net_totals
+from tieout.plans.comparisons import compare_fields, holdings_by_portfolio, product_field_totals
+from tieout.plans.quality import is_field_variant
 from tieout.sources.books import Books
-from tieout.sources.workspace import materialize
+from tieout.sources.workspace import materialize, run_together
+
+# Where a line bears on breaks: counted under exactly that field, or left out of that label.
+LINE_PLACE = ["major_product", "period", "is_counted", "field"]
 
 
-def numbered_breaks(books: Books) -> DataFrame:
-    """The breaks with their ``measure`` and a ``break_id`` that is cheaper to carry than their key.
+@dataclass(frozen=True)
+class BookTotals:
+    """The books reduced once, for all searches to start from.
 
-    The ids are written down, so that a retried task cannot number the breaks differently.
+    Attributes:
+        runs: The latest run of each period.
+        products: The ``balance`` per run, product and compared field, with the ``latest_run_id``.
+        holdings: The measures of each listed portfolio in each period with a run.
+        portfolios: The rows of the map that name a portfolio.
     """
-    breaks = with_measure(field_breaks(books))
-    return materialize(breaks.withColumn("break_id", F.monotonically_increasing_id()))
 
+    runs: DataFrame
+    products: DataFrame
+    holdings: DataFrame
+    portfolios: DataFrame
+
+    @classmethod
+    def of(cls, books: Books) -> Self:
+        """Total the books, in two scans of the ledger and one of the positions."""
+        runs = materialize(latest_runs(books.ledger))
+        lines, accounts = books.ledger.where(is_placed()), exclude_fields(books.accounts)
+        booked = with_latest_run_id(product_field_totals(lines, accounts, RUN), runs)
+        held = in_periods_with_run(holdings_by_portfolio(books.positions), runs)
+        products, holdings = run_together(
+            books.spark,
+            lambda: materialize(booked),
+            lambda: materialize(known_portfolios_only(held, books.portfolios)),
+        )
+        return cls(runs, products, holdings, with_values(books.portfolios, "portfolio_number"))
+
+    def latest_products(self) -> DataFrame:
+        """The product totals that the reports use."""
+        return self.products.where(F.col("run_id") == F.col("latest_run_id"))
+
+    def superseded_products(self) -> DataFrame:
+        """The product totals of all earlier runs."""
+        return self.products.where(F.col("run_id") < F.col("latest_run_id"))
+
+    def by_portfolio(self, products: DataFrame) -> DataFrame:
+        """Product totals added up per run, portfolio and field."""
+        keys = [*RUN, "portfolio_number", "financial_field"]
+        return net_totals(with_portfolios(products, self.portfolios), keys)
+
+    def numbered_breaks(self) -> DataFrame:
+        """The breaks with their ``measure`` and a ``break_id`` that is cheaper to carry than a key.
+
+        The ids are written down, so that a retried task cannot number the breaks differently.
+        """
+        compared = compare_fields(self.by_portfolio(self.latest_products()), self.holdings)
+        breaks = with_measure(compared.where(F.col("difference") != 0))
+        return materialize(breaks.withColumn("break_id", F.monotonically_increasing_id()))
 
-def nearby_lines(books: Books, breaks: DataFrame) -> DataFrame:
-    """Each break with the distinct lines of its portfolio's products that bear on its field.
+    def stakes(self, breaks: DataFrame) -> DataFrame:
+        """Each break once per product of its portfolio, with the ``listing_rows`` that say so."""
+        listings = self.portfolios.groupBy("portfolio_number", "major_product")
+        return breaks.join(listings.agg(F.count("*").alias("listing_rows")), "portfolio_number")
 
-    Adds ``account_number``, ``major_product`` and ``amount``, and:
+
+def plain_label() -> Column:
+    """The financial field without case and padding."""
+    return fold_case(trim_key("financial_field"))
+
+
+def with_line_places(stakes: DataFrame) -> DataFrame:
+    """Each stake once for every place whose lines its break counts or could be missing."""
+    field = F.col("financial_field")
+    counted = F.struct(F.lit(True).alias("is_counted"), field.alias("field"))
+    left_out = [
+        F.struct(F.lit(False).alias("is_counted"), label.alias("field"))
+        for label in (fold_case(field), F.lit(""))
+    ]
+    is_unbooked = F.col("measure").isNotNull() & (F.col("ledger_total") == 0)
+    places = F.when(field.isin(*RECONCILED_FIELDS) | is_unbooked, F.array(counted, *left_out))
+    return stakes.select("*", F.inline(places.otherwise(F.array(counted))))
+
+
+def nearby_lines(books: Books, totals: BookTotals, stakes: DataFrame) -> DataFrame:
+    """The distinct lines of, or meant for, the products and periods of the stakes, by place.
+
+    Besides the place, a row has ``account_number``, the product as ``written``, ``amount``, and:
 
     - ``copies``: how often the line occurs in the ledger;
-    - ``repeats``: how often repeated account and portfolio rows make each copy count;
-    - ``left_out``: why the break's total misses the line, or null if it includes it.
+    - ``account_rows``: how often repeated rows of the chart make each copy count;
+    - ``left_out``: why the field that the line is meant for misses it, if it does.
     """
     run_id, rows = F.col("run_id"), F.count("*")
-    candidates = (
-        with_latest_run_id(books.ledger, books.ledger)
-        .where(run_id.isNull() | (run_id == F.col("latest_run_id")))
-        .withColumnRenamed("major_product", "written")
+    current = with_latest_run_id(books.ledger, totals.runs).where(
+        run_id.isNull() | (run_id == F.col("latest_run_id"))
     )
-    lines = candidates.groupBy("period", "run_id", "account_number", "written", "balance").agg(
-        rows.alias("copies")
+    lines = (
+        _meant_for(current, stakes, books.portfolios, "major_product")
+        .groupBy(*RUN, "major_product", "written", "account_number", "balance")
+        .agg(rows.alias("copies"))
     )
-    chart = (
-        books.accounts.groupBy("account_number", F.col("financial_field").alias("own_field"))
-        .agg(rows.alias("account_rows"))
-        .withColumn("own_label", fold_case(trim_key("own_field")))
+    chart = books.accounts.groupBy("account_number", "financial_field").agg(
+        rows.alias("account_rows"), F.first(plain_label()).alias("label")
     )
-    listings = books.portfolios.groupBy("portfolio_number", "major_product").agg(
-        rows.alias("listing_rows")
-    )
-    products = with_portfolios(_spellings(candidates, books.portfolios, "major_product"), listings)
-    wanted = breaks.join(products, ["portfolio_number", "period"])
-
-    is_own_field = F.col("own_field") == F.col("financial_field")
-    could_belong = F.col("measure").isNotNull() & F.col("own_label").isin("", F.col("label"))
+    is_misplaced = run_id.isNull() | (F.col("written") != F.col("major_product"))
     left_out = (
         F.when(run_id.isNull(), "line_without_run")
-        .when(F.col("written") != F.col("major_product"), "mistyped_product")
-        .when(is_own_field, None)
-        .when(F.col("own_label") == "", "unclassified_account")
-        .otherwise("misspelled_field")
+        .when(is_misplaced, "mistyped_product")
+        .when(F.col("label") == "", "unclassified_account")
+        .when(is_field_variant(), "misspelled_field")
     )
-    return (
+    counted_under = F.when(~is_misplaced, F.col("financial_field"))
+    missing_from = F.when(F.col("left_out").isNotNull(), F.col("label"))
+    places = F.stack(F.lit(2), F.lit(True), counted_under, F.lit(False), missing_from)
+    placed = (
         with_accounts(lines, chart, how="left")
-        .fillna({"own_label": "", "account_rows": 1})
-        .join(wanted.withColumn("label", fold_case("financial_field")), ["written", "period"])
-        .where(is_own_field | could_belong)
-        .select(
-            *breaks.columns,
-            "account_number",
-            F.col("written").alias("major_product"),
-            F.col("balance").alias("amount"),
-            "copies",
-            (F.col("account_rows") * F.col("listing_rows")).alias("repeats"),
-            left_out.alias("left_out"),
-        )
+        .fillna({"label": "", "account_rows": 1})
+        .withColumns({"left_out": left_out, "amount": F.col("balance")})
+        .select("*", places.alias("is_counted", "field"))
     )
+    return with_values(placed, "field").select(
+        *LINE_PLACE, "account_number", "written", "amount", "copies", "account_rows", "left_out"
+    )
+
 
+def nearby_lots(books: Books, totals: BookTotals, breaks: DataFrame) -> DataFrame:
+    """The lots kept under, or meant for, the portfolios and periods of the breaks.
 
-def nearby_lots(books: Books, breaks: DataFrame) -> DataFrame:
-    """Each break in a reconciled field with the lots kept under, or meant for, its portfolio.
+    A row has ``period``, ``portfolio_number``, ``lot_id`` and:
 
-    Adds ``lot_id``, the lot's portfolio number as ``written`` and, in the field's measure:
+    - ``is_stray``: whether its portfolio number is mistyped, so that the break misses it;
+    - ``row_count`` and ``live_count``: its rows on that date, which may be none;
+    - ``live_total``, ``newest_live``, ``newest_other``: the measures of its live rows, and of its
+      newest row with and without the live flag;
+    - ``before`` and ``after``: those of its newest row at the closes on either side.
 
-    - ``live_count`` and ``live_total``: the lot's live rows and their total;
-    - ``newest_live`` and ``newest_other``: its newest row with and without the live flag;
-    - ``is_stray``: whether its portfolio number is mistyped, so that the break misses it.
+    Each row also counts towards the two closes beside it, so one aggregation gives all of this.
     """
-    version = F.struct("loaded_at", *COMPARED_MEASURES)
-    live_totals = [F.sum(F.when(is_live(), F.col(name))).alias(name) for name in COMPARED_MEASURES]
-    amounts = {
-        "live_total": F.struct(live_totals),
-        "newest_live": F.max(F.when(is_live(), version)),
-        "newest_other": F.max(F.when(is_live(), None).otherwise(version)),
-    }
-    versions = books.positions.withColumnsRenamed(
-        {"position_date": "period", "portfolio_number": "written"}
+    closes = at_closes(totals.runs.select("period"), totals.runs)
+    periods = F.posexplode(F.array("period", "next_period", "previous_period"))
+    seen = (
+        books.positions.withColumnRenamed("position_date", "period")
+        # There is one row per month end, so the calendar bounds this broadcast.
+        .join(F.broadcast(closes), "period", "left")
+        .select(periods.alias("role", "period"), *books.positions.drop("position_date").columns)
     )
-    lots = versions.groupBy("lot_id", "period", "written").agg(
-        F.count_if(is_live()).alias("live_count"),
-        *[amount.alias(name) for name, amount in amounts.items()],
+    is_own, is_before, is_after = (F.col("role") == role for role in range(3))
+    counts = is_own & fill_missing(is_live(), False)
+    version = F.struct("loaded_at", *COMPARED_MEASURES)
+    live_totals = [F.sum(F.when(counts, F.col(name))).alias(name) for name in COMPARED_MEASURES]
+    return (
+        _meant_for(seen, with_values(breaks, "measure"), books.portfolios, "portfolio_number")
+        .groupBy("lot_id", "period", "portfolio_number", "written")
+        .agg(
+            F.count_if(is_own).alias("row_count"),
+            F.count_if(counts).alias("live_count"),
+            F.struct(live_totals).alias("live_total"),
+            F.max(F.when(counts, version)).alias("newest_live"),
+            F.max(F.when(is_own & ~counts, version)).alias("newest_other"),
+            F.max(F.when(is_before, version)).alias("before"),
+            F.max(F.when(is_after, version)).alias("after"),
+        )
+        .withColumn("is_stray", F.col("written") != F.col("portfolio_number"))
     )
-    numbers = _spellings(versions, books.portfolios, "portfolio_number")
-    wanted = with_values(breaks, "measure").join(numbers, ["portfolio_number", "period"])
-    return lots.join(wanted, ["written", "period"]).select(
-        *breaks.columns,
-        "lot_id",
-        "written",
-        (F.col("written") != F.col("portfolio_number")).alias("is_stray"),
-        "live_count",
-        *[measure_value(within=name).alias(name) for name in amounts],
+
+
+def opposite_breaks(breaks: DataFrame) -> DataFrame:
+    """``(break_id, names)`` for two breaks that cancel, where that is unlikely to be chance.
+
+    No third break may have their size, and few may lie in the same doubling of size.
+    """
+    number, crowd = F.col("portfolio_number"), ["octave", "period", "financial_field"]
+    sized = breaks.withColumn("octave", F.floor(F.log2(F.abs("difference"))))
+    # Half of the other breaks have the opposite sign, and each has one of the octave's cents.
+    chance = (F.count("*") - 2) / 2 * float(CENT) / F.pow(2, "octave")
+    sparse = sized.groupBy(crowd).agg(chance.alias("chance")).where(F.col("chance") <= SIGNIFICANCE)
+    return (
+        join_on_hot_key(sized, sparse, *crowd)
+        .groupBy("period", "financial_field", F.abs("difference"))
+        .agg(
+            ((F.count("*") == 2) & (F.sum("difference") == 0)).alias("is_pair"),
+            F.array(F.min("break_id"), F.max("break_id")).alias("both"),
+            F.format_string("portfolios %s and %s", F.min(number), F.max(number)).alias("names"),
+        )
+        .where("is_pair")
+        .select(F.explode("both").alias("break_id"), "names")
     )
 
 
-def _spellings(rows: DataFrame, portfolios: DataFrame, key: str) -> DataFrame:
-    """Each period's keys as ``written``, and under ``key`` the one that each is taken to mean.
+def _meant_for(rows: DataFrame, wanted: DataFrame, portfolios: DataFrame, key: str) -> DataFrame:
+    """Keep the rows of wanted periods and keys, before anything else shuffles them.
 
-    That is the only listed key with the same plain form, or else the key as it was written.
+    A key is taken to mean the only listed one of the same plain form, or else itself. How it was
+    spelled is kept as ``written``.
     """
+    plain = F.coalesce(plain_key(key), key).alias("plain")
     only_match = F.when(F.min(key) == F.max(key), F.min(key)).alias("only_match")
-    listed = portfolios.groupBy(plain_key(key).alias("plain")).agg(only_match)
-    written = rows.select("period", "written").distinct().withColumn("plain", plain_key("written"))
-    matched = join_on_hot_key(written, listed, "plain", how="left")
-    return matched.select("period", "written", F.coalesce("only_match", "written").alias(key))
+    listed = portfolios.groupBy(plain).agg(only_match)
+    lookup = materialize(wanted.select("period", plain).distinct().join(listed, "plain"))
+    return (
+        rows.select("*", plain)
+        .join(broadcast_if_small(lookup), ["plain", "period"])
+        .withColumns({"written": F.col(key), key: F.coalesce("only_match", key)})
+    )

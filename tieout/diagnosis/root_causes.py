@@ -3,26 +3,112 @@
 Every finding that can be put in figures proposes a fix to the ledger or the holdings total, and
 the fix is tried. A cause is ``confirmed`` if the break would then tie. It is ``suspected`` if the
 fix takes away at least half the gap, or if the finding has no amount to try.
+
+Portfolios that share products are also taken as one. If their group ties, sharing is the cause of
+their breaks. If it does not, the group's gap is searched like any break, and what explains it
+counts for its members.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.diagnosis import detectors
 from tieout.diagnosis.causes import CAUSES, TOLERANCE
-from tieout.diagnosis.detectors import all_findings
-from tieout.diagnosis.evidence import numbered_breaks
+from tieout.diagnosis.evidence import BookTotals, nearby_lines, nearby_lots
+from tieout.diagnosis.explanations import with_measure
 from tieout.functions.amounts import fill_missing
-from tieout.operators.filters import first_per_group
+from tieout.operators.filters import first_per_group, with_values
+from tieout.operators.layout import stack_rows
+from tieout.operators.scaling import join_on_hot_key
 from tieout.plans.breaks import BREAK_COLUMNS
+from tieout.plans.comparisons import compare_fields
+from tieout.plans.groups import GROUP_PERIOD, group_totals, grouped_listings
 from tieout.sources.books import Books
+from tieout.sources.workspace import materialize, run_together
 
 
 def break_root_causes(books: Books) -> DataFrame:
     """One row per break with its ``root_cause``, and that cause's ``category`` and ``team``.
 
+    ``scope`` says whether the cause was found for the ``portfolio`` or for its ``group``.
     ``certainty`` is ``confirmed``, ``suspected`` or ``none``. ``evidence`` names the row to look
     at first, and ``residual`` is the difference that the fix would leave, if it has an amount.
     """
+
+    def total_and_compare() -> tuple[BookTotals, DataFrame]:
+        totals = BookTotals.of(books)
+        return totals, totals.numbered_breaks()
+
+    (totals, breaks), linked = run_together(
+        books.spark, total_and_compare, lambda: _linked_listings(books.portfolios)
+    )
+    groups = _compared_groups(totals, linked)
+    members = linked.select("group_key", "portfolio_number").distinct()
+    group_ids = groups.selectExpr(
+        *GROUP_PERIOD, "financial_field", "break_id AS group_id", "difference AS group_gap"
+    )
+    sharing = breaks.join(members, "portfolio_number").join(
+        group_ids, [*GROUP_PERIOD, "financial_field"]
+    )
+    gap, name = F.col("group_gap"), F.format_string("group %s", "group_key")
+    shared = detectors.findings(sharing.where(detectors.helps(gap)), "shared_product", name, gap)
+
+    in_rows = materialize(_search_rows(books, totals, breaks, groups, linked))
+    inherited = in_rows.withColumnRenamed("break_id", "group_id").join(
+        sharing.select("group_id", "break_id"), "group_id"
+    )
+    own = [
+        in_rows,
+        detectors.own_shape(breaks),
+        detectors.transfers(breaks),
+        detectors.misspelled_fields(totals, breaks),
+    ]
+    for_group = stack_rows([shared, inherited.drop("group_id")]).withColumn("scope", F.lit("group"))
+    return _best_causes(breaks, stack_rows([*own, for_group]).fillna({"scope": "portfolio"}))
+
+
+def _linked_listings(portfolios: DataFrame) -> DataFrame:
+    """The listings of the groups that have more than one portfolio."""
+    listings = grouped_listings(portfolios)
+    followed = listings.where("portfolio_number <> group_key").select("group_key").distinct()
+    return materialize(join_on_hot_key(listings, followed, "group_key", how="left_semi"))
+
+
+def _compared_groups(totals: BookTotals, linked: DataFrame) -> DataFrame:
+    """Each group's reconciled fields in the shape of breaks, with negative ids."""
+    sides = group_totals(linked, totals.latest_products(), totals.holdings)
+    compared = with_values(with_measure(compare_fields(*sides, GROUP_PERIOD)), "measure")
+    return materialize(compared.withColumn("break_id", -1 - F.monotonically_increasing_id()))
+
+
+def _search_rows(
+    books: Books, totals: BookTotals, breaks: DataFrame, groups: DataFrame, linked: DataFrame
+) -> DataFrame:
+    """The findings among lines, lots and runs, for the gaps of portfolios and of groups alike."""
+    is_open = F.col("measure").isNotNull() & (F.abs("difference") > TOLERANCE)
+
+    def group_gaps_by(member: str) -> DataFrame:
+        members = linked.select("group_key", member).distinct()
+        return groups.where(is_open).join(members, "group_key")
+
+    once_each = group_gaps_by("major_product").withColumn("listing_rows", F.lit(1))
+    stakes = materialize(stack_rows([totals.stakes(breaks.where(is_open)), once_each]))
+    holders = stack_rows([breaks.where(is_open), group_gaps_by("portfolio_number")])
+    lines, lots = run_together(
+        books.spark,
+        lambda: materialize(nearby_lines(books, totals, stakes)),
+        lambda: nearby_lots(books, totals, holders),
+    )
+    return stack_rows(
+        [
+            detectors.wrong_lines(totals, lines, stakes),
+            detectors.wrong_lots(lots, holders),
+            detectors.earlier_runs(totals, stakes),
+        ]
+    )
+
+
+def _best_causes(breaks: DataFrame, findings: DataFrame) -> DataFrame:
     cause = F.col("cause")
     is_confirmed = fill_missing(F.abs("residual") <= TOLERANCE, False)
     listed_at = F.array_position(F.lit(list(CAUSES)), cause).cast("int")
@@ -33,15 +119,15 @@ def break_root_causes(books: Books) -> DataFrame:
         .when(cause == "unexplained", "none")
         .otherwise("suspected")
     )
-
-    breaks = numbered_breaks(books)
-    best_first = [is_confirmed.desc(), listed_at, "evidence"]
-    best = first_per_group(all_findings(books, breaks), ["break_id"], best_first)
+    is_inherited = (F.col("scope") == "group") & (cause != "shared_product")
+    best_first = [~is_confirmed, is_confirmed & is_inherited, listed_at, is_inherited]
+    best = first_per_group(findings, ["break_id"], [*best_first, F.asc_nulls_last("evidence")])
     return breaks.join(best, "break_id").select(
         *BREAK_COLUMNS,
         cause.alias("root_cause"),
         F.element_at(categories, listed_at).alias("category"),
         F.element_at(teams, listed_at).alias("team"),
+        "scope",
         certainty.alias("certainty"),
         "evidence",
         "residual",

@@ -14,6 +14,8 @@ from tieout.plans.comparisons import compare_fields, holdings_by_portfolio, prod
 from tieout.sources.books import Books
 from tieout.sources.workspace import materialize
 
+GROUP_PERIOD = ("period", "group_key")
+
 
 def grouped_listings(portfolios: DataFrame) -> DataFrame:
     """Each distinct portfolio and product with ``group_key``, its group's smallest portfolio.
@@ -42,6 +44,20 @@ def reconciliation_groups(portfolios: DataFrame) -> DataFrame:
     return join_on_hot_key(members, sizes, "group_key")
 
 
+def group_totals(
+    listings: DataFrame, products: DataFrame, holdings: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the field comparison per period and group, counting each product once."""
+
+    def in_groups(totals: DataFrame, member: str) -> DataFrame:
+        return totals.join(listings.select(member, "group_key").distinct(), member)
+
+    return (
+        net_totals(in_groups(products, "major_product"), [*GROUP_PERIOD, "financial_field"]),
+        measure_totals(in_groups(holdings, "portfolio_number"), COMPARED_MEASURES, GROUP_PERIOD),
+    )
+
+
 def group_reconciliation(books: Books) -> DataFrame:
     """The five reconciled fields compared per period and group.
 
@@ -49,18 +65,11 @@ def group_reconciliation(books: Books) -> DataFrame:
     cause no false breaks.
     """
     listings = materialize(grouped_listings(books.portfolios))
-
-    def in_groups(totals: DataFrame, member: str) -> DataFrame:
-        return totals.join(listings.select(member, "group_key").distinct(), member)
-
-    keys = ["period", "group_key"]
     accounts = include_fields(books.accounts).select("account_number", "financial_field").distinct()
     products = product_field_totals(latest_run_per_period(books.ledger), accounts)
-    booked = net_totals(in_groups(products, "major_product"), [*keys, "financial_field"])
-    portfolios = holdings_by_portfolio(books.positions)
-    held = measure_totals(in_groups(portfolios, "portfolio_number"), COMPARED_MEASURES, keys)
+    booked, held = group_totals(listings, products, holdings_by_portfolio(books.positions))
 
     shown = for_every_period(listings.select("group_key").distinct(), latest_runs(books.ledger))
-    compared = compare_fields(booked, shown.join(held, keys, "left"), keys)
+    compared = compare_fields(booked, shown.join(held, list(GROUP_PERIOD), "left"), GROUP_PERIOD)
     spellings = {field.lower(): field for field in RECONCILED_FIELDS}
     return compared.replace(spellings, subset="financial_field")
