@@ -43,9 +43,9 @@ def test_quantiles_are_break_sizes_near_the_wanted_rank(spark, data_dir):
         assert any(abs(place - count * point / 100) <= 0.01 * count + 1 for place in places)
 
 
-def test_quantiles_tell_apart_sizes_that_a_double_cannot(spark):
-    sizes = [Decimal("9999999999999900.00") + Decimal(cents) / 100 for cents in range(100)]
-    common = [(MONTH_END, 1, "1", "MP", "99999999999999", LOADED)] * 100
+def test_quantiles_tell_apart_sizes_that_neither_a_double_nor_a_long_can(spark):
+    sizes = [Decimal("199999999999998000.00") + Decimal(cents) / 100 for cents in range(100)]
+    common = [(MONTH_END, 1, "1", "MP", "99999999999999", LOADED)] * 2000
     own = [(MONTH_END, 1, "1", f"MP{at}", Decimal(at) / 100, LOADED) for at in range(100)]
     books = books_of(
         spark,

@@ -128,8 +128,8 @@ def test_portfolio_balance(small_books, portfolio, date_text, expected):
     assert calls.portfolio_balance(small_books, portfolio, date_text, TODAY).collect() == expected
 
 
-def test_a_portfolio_with_too_many_products_to_name_is_still_whole(spark):
-    products = [f"MP{number}" for number in range(calls.MOST_NAMED_PRODUCTS + 50)]
+def test_a_portfolio_with_hundreds_of_products_is_whole(spark):
+    products = [f"MP{number}" for number in range(250)]
     books = books_of(
         spark,
         portfolios=[("Wide", product, None) for product in products],

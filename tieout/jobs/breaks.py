@@ -29,7 +29,7 @@ def break_rollforward(spark: SparkSession, data: str) -> DataFrame:
 
 
 def break_size_quantiles(spark: SparkSession, data: str) -> DataFrame:
-    """Estimate break size quantiles per period and field, to set materiality thresholds."""
+    """Give break size quantiles per period and field, to set materiality thresholds."""
     return breaks.break_size_quantiles(Books.open(spark, data).preload())
 
 

@@ -28,8 +28,10 @@ def with_portfolios(lines: DataFrame, portfolios: DataFrame) -> DataFrame:
 
 
 def enriched_ledger(lines: DataFrame, accounts: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """Label lines with account and portfolio. Portfolios come last as they can multiply rows."""
-    return with_portfolios(with_accounts(lines, accounts), portfolios)
+    """Label lines with account and portfolio. Long account descriptions skip any shuffle."""
+    labelled = with_accounts(with_portfolios(lines, portfolios), accounts)
+    names = ["major_product", "account_number", *lines.columns, *accounts.columns]
+    return labelled.select(*dict.fromkeys([*names, *portfolios.columns]))
 
 
 def listed_portfolios(portfolios: DataFrame) -> DataFrame:

@@ -33,9 +33,13 @@ def with_products(totals: DataFrame, portfolios: DataFrame) -> DataFrame:
 
 def lines_behind(books: Books, wanted: DataFrame) -> DataFrame:
     """Each row with the latest-run lines of its period, ``major_product`` and financial field."""
-    lines = with_accounts(latest_run_per_period(books.ledger), books.accounts)
+    account = ["account_number", "financial_field"]
+    fields = books.accounts.select(account).distinct()
+    lines = with_accounts(latest_run_per_period(books.ledger), fields)
     matched = lines.join(wanted, ["major_product", "period", "financial_field"])
-    return matched.withColumnRenamed("balance", "value")
+    # Descriptions can be long, so they are attached after the shuffle.
+    described = matched.join(broadcast_if_small(books.accounts), account)
+    return described.withColumnRenamed("balance", "value")
 
 
 def lines_of(books: Books, questions: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import CENT, cents_total, fill_missing
+from tieout.functions.amounts import cents_total
 from tieout.functions.keys import fold_case
 from tieout.operators.periods import at_closes, opening_and_closing
+from tieout.operators.running import with_running_total
 from tieout.operators.runs import latest_runs
 from tieout.plans.history import booked_field_history, field_reconciliation_history
 from tieout.sources.books import Books
@@ -17,10 +18,6 @@ BREAK_KEY = ("period", "portfolio_number", "financial_field")
 BREAK_COLUMNS = (*BREAK_KEY, "ledger_total", "position_total", "difference")
 SERIES = ("portfolio_number", "financial_field")
 
-# A sketch of this size places an estimate within about 0.1% of the wanted rank.
-SKETCH_SIZE = 4096
-MOST_CENTS = 2**63 - 1
-
 
 def field_breaks(books: Books) -> DataFrame:
     """The rows of the field history whose difference is not zero."""
@@ -130,27 +127,21 @@ def break_rollforward(books: Books) -> DataFrame:
 
 
 def break_size_quantiles(books: Books, percent_points: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimated quantiles of break size per period and field, in one pass with no sort.
-
-    The KLL sketch holds whole cents rather than doubles, so each estimate is an actual break size.
-    Sizes too large for a 64-bit count of cents are all represented by the largest of them.
-    """
+    """Quantiles of break size per period and field: the size at each point's exact nearest rank."""
     group = ["period", "financial_field"]
-    cents = fill_missing((F.col("size") * 100).try_cast("bigint"), MOST_CENTS)
-    fractions = F.lit([point / 100 for point in percent_points])
-    estimates = F.kll_sketch_get_quantile_bigint("sketch", fractions)
-    by_point = F.explode(F.map_from_arrays(F.lit(list(percent_points)), estimates))
-    size = F.when(F.col("cents") < MOST_CENTS, F.col("cents") * CENT).otherwise(F.col("largest"))
+    sizes = _sized_breaks(books).groupBy(*group, "size").agg(F.count("*").alias("copies"))
+    ranked = with_running_total(materialize(sizes), group, ["size"], "copies")
+    wanted = F.greatest(F.col("group_total") * F.col("percent_point"), F.lit(1))
+    reached = F.col("running_total")
     return (
-        _sized_breaks(books)
-        .groupBy(group)
-        .agg(
-            F.count("*").alias("break_count"),
-            F.max("size").alias("largest"),
-            F.kll_sketch_agg_bigint(cents, SKETCH_SIZE).alias("sketch"),
+        ranked.withColumn("percent_point", F.explode(F.lit(list(percent_points))))
+        .where((100 * (reached - F.col("copies")) < wanted) & (wanted <= 100 * reached))
+        .select(
+            *group,
+            "percent_point",
+            F.col("group_total").alias("break_count"),
+            F.col("size").alias("size_estimate"),
         )
-        .select("*", by_point.alias("percent_point", "cents"))
-        .select(*group, "percent_point", "break_count", size.alias("size_estimate"))
     )
 
 

@@ -25,6 +25,7 @@ from tieout.operators.joins import (
 )
 from tieout.operators.layout import order_by_portfolio, report_columns
 from tieout.operators.runs import latest_run, latest_run_per_period
+from tieout.operators.scaling import broadcast_if_small
 from tieout.operators.totals import measure_totals, net_totals
 from tieout.plans.comparisons import (
     compare_fields,
@@ -55,12 +56,13 @@ def field_reconciliation(
     The five reconciled fields always show, all zero for a portfolio that the map doesn't list.
     A period without a run gives no rows.
     """
-    listings = for_keys(books.portfolios, portfolio_number=portfolio)
+    listings = _listings_of(books, portfolio)
     lines = latest_run(books.ledger, period, run_id)
     ledger = ledger_by_field(lines, books.accounts, listings, keys=())
 
     lots = for_period(live_positions(books.positions), "position_date", period)
-    own_lots = for_keys(lots, portfolio_number=portfolio).where(listings.exists())
+    is_listed = for_keys(books.portfolios, portfolio_number=portfolio).exists()
+    own_lots = for_keys(lots, portfolio_number=portfolio).where(is_listed)
     rows = compare_fields(ledger, measure_totals(own_lots, COMPARED_MEASURES), keys=())
     if run_id is None:
         numbered = for_period(books.ledger, "period", period).where(F.col("run_id").isNotNull())
@@ -72,7 +74,7 @@ def account_detail(
     books: Books, portfolio: str | None, period: date, field: str | None, run_id: int | None = None
 ) -> DataFrame:
     """The latest-run ledger lines behind one portfolio's total for one field."""
-    listings = for_keys(books.portfolios, portfolio_number=portfolio)
+    listings = _listings_of(books, portfolio)
     lines = with_portfolios(latest_run(books.ledger, period, run_id), listings)
     return _detail_rows(with_accounts(lines, for_keys(books.accounts, financial_field=field)))
 
@@ -87,7 +89,7 @@ def portfolio_balance(
     books: Books, portfolio: str | None, period: date, run_id: int | None = None
 ) -> DataFrame:
     """One portfolio's signed balance in the latest run, unknown accounts included."""
-    listings = for_keys(books.portfolios, portfolio_number=portfolio)
+    listings = _listings_of(books, portfolio)
     return _signed_totals(latest_run(books.ledger, period, run_id), listings, "total_balance")
 
 
@@ -121,6 +123,11 @@ def current_portfolio_reconciliation(books: Books, today: date | None = None) ->
     return order_by_portfolio(compare_portfolios(ledger, holdings, books.portfolios))
 
 
+def _listings_of(books: Books, portfolio: str | None) -> DataFrame:
+    """Spark cannot foresee that one portfolio is a tiny part of a large map, so it is measured."""
+    return broadcast_if_small(for_keys(books.portfolios, portfolio_number=portfolio))
+
+
 def _detail_rows(lines: DataFrame, *further: str) -> DataFrame:
     return report_columns(lines, *DETAIL_ROW.names, *further, value="balance")
 
