@@ -49,3 +49,15 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError):
         second.commit(writer="second")
     assert Store(spark, str(tmp_path)).notes == {"writer": "first"}
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tieout.sources.store.FOLDERS_PER_MERGE", 3)
+    store = Store(spark, str(tmp_path))
+    store.append(LINES, lines(spark, (MONTH_END, 99)))
+    untouched = store.read(LINES).inputFiles()
+    for amount in range(10):
+        store.append(LINES, lines(spark, (PERIOD, amount)))
+    assert amounts(store) == [*range(10), 99]
+    assert len(store.read(LINES, [PERIOD]).inputFiles()) == 2
+    assert store.read(LINES, [MONTH_END]).inputFiles() == untouched

@@ -1,17 +1,28 @@
 """The jobs that keep stored tables, through reruns, stops and deliveries in any order."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.small_tables import LOADED, MONTH_END, PERIOD, SMALL_TABLES, TODAY
-from tests.support import assert_matches_sql, bag, data_files, frame, moment, stopped_before_commit
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    data_files,
+    deliver,
+    frame,
+    moment,
+    stopped_before_commit,
+)
 from tieout import Source, drill_down
+from tieout.jobs import storage
 from tieout.plans.history import portfolio_reconciliation_history
 from tieout.sources.readers import read_table
 from tieout.sources.store import Store
 from tieout.workflows import (
+    close,
     close_pack,
     current_ledger,
     extract_load,
@@ -155,6 +166,72 @@ def test_a_refresh_rewrites_only_the_periods_touched(spark, small_books, store_d
     assert data_files(store_dir) == files
 
 
+@pytest.mark.parametrize("name", ["merge_ledger_runs", "refresh_reconciliation"])
+def test_rows_that_turn_up_with_old_load_times_count(
+    spark, awkward_rows, awkward_dir, tmp_path, store_dir, name
+):
+    for table in ("accounts", "portfolios"):
+        deliver(tmp_path, table, awkward_rows[table])
+    for part in (slice(None, 150), slice(150, None)):
+        for table in ("ledger", "positions"):
+            newest_first = sorted(awkward_rows[table], key=lambda row: row[-1], reverse=True)
+            deliver(tmp_path, table, newest_first[part])
+        result = getattr(storage, name)(spark, str(tmp_path), store_dir)
+    whole = name if name == "merge_ledger_runs" else "portfolio_reconciliation_history"
+    assert_matches_sql(result.drop("refreshed"), whole, awkward_dir)
+
+
+def test_separate_deliveries_of_one_run_and_moment_all_count(spark, tmp_path, store_dir):
+    def merge(folder, **options):
+        merged = storage.merge_ledger_runs(spark, f"{tmp_path}/{folder}", store_dir, (), **options)
+        return sorted(row.balance for row in merged.collect())
+
+    for amount in (5, 7):
+        lines = [(PERIOD, run_id, "1", "MP1", amount, LOADED) for run_id in (1, None)]
+        deliver(tmp_path / str(amount), "ledger", lines)
+    assert [merge(7), merge(5), merge(7)] == [[7], [5, 7], [5, 7]]
+    assert stored(spark, store_dir, current_ledger.UNPLACED_LINES).count() == 2
+    assert [merge(7, delivery_id="a second seven") for _ in range(2)] == [[5, 7, 7]] * 2
+
+
+def test_a_close_takes_deliveries_in_any_order_and_survives_a_stop(
+    spark, small_books, store_dir, monkeypatch
+):
+    def close_with(lines, corrections):
+        extract = frame(spark, "ledger_extract", [(n, "file", lines[n]) for n in lines])
+        offered = frame(spark, "position_corrections", corrections)
+        books = small_books.replace(ledger_extract=extract, position_corrections=offered)
+        return close.close_from_deliveries(books, store_dir)
+
+    def book_values(result):
+        own = result.where("portfolio_number = 'Portfolio123' AND financial_field = 'Book Value'")
+        return set(bag(own, ["period", "run_id", "difference", "previous_difference"]))
+
+    november, cent = date(2023, 11, 30), Decimal("0.01")
+    later = {3: "2023-10-31|1|1000|MP1|5", 4: "2023-11-30|1|1000|MP1|8", 5: "not a line"}
+    before = close_with(later, [])
+    assert book_values(before) == {
+        (PERIOD, 2, cent, cent),
+        (MONTH_END, 1, 1105, 1100),
+        (november, 1, 8, None),
+    }
+
+    earlier = {1: "2023-10-31|2|1000|MP1|60", 2: "2023-10-31|2|1000|MP1|60"}
+    lot = ("N", "Portfolio123", "USD", 100, 0, 0, 0, LATER)
+    corrections = [(1, 9, MONTH_END, *lot), (2, 9, None, *lot)]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(close, "field_reconciliation_history", lambda books: 1 / 0)
+        close_with(earlier, corrections)
+    assert not close.is_complete(Store(spark, store_dir))
+
+    after = close_with(earlier | later, corrections)
+    assert close.is_complete(Store(spark, store_dir))
+    assert book_values(after) - book_values(before) == {(MONTH_END, 2, 20, 1100)}
+    assert files_of(after, november) == files_of(before, november) != set()
+    for quarantine in (extract_load.BAD_LINES, stored_books.UNDATED_CORRECTIONS):
+        assert stored(spark, store_dir, quarantine).count() == 1
+
+
 def test_a_failed_call_writes_no_pack(small_books, tmp_path):
     answer = close_pack.write_close_pack(small_books, "2023-10-27", str(tmp_path), TODAY)
     assert answer.collect() == [("FAILED", "No runid found for period 2023-10-27")]

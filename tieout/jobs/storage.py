@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.jobs.defaults import FIRST_CUTOFF, PERIOD_TEXT, SECOND_CUTOFF, TODAY
 from tieout.sources.books import Books
 from tieout.sources.workspace import new_folder
-from tieout.workflows import close_pack, current_ledger, extract_load, stored_books, stored_history
+from tieout.workflows import (
+    close,
+    close_pack,
+    current_ledger,
+    extract_load,
+    stored_books,
+    stored_history,
+)
 
 
 def load_ledger_extract(spark: SparkSession, data: str, store_dir: str | None = None) -> DataFrame:
@@ -29,12 +36,16 @@ def merge_ledger_runs(
     data: str,
     store_dir: str | None = None,
     cutoffs: Sequence[datetime] = (FIRST_CUTOFF, SECOND_CUTOFF),
+    delivery_id: str | None = None,
 ) -> DataFrame:
-    """Merge newly loaded lines into the stored current ledger, committing at each cutoff."""
+    """Merge what the stored current ledger lacks, at each cutoff or as one named delivery."""
     ledger = Books.open(spark, data).ledger
     store_dir = store_dir or new_folder(spark, "current-ledger")
-    for cutoff in (*sorted(cutoffs), None):
-        current_ledger.merge_new_lines(ledger, store_dir, before=cutoff)
+    if delivery_id:
+        current_ledger.merge_delivery(ledger, delivery_id, store_dir)
+    else:
+        for cutoff in (*sorted(cutoffs), None):
+            current_ledger.merge_new_lines(ledger, store_dir, before=cutoff)
     return current_ledger.read_current_ledger(spark, store_dir)
 
 
@@ -74,3 +85,11 @@ def period_close_pack(
     books = Books.open(spark, data).preload()
     output_dir = output_dir or new_folder(spark, "close-packs")
     return close_pack.write_close_pack(books, date_text, output_dir, today, require_run)
+
+
+def close_from_deliveries(
+    spark: SparkSession, data: str, store_dir: str | None = None
+) -> DataFrame:
+    """Load the delivered trial balance, apply lot corrections and reconcile the updated books."""
+    store_dir = store_dir or new_folder(spark, "close")
+    return close.close_from_deliveries(Books.open(spark, data).preload(), store_dir)

@@ -44,11 +44,6 @@ def loaded_before(rows: DataFrame, moment: datetime | None) -> DataFrame:
     return rows.where(F.col("loaded_at") < instant_literal(epoch_micros(moment)))
 
 
-def loaded_after_mark(rows: DataFrame, mark: int | None) -> DataFrame:
-    """The rows loaded after an incremental job's last ``load_mark``; all if it has none yet."""
-    return rows if mark is None else rows.where(F.col("loaded_at") > instant_literal(mark))
-
-
 def is_live() -> Column:
     """Whether a positions row is the current version. Look-alikes such as ``y`` are not."""
     return F.col("most_recent_ind") == LIVE

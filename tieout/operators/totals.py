@@ -1,6 +1,7 @@
 """Grouped totals. Each task adds up its own rows first, so a hot key crosses the network small."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,20 @@ def with_line_counts(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     return accounts.join(counts, "account_number", "left").fillna({"line_count": 0})
 
 
-def load_mark() -> Column:
-    """Aggregate: the newest ``loaded_at`` in epoch microseconds, from which a job carries on."""
-    return F.unix_micros(F.max("loaded_at")).alias("load_mark")
+def checksum(rows: DataFrame) -> Column:
+    """Aggregate: a text that tells whether two sets of such rows are equal, in whatever order."""
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*rows.columns, *[F.isnull(name) for name in rows.columns])
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(20,0)")))
+
+
+def checksums_by_date(rows: DataFrame, column: str) -> dict[date | None, str]:
+    """The checksum of each date's rows. The calendar bounds their number."""
+    return dict(rows.groupBy(column).agg(checksum(rows)).collect())
+
+
+def differing_dates(rows: DataFrame, others: DataFrame, column: str) -> set[date | None]:
+    """The dates on which two tables with the same columns do not hold the same rows."""
+    ours = checksums_by_date(rows, column)
+    theirs = checksums_by_date(others.select(rows.columns), column)
+    return {day for day, _ in ours.items() ^ theirs.items()}

@@ -3,14 +3,18 @@
 Overwriting partitions in place is not safe for jobs that merge into their own output: a stop
 between two partitions leaves a mix of old and new that a restart cannot tell apart. Here every
 write goes to new folders, such as ``ledger/period=2024-02-29/run_id=7/write_id=<id>``, and a small
-manifest lists the folders that count. Nothing is ever deleted. A store has one writer at a time.
+manifest lists the folders that count. Nothing is ever deleted. A store has one writer at a time:
+a second is refused where renames are atomic, but an object store cannot be relied on for that.
 """
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from itertools import count
+from posixpath import dirname
 from typing import Any
 from uuid import uuid4
 
@@ -29,6 +33,10 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Into how many parts a folder's rows are salted before Spark sizes the write tasks.
 WRITE_SALTS = 8
 
+# So many folders of one partition and generation are merged into one of the next generation. That
+# keeps both the manifest and the rewriting logarithmic in the number of appends.
+FOLDERS_PER_MERGE = 16
+
 
 @dataclass(frozen=True)
 class Table:
@@ -67,12 +75,7 @@ class Store:
 
     def read(self, table: Table, dates: Collection[date | None] | None = None) -> DataFrame:
         """The table's rows with their declared types: all of them, or those of some dates."""
-        root = f"{self.path}/{table.name}"
-        paths = [f"{root}/{folder}" for folder in self._folders_of(table, dates)]
-        if not paths:
-            return no_rows(self.spark, table.schema)
-        reader = self.spark.read.schema(schema_of(table.schema, write_id=TEXT))
-        return reader.option("basePath", root).parquet(*paths).select(table.schema.names)
+        return self._read(table, self._folders_of(table, dates))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
@@ -82,8 +85,14 @@ class Store:
         self, table: Table, rows: DataFrame, dates: Collection[date | None] | None = None
     ) -> None:
         """Put the rows in place of the whole table, or of all that it holds for some dates."""
-        kept = set(self._folders_of(table)) - set(self._folders_of(table, dates))
-        self._folders[table.name] = sorted(kept.union(self._write(table, rows)))
+        self._swap(table, self._folders_of(table, dates), rows, generation=0)
+        for generation in count():
+            own = [name for name in self._folders_of(table) if f"write_id=g{generation}-" in name]
+            sizes = Counter(map(dirname, own))
+            crowded = [name for name in own if sizes[dirname(name)] >= FOLDERS_PER_MERGE]
+            if not crowded:
+                break
+            self._swap(table, crowded, self._read(table, crowded), generation + 1)
 
     def clear(self, *tables: Table) -> None:
         """Make the tables read as if they had never been written."""
@@ -93,7 +102,7 @@ class Store:
     def commit(self, **notes: Any) -> None:
         """Show readers all writes since the last commit at once, and update the notes."""
         self.notes.update(notes)
-        manifest = json.dumps({"folders": self._folders, "notes": self.notes}, indent=1)
+        manifest = json.dumps({"folders": self._folders, "notes": self.notes})
         self._manifest(self._version + 1).create_text(manifest)
         self._version += 1
         log.info("Committed version %d of %s", self._version, self.path)
@@ -103,8 +112,28 @@ class Store:
         unused = set(self._list(table, "*")) - set(self._folders_of(table))
         return [f"{self.path}/{table.name}/{folder}" for folder in sorted(unused)]
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        write_id = uuid4().hex
+    def _read(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, table.schema)
+        root = f"{self.path}/{table.name}"
+        reader = self.spark.read.schema(schema_of(table.schema, write_id=TEXT))
+        paths = [f"{root}/{folder}" for folder in folders]
+        return reader.option("basePath", root).parquet(*paths).select(table.schema.names)
+
+    def _swap(self, table: Table, old: list[str], rows: DataFrame, generation: int) -> None:
+        write_id = f"g{generation}-{uuid4().hex}"
+        new = self._write(table, rows, write_id)
+        if not new and not self.has(table):
+            self._write_schema(table, write_id)
+        self._folders[table.name] = sorted({*self._folders_of(table), *new}.difference(old))
+
+    def _write_schema(self, table: Table, write_id: str) -> None:
+        """Leave a file without rows, from which SQL can tell the columns of an empty table."""
+        levels = [f"{column}={NULL_PARTITION}" for column in table.partition_by]
+        folder = "/".join([self.path, table.name, *levels, f"write_id={write_id}"])
+        no_rows(self.spark, table.schema).drop(*table.partition_by).write.parquet(folder)
+
+    def _write(self, table: Table, rows: DataFrame, write_id: str) -> list[str]:
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in table.schema])
         tagged = _spread_evenly(typed, table.partition_by).withColumn("write_id", F.lit(write_id))
         writer = tagged.write.mode("append").partitionBy(*table.partition_by, "write_id")

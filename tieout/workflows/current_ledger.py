@@ -6,9 +6,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators.filters import loaded_after_mark, loaded_before
+from tieout.operators.filters import for_periods, loaded_before
 from tieout.operators.runs import RUN, collect_latest_runs, for_runs, is_placed
-from tieout.operators.totals import load_mark
+from tieout.operators.totals import differing_dates
 from tieout.schemas import LEDGER
 from tieout.sources.store import Store, Table
 from tieout.sources.workspace import run_together
@@ -54,18 +54,33 @@ def merge_delivery(delivery: DataFrame, delivery_id: str, store_dir: str) -> Non
     if delivery_id in merged:
         log.info("Delivery %s has been merged before", delivery_id)
         return
-    _merge(store, delivery)
+    runs = advance_runs(store, delivery)
+    _write(store, for_runs(delivery, runs.accepted), delivery.where(~is_placed()), runs.superseded)
     store.commit(deliveries=[*merged, delivery_id])
 
 
 def merge_new_lines(ledger: DataFrame, store_dir: str, before: datetime | None = None) -> None:
-    """Merge, as one delivery, the lines loaded since the last call and before the given moment."""
+    """Merge whatever the store lacks of the lines loaded before the given moment.
+
+    Lines are told apart by all their columns, never by how recent they are. So the source may be a
+    table that grows or one delivery at a time, in any order, and offering it again changes nothing.
+    A repeated line is stored as often as one offer holds it; if separate deliveries can hold lines
+    that are equal down to ``loaded_at``, name them with :func:`merge_delivery`.
+    """
     store = Store(ledger.sparkSession, store_dir)
-    delivery = loaded_after_mark(loaded_before(ledger, before), store.notes.get("load_mark"))
-    mark = delivery.agg(load_mark()).first()[0]
-    if mark is not None:
-        _merge(store, delivery)
-        store.commit(load_mark=mark)
+    offered = loaded_before(ledger, before).select(LEDGER.names)
+    known_periods = set(map(date.fromisoformat, store.notes.get("runs", {})))
+    runs = advance_runs(store, offered)
+    continued = known_periods.intersection(runs.accepted).difference(runs.superseded)
+
+    lines = for_runs(offered, runs.accepted)
+    new_lines = for_periods(lines, "period", runs.accepted.keys() - continued)
+    if continued:
+        stored = loaded_before(store.read(CURRENT_LEDGER, continued), before)
+        new_lines = new_lines.union(_lacking(for_periods(lines, "period", continued), stored))
+    unplaced = offered.where(~is_placed()).exceptAll(store.read(UNPLACED_LINES))
+    _write(store, new_lines, unplaced, runs.superseded)
+    store.commit()
 
 
 def read_current_ledger(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -73,10 +88,15 @@ def read_current_ledger(spark: SparkSession, store_dir: str) -> DataFrame:
     return Store(spark, store_dir).read(CURRENT_LEDGER)
 
 
-def _merge(store: Store, delivery: DataFrame) -> None:
-    runs = advance_runs(store, delivery)
+def _lacking(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Only periods whose checksums differ are compared line by line."""
+    periods = differing_dates(offered, stored, "period")
+    return for_periods(offered, "period", periods).exceptAll(for_periods(stored, "period", periods))
+
+
+def _write(store: Store, lines: DataFrame, unplaced: DataFrame, superseded: list[date]) -> None:
     run_together(
         store.spark,
-        lambda: store.replace(CURRENT_LEDGER, for_runs(delivery, runs.accepted), runs.superseded),
-        lambda: store.append(UNPLACED_LINES, delivery.where(~is_placed())),
+        lambda: store.replace(CURRENT_LEDGER, lines, superseded),
+        lambda: store.append(UNPLACED_LINES, unplaced),
     )

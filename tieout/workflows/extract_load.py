@@ -18,14 +18,21 @@ def load_ledger_extract(extract: DataFrame, store_dir: str) -> DataFrame:
     """Store the lines that the store doesn't hold yet, and return the outcome of every line."""
     store = Store(extract.sparkSession, store_dir)
     parsed = materialize(parse_ledger_extract(extract))
+    take_extract(store, parsed)
+    store.commit()
+    return parsed.select("line_id", "file_name", "outcome", *LEDGER_LINE.names)
+
+
+def take_extract(store: Store, parsed: DataFrame) -> DataFrame:
+    """Write the parsed lines that are new, for the caller to commit. Returns the good ones."""
     new_lines, outcome = _not_yet_stored(parsed, store), F.col("outcome")
+    loaded = new_lines.where(outcome == LOADED)
     run_together(
         store.spark,
-        lambda: store.append(LOADED_LINES, new_lines.where(outcome == LOADED)),
+        lambda: store.append(LOADED_LINES, loaded),
         lambda: store.append(BAD_LINES, new_lines.where(~outcome.isin(LOADED, HEADER))),
     )
-    store.commit()
-    return parsed.select("line_id", "file_name", "outcome", *LEDGER_LINE.names)
+    return loaded
 
 
 def _not_yet_stored(lines: DataFrame, store: Store) -> DataFrame:

@@ -1,5 +1,7 @@
 """Keep ledger and positions in folders by snapshot, so a report reads only its own period."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tieout.operators.filters import for_periods
 from tieout.operators.layout import stack_rows
 from tieout.operators.periods import distinct_dates
 from tieout.operators.runs import RUN
-from tieout.operators.totals import control_totals
+from tieout.operators.totals import control_totals, differing_dates
 from tieout.plans.corrections import LOT_DATE, corrected_positions, winning_corrections
 from tieout.schemas import LEDGER, POSITION_CORRECTIONS, POSITIONS
 from tieout.sources.books import Books
@@ -63,7 +65,13 @@ def apply_position_corrections(
     if not store.has(STORED_POSITIONS):
         store.replace(STORED_POSITIONS, positions)
         store.commit()
+    take_corrections(store, corrections)
+    store.commit()
+    return store.read(STORED_POSITIONS)
+
 
+def take_corrections(store: Store, corrections: DataFrame) -> list[date]:
+    """Write the new corrections' effect, for the caller to commit. Returns the dates changed."""
     applied = store.read(APPLIED_CORRECTIONS)
     rivals = applied.join(corrections.select(*LOT_DATE).distinct(), list(LOT_DATE), "left_semi")
     standing = winning_corrections(stack_rows([corrections, rivals]))
@@ -81,8 +89,7 @@ def apply_position_corrections(
         lambda: store.append(APPLIED_CORRECTIONS, winners),
         lambda: store.append(UNDATED_CORRECTIONS, undated),
     )
-    store.commit()
-    return store.read(STORED_POSITIONS)
+    return dates
 
 
 def _mirror(store: Store, table: Table, source: DataFrame) -> None:
@@ -90,14 +97,5 @@ def _mirror(store: Store, table: Table, source: DataFrame) -> None:
         store.replace(table, source)
         return
     column = table.partition_by[0]
-    differences = _fingerprints(source, column) ^ _fingerprints(store.read(table), column)
-    dates = {day for day, *_ in differences}
+    dates = differing_dates(store.read(table), source, column)
     store.replace(table, for_periods(source, column, dates), dates)
-
-
-def _fingerprints(rows: DataFrame, date_column: str) -> set[tuple]:
-    """Each date with a count and a checksum of its rows, whatever their order."""
-    # The hash skips nulls, so it is also told where they are.
-    row_hash = F.xxhash64(*rows.columns, *[F.isnull(name) for name in rows.columns])
-    checksum = F.sum(row_hash.cast("decimal(20,0)"))
-    return set(rows.groupBy(date_column).agg(F.count("*"), checksum).collect())

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import epoch_micros
-from tieout.operators.filters import for_periods, loaded_after_mark, loaded_before
-from tieout.operators.layout import stack_rows
-from tieout.operators.totals import load_mark
+from tieout.operators.filters import for_periods, loaded_before
+from tieout.operators.totals import checksum, checksums_by_date
 from tieout.plans.history import HISTORY_ROW, portfolio_reconciliation_history
 from tieout.schemas import FLAG, schema_of
 from tieout.sources.books import Books
 from tieout.sources.store import Store, Table
+from tieout.sources.workspace import run_together
 
 log = logging.getLogger(__name__)
 
@@ -24,39 +24,49 @@ DATE_COLUMNS = {"ledger": "period", "positions": "position_date"}
 
 
 def refresh_history(books: Books, store_dir: str, before: datetime | None = None) -> list[date]:
-    """Take in the rows loaded since the last call and before the given moment.
+    """Bring the store into line with the rows loaded before the given moment.
 
-    Returns the periods that were rewritten. ``refreshed`` is false for what the first call stores
-    and true for periods redone later. A moment that the store has passed changes nothing. New rows
-    are told by ``loaded_at``, so a change to accounts or portfolios calls for a new store.
+    Returns the periods that were rewritten: those whose rows differ, by checksum, from what the
+    stored summary was made of, however early or late they were loaded. A change to accounts or
+    portfolios redoes them all. ``refreshed`` is false for what the first call stores and true for
+    periods redone later. A moment that the store has passed changes nothing.
     """
     store = Store(books.spark, store_dir)
-    marks = store.notes.get("load_marks", {})
-    if before and any(mark >= epoch_micros(before) for mark in marks.values()):
+    horizon = epoch_micros(before or datetime.max)
+    if horizon < store.notes.get("horizon", horizon):
         return []
 
     facts = {name: loaded_before(books.table(name), before) for name in DATE_COLUMNS}
-    arrivals = stack_rows(
-        loaded_after_mark(rows, marks.get(name))
-        .groupBy(F.col(DATE_COLUMNS[name]).alias("day"))
-        .agg(F.lit(name).alias("name"), load_mark())
-        for name, rows in facts.items()
-    ).collect()
-    is_refresh = store.has(HISTORY)
-    if is_refresh and not arrivals:
-        return []
-
-    periods = sorted({arrival.day for arrival in arrivals if arrival.day})
+    sources = _sources_by_period(books.replace(**facts))
+    changes = sources.items() ^ store.notes.get("sources", {}).items()
+    periods = sorted({date.fromisoformat(day) for day, _ in changes})
     log.info("Redoing periods: %s", ", ".join(map(str, periods)))
-    touched = {name: for_periods(rows, DATE_COLUMNS[name], periods) for name, rows in facts.items()}
-    history = portfolio_reconciliation_history(books.replace(**touched))
-    store.replace(HISTORY, history.withColumn("refreshed", F.lit(is_refresh)), periods)
-    for arrival in arrivals:
-        marks[arrival.name] = max(arrival.load_mark, marks.get(arrival.name, arrival.load_mark))
-    store.commit(load_marks=marks)
+
+    is_refresh = store.has(HISTORY)
+    if periods or not is_refresh:
+        touched = {name: for_periods(facts[name], DATE_COLUMNS[name], periods) for name in facts}
+        history = portfolio_reconciliation_history(books.replace(**touched))
+        store.replace(HISTORY, history.withColumn("refreshed", F.lit(is_refresh)), periods)
+        store.commit(horizon=horizon, sources=sources)
     return periods
 
 
 def read_history(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored summary of every period."""
     return Store(spark, store_dir).read(HISTORY)
+
+
+def _sources_by_period(books: Books) -> dict[str, str]:
+    """For each period, the checksums of everything that its summary depends on."""
+    ledger, positions, accounts, portfolios = run_together(
+        books.spark,
+        lambda: checksums_by_date(books.ledger, "period"),
+        lambda: checksums_by_date(books.positions, "position_date"),
+        lambda: books.accounts.agg(checksum(books.accounts)).first()[0],
+        lambda: books.portfolios.agg(checksum(books.portfolios)).first()[0],
+    )
+    return {
+        day.isoformat(): f"{ledger.get(day)} {positions.get(day)} {accounts} {portfolios}"
+        for day in ledger.keys() | positions.keys()
+        if day
+    }
