@@ -8,11 +8,11 @@ import pytest
 
 from tests.small_tables import LOADED, PERIOD
 from tests.support import arrow_table, assert_matches_sql, bag, deliver, stopped_before_commit
-from tieout import Books
+from tieout import Books, Source
 from tieout.jobs import streams
 from tieout.sources.store import Store
-from tieout.streaming import ledger, reconciliation
-from tieout.streaming.sinks import read_appended
+from tieout.streaming import ledger, reconciliation, requests
+from tieout.streaming.sinks import await_all
 
 # Each streaming job with the tables that it reads as streams.
 STREAMED = {
@@ -113,7 +113,7 @@ def test_unmatched_lines_are_quarantined_once(spark, awkward_rows, awkward_dir,
     products = {row[1] for row in awkward_rows["portfolios"]} - {None}
     lines = awkward_rows["ledger"]
     unmatched = [row for row in lines if row[2] not in accounts or row[3] not in products]
-    quarantine = read_appended(spark, str(tmp_path), ledger.UNMATCHED_LINES)
+    quarantine = Store(spark, str(tmp_path)).read(ledger.UNMATCHED_LINES)
     assert bag(quarantine.drop("reason")) == bag(arrow_table("ledger", unmatched))
 
 
@@ -145,3 +145,50 @@ def test_a_running_comparison_is_current_after_each_batch(spark, small_books, tm
         assert comparison_after("ledger", (PERIOD, 2, "unknown", "MP1", 9, LOADED)) == []
     finally:
         query.stop()
+
+
+def test_the_subtotals_of_a_period_do_not_pile_up(spark, small_books, tmp_path, monkeypatch):
+    files_read, read = [], Store.read
+
+    def counting(store, table, dates=None):
+        rows = read(store, table, dates)
+        files_read.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(Store, "read", counting)
+    for lot_id in range(20):
+        deliver(tmp_path, "ledger", [(PERIOD, 1, "1000", "MP1", 9, LOADED)])
+        lot = (PERIOD, "Y", "Portfolio123", "USD", 0, 7, 0, 0, lot_id, LOADED)
+        deliver(tmp_path, "positions", [lot])
+    file_by_file = {
+        name: Source(f"{tmp_path}/{name}.parquet", options={"maxFilesPerTrigger": "1"})
+        for name in ("ledger", "positions")
+    }
+    arriving = map(Books(spark, **file_by_file).stream, file_by_file)
+    standing, store_dir = (small_books.accounts, small_books.portfolios), f"{tmp_path}/store"
+    await_all(reconciliation.start_portfolio_reconciliation(*arriving, *standing, store_dir))
+
+    store = Store(spark, store_dir)
+    assert store.notes["batch_id"] == 19
+    assert bag(store.read(reconciliation.COMPARISON), ["difference"]) == {(40,): 1}
+    assert max(files_read) == 1
+
+
+def test_a_stop_between_the_two_request_outputs_loses_and_repeats_nothing(spark, tmp_path):
+    def outcomes():
+        checked = streams.stream_request_checks(spark, str(tmp_path), f"{tmp_path}/store")
+        return bag(checked, ["request_id", "status"])
+
+    def stop_at_the_quarantine(store, table, rows):
+        if table is requests.FAILED_REQUESTS:
+            raise RuntimeError("stopped by the test")
+        store.replace(table, rows, dates=())
+
+    days = ("2023-10-01", "2023-10-02", "never")
+    deliver(tmp_path, "requests", [(n, None, day, None, LOADED) for n, day in enumerate(days)])
+    deliver(tmp_path, "ledger", [(PERIOD, 1, "1", "MP1", 5, LOADED)])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by"):
+        patch.setattr(Store, "append", stop_at_the_quarantine)
+        outcomes()
+    deliver(tmp_path, "ledger", [(PERIOD + timedelta(days=1), 1, "1", "MP1", 5, LOADED)])
+    assert outcomes() == {(0, "OK"): 1, (1, "OK"): 1, (2, "FAILED"): 1}

@@ -10,7 +10,7 @@ from tieout.sources.books import Books
 from tieout.sources.store import Store
 from tieout.sources.workspace import new_folder
 from tieout.streaming import holdings, ledger, reconciliation, requests
-from tieout.streaming.sinks import await_all, read_appended
+from tieout.streaming.sinks import await_all
 
 
 def stream_enriched_ledger(
@@ -24,7 +24,7 @@ def stream_enriched_ledger(
             books.stream("ledger"), books.accounts, books.portfolios, output_dir, interval
         )
     )
-    return read_appended(spark, output_dir, ledger.LABELLED_LINES)
+    return Store(spark, output_dir).read(ledger.LABELLED_LINES)
 
 
 def stream_latest_run_totals(
@@ -86,7 +86,7 @@ def stream_request_checks(
     arriving = books.stream("requests")
     await_all(requests.start_request_checks(arriving, books.ledger, output_dir, today, interval))
     tables = (requests.ACCEPTED_REQUESTS, requests.FAILED_REQUESTS)
-    checked = stack_rows(read_appended(spark, output_dir, table) for table in tables)
+    checked = stack_rows(map(Store(spark, output_dir).read, tables))
     return checked.select("request_id", *requests.CHECK_COLUMNS.names)
 
 
@@ -101,4 +101,4 @@ def stream_request_failure_rates(
     books = Books.open(spark, data)
     store_dir = store_dir or new_folder(spark, "failure-rates")
     await_all(requests.start_failure_rates(books.stream("requests"), store_dir, today, interval))
-    return Store(spark, store_dir).read(requests.HOURLY_RATES)
+    return Store(spark, store_dir).read(requests.HOURLY_RATES).drop("day")

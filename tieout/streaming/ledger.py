@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.functions.amounts import exact_total
-from tieout.operators.joins import enriched_ledger
+from tieout.operators.filters import with_values
+from tieout.operators.joins import with_accounts
 from tieout.operators.layout import stack_rows
+from tieout.operators.periods import distinct_dates
 from tieout.operators.runs import RUN, for_runs, is_placed
 from tieout.operators.scaling import broadcast_if_small, join_on_hot_key
 from tieout.schemas import AMOUNT, DATE, INSTANT, LEDGER, NUMBER, TEXT, TOTAL, schema_of
 from tieout.sources.store import Store, Table
 from tieout.sources.workspace import cached
-from tieout.streaming.sinks import append_to_table, merge_into_store
+from tieout.streaming.sinks import merge_into_store
 from tieout.workflows.current_ledger import advance_runs
 
 LABELLED_LINES = Table(
@@ -50,6 +52,7 @@ WAVES = Table(
         line_count=NUMBER,
         total_balance=TOTAL,
     ),
+    ("period",),
 )
 
 QUIET_GAP = timedelta(minutes=30)
@@ -63,21 +66,30 @@ def start_enriched_ledger(
     interval: str | None = None,
 ) -> list[StreamingQuery]:
     """Append each line with its account and portfolio labels, or once to the quarantine."""
-    numbers = broadcast_if_small(accounts.select("account_number"))
-    products = portfolios.select("major_product").distinct()
-    known_account = lines.join(numbers, "account_number", "semi")
-    unmatched = {
-        "unknown_account": lines.join(numbers, "account_number", "anti"),
-        "unknown_product": join_on_hot_key(known_account, products, "major_product", how="anti"),
-    }
-    quarantined = stack_rows(
-        rows.withColumn("reason", F.lit(reason)) for reason, rows in unmatched.items()
+
+    def merge(store: Store, batch: DataFrame) -> None:
+        with cached(match_lines(batch, accounts, portfolios)) as matched:
+            labelled = with_accounts(matched.where(F.col("reason").isNull()), accounts)
+            store.append(LABELLED_LINES, labelled)
+            store.append(UNMATCHED_LINES, with_values(matched, "reason"))
+
+    return [merge_into_store(lines, output_dir, merge, interval)]
+
+
+def match_lines(lines: DataFrame, accounts: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Each line once per portfolio of its product, or once with the ``reason`` why it has none."""
+    known = accounts.select("account_number").distinct().withColumn("has_account", F.lit(True))
+    listed = portfolios.withColumnRenamed("major_product", "listed_product")
+    is_match = F.col("has_account") & (F.col("major_product") == F.col("listed_product"))
+    reason = F.when(F.col("has_account").isNull(), "unknown_account").when(
+        F.col("listed_product").isNull(), "unknown_product"
+    )
+    return (
+        join_on_hot_key(lines, broadcast_if_small(known), "account_number", how="left")
+        .join(listed, is_match, "left")
+        .withColumn("reason", reason)
+        .drop("has_account", "listed_product")
     )
-    labelled = enriched_ledger(lines, accounts, portfolios)
-    return [
-        append_to_table(labelled, output_dir, LABELLED_LINES, interval),
-        append_to_table(quarantined, output_dir, UNMATCHED_LINES, interval),
-    ]
 
 
 def start_latest_run_totals(
@@ -116,8 +128,10 @@ def start_load_waves(
             F.count("*").alias("line_count"),
             exact_total("balance").alias("total_balance"),
         )
-        spans = stack_rows([store.read(WAVES), slots.drop("window")])
-        store.replace(WAVES, _chain_spans(spans, gap_micros))
+        with cached(slots.drop("window")) as arrived:
+            periods = distinct_dates(arrived)
+            spans = stack_rows([store.read(WAVES, periods), arrived])
+            store.replace(WAVES, _chain_spans(spans, gap_micros), periods)
 
     placed = lines.where(is_placed()).select(*RUN, "balance", "loaded_at")
     return [merge_into_store(placed, store_dir, merge, interval)]

@@ -3,16 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.fields import SUMMARY_MEASURES
-from tieout.operators.filters import include_fields, live_positions, with_values
-from tieout.operators.joins import known_portfolios_only
+from tieout.operators.filters import classified_only, include_fields, live_positions, with_values
+from tieout.operators.joins import known_portfolios_only, with_accounts
 from tieout.operators.layout import stack_rows
 from tieout.operators.periods import distinct_dates
 from tieout.operators.runs import RUN, for_runs, is_placed
-from tieout.operators.totals import currency_totals, gross_totals, net_totals
-from tieout.plans.comparisons import compare_portfolios, product_field_totals
+from tieout.operators.totals import currency_totals, gross_totals, measure_totals, net_totals
+from tieout.plans.comparisons import compare_portfolios
 from tieout.plans.history import HISTORY_ROW
 from tieout.plans.holdings import HOLDING_GROUP
 from tieout.schemas import DATE, LEDGER_LINE, NUMBER, TEXT, TOTAL, schema_of
@@ -21,6 +22,8 @@ from tieout.sources.workspace import cached, run_together
 from tieout.streaming.sinks import merge_into_store
 from tieout.workflows.current_ledger import advance_runs
 
+PRODUCT_FIELD = (*RUN, "major_product", "financial_field")
+
 COMPARISON = Table("comparison", HISTORY_ROW, ("period",))
 LEDGER_SUBTOTALS = Table(
     "ledger_subtotals",
@@ -49,44 +52,55 @@ def start_portfolio_reconciliation(
 ) -> list[StreamingQuery]:
     """Keep the summary of every period from a stream of ledger lines and one of positions rows.
 
-    Both streams feed one query, so the store has one writer and one commit per batch. A batch adds
-    signed subtotals to each side, and the periods it touched are compared again from those.
+    Both streams feed one query, so the store has one writer and one commit per batch. A batch is
+    read once, into subtotals. These are added to the stored subtotals of the periods it touches,
+    which they then replace, so a batch costs the same however many came before it.
     """
 
     def merge(store: Store, batch: DataFrame) -> None:
-        booked, held = run_together(
-            store.spark,
-            lambda: _add_ledger(store, batch.where(is_placed()), accounts),
-            lambda: _add_holdings(store, with_values(batch, "position_date")),
-        )
-        periods = {*booked, *held}
+        with cached(_subtotals(batch, accounts)) as arrived:
+            runs = advance_runs(store, arrived).accepted
+            dates = distinct_dates(arrived, "position_date")
+            run_together(
+                store.spark,
+                lambda: _add_ledger(store, arrived, runs),
+                lambda: _add_holdings(store, arrived, dates),
+            )
+        periods = {*runs, *dates}
         store.replace(COMPARISON, _compare(store, periods, portfolios), periods)
 
     arrivals = stack_rows(
         [
-            lines.select(LEDGER_LINE.names),
+            lines.where(is_placed()).select(LEDGER_LINE.names),
             live_positions(lots).select(*HOLDING_GROUP, *SUMMARY_MEASURES),
         ]
     )
     return [merge_into_store(arrivals, store_dir, merge, interval)]
 
 
-def _add_ledger(store: Store, lines: DataFrame, accounts: DataFrame) -> list[date]:
-    runs = advance_runs(store, lines)
-    subtotals = product_field_totals(for_runs(lines, runs.accepted), include_fields(accounts), RUN)
-    store.replace(LEDGER_SUBTOTALS, subtotals, runs.superseded)
-    return list(runs.accepted)
+def _subtotals(batch: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Lines outside the reconciled fields keep only their run, which may supersede another."""
+    labelled = with_accounts(batch, include_fields(accounts), how="left")
+    product = F.when(F.col("financial_field").isNotNull(), F.col("major_product"))
+    return measure_totals(
+        labelled.withColumn("major_product", product),
+        ["balance", *SUMMARY_MEASURES],
+        [*PRODUCT_FIELD, *HOLDING_GROUP],
+    )
+
+
+def _add_ledger(store: Store, arrived: DataFrame, runs: dict[date, int]) -> None:
+    both = stack_rows([store.read(LEDGER_SUBTOTALS, runs), classified_only(arrived)])
+    store.replace(LEDGER_SUBTOTALS, net_totals(for_runs(both, runs), PRODUCT_FIELD), runs)
 
 
-def _add_holdings(store: Store, lots: DataFrame) -> list[date]:
-    with cached(currency_totals(lots, SUMMARY_MEASURES)) as subtotals:
-        store.append(HOLDINGS_SUBTOTALS, subtotals)
-        return distinct_dates(subtotals, "position_date")
+def _add_holdings(store: Store, arrived: DataFrame, dates: list[date]) -> None:
+    stored = store.read(HOLDINGS_SUBTOTALS, dates)
+    both = stack_rows([stored, with_values(arrived, "position_date")])
+    store.replace(HOLDINGS_SUBTOTALS, currency_totals(both, SUMMARY_MEASURES), dates)
 
 
 def _compare(store: Store, periods: set[date], portfolios: DataFrame) -> DataFrame:
-    product = [*RUN, "major_product"]
-    fields = net_totals(store.read(LEDGER_SUBTOTALS, periods), [*product, "financial_field"])
-    holdings = currency_totals(store.read(HOLDINGS_SUBTOTALS, periods), SUMMARY_MEASURES)
-    listed = known_portfolios_only(holdings, portfolios)
-    return compare_portfolios(gross_totals(fields, product), listed, portfolios, RUN)
+    products = gross_totals(store.read(LEDGER_SUBTOTALS, periods), [*RUN, "major_product"])
+    listed = known_portfolios_only(store.read(HOLDINGS_SUBTOTALS, periods), portfolios)
+    return compare_portfolios(products, listed, portfolios, RUN)

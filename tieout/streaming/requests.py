@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tieout.functions.dates import period_text
 from tieout.operators.filters import for_keys
+from tieout.operators.periods import distinct_dates
 from tieout.operators.runs import latest_runs
 from tieout.plans.requests import FAILED, OK, normalize_periods, resolve_runs, route_requests
 from tieout.schemas import DATE, INSTANT, NUMBER, RATIO, REQUESTS, TEXT, schema_of
 from tieout.sources.store import Store, Table
-from tieout.sources.workspace import materialize
-from tieout.streaming.sinks import append_to_table, merge_into_store
+from tieout.sources.workspace import cached, materialize
+from tieout.streaming.sinks import merge_into_store
 
 CHECK_COLUMNS = schema_of(drill_level=TEXT, period=DATE, run_id=NUMBER, status=TEXT, reason=TEXT)
 ACCEPTED_REQUESTS = Table("accepted", schema_of(REQUESTS, CHECK_COLUMNS), ("drill_level",))
@@ -26,7 +27,9 @@ HOURLY_RATES = Table(
         failed_count=NUMBER,
         repaired_count=NUMBER,
         failure_rate=RATIO,
+        day=DATE,
     ),
+    ("day",),
 )
 
 
@@ -39,13 +42,18 @@ def start_request_checks(
 ) -> list[StreamingQuery]:
     """Check and route each request, appending it to the accepted table or to the quarantine.
 
-    The ledger's latest runs are looked up once, at the start, rather than for every batch.
+    A batch is checked once and both tables are committed together, so whenever the stream stops and
+    whatever changes meanwhile, a request lands in exactly one. The ledger's latest runs are looked
+    up at the start, rather than for every batch.
     """
+
+    def merge(store: Store, batch: DataFrame) -> None:
+        with cached(batch):
+            store.append(ACCEPTED_REQUESTS, for_keys(batch, status=OK))
+            store.append(FAILED_REQUESTS, for_keys(batch, status=FAILED))
+
     checked = route_requests(resolve_runs(requests, materialize(latest_runs(ledger)), today))
-    return [
-        append_to_table(for_keys(checked, status=status), output_dir, table, interval)
-        for status, table in ((OK, ACCEPTED_REQUESTS), (FAILED, FAILED_REQUESTS))
-    ]
+    return [merge_into_store(checked, output_dir, merge, interval)]
 
 
 def start_failure_rates(
@@ -53,7 +61,8 @@ def start_failure_rates(
 ) -> list[StreamingQuery]:
     """Keep, per UTC hour, how many requests had a bad date and how many a repaired one.
 
-    The state is three counters per hour, however many requests there are.
+    The state is three counters per hour, however many requests there are, and a batch rewrites
+    only the UTC days that it touches.
     """
     hours = (
         normalize_periods(requests, today=today)
@@ -66,12 +75,16 @@ def start_failure_rates(
         .withColumns(
             {
                 "hour_start": F.col("window.start"),
+                "day": F.date_from_unix_date(F.floor(F.unix_seconds("window.start") / 86_400)),
                 "failure_rate": F.col("failed_count") / F.col("request_count"),
             }
         )
     )
 
-    def replace_all(store: Store, all_hours: DataFrame) -> None:
-        store.replace(HOURLY_RATES, all_hours)
+    def replace_hours(store: Store, batch: DataFrame) -> None:
+        with cached(batch.drop("window")) as updated:
+            days = distinct_dates(updated, "day")
+            others = store.read(HOURLY_RATES, days).join(updated, "hour_start", "left_anti")
+            store.replace(HOURLY_RATES, others.unionByName(updated), days)
 
-    return [merge_into_store(hours, store_dir, replace_all, interval, output_mode="complete")]
+    return [merge_into_store(hours, store_dir, replace_hours, interval, output_mode="update")]

@@ -1,4 +1,4 @@
-"""The two ways in which a stream stores results exactly once: appending and merging.
+"""How a stream stores each batch's results exactly once, in all of its tables together.
 
 With an ``interval`` such as ``"1 minute"`` a stream keeps running. Without one it works off what
 has arrived and stops, which suits a scheduler.
@@ -6,30 +6,15 @@ has arrived and stops, which suits a scheduler.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from tieout.sources.store import Store, Table
+from tieout.sources.store import Store
 
 # How long to wait on one query before looking whether another has failed.
 POLL_SECONDS = 1
 
 
-def append_to_table(
-    stream: DataFrame, output_dir: str, table: Table, interval: str | None = None
-) -> StreamingQuery:
-    """Append the stream to a Parquet folder, whose log hides the files of unfinished batches."""
-    writer = stream.select(table.schema.names).writeStream.format("parquet")
-    writer = writer.partitionBy(*table.partition_by).option("path", f"{output_dir}/{table.name}")
-    return _start(writer, f"{output_dir}/_progress/{table.name}", interval)
-
-
-def read_appended(spark: SparkSession, output_dir: str, table: Table) -> DataFrame:
-    """The rows that :func:`append_to_table` has committed."""
-    rows = spark.read.schema(table.schema).parquet(f"{output_dir}/{table.name}")
-    return rows.select(table.schema.names)
-
-
 def merge_into_store(
     stream: DataFrame,
     store_dir: str,
@@ -55,7 +40,8 @@ def merge_into_store(
             raise RuntimeError(f"{store_dir} is at batch {last_merged}, its stream at {batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(merge_once)
-    return _start(writer, f"{store_dir}/_progress", interval)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{store_dir}/_progress").trigger(**trigger).start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -67,8 +53,3 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
-
-
-def _start(writer: DataStreamWriter, progress_dir: str, interval: str | None) -> StreamingQuery:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
