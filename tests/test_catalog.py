@@ -1,14 +1,23 @@
 """Published views and functions give the reports' rows, from the sources as they are when read."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
-from tests.small_tables import LOADED, PERIOD, SMALL_TABLES
-from tests.support import bag, deliver
+from tests.awkward_tables import DATE_TEXTS
+from tests.small_tables import LOADED, MONTH_END, PERIOD, SMALL_TABLES, TODAY
+from tests.support import bag, deliver, frame, stopped_before_commit
 from tieout import Books, Source
-from tieout.catalog.publish import publish_functions, publish_views, snapshot_portfolios
-from tieout.plans import reports
+from tieout.catalog.publish import (
+    publish_calls,
+    publish_functions,
+    publish_views,
+    snapshot_portfolios,
+)
+from tieout.jobs import publishing
+from tieout.plans import reports, requests
+from tieout.workflows.stored_books import store_books
 
 CLOSE = date(2024, 2, 29)
 NO_RUN = date(2024, 4, 15)
@@ -74,6 +83,72 @@ def test_permanent_reports_follow_the_sources_and_the_clock(spark, tmp_path):
     assert call(other_session, "account_lookup", "1000", today).first().value == 42
 
 
+def test_calls_from_sql_give_their_outcome_and_then_their_answer(spark, small_books):
+    def drill(*arguments):
+        rows = call(spark, "call_drill_down", *arguments).collect()
+        (outcome,) = [row[1:6] for row in rows if row.row_type == "call"]
+        answers = [row for row in rows if row.row_type == "answer"]
+        return *outcome, sorted(row.value or row.ledger_total for row in answers)
+
+    publish_calls(small_books, TODAY)
+    own, day, field, accepted = "Portfolio123", "2023-10-01", "Book Value", (PERIOD, 2, "OK", None)
+    bad_format = "Invalid date format, expected YYYY-MM-DD"
+    too_late = "Date 2025-10-01 is later than allowed maximum (MAX_DATE)"
+    assert drill(own, day, field) == ("account", *accepted, [-200, Decimal("1000.005")])
+    assert drill(own, "01-10-2023", field) == ("account", None, None, "FAILED", bad_format, [])
+    assert drill(own, "2025-10-01", field) == ("account", None, None, "FAILED", too_late, [])
+    assert drill(None, day, field) == ("portfolio", *accepted, [500, 500, *[Decimal("872.01")] * 2])
+    assert drill(own, day, None) == ("field", *accepted, [-30, -12, 0, 7, 30, Decimal("800.01")])
+    assert drill("' OR ''='", day, field) == ("account", *accepted, [])
+
+    balance = call(spark, "call_portfolio_balance", own, "2023-10-28")
+    assert bag(balance, ["period", "total_balance"]) == {(MONTH_END, None): 1, (MONTH_END, 1100): 1}
+    assert bag(call(spark, "call_portfolio_totals", "2023-10-28"), ["status"]) == {("OK",): 1}
+    lookup = call(spark, "call_account_lookup", "1000", "2023-02-30")
+    assert bag(lookup, ["reason"]) == {("Invalid date",): 1}
+
+
+def test_sql_checks_date_text_exactly_as_the_request_jobs_do(spark, awkward_books):
+    publish_calls(awkward_books, TODAY)
+    # Spark cannot push a day that the calendar reform of 1582 skipped into a Parquet scan.
+    typed = set(DATE_TEXTS) - {"1582-10-10"}
+    texts = spark.createDataFrame([(text,) for text in typed], "date_text string")
+    for name, checked in {
+        "check_date": requests.validate_dates(texts),
+        "check_period": requests.resolve_runs(texts, awkward_books.ledger, TODAY),
+    }.items():
+        for expected in checked.toArrow().to_pylist():
+            answer = call(spark, name, expected.pop("date_text"))
+            assert answer.toArrow().to_pylist() == [expected]
+
+
+def test_reports_over_stored_books_show_each_commit_and_nothing_else(spark, small_books, tmp_path):
+    def store(*amounts):
+        lines = [(PERIOD, 1, "1000", "MP1", amount, LOADED) for amount in amounts]
+        store_books(small_books.replace(ledger=frame(spark, "ledger", lines)), str(tmp_path))
+
+    def shown():
+        return sorted(row.value for row in spark.table("latest_account_balances").collect())
+
+    store()
+    publish_views(small_books.replace(ledger=Source(str(tmp_path), format="store")))
+    assert shown() == []
+    store(1, 2)
+    with stopped_before_commit():
+        store(3)
+    assert shown() == [1, 2]
+    store(4)
+    assert shown() == [4]
+
+
+def test_publishing_in_a_schema_leaves_the_session_where_it_was(spark, small_dir):
+    session = spark.newSession()
+    session.sql("CREATE SCHEMA `2024`")
+    controls = publishing.publish_functions(session, small_dir, "2024", PERIOD, "Portfolio123")
+    assert bag(controls, ["report_name", "row_count"])["field_reconciliation", 6] == 1
+    assert session.catalog.currentDatabase() == "default"
+
+
 def test_a_source_that_sql_cannot_name_is_refused(small_books):
     export = Source("/exports/ledger", format="csv", options={"header": "true"})
     with pytest.raises(ValueError, match="ledger"):

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.small_tables import PERIOD
-from tests.support import assert_matches_sql, settings
-from tieout import Books, drill_down
+from tests.support import assert_matches_sql, frame, settings
+from tieout import Books, Source, drill_down
+from tieout.catalog.publish import FUNCTIONS, publish_calls, publish_functions
 from tieout.diagnosis import explanations
 from tieout.jobs.registry import JOBS
 from tieout.plans import answers, history, reports
+from tieout.streaming.ledger import match_lines
 from tieout.workflows.stored_books import store_books
 
 CLOSE = date(2024, 2, 29)
@@ -79,10 +81,10 @@ def test_published_reports_use_only_equality_joins(spark, sample_dir, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(JOBS[name](spark, sample_dir)))
 
 
-def test_a_call_pushes_period_run_and_products_into_the_scan(small_books):
+def test_a_call_pushes_period_and_run_into_the_scan(small_books):
     plan = plan_of(drill_down(small_books, "Portfolio123", "2023-10-01"))
     (ledger,), (positions,) = scans(plan, "ledger"), scans(plan, "positions")
-    for pushed in ("period,2023-10-01", "run_id,2", "major_product,MP1"):
+    for pushed in ("period,2023-10-01", "run_id,2"):
         assert f"EqualTo({pushed})" in ledger
     for pushed in ("position_date,2023-10-01", "portfolio_number,Portfolio123"):
         assert f"EqualTo({pushed})" in positions
@@ -98,6 +100,51 @@ def test_stored_books_skip_other_periods_and_superseded_runs(small_books, tmp_pa
     assert "dynamicpruningexpression(run_id" in all_periods
 
 
+def shuffles_raw_lines(plan):
+    """Whether some ledger scan feeds a shuffle with no join or total between them."""
+    lines = plan.splitlines()
+    for at in (at for at, line in enumerate(lines) if line in scans(plan, "ledger")):
+        depth = len(lines[at]) - len(lines[at].lstrip(" :+-"))
+        for line in reversed(lines[:at]):
+            if (own_depth := len(line) - len(line.lstrip(" :+-"))) < depth:
+                depth = own_depth
+                if "Exchange" in line:
+                    return True
+                if re.search(r"Aggregate|BroadcastHashJoin \[[^]]*major_product", line):
+                    break
+    return False
+
+
+@pytest.mark.parametrize("field", [None, "Book Value"])
+def test_a_portfolio_with_hundreds_of_products_shuffles_no_raw_lines(spark, small_books, field):
+    listings = frame(spark, "portfolios", [("Wide", f"MP{n}", None) for n in range(250)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        answer = drill_down(small_books.replace(portfolios=listings), "Wide", "2023-10-01", field)
+        assert not shuffles_raw_lines(plan_of(answer))
+        assert shuffles_raw_lines(plan_of(small_books.ledger.join(listings, "major_product")))
+
+
+def test_published_functions_scan_and_shuffle_little(spark, small_books):
+    publish_functions(small_books)
+    arguments = dict(report_date=PERIOD, portfolio="Portfolio123", field="Cash", account="1000")
+    for name, parameters in FUNCTIONS.items():
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            plan = plan_of(spark.sql(f"SELECT * FROM {name}(:{', :'.join(parameters)})", arguments))
+        assert len(scans(plan, "ledger")) in (1, 2) and len(scans(plan, "positions")) <= 1
+        assert all("EqualTo(period,2023-10-01)" in scan for scan in scans(plan, "ledger"))
+        assert "portfolio" not in parameters or not shuffles_raw_lines(plan)
+
+
+def test_a_call_from_sql_reads_only_its_period_of_the_stored_books(spark, small_books, tmp_path):
+    store_books(small_books, str(tmp_path))
+    stored = Source(str(tmp_path), format="store")
+    publish_calls(small_books.replace(ledger=stored, positions=stored))
+    plan = plan_of(spark.sql("SELECT * FROM call_drill_down('Portfolio123', '2023-10-28', NULL)"))
+    assert len(scans(plan, "positions")) == 1
+    for scan in scans(plan, "ledger") + scans(plan, "positions"):
+        assert re.search(r"PartitionFilters: .*= 2023-10-31.*PushedFilters", scan)
+
+
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr("tieout.operators.scaling.BROADCAST_LIMIT_BYTES", 0)
@@ -129,8 +176,12 @@ def hot_books(spark, sample_dir):
             lambda books: answers.answer_account_lookups(books, books.table("account_requests")),
             "account_number",
         ),
+        (
+            lambda books: match_lines(books.ledger, books.accounts, books.portfolios),
+            "major_product",
+        ),
     ],
-    ids=["current_client_balances", "break_ledger_lines", "answer_account_lookups"],
+    ids=["current_client_balances", "break_ledger_lines", "answer_account_lookups", "stream_batch"],
 )
 def test_joins_of_single_lines_split_a_hot_key(as_if_huge, hot_books, report, hot_key):
     rows = report(hot_books)

@@ -5,18 +5,17 @@ list of files it first saw, whereas text is resolved anew by each query, so a pu
 shows the books as they are when it is read.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
-from importlib.resources import files
-from string import Template
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tieout.fields import EXCLUDED_FIELDS, FIELD_MEASURES, RECONCILED_FIELDS
-from tieout.schemas import INPUT_SCHEMAS, PORTFOLIOS
+from tieout.catalog.definitions import definition
+from tieout.schemas import PORTFOLIOS
 from tieout.sources.books import Books
-from tieout.sources.readers import Source, quote_name
+from tieout.sources.readers import quote_name
 from tieout.sources.workspace import materialize, run_together
 
 VIEWS = ("latest_account_balances", "current_client_balances", "current_portfolio_reconciliation")
@@ -31,12 +30,22 @@ FUNCTIONS = {
     "portfolio_totals": {"report_date": "DATE"},
 }
 
+# The functions that take a date as typed: how each reads it, and its text parameters.
+CALLS = {
+    "check_date": ("exact_date", ["date_text"]),
+    "check_period": ("repaired_date", ["date_text"]),
+    "check_call": ("repaired_date", ["portfolio", "date_text", "field"]),
+    "call_drill_down": ("repaired_date", ["portfolio", "date_text", "field"]),
+    "call_portfolio_balance": ("repaired_date", ["portfolio", "date_text"]),
+    "call_account_lookup": ("exact_date", ["account", "date_text"]),
+    "call_portfolio_totals": ("exact_date", ["date_text"]),
+}
+
 
 def publish_views(books: Books, today: date | None = None, schema: str | None = None) -> None:
     """Create or replace the three standing reports. Unless given, today is the day of reading."""
-    day = f"DATE '{today.isoformat()}'" if today else "current_date()"
     statements = [
-        f"{_create('VIEW', name, schema)} AS {_definition(name, books, {'today': day})}"
+        f"{_create('VIEW', name, schema)} AS {definition(name, books, _today(today))}"
         for name in VIEWS
     ]
     _execute(books, statements)
@@ -47,14 +56,42 @@ def publish_functions(books: Books, schema: str | None = None) -> None:
 
     Spark takes no schema in a table function's name, so call permanent ones after ``USE schema``.
     """
+    settings = {"report_date": "report_date"}
     statements = [
-        f"{_create('FUNCTION', name, schema)}({', '.join(map(' '.join, parameters.items()))})"
-        f" RETURNS TABLE RETURN {_definition(name, books, {})}"
+        _create_function(name, parameters, schema, definition(name, books, settings))
         for name, parameters in FUNCTIONS.items()
     ]
     _execute(books, statements)
 
 
+def publish_calls(books: Books, today: date | None = None, schema: str | None = None) -> None:
+    """Create or replace the table functions that take date text and never raise an error.
+
+    A ``check_`` function gives one row with the ``status`` and ``reason``. A ``call_`` function
+    gives that row, with ``row_type`` 'call', and then the report's rows, with ``row_type``
+    'answer', so that a failure cannot be mistaken for an empty answer. Unless given, today is the
+    day of the call.
+    """
+    statements = []
+    for name, (reading, parameters) in CALLS.items():
+        settings = _today(today)
+        settings["report_date"] = f"({definition(reading, books, settings)})"
+        types = dict.fromkeys(parameters, "STRING")
+        statements.append(_create_function(name, types, schema, definition(name, books, settings)))
+    _execute(books, statements)
+
+
+@contextmanager
+def using_schema(spark: SparkSession, schema: str | None) -> Iterator[None]:
+    """Resolve names in the schema, if one is given, for the length of a block."""
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(quote_name(schema) if schema else before)
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
 def snapshot_portfolios(portfolios: DataFrame, name: str) -> DataFrame:
     """Keep a copy of the portfolio map under ``name`` for the session; the first call wins.
 
@@ -67,38 +104,19 @@ def snapshot_portfolios(portfolios: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def _today(today: date | None) -> dict[str, str]:
+    return {"today": f"DATE '{today.isoformat()}'" if today else "current_date()"}
+
+
 def _create(kind: str, name: str, schema: str | None) -> str:
-    target = f"{kind} {schema}.{name}" if schema else f"TEMPORARY {kind} {name}"
+    target = f"{kind} {quote_name(schema)}.{name}" if schema else f"TEMPORARY {kind} {name}"
     return f"CREATE OR REPLACE {target}"
 
 
-def _execute(books: Books, statements: list[str]) -> None:
-    run_together(books.spark, *[partial(books.spark.sql, statement) for statement in statements])
+def _create_function(name: str, types: Mapping[str, str], schema: str | None, query: str) -> str:
+    parameters = ", ".join(map(" ".join, types.items()))
+    return f"{_create('FUNCTION', name, schema)}({parameters}) RETURNS TABLE RETURN {query}"
 
 
-def _definition(name: str, books: Books, settings: Mapping[str, str]) -> str:
-    """The text of ``sql/<name>.sql``. A ``$word`` is a setting, an input table or another file."""
-    known = {
-        "reconciled_fields": ", ".join(f"'{field}'" for field in RECONCILED_FIELDS),
-        "excluded_fields": ", ".join(f"'{field}'" for field in EXCLUDED_FIELDS),
-        "measure_by_label": ", ".join(
-            f"'{field.lower()}', {measure}" for field, measure in FIELD_MEASURES.items()
-        ),
-        **settings,
-    }
-    template = Template((files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8"))
-    for word in set(template.get_identifiers()) - known.keys():
-        if word in INPUT_SCHEMAS:
-            known[word] = f"({_select(word, books.source(word))})"
-        else:
-            known[word] = f"({_definition(word, books, settings)})"
-    return template.substitute(known)
-
-
-def _select(table: str, source: Source) -> str:
-    if source.options or source.format == "store":
-        raise ValueError(f"SQL cannot name the source of {table}; put it in the catalog first")
-    relation = source.location
-    if source.is_path:
-        relation = f"{source.format}.{quote_name(source.location)}"
-    return f"SELECT {', '.join(source.select_list(table))} FROM {relation}"
+def _execute(books: Books, statements: list[str]) -> None:
+    run_together(books.spark, *[partial(books.spark.sql, statement) for statement in statements])

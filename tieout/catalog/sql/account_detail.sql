@@ -1,6 +1,6 @@
 -- The latest-run ledger lines behind one portfolio's total for one field.
-SELECT account_number, account_description, balance AS value
-FROM $latest_lines
-JOIN $portfolios USING (major_product)
+SELECT /*+ BROADCAST(latest) */ account_number, account_description, balance AS value
+FROM $own_lines
+JOIN $latest_runs AS latest USING (period, run_id)
 JOIN $accounts USING (account_number)
-WHERE period = report_date AND portfolio_number = portfolio AND financial_field = field
+WHERE period = $report_date AND financial_field = field

@@ -2,4 +2,4 @@
 SELECT account_number, account_description, balance AS value
 FROM $ledger
 JOIN $accounts USING (account_number)
-WHERE period = report_date AND account_number = account
+WHERE period = $report_date AND account_number = account

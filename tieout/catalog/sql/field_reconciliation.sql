@@ -1,38 +1,39 @@
 -- Ledger against holdings per financial field for one portfolio; no rows without a run.
-WITH listings AS (
-    SELECT major_product FROM $portfolios WHERE portfolio_number = portfolio
-),
-ledger_side AS (
-    SELECT financial_field, sum(balance) AS booked
-    FROM $latest_lines
-    JOIN listings USING (major_product)
-    JOIN $accounts USING (account_number)
-    WHERE period = report_date AND financial_field NOT IN ($excluded_fields)
-    GROUP BY ALL
-),
-measures AS (
+-- Both sides are stacked before they meet the latest run, so that it is looked up only once.
+WITH measures AS (
     SELECT
         sum(book_value) AS book_value,
         sum(accrued_income) AS accrued_income,
         sum(unrealized_gain_loss) AS unrealized_gain_loss
     FROM $positions
-    WHERE position_date = report_date
-        AND portfolio_number = portfolio
-        AND most_recent_ind = 'Y'
-        AND EXISTS (SELECT 1 FROM listings)
+    LEFT SEMI JOIN $portfolios USING (portfolio_number)
+    WHERE position_date = $report_date AND portfolio_number = portfolio AND most_recent_ind = 'Y'
 ),
-numbered_lines AS (
-    SELECT run_id FROM $ledger WHERE period = report_date AND run_id IS NOT NULL
+both_sides (period, own_run_id, financial_field, booked, label, held) AS (
+    SELECT period, run_id, financial_field, sum(balance), lower(financial_field), NULL
+    FROM $own_lines
+    JOIN $accounts USING (account_number)
+    WHERE financial_field NOT IN ($excluded_fields)
+    GROUP BY period, run_id, financial_field
+    UNION ALL
+    SELECT $report_date, NULL, NULL, NULL, label, held
+    FROM (SELECT explode(map($measure_by_label)) AS (label, held) FROM measures)
 ),
-holdings_side AS (
-    SELECT explode(map($measure_by_label)) AS (label, held)
-    FROM measures
-    WHERE EXISTS (SELECT 1 FROM numbered_lines)
+compared AS (
+    SELECT /*+ BROADCAST(latest) */
+        financial_field,
+        label,
+        coalesce(booked, 0) AS booked,
+        coalesce(max(held) OVER (PARTITION BY label), 0) AS held,
+        count(financial_field) OVER (PARTITION BY label) AS spellings
+    FROM both_sides
+    JOIN $latest_runs AS latest USING (period)
+    WHERE latest.period = $report_date AND (financial_field IS NULL OR own_run_id = run_id)
 )
 SELECT
     coalesce(financial_field, label) AS financial_field,
-    coalesce(booked, 0)::DECIMAL(38, 2) AS ledger_total,
-    coalesce(held, 0)::DECIMAL(38, 2) AS position_total,
-    (abs(coalesce(booked, 0)) - abs(coalesce(held, 0)))::DECIMAL(38, 2) AS difference
-FROM ledger_side
-FULL JOIN holdings_side ON lower(financial_field) = label
+    booked::DECIMAL(38, 2) AS ledger_total,
+    held::DECIMAL(38, 2) AS position_total,
+    (abs(booked) - abs(held))::DECIMAL(38, 2) AS difference
+FROM compared
+WHERE financial_field IS NOT NULL OR spellings = 0

@@ -1,10 +1,4 @@
 -- The lines of every period's latest run. A filter on period reaches both scans.
--- There is at most one latest run per calendar day, which makes the broadcast safe.
 SELECT /*+ BROADCAST(latest) */ period, run_id, account_number, major_product, balance
 FROM $ledger
-JOIN (
-    SELECT period, max(run_id) AS run_id
-    FROM $ledger
-    GROUP BY period
-    HAVING count(run_id) > 0
-) AS latest USING (period, run_id)
+JOIN $latest_runs AS latest USING (period, run_id)

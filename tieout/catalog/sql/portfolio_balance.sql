@@ -1,6 +1,7 @@
 -- One portfolio's signed balance in the period's latest run.
-SELECT portfolio_number, portfolio_description, sum(balance)::DECIMAL(38, 4) AS total_balance
-FROM $latest_lines
-JOIN $portfolios USING (major_product)
-WHERE period = report_date AND portfolio_number = portfolio
+SELECT /*+ BROADCAST(latest) */
+    portfolio_number, portfolio_description, sum(balance)::DECIMAL(38, 4) AS total_balance
+FROM $own_lines
+JOIN $latest_runs AS latest USING (period, run_id)
+WHERE period = $report_date
 GROUP BY ALL

@@ -3,7 +3,7 @@ SELECT portfolio_number, portfolio_description, sum(net)::DECIMAL(38, 4) AS tota
 FROM (
     SELECT major_product, sum(balance) AS net
     FROM $ledger
-    WHERE period = report_date
+    WHERE period = $report_date
     GROUP BY period, major_product
 )
 JOIN $portfolios USING (major_product)

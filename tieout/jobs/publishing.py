@@ -1,15 +1,33 @@
 """Publishing: deploy the reports for SQL users and prove each with a control total."""
 
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.catalog import publish
-from tieout.jobs.defaults import ACCOUNT, PERIOD, PORTFOLIO, YEAR_END
+from tieout.jobs.defaults import (
+    ACCOUNT,
+    FIELD,
+    FIRST_CUTOFF,
+    PERIOD,
+    PERIOD_TEXT,
+    PORTFOLIO,
+    TODAY,
+    YEAR_END,
+)
+from tieout.operators.filters import loaded_before
 from tieout.operators.layout import stack_rows
 from tieout.operators.totals import control_totals
 from tieout.sources.books import Books
+from tieout.sources.readers import Source
+from tieout.sources.workspace import materialize, new_folder, run_together
+from tieout.workflows.stored_books import store_books
+
+_VIEW_READS = {name: name for name in publish.VIEWS}
+_FUNCTION_READS = {name: f"{name}(:{', :'.join(own)})" for name, own in publish.FUNCTIONS.items()}
 
 
 def publish_views(
@@ -17,8 +35,7 @@ def publish_views(
 ) -> DataFrame:
     """Publish the three standing reports as views and read each back by name."""
     publish.publish_views(Books.open(spark, data), today, schema)
-    prefix = f"{schema}." if schema else ""
-    return _controls("view_name", {name: spark.table(prefix + name) for name in publish.VIEWS})
+    return _controls(spark, schema, _VIEW_READS, {}).withColumnRenamed("report_name", "view_name")
 
 
 def publish_functions(
@@ -32,21 +49,61 @@ def publish_functions(
 ) -> DataFrame:
     """Publish the six parameterised reports as SQL table functions and call each once."""
     publish.publish_functions(Books.open(spark, data), schema)
-    if schema:
-        spark.catalog.setCurrentDatabase(schema)
     arguments = {"report_date": period, "portfolio": portfolio, "field": field, "account": account}
-    answers = {
-        name: spark.sql(f"SELECT * FROM {name}(:{', :'.join(parameters)})", arguments)
-        for name, parameters in publish.FUNCTIONS.items()
-    }
-    return _controls("report_name", answers)
+    return _controls(spark, schema, _FUNCTION_READS, arguments)
 
 
-def _controls(label: str, reports: dict[str, DataFrame]) -> DataFrame:
-    def amount_of(rows: DataFrame) -> str:
-        return "value" if "value" in rows.columns else rows.columns[-1]
+def sql_report_calls(
+    spark: SparkSession,
+    data: str,
+    schema: str | None = None,
+    portfolio: str | None = None,
+    date_text: str = PERIOD_TEXT,
+    field: str | None = None,
+    today: date | None = TODAY,
+) -> DataFrame:
+    """Publish the SQL functions that take date text, and make one drill-down call through them."""
+    publish.publish_calls(Books.open(spark, data), today, schema)
+    with publish.using_schema(spark, schema):
+        return spark.sql("SELECT * FROM call_drill_down(?, ?, ?)", [portfolio, date_text, field])
+
+
+def publish_stored_books(
+    spark: SparkSession,
+    data: str,
+    store_dir: str | None = None,
+    schema: str | None = None,
+    cutoffs: Sequence[datetime] = (FIRST_CUTOFF,),
+    today: date | None = PERIOD,
+    period: date = PERIOD,
+    portfolio: str = PORTFOLIO,
+    field: str = FIELD,
+    account: str = ACCOUNT,
+) -> DataFrame:
+    """Publish all reports once over the stored books, and read them after each stage of loading."""
+    books, facts = Books.open(spark, data), ("ledger", "positions")
+    store_dir = store_dir or new_folder(spark, "books")
+    stored = books.replace(**dict.fromkeys(facts, Source(store_dir, format="store")))
+    arguments = {"report_date": period, "portfolio": portfolio, "field": field, "account": account}
+    stages = []
+    for stage, cutoff in enumerate((*sorted(cutoffs), None), start=1):
+        loaded = {name: loaded_before(books.table(name), cutoff) for name in facts}
+        store_books(books.replace(**loaded), store_dir)
+        if stage == 1:
+            publish.publish_views(stored, today, schema)
+            publish.publish_functions(stored, schema)
+        controls = _controls(spark, schema, _VIEW_READS | _FUNCTION_READS, arguments)
+        stages.append(materialize(controls.select(F.lit(stage).alias("stage"), "*")))
+    return stack_rows(stages)
+
+
+def _controls(
+    spark: SparkSession, schema: str | None, reads: Mapping[str, str], arguments: dict
+) -> DataFrame:
+    def control(name: str) -> DataFrame:
+        rows = spark.sql(f"SELECT * FROM {reads[name]}", arguments)
+        amount = "value" if "value" in rows.columns else rows.columns[-1]
+        return control_totals(rows, amount).select(F.lit(name).alias("report_name"), "*")
 
-    return stack_rows(
-        control_totals(rows, amount_of(rows)).select(F.lit(name).alias(label), "*")
-        for name, rows in reports.items()
-    )
+    with publish.using_schema(spark, schema):
+        return stack_rows(run_together(spark, *[partial(control, name) for name in reads]))
