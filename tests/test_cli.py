@@ -32,4 +32,35 @@ def test_options_take_the_types_of_the_jobs_parameters():
     assert parse(["resolve_runs", "data", "--today", "2024-01-02"]).today == date(2024, 1, 2)
     merge = parse(["merge_ledger_runs", "data", "--cutoffs", "2024-01-02"])
     assert merge.cutoffs == [datetime(2024, 1, 2)]
-    assert parse(["portfolio_reconciliation", "data", "--require-run"]).require_run
+
+
+@pytest.mark.parametrize(
+    "call",
+    [
+        ["portfolio_reconciliation"],
+        ["field_reconciliation", "--portfolio", "Portfolio123"],
+        ["portfolio_balance", "--portfolio", "Portfolio123"],
+        ["account_detail", "--portfolio", "Portfolio123", "--field", "Cash"],
+    ],
+)
+def test_a_period_without_a_run_is_a_failure_unless_asked_otherwise(small_dir, capsys, call):
+    command = [*call, small_dir, "--date-text", "2023-10-27"]
+    cli.main(command)
+    assert "No runid found for period 2023-10-27" in capsys.readouterr().out
+    cli.main([*command, "--no-require-run"])
+    assert "FAILED" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("job", "missing"),
+    [
+        ("drill_down", "--date-text"),
+        ("account_detail", "--portfolio, --date-text, --field"),
+        ("account_lookup", "--account, --date-text"),
+        ("reconciliation_as_of", "--moment"),
+    ],
+)
+def test_no_example_stands_in_for_a_forgotten_argument(capsys, job, missing):
+    with pytest.raises(SystemExit):
+        cli.main([job, "data"])
+    assert capsys.readouterr().err.endswith(f"required: {missing}\n")

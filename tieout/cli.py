@@ -1,9 +1,9 @@
-"""Run a reconciliation job and show or save its result."""
+"""Run a job and show or save its result."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import Any, get_args, get_origin
 
@@ -12,18 +12,21 @@ from tieout.session import build_session
 
 PARSERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+# What a call asks about. A job's example value never stands in for one that was forgotten.
+SUBJECTS = ("portfolio", "account", "field", "date_text", "period", "moment")
+
 # Spark's CSV writer trims text unless told not to, which would change padded keys.
 WRITE_OPTIONS = {
     "csv": {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the command line names."""
-    args = build_parser().parse_args(argv)
+    args = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tieout").setLevel(logging.INFO)
-    job = JOBS[args.job]
+    job = jobs[args.job]
     options = {option.name: getattr(args, option.name) for option in _options_of(job)}
     result = job(build_session(args.master), args.data, **options)
     if args.save:
@@ -32,11 +35,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="tieout", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("data", help="folder of <table>.parquet, or JSON file of sources")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -54,12 +57,15 @@ def _options_of(job: Job) -> list[inspect.Parameter]:
 
 
 def _reading(option: inspect.Parameter) -> dict[str, Any]:
-    if option.annotation is bool:
-        return {"action": "store_true"}
+    if option.name == "require_run":
+        meaning = "answer a period without a run with a failure row (default), or with no rows"
+        return {"action": argparse.BooleanOptionalAction, "default": True, "help": meaning}
     value_type = next(iter(get_args(option.annotation)), option.annotation)
     parse = PARSERS[value_type]
     if option.name == "today":
         return {"type": parse, "help": "default: the clock"}
+    if option.name in SUBJECTS and option.default is not None:
+        return {"type": parse, "required": True}
     if get_origin(option.annotation) is Sequence:
         return {"type": parse, "nargs": "*", "default": (), "help": "default: none"}
     return {"type": parse, "default": option.default, "help": "default: %(default)s"}

@@ -1,7 +1,7 @@
 """The arguments that a job uses when it is given none: the worked example of one close.
 
-They are fixed so that a job without arguments always gives the same answer. On the command line
-and everywhere below the jobs, ``today`` comes from the clock unless it is given.
+They are fixed so that a job without arguments always gives the same answer. The command line
+and everything below the jobs use none of them: there, ``today`` comes from the clock.
 """
 
 from datetime import UTC, date, datetime
