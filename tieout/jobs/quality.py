@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.models import account_fields
-from tieout.plans import quality
+from tieout.plans import missing_links, quality
 from tieout.sources.books import LEDGER_SIDE, Books
 
 
@@ -49,3 +49,8 @@ def suggest_account_fields(spark: SparkSession, data: str) -> DataFrame:
     """Suggest a financial field for every account from its description."""
     books = Books.open(spark, data)
     return account_fields.suggest_account_fields(books.accounts, books.ledger)
+
+
+def suggest_portfolio_links(spark: SparkSession, data: str) -> DataFrame:
+    """Propose missing rows of the map: unlisted products and portfolios whose totals agree."""
+    return missing_links.suggest_portfolio_links(Books.open(spark, data).preload())
