@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm.expressions import indices, let
-from tieout.llm.url_model import UrlModel, fit_url_model
+from tieout.llm.url_model import UrlModel, address_key, fit_url_model
 from tieout.operators.scaling import broadcast_if_small, join_on_hot_key
 from tieout.sources.workspace import materialize
 
@@ -51,21 +51,21 @@ def filter_urls(
     """
     url = F.col("url")
     located = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
-    located = located.withColumn("address", F.concat("host", "path"))
+    located = located.withColumn("address", F.concat("host", "path")).select("*", address_key())
     addresses = materialize(located.drop("page_id").distinct())
     ruled = materialize(_longest_rules(addresses, rules))
     model = model or fit_url_model(ruled.withColumn("accepted", F.col("verdict") == ALLOW))
 
-    judged = model.score(addresses).join(ruled, "address", "left")
+    judged = model.score(addresses).join(ruled.drop("address"), "address_key", "left")
     modelled = F.when(F.col("accept_probability") >= threshold, ALLOW).otherwise(BLOCK)
     verdict = F.coalesce("verdict", modelled).alias("verdict")
-    return join_on_hot_key(located, judged, "address").select(
+    return join_on_hot_key(located, judged, "address_key").select(
         "page_id", "host", "path", "rule", verdict, "log_ratio", "accept_probability"
     )
 
 
 def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """``(address, rule, verdict)`` for the addresses that some rule fits."""
+    """The addresses that some rule fits, each with that ``rule`` and its ``verdict``."""
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
         F.translate("host", string.ascii_uppercase, string.ascii_lowercase).alias("domain"),
         F.coalesce("path", F.lit("")).alias("prefix"),
@@ -83,7 +83,7 @@ def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         addresses.withColumn("domain", F.explode(let(F.split("host", r"\."), domains)))
         .join(broadcast_if_small(rules), "domain")
         .where(F.col("path").startswith(F.col("prefix")))
-        .groupBy("address")
+        .groupBy("address", "address_key")
         .agg(F.max(precedence).alias("best"))
-        .select("address", "best.rule", "best.verdict")
+        .select("address", "address_key", "best.rule", "best.verdict")
     )

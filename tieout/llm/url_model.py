@@ -45,14 +45,14 @@ class UrlModel:
     intercept: float = 0.0
 
     def score(self, addresses: DataFrame) -> DataFrame:
-        """``(address, log_ratio, accept_probability)`` for each distinct non-null ``address``."""
-        distinct = addresses.select("address").dropna().distinct()
-        grams = distinct.withColumn("gram", F.explode(_grams(self.order)))
+        """``(address_key, log_ratio, accept_probability)`` for each distinct ``address``."""
+        keyed = addresses.select("address", address_key())
+        grams = keyed.select("address_key", F.explode(_grams(self.order)).alias("gram"))
         ratios = materialize(self._log_ratios(grams.select("gram").distinct()))
         log_odds = self.slope * F.col("log_ratio") + self.intercept
         return (
             grams.join(ratios, "gram")
-            .groupBy("address")
+            .groupBy("address_key")
             .agg(F.avg("log_ratio").cast("double").alias("log_ratio"))
             .withColumn("accept_probability", 1 / (1 + F.exp(-log_odds)))
         )
@@ -74,6 +74,11 @@ class UrlModel:
         return levels.select("gram", (accepted - rejected).cast("decimal(12,8)").alias("log_ratio"))
 
 
+def address_key() -> Column:
+    """A digest of the ``address``. A long one is too heavy to carry along with each gram."""
+    return F.unhex(F.md5("address")).alias("address_key")
+
+
 def fit_url_model(examples: DataFrame, order: int = 5) -> UrlModel:
     """Count and calibrate on all distinct rows of ``(address, accepted)``.
 
@@ -99,10 +104,10 @@ def fit_url_model(examples: DataFrame, order: int = 5) -> UrlModel:
     )
     model = UrlModel(order, events.drop("context"), contexts)
 
-    unseen = examples.where(held_out)
+    unseen = examples.where(held_out).select("*", address_key())
     histogram = (
         model.score(unseen)
-        .join(unseen, "address")
+        .join(unseen, "address_key")
         .groupBy(F.round("log_ratio", SCORE_DECIMALS), F.col("accepted").cast("int"))
         .count()
     )
