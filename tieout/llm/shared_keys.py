@@ -1,7 +1,7 @@
 """Tell every text how common each of its hashed features is in the whole corpus.
 
 Most shingles, bands or anchors of a corpus occur once and cannot take part in any match. Finding
-that out is the largest shuffle of deduplication, so it is kept to about five bytes a key:
+that out is the largest shuffle of deduplication, so it is kept to a few bytes a key:
 
 1. The texts are dealt into blocks. Each block sends its distinct keys, packed, to buckets.
 2. Each bucket counts its keys and answers every block with one byte a key, in the order asked.
@@ -26,6 +26,11 @@ from tieout.sources.workspace import materialize
 BLOCKS_PER_BUCKET = 4
 BLOCKS_PER_TASK = 8
 
+# Blocks grow with the square root of the corpus, so that each still has the keys of about so many
+# bytes to pack for every bucket. A task needs up to 40 times a block's size in memory.
+BYTES_PER_QUESTION = 200
+LARGEST_BLOCK = 2**25
+
 DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -47,7 +52,8 @@ def commonness(n_holders: np.ndarray | int) -> np.ndarray:
 def count_blocks(rows: DataFrame) -> int:
     """How many blocks the ``text`` of the rows fills."""
     n_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0]
-    return math.ceil((n_bytes or 1) / SLICE_BYTES)
+    packable = math.sqrt((n_bytes or 0) * BYTES_PER_QUESTION / BLOCKS_PER_BUCKET)
+    return math.ceil((n_bytes or 1) / min(max(packable, SLICE_BYTES), LARGEST_BLOCK))
 
 
 def map_with_commonness(
