@@ -1,5 +1,6 @@
 """Paragraph removal against comparing every pair of paragraphs."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -28,12 +29,12 @@ def by_every_pair(rows):
     links = links_between(sets)
     first = {place: min(reachable(place, links)) for place in sets}
     for doc_id, text in rows:
-        paragraphs = [] if text is None else text.split("\n")
+        paragraphs = re.findall(r"[^\n]*\n|[^\n]+", text or "")
         places = [(doc_id, number) for number in range(len(paragraphs))]
         removed = {place[1]: first[place] for place in places if first.get(place, place) != place}
-        kept = "\n".join(own for number, own in enumerate(paragraphs) if number not in removed)
+        kept = "".join(own for number, own in enumerate(paragraphs) if number not in removed)
         listed = tuple((number, *keeper) for number, keeper in removed.items())
-        yield doc_id, len(paragraphs), len(removed), listed, text and kept
+        yield doc_id, sum(len(paragraphs[n].encode()) for n in removed), listed, text and kept
 
 
 def test_one_paragraph_of_each_component_stays(spark, small_blocks):
@@ -41,12 +42,12 @@ def test_one_paragraph_of_each_component_stays(spark, small_blocks):
     Random(5).shuffle(paragraphs)
     rows = [(n, "\n".join(paragraphs[n::40])) for n in range(40)] + ODD_ROWS
     rows.append(rows[3])
-    docs = with_clashing_columns(documents(spark, rows), "removed", "paragraph", "block")
+    docs = with_clashing_columns(documents(spark, rows), "spans", "paragraph", "block")
 
-    result = remove_repeated_paragraphs(docs, tile_load=4000).collect()
-    found = Counter((*row[:3], tuple(map(tuple, row.removed)), row.text) for row in result)
+    result = remove_repeated_paragraphs(docs, passage_words=1000, tile_load=4000).collect()
+    found = Counter((*row[:2], tuple(map(tuple, row.paragraphs)), row.text) for row in result)
     assert found == Counter(by_every_pair(rows))
-    assert sum(row.n_removed for row in result) > 50
+    assert sum(len(row.paragraphs) for row in result) > 50
 
 
 def test_pairs_on_the_threshold_are_found_and_those_below_it_never(spark):
@@ -61,6 +62,28 @@ def test_pairs_on_the_threshold_are_found_and_those_below_it_never(spark):
     assert len(removed) >= 147
 
 
+def test_a_passage_pasted_into_other_paragraphs_goes_from_all_but_the_first(spark, small_blocks):
+    random, rows, pasted = Random(7), [], {}
+    for n_words in [39, 50, 50, 51, 90] * 10:
+        passage = prose(random, n_words)
+        for copy in range(3):
+            before = f"é\n\n{prose(random, 80 + copy)} <{len(rows)}> "
+            text = passage.replace(" ", "\n", copy)
+            pasted[len(rows)] = (len(before.encode()), text.encode(), copy > 0 and n_words >= 50)
+            rows.append((len(rows), f"{before}{text} <{len(rows)}> {prose(random, 80)}"))
+
+    for row in remove_repeated_paragraphs(documents(spark, rows)).collect():
+        origin, passage, is_repeat = pasted[row.doc_id]
+        assert len(row.spans) == is_repeat
+        ((start, end),) = row.spans or [(origin, origin)]
+        whole = rows[row.doc_id][1].encode()
+        assert row.text.encode() == whole[:start] + whole[end:]
+        if is_repeat:
+            assert origin <= start < end <= origin + len(passage)
+            left_over = passage[: start - origin], passage[end - origin :]
+            assert all(len(part.split()) <= 10 for part in left_over)
+
+
 def test_bands_are_as_selective_as_the_recall_allows():
     banding = tune_bands(0.75, 0.995)
     assert banding == (14, 4)

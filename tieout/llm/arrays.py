@@ -1,6 +1,6 @@
 """Small NumPy and Arrow helpers for tasks that work on many texts at once."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +59,14 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def fold_spans(values: np.ndarray, covered: int, wanted: int, combine: Callable) -> np.ndarray:
+    """From values that each stand for ``covered`` places, those that stand for ``wanted``."""
+    while covered < wanted:
+        step = min(covered, wanted - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
 def char_offsets(data: np.ndarray, byte_offsets: np.ndarray) -> np.ndarray:
     """Offsets into UTF-8 bytes as offsets in code points."""
     continuations = np.flatnonzero(data & 0xC0 == 0x80)

@@ -91,3 +91,13 @@ def between_spans(spans: Column, size: Column, take: Callable[[Column, Column],
         F.concat(spans["start"], F.array(size)),
         lambda start, end: take(start + 1, F.greatest(end - start, F.lit(0))),
     )
+
+
+def without_spans(data: Column, spans: Column) -> Column:
+    """A binary value without the bytes in some ordered spans."""
+
+    def joined(whole: Column) -> Column:
+        parts = between_spans(spans, F.length(whole), whole.substr).cast("array<string>")
+        return F.when(F.size(spans) > 0, F.array_join(parts, "").cast("binary")).otherwise(whole)
+
+    return let(data, joined)

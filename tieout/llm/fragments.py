@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.llm.arrays import enumerate_groups, extend_hashes, flat_bytes, scramble
+from tieout.llm.arrays import enumerate_groups, extend_hashes, flat_bytes, fold_spans, scramble
 from tieout.llm.shared_keys import commonness, count_blocks, map_with_commonness
 
 # Longer anchors are shared less often by chance, but a text has more of them.
@@ -92,20 +92,12 @@ def _slack(window: int) -> int:
     return window - int(ANCHOR_SHARE * window)
 
 
-def _fold_spans(values: np.ndarray, covered: int, wanted: int, combine: Callable) -> np.ndarray:
-    """From values that each stand for ``covered`` places, those that stand for ``wanted``."""
-    while covered < wanted:
-        step = min(covered, wanted - covered)
-        values, covered = combine(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _anchor_runs(block: pa.Table, *, window: int) -> Runs:
     data, bounds = flat_bytes(block["text"])
     padded = np.append(data, np.zeros(window, np.uint8))
     eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-    hashes = _fold_spans(scramble(eight_bytes), 8, window - _slack(window), extend_hashes)
-    anchors = _fold_spans(hashes, 1, _slack(window) + 1, np.minimum)
+    hashes = fold_spans(scramble(eight_bytes), 8, window - _slack(window), extend_hashes)
+    anchors = fold_spans(hashes, 1, _slack(window) + 1, np.minimum)
 
     breaks = np.append(True, anchors[1:] != anchors[:-1])
     breaks[bounds] = breaks[np.maximum(bounds - window + 1, 0)] = True

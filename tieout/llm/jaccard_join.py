@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tieout.llm.arrays import cut_lists
 from tieout.llm.linking import TILE_LOAD, link_similar_sets, set_key
 from tieout.llm.shared_keys import count_blocks, map_with_commonness, settle
-from tieout.llm.words import Shingles, split_words, word_shingles
+from tieout.llm.words import Shingles, split_words, word_hashes, word_shingles
 from tieout.operators.scaling import join_on_hot_key
 
 
@@ -37,7 +37,7 @@ def jaccard_components(
     profiles = map_with_commonness(
         texts,
         count_blocks(texts),
-        lambda block: word_shingles(split_words(block["text"]), shingle_words),
+        partial(_shingles, width=shingle_words),
         partial(_profiles, percent=percent),
         "item long, size long, tokens array<long>, n_probes int",
     )
@@ -65,6 +65,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return docs.where(~has_id).unionByName(kept.dropDuplicates(["doc_id", "text"]))
 
 
+def _shingles(block: pa.Table, *, width: int) -> Shingles:
+    words = split_words(block["text"])
+    return word_shingles(word_hashes(words), words.bounds, width)
+
+
 def _profiles(
     block: pa.Table, shingles: Shingles, commonness: np.ndarray, *, percent: int
 ) -> pa.Table:

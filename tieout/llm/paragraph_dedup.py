@@ -2,6 +2,9 @@
 
 Each paragraph gets a MinHash signature cut into bands. Paragraphs that collide in a band are joined
 and their exact Jaccard similarity is verified. Of each component of verified links, one stays.
+
+A passage pasted into a longer paragraph leaves the paragraphs unlike each other. The same pass
+therefore also compares ``excerpts``, which must be equal to count.
 """
 
 import math
@@ -11,18 +14,30 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.arrays import cut_lists, enumerate_groups, extend_hashes, run_starts, scramble
-from tieout.llm.expressions import indices, let
+from tieout.llm.arrays import (
+    bounds_of,
+    cut_lists,
+    enumerate_groups,
+    extend_hashes,
+    run_starts,
+    scramble,
+)
+from tieout.llm.excerpts import Excerpts, pick_excerpts
+from tieout.llm.expressions import merge_spans, without_spans
 from tieout.llm.linking import TILE_LOAD, link_similar_sets, set_key
 from tieout.llm.shared_keys import count_blocks, map_with_commonness, settle
-from tieout.llm.words import Shingles, split_words, word_shingles
+from tieout.llm.words import Shingles, Words, split_words, word_hashes, word_shingles
+from tieout.operators.layout import stack_rows
 from tieout.operators.scaling import join_on_hot_key
 
 MOST_HASHES = 64
 
+# A paragraph with its shingles and shared bands, or an excerpt, whose tokens are its two hashes.
+COLLISION = "doc_id long, paragraph int, start int, end int, tokens array<long>, probes array<long>"
+
 
 class Banding(NamedTuple):
     """A MinHash signature cut into ``bands`` of ``rows`` values each."""
@@ -36,15 +51,17 @@ class Banding(NamedTuple):
 
 
 class Signatures(NamedTuple):
-    """The band ``keys`` of a block's long paragraphs, and the paragraphs (``holders``) behind them.
+    """What a block is compared by: the band ``keys`` of its paragraphs, then those of its excerpts.
 
-    Paragraphs are numbered through the block; ``n_paragraphs`` says how many each row has.
+    Paragraphs are numbered through the block, and are the ``holders`` of their bands and shingles.
     """
 
     keys: np.ndarray
     holders: np.ndarray
+    paragraphs: pa.ChunkedArray
+    words: Words
     shingles: Shingles
-    n_paragraphs: np.ndarray
+    excerpts: Excerpts
 
 
 def tune_bands(similarity: float, recall: float) -> Banding:
@@ -62,16 +79,18 @@ def remove_repeated_paragraphs(
     shingle_words: int = 5,
     percent: int = 75,
     recall: float = 0.995,
+    passage_words: int = 50,
     tile_load: int = TILE_LOAD,
 ) -> DataFrame:
-    """``(doc_id, n_paragraphs, n_removed, removed, text)`` for every row of ``(doc_id, text)``.
+    """``(doc_id, n_removed, paragraphs, spans, text)`` for every row of ``(doc_id, text)``.
 
-    A paragraph is a line. The first of each component, by ``doc_id`` and then position, stays.
-    ``removed`` lists the others as ``(paragraph, kept_doc_id, kept_paragraph)``, counted from 0,
-    and ``text`` is what remains. Nothing goes without a verified link. Other columns are ignored.
+    A paragraph is a line. The first of each component, by ``doc_id`` and then position, stays. The
+    others go with their line break and are listed in ``paragraphs`` as ``(paragraph, kept_doc_id,
+    kept_paragraph)``, counted from 0. ``spans`` has the ``(start, end)`` of all that goes, in UTF-8
+    bytes, ``n_removed`` their total, and ``text`` what remains. Other columns are ignored.
 
-    A null text stays null and has no paragraphs. A row without an id takes no part. Rows that share
-    an id are taken for one document: they do not repeat each other, and lose the same paragraphs.
+    A null text stays null. A row without an id takes no part. Rows that share an id are taken for
+    one document: they do not repeat each other, and lose the same spans.
 
     Args:
         docs: The corpus.
@@ -79,82 +98,148 @@ def remove_repeated_paragraphs(
         shingle_words: The number of words in a shingle.
         percent: The Jaccard similarity from which two paragraphs count as the same.
         recall: The chance of finding a pair exactly at that similarity. It rises quickly above.
+        passage_words: A run of so many words from a document with a smaller id goes wherever it
+            stands, but for at most a fifth as many at either end.
         tile_load: How much of a large group of colliding paragraphs one task takes.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     named = texts.where(F.col("doc_id").isNotNull())
-    banding = tune_bands(percent / 100, recall)
-    colliding = map_with_commonness(
-        named,
-        count_blocks(named),
-        partial(_signatures, min_words=min_words, shingle_words=shingle_words, banding=banding),
-        _colliding_paragraphs,
-        "doc_id long, paragraph int, tokens array<long>, probes array<long>",
+    sign = partial(
+        _signatures,
+        min_words=min_words,
+        shingle_words=shingle_words,
+        passage_words=passage_words,
+        banding=tune_bands(percent / 100, recall),
+    )
+    colliding = settle(map_with_commonness(named, count_blocks(named), sign, _colliding, COLLISION))
+
+    is_excerpt = F.col("paragraph").isNull()
+    later = [
+        _later_paragraphs(colliding.where(~is_excerpt), percent, tile_load),
+        _later_excerpts(colliding.where(is_excerpt)),
+    ]
+    removals = settle(
+        stack_rows(later)
+        .groupBy("doc_id")
+        .agg(
+            F.sort_array(F.collect_set("removal")).alias("paragraphs"),
+            F.collect_list(F.struct("start", "end")).alias("spans"),
+        )
+        .withColumn("spans", merge_spans(F.col("spans")))
+    )
+    spans = F.coalesce("spans", F.array())
+    return (
+        texts.join(removals, "doc_id", "left")
+        .withColumn("kept", without_spans(F.col("text").cast("binary"), spans))
+        .select(
+            "doc_id",
+            F.zeroifnull(F.octet_length("text") - F.length("kept")).cast("long").alias("n_removed"),
+            F.coalesce("paragraphs", F.array()).alias("paragraphs"),
+            spans.alias("spans"),
+            F.col("kept").cast("string").alias("text"),
+        )
     )
-    item, size = F.struct("doc_id", "paragraph"), F.size("tokens").cast("long")
-    key = set_key(item, size, F.col("tokens"))
-    sets = settle(colliding.withColumn("set_key", key)).withColumns({"item": item, "size": size})
 
+
+def _later_paragraphs(colliding: DataFrame, percent: int, tile_load: int) -> DataFrame:
+    item, size = F.struct("doc_id", "paragraph"), F.size("tokens").cast("long")
+    sets = colliding.withColumns(
+        {"item": item, "size": size, "set_key": set_key(item, size, F.col("tokens"))}
+    )
     removal = F.struct(
         "paragraph",
         F.col("component.doc_id").alias("kept_doc_id"),
         F.col("component.paragraph").alias("kept_paragraph"),
     )
-    removals = settle(
+    return (
         join_on_hot_key(sets, link_similar_sets(sets, percent, tile_load), "set_key")
         .where(F.col("item") != F.col("component"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(removal)).alias("removed"))
-    )
-    removed = F.coalesce("removed", F.array())
-    paragraphs = F.split("text", "\n")
-    return texts.join(removals, "doc_id", "left").select(
-        "doc_id",
-        F.coalesce(F.array_size(paragraphs), F.lit(0)).cast("long").alias("n_paragraphs"),
-        F.size(removed).cast("long").alias("n_removed"),
-        removed.alias("removed"),
-        let(paragraphs, lambda lines: _without(lines, removed["paragraph"])).alias("text"),
+        .select("doc_id", "start", "end", removal.alias("removal"))
     )
 
 
-def _without(paragraphs: Column, numbers: Column) -> Column:
-    others = F.array_except(indices(F.size(paragraphs)), numbers)
-    kept = F.transform(others, lambda number: paragraphs[number])
-    return F.when(paragraphs.isNotNull(), F.array_join(kept, "\n"))
+def _later_excerpts(colliding: DataFrame) -> DataFrame:
+    hashed = colliding.withColumns({"key": F.col("tokens")[0], "check": F.col("tokens")[1]})
+    firsts = hashed.groupBy("key", "check").agg(F.min("doc_id").alias("first_doc"))
+    return join_on_hot_key(hashed, firsts, "key", "check").where("doc_id > first_doc")
 
 
 def _signatures(
-    block: pa.Table, *, min_words: int, shingle_words: int, banding: Banding
+    block: pa.Table, *, min_words: int, shingle_words: int, passage_words: int, banding: Banding
 ) -> Signatures:
     paragraphs = pc.split_pattern(block["text"].fill_null(""), "\n")
     words = split_words(pc.list_flatten(paragraphs))
-    shingles = word_shingles(words, shingle_words)
+    hashes = word_hashes(words)
+    shingles = word_shingles(hashes, words.bounds, shingle_words)
     shingles = shingles.take((np.diff(words.bounds) >= min_words)[shingles.holders])
-    firsts = run_starts(shingles.holders)
+    bands = _band_keys(shingles, banding)
+    first_paragraphs = bounds_of(pc.list_value_length(paragraphs).to_numpy())
+    excerpts = pick_excerpts(hashes, words.bounds[first_paragraphs], passage_words)
+    keys, holders = np.append(bands.keys, excerpts.keys), np.append(bands.holders, excerpts.holders)
+    return Signatures(keys, holders, paragraphs, words, shingles, excerpts)
 
-    # Multiplying by an odd number permutes the 32-bit values.
+
+def _band_keys(shingles: Shingles, banding: Banding) -> Shingles:
+    """One hash for each band of each holder's MinHash signature."""
+    firsts = run_starts(shingles.holders)
     values = scramble(shingles.keys).astype(np.uint32)
     seeds = scramble(np.arange(1, math.prod(banding) + 1, dtype=np.uint64)).reshape(banding)
     keys = np.tile(seeds[:, 0], (len(firsts), 1))
+    # Multiplying by an odd number permutes the 32-bit values.
     for (band, _), multiplier in np.ndenumerate(seeds.astype(np.uint32) | 1):
         lowest = np.minimum.reduceat(values * multiplier, firsts)
         keys[:, band] = extend_hashes(keys[:, band], lowest)
-    holders = np.repeat(shingles.holders[firsts], banding.bands)
-    return Signatures(keys.ravel(), holders, shingles, pc.list_value_length(paragraphs).to_numpy())
+    return Shingles(keys.ravel(), np.repeat(shingles.holders[firsts], banding.bands))
+
 
+def _colliding(block: pa.Table, found: Signatures, commonness: np.ndarray) -> pa.Table:
+    """The paragraphs and excerpts that share a key with some other, placed in their documents."""
+    n_bands = len(found.keys) - len(found.excerpts.keys)
+    paragraphs = _colliding_paragraphs(found, np.flatnonzero(commonness[:n_bands]))
+    excerpts = _colliding_excerpts(found, np.flatnonzero(commonness[n_bands:]))
+    both = pa.concat_tables([paragraphs, excerpts], promote_options="default")
+    return both.set_column(0, "doc_id", block["doc_id"].take(both["row"]))
 
-def _colliding_paragraphs(block: pa.Table, found: Signatures, commonness: np.ndarray) -> pa.Table:
-    rows, numbers = enumerate_groups(found.n_paragraphs)
-    n_collisions = np.bincount(found.holders[commonness > 0], minlength=len(rows))
-    collides = n_collisions > 0
-    shingles = found.shingles.take(collides[found.shingles.holders])
+
+def _colliding_paragraphs(found: Signatures, shared_bands: np.ndarray) -> pa.Table:
+    rows, numbers, edges, origins = _layout(found.paragraphs)
+    n_collisions = np.bincount(found.holders[shared_bands], minlength=len(rows))
+    chosen = n_collisions > 0
+    shingles = found.shingles.take(chosen[found.shingles.holders])
     shingles = shingles.take(shingles.once_per_text())
     sizes = np.bincount(shingles.holders, minlength=len(rows))
     return pa.table(
         {
-            "doc_id": block["doc_id"].take(rows[collides]),
-            "paragraph": numbers[collides].astype(np.int32),
-            "tokens": cut_lists(shingles.keys.view(np.int64), sizes[collides]),
-            "probes": cut_lists(found.keys[commonness > 0].view(np.int64), n_collisions[collides]),
+            "row": rows[chosen],
+            "paragraph": numbers[chosen].astype(np.int32),
+            "start": (edges[:-1] - origins)[chosen].astype(np.int32),
+            "end": (edges[1:] - origins + 1)[chosen].astype(np.int32),
+            "tokens": cut_lists(shingles.keys.view(np.int64), sizes[chosen]),
+            "probes": cut_lists(found.keys[shared_bands].view(np.int64), n_collisions[chosen]),
         }
     )
+
+
+def _colliding_excerpts(found: Signatures, chosen: np.ndarray) -> pa.Table:
+    *_, origins = _layout(found.paragraphs)
+    word_origins = np.repeat(origins, np.diff(found.words.bounds))
+    keys, checks, rows, firsts, lasts = (values[chosen] for values in found.excerpts)
+    both_hashes = np.column_stack([keys, checks]).ravel().view(np.int64)
+    return pa.table(
+        {
+            "row": rows,
+            "start": (found.words.starts - word_origins)[firsts].astype(np.int32),
+            "end": (found.words.ends - word_origins)[lasts].astype(np.int32),
+            "tokens": cut_lists(both_hashes, np.full(len(rows), 2)),
+        }
+    )
+
+
+def _layout(paragraphs: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
+    """Each paragraph's row and number, and the edges of all paragraphs laid end to end.
+
+    Last comes what to subtract from an offset among those to get the offset in the document.
+    """
+    rows, numbers = enumerate_groups(pc.list_value_length(paragraphs).to_numpy())
+    edges = bounds_of(pc.binary_length(pc.list_flatten(paragraphs)).to_numpy())
+    return rows, numbers, edges, edges[np.arange(len(rows)) - numbers] - numbers

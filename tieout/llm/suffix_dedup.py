@@ -17,7 +17,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.llm.expressions import between_spans, let
+from tieout.llm.expressions import without_spans
 from tieout.llm.fragments import SHORTEST_WINDOW, anchored_fragments, shared_passages
 from tieout.llm.shared_keys import settle
 
@@ -42,16 +42,11 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50) -> DataFram
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     )
     spans = F.coalesce("spans", F.array())
-
-    def kept(text: Column) -> Column:
-        parts = between_spans(spans, F.length(text), text.substr).cast("array<string>")
-        return F.array_join(parts, "").cast("binary")
-
     return texts.join(repeated_spans(texts, min_bytes), "doc_id", "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         spans.alias("spans"),
-        let(F.col("text"), kept).alias("kept"),
+        without_spans(F.col("text"), spans).alias("kept"),
     )
 
 

@@ -70,12 +70,11 @@ def split_words(texts: pa.Array | pa.ChunkedArray, folding: bytes = BY_WHITE_SPA
     return Words(folded[inside], starts, ends, np.searchsorted(starts, bounds))
 
 
-def word_shingles(words: Words, width: int) -> Shingles:
-    """Every run of ``width`` words. A text with fewer, but not none, is one shingle."""
-    hashes = _word_hashes(words)
-    n_words = np.diff(words.bounds)
+def word_shingles(hashes: np.ndarray, bounds: np.ndarray, width: int) -> Shingles:
+    """Every run of ``width`` hashed words. A text with fewer, but not none, is one shingle."""
+    n_words = np.diff(bounds)
     holders, places = enumerate_groups(np.maximum(n_words - width + 1, np.minimum(n_words, 1)))
-    first, last = words.bounds[holders] + places, words.bounds[holders + 1] - 1
+    first, last = bounds[holders] + places, bounds[holders + 1] - 1
     keys = hashes[first]
     for step in range(1, width):
         longer = extend_hashes(keys, hashes[np.minimum(first + step, last)])
@@ -83,7 +82,8 @@ def word_shingles(words: Words, width: int) -> Shingles:
     return Shingles(keys, holders)
 
 
-def _word_hashes(words: Words) -> np.ndarray:
+def word_hashes(words: Words) -> np.ndarray:
+    """A 64-bit hash of each word."""
     encoded = cut_bytes(words.letters, bounds_of(words.ends - words.starts)).dictionary_encode()
     spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
