@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.shared_keys import settle
+from tieout.llm.shared_keys import never_broadcast, settle
 from tieout.llm.signature_tree import Level, similar_pairs, token_bitmaps
 from tieout.operators.components import component_roots
 from tieout.operators.running import with_running_total
@@ -50,10 +50,15 @@ def link_similar_sets(sets: DataFrame, percent: int, tile_load: int = TILE_LOAD)
         sets.groupBy("set_key").agg(
             F.min("item").alias("node"),
             F.count("*").alias("copies"),
-            *[F.first(name).alias(name) for name in ("size", "tokens", "probes")],
+            F.first(F.size("tokens") + LOAD_PER_SET).alias("load"),
+            F.first("probes").alias("probes"),
         )
     )
-    links = settle(_verified_links(settle(_grouped(distinct)), percent, tile_load))
+    # Tokens are the bulk of the data, and move only once the groups are known.
+    contents = sets.select(F.col("item").alias("node"), "set_key", "size", "tokens", "probes")
+    identity = ["node", "set_key"]
+    members = contents.join(never_broadcast(_grouped(distinct)), identity).dropDuplicates(identity)
+    links = settle(_verified_links(settle(members), percent, tile_load))
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_other"))
     return (
         distinct.join(component_roots(links, "node", "linked"), "node", "left")
@@ -73,9 +78,7 @@ def _grouped(distinct: DataFrame) -> DataFrame:
     collisions = join_on_hot_key(probes, firsts.where("n > 1"), "probe")
     followers = component_roots(collisions, "node", "first").withColumnRenamed("root", "group")
     leaders = followers.select(F.col("group").alias("node"), "group").distinct()
-    members = distinct.join(followers.unionByName(leaders), "node").select(
-        *MEMBER_COLUMNS, "probes", (F.size("tokens") + LOAD_PER_SET).alias("load")
-    )
+    members = distinct.join(followers.unionByName(leaders), "node").drop("probes")
     loads = members.groupBy("group").agg(F.sum("load").alias("group_load"))
     return join_on_hot_key(members, loads, "group")
 

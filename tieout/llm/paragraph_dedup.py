@@ -28,7 +28,7 @@ from tieout.llm.arrays import (
 from tieout.llm.excerpts import Excerpts, pick_excerpts
 from tieout.llm.expressions import merge_spans, without_spans
 from tieout.llm.linking import TILE_LOAD, link_similar_sets, set_key
-from tieout.llm.shared_keys import count_blocks, map_with_commonness, settle
+from tieout.llm.shared_keys import count_blocks, map_with_commonness, never_broadcast, settle
 from tieout.llm.words import Shingles, Words, split_words, word_hashes, word_shingles
 from tieout.operators.layout import stack_rows
 from tieout.operators.scaling import join_on_hot_key
@@ -129,7 +129,7 @@ def remove_repeated_paragraphs(
     )
     spans = F.coalesce("spans", F.array())
     return (
-        texts.join(removals, "doc_id", "left")
+        texts.join(never_broadcast(removals), "doc_id", "left")
         .withColumn("kept", without_spans(F.col("text").cast("binary"), spans))
         .select(
             "doc_id",

@@ -102,6 +102,11 @@ def settle(rows: DataFrame) -> DataFrame:
         conf.set(DROP_SHUFFLE_FILES, before)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join's side that grows with the corpus, so a trial runs the plan of the real thing."""
+    return rows.hint("merge")
+
+
 def _questions(found: Keyed, block: int, n_buckets: int) -> pa.Table:
     """The upper half of a key picks its bucket, so only the lower half travels."""
     keys = scramble(found.keys)
