@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from itertools import cycle
 
 import duckdb
 import pyarrow as pa
@@ -11,11 +12,12 @@ import pytest
 import corpus_pipeline
 from tests.llm.texts import ODD_ROWS, documents, with_clashing_columns
 from tests.support import assert_same_rows, bag
+from tieout.jobs.registry import jobs_in
 from tieout.llm import jobs
 from tieout.llm.cross_checks import corpus_sql
 
 TABLES = ("documents", "labels", "pages", "benchmark")
-ALL_JOBS = [job for job in vars(jobs).values() if getattr(job, "__module__", "") == jobs.__name__]
+ALL_JOBS = jobs_in(jobs).values()
 
 
 def copy_corpus(source, folder, change):
@@ -52,11 +54,16 @@ def test_masking_moves_only_the_counts_of_documents_with_secrets(spark, sample_r
     assert {row.doc_id for row in counts if row.n_tokens_masked != row.n_tokens} <= with_secrets
 
 
-def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path):
-    folder = copy_corpus(sample_dir, tmp_path, lambda name, table: table[:0])
+@pytest.mark.parametrize("n_rows", [0, 3])
+def test_tables_without_rows_or_without_any_text(spark, sample_dir, tmp_path, n_rows):
+    def blank(name, table):
+        nulls = {own.name: pa.nulls(n_rows, own.type) for own in list(table.schema)[1:]}
+        return pa.table({table.column_names[0]: table[0][:n_rows], **nulls})
+
+    folder = copy_corpus(sample_dir, tmp_path, blank)
     with ThreadPoolExecutor(4) as pool:
-        results = pool.map(lambda job: job(spark, folder), [*ALL_JOBS, corpus_pipeline.run])
-        assert [rows.collect() for rows in results] == [[]] * 10
+        results = pool.map(lambda job: job(spark, folder), [corpus_pipeline.run, *ALL_JOBS])
+        assert [len(rows.collect()) for rows in results] == [n_rows] * 10
 
 
 def test_the_decisions_of_every_stage_take_effect(spark, sample_root, tmp_path, count_tokens):
@@ -64,12 +71,12 @@ def test_the_decisions_of_every_stage_take_effect(spark, sample_root, tmp_path,
     items = pq.read_table(source / "benchmark.parquet")["text"].to_pylist()
     # Benchmark texts read backwards are ordinary prose that matches nothing.
     clean = [" ".join(" ".join(items[n::5]).split()[::-1]) for n in range(5)]
-    # The password is made up for the test.
+    # The junk, in a style that the labels reject, and the password are made up for the test.
     planted = {
         5000: clean[0],
         5001: clean[0],
         5002: f"{clean[0]} and then some.",
-        5003: clean[1].replace(" ", "$$$ "),
+        5003: " ".join(word + mark * 3 for word, mark in zip(clean[1].split(), cycle("$%&*#"))),
         5004: f"{clean[2]}\n{items[7]}",
         5005: f"{clean[3]} password=hunter2hunter2hunter2 ",
         5006: clean[4],

@@ -94,12 +94,13 @@ def map_with_commonness(
 def settle(rows: DataFrame) -> DataFrame:
     """Write the rows to the working folder, and have Spark free their shuffle files at once."""
     conf = rows.sparkSession.conf
-    before = conf.get(DROP_SHUFFLE_FILES)
+    if conf.get(DROP_SHUFFLE_FILES) == "true":
+        return materialize(rows)
     conf.set(DROP_SHUFFLE_FILES, "true")
     try:
         return materialize(rows)
     finally:
-        conf.set(DROP_SHUFFLE_FILES, before)
+        conf.set(DROP_SHUFFLE_FILES, "false")
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
