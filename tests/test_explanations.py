@@ -155,6 +155,8 @@ def test_the_smallest_closing_set_is_found_exactly_when_one_exists(spark):
     for number in range(150):
         amounts = [1000 * units for units in random.sample(range(5, 500), 9)]
         lines, lots = amounts[: random.randint(2, 4)], amounts[4 : random.randint(6, 9)]
+        if number % 3 == 0:
+            lots[0] = lines[0]
         signed = [*lines, *(-amount for amount in lots)]
         # A gap that one item or another portfolio's gap accounts for needs no set.
         if abs(sum(signed)) not in (*gaps, *lines, *lots):

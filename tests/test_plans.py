@@ -12,7 +12,7 @@ from tests.small_tables import PERIOD
 from tests.support import assert_matches_sql, frame, settings
 from tieout import Books, Source, drill_down
 from tieout.catalog.publish import FUNCTIONS, publish_calls, publish_functions
-from tieout.diagnosis import explanations
+from tieout.diagnosis import evidence, explanations
 from tieout.jobs.registry import JOBS
 from tieout.plans import answers, history, reports
 from tieout.streaming.ledger import match_lines
@@ -167,6 +167,11 @@ def hot_books(spark, sample_dir):
     return books.replace(ledger=books.ledger.union(hot_lines))
 
 
+def lines_near_breaks(books):
+    totals = evidence.BookTotals.of(books)
+    return evidence.nearby_lines(books, totals, totals.stakes(totals.numbered_breaks()))
+
+
 @pytest.mark.parametrize(
     ("report", "hot_key"),
     [
@@ -180,8 +185,9 @@ def hot_books(spark, sample_dir):
             lambda books: match_lines(books.ledger, books.accounts, books.portfolios),
             "major_product",
         ),
+        (lines_near_breaks, "plain"),
     ],
-    ids=["current_client_balances", "break_ledger_lines", "answer_account_lookups", "stream_batch"],
+    ids=["client_balances", "break_lines", "account_lookups", "stream_batch", "break_evidence"],
 )
 def test_joins_of_single_lines_split_a_hot_key(as_if_huge, hot_books, report, hot_key):
     rows = report(hot_books)

@@ -4,7 +4,7 @@ An item lies in a *place*: a product's field, a portfolio's measure, or one brea
 once, however many breaks have a claim on that place.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.diagnosis.evidence import (
@@ -82,33 +82,38 @@ def _lot_items(lots: DataFrame) -> DataFrame:
         fill_missing(measure_value(within=name))
         for name in ("live_total", "newest_live", "newest_other", "before")
     )
-    is_restated = F.col("newest_other").isNotNull() & (newest_other != live_total)
+    is_restated = (F.col("row_count") > 1) & (newest_other != live_total)
     item = (
         F.when(F.col("row_count") == 0, F.when(~is_stray, _item("gone_lot", "lot", "add", before)))
         .when(live_count == 0, _item("lost_live_flag", "lot", "add", newest_other))
         .when(is_stray, _item("mistyped_portfolio", "lot", "add", newest_live))
         .when(live_count > 1, _item("doubled_lot", "lot", "remove", live_total - newest_live))
         .when(is_restated, _item("restated_lot", "lot", "remove", live_total - newest_other))
-        .when(F.col("before").isNull(), _item("new_lot", "lot", "remove", live_total))
+        .when(~F.col("was_held"), _item("new_lot", "lot", "remove", live_total))
     )
-    by_measure = lots.withColumn("measure", F.explode(F.lit(list(COMPARED_MEASURES))))
+    doubtful = lots.where("is_stray OR NOT was_held OR row_count <> 1 OR live_count <> 1")
+    by_measure = doubtful.withColumn("measure", F.explode(F.lit(list(COMPARED_MEASURES))))
     return _listed(by_measure, _place("lots", "portfolio_number", F.col("measure")), item, "lot_id")
 
 
 def _reload_items(totals: BookTotals, stakes: DataFrame) -> DataFrame:
     """By how much the latest run moved a product's total from what an earlier run had."""
-    product = ["major_product", "period"]
+    product = ["major_product", "period", "label"]
+    label = {"label": fold_case("financial_field")}
     is_latest = F.col("run_id") == F.col("latest_run_id")
-    latest = F.max(F.when(is_latest, F.col("balance"))).over(Window.partitionBy(*product, "label"))
     moves = (
-        totals.products.join(stakes.select(product).distinct(), product)
-        .groupBy(*product, fold_case("financial_field").alias("label"), "run_id", "latest_run_id")
-        .agg(F.sum("balance").alias("balance"))
-        .withColumn("moved", fill_missing(latest) - fill_missing("balance"))
-        .where(~is_latest)
-        .dropDuplicates([*product, "label", "moved"])
+        totals.products.withColumns(label)
+        .join(stakes.withColumns(label), product, "left_semi")
+        .groupBy(*product, "run_id", "latest_run_id")
+        .agg(fill_missing(F.sum("balance")).alias("balance"))
+        .groupBy(product)
+        .agg(
+            fill_missing(F.max(F.when(is_latest, F.col("balance")))).alias("latest"),
+            F.collect_set(F.when(~is_latest, F.col("balance"))).alias("earlier"),
+        )
+        .withColumn("earlier", F.explode("earlier"))
     )
-    item = _item("changed_by_reload", "line", "remove", F.col("moved"))
+    item = _item("changed_by_reload", "line", "remove", F.col("latest") - F.col("earlier"))
     return _listed(moves, _place("runs", "major_product", F.col("label")), item, "major_product")
 
 

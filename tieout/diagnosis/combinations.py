@@ -11,6 +11,7 @@ the amount that they lack in the other half through an equality join.
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tieout.diagnosis.candidates import ITEM_COLUMNS, NO_EVIDENCE, PLACE, candidate_items
 from tieout.diagnosis.causes import SIGNIFICANCE, TOLERANCE
@@ -28,6 +29,8 @@ from tieout.sources.workspace import materialize
 # The totals of subsets spread over about this many times a typical item, or more.
 SPREAD_IN_ITEMS = 4
 
+ABOUT_BREAK = ["break_id", "gap", "ledger_total", "spread"]
+
 
 def break_item_combinations(books: Books) -> DataFrame:
     """One row per item of each remaining break's best set, or one row without if it has none.
@@ -55,7 +58,8 @@ def break_item_combinations(books: Books) -> DataFrame:
     items, claims = candidate_items(books, totals, searched, breaks)
     bundles = materialize(_bundles(items, claims))
     parts = materialize(_parts(bundles, items, claims))
-    best = materialize(_best_sets(_closing_sets(_half_sets(parts, searched))))
+    half_sets = materialize(_half_sets(parts, searched))
+    best = materialize(_best_sets(_closing_sets(half_sets)))
     is_credible = F.col("chance") <= SIGNIFICANCE
     search = bundles.groupBy("break_id").agg(
         F.sum("item_count").alias("candidate_count"), F.bool_and("is_split").alias("is_exhaustive")
@@ -145,18 +149,10 @@ def _parts(bundles: DataFrame, items: DataFrame, claims: DataFrame) -> DataFrame
 
 
 def _half_sets(parts: DataFrame, breaks: DataFrame) -> DataFrame:
-    """The subsets of each break's lower and upper bits. Those that act alike are one row."""
-    is_line, change = F.col("item_type") == "line", F.col("change")
-    part = F.struct(
-        "bit",
-        F.when(is_line, change).otherwise(change * F.col("holdings_sign")).alias("shift"),
-        F.when(is_line, change).otherwise(0).alias("ledger_change"),
-        (F.col("evidence") == NO_EVIDENCE).cast("long").alias("guesses"),
-        "item_count",
-    )
-    lower_bits = F.shiftright(F.size("parts"), 1)
-    halves = F.stack(F.lit(2), F.lit(0), lower_bits, F.lit(1), F.size("parts") - lower_bits)
-    subsets = F.sequence(F.lit(0).cast("long"), F.pow(2, "width").cast("long") - 1)
+    """The subsets of each break's lower and upper bits that meet the other half in some ``band``.
+
+    Subsets that act alike are one row, so equal amounts cannot multiply the pairs.
+    """
 
     def total(name: str, kind: str) -> Column:
         def add(so_far: Column, own: Column) -> Column:
@@ -164,49 +160,77 @@ def _half_sets(parts: DataFrame, breaks: DataFrame) -> DataFrame:
 
         return F.aggregate("chosen", F.lit(0).cast(kind), add).alias(name)
 
-    about_break = ["break_id", "gap", "ledger_total", "spread"]
+    halves = F.stack(F.lit(3), F.lit(0), "lacking", F.lit(0), "lacking_next", F.lit(1), "offered")
+    meeting = F.array_intersect(F.concat("lacking", "lacking_next"), "offered")
     return (
-        parts.join(breaks.select("break_id", "gap", "ledger_total", "holdings_sign"), "break_id")
-        .groupBy(about_break)
-        .agg(F.collect_list(part).alias("parts"))
-        .select("*", halves.alias("half", "width"))
-        .withColumn("subset", F.explode(subsets))
-        .withColumn("bits", F.col("subset") * F.pow(2, F.col("half") * lower_bits).cast("long"))
+        _subset_bands(parts, breaks)
+        .withColumn("meeting", meeting)
+        .select(*ABOUT_BREAK, "parts", "meeting", halves.alias("half", "bands"))
+        .select("*", F.posexplode("bands").alias("subset", "band"))
+        .where(F.array_contains("meeting", F.col("band")))
+        .withColumn("bits", F.expr("shiftleft(bigint(subset), half * shiftright(size(parts), 1))"))
         .withColumn("chosen", F.filter("parts", lambda own: F.getbit("bits", own["bit"]) == 1))
         .select(
-            *about_break,
+            *ABOUT_BREAK,
             "half",
+            "band",
             F.size("parts").alias("part_count"),
             F.size("chosen").alias("size"),
             total("shift", TOTAL.simpleString()),
             total("ledger_change", TOTAL.simpleString()),
             F.struct(total("guesses", "long"), total("item_count", "long"), "bits").alias("set"),
         )
-        .groupBy(*about_break, "half", "part_count", "size", "shift", "ledger_change")
+        .groupBy(*ABOUT_BREAK, "half", "band", "part_count", "size", "shift", "ledger_change")
         .agg(F.count("*").alias("ways"), F.min("set").alias("set"))
     )
 
 
-def _closing_sets(half_sets: DataFrame) -> DataFrame:
-    """The pairs of half sets that cancel the gap without emptying both sides."""
+def _subset_bands(parts: DataFrame, breaks: DataFrame) -> DataFrame:
+    """Per break, the band that each upper subset has ``offered`` and each lower one is ``lacking``.
+
+    Bands are twice as wide as the tolerance, so what completes a subset lies in one or the next.
+    """
 
-    # In bands twice as wide as the tolerance, what completes a half lies in one band or the next.
     def band(amount: Column) -> Column:
-        return F.floor(amount / (2 * TOLERANCE))
+        return (F.floor(amount * int(1 / (2 * TOLERANCE))) % 2**62).cast("long")
+
+    def subset_totals(shifts: Column) -> Column:
+        def doubled(totals: Column, shift: Column) -> Column:
+            return F.concat(totals, F.transform(totals, lambda total: (total + shift).cast(TOTAL)))
+
+        return F.aggregate(shifts, F.array(F.lit(0)).cast(ArrayType(TOTAL)), doubled)
+
+    is_line, change = F.col("item_type") == "line", F.col("change")
+    part = F.struct(
+        "bit",
+        F.when(is_line, change).otherwise(change * F.col("holdings_sign")).alias("shift"),
+        F.when(is_line, change).otherwise(0).alias("ledger_change"),
+        (F.col("evidence") == NO_EVIDENCE).cast("long").alias("guesses"),
+        "item_count",
+    )
+    middle, least_lack = F.shiftright(F.size("parts"), 1), -F.col("gap") - TOLERANCE
+    lower = subset_totals(F.slice("parts.shift", 1, middle))
+    upper = subset_totals(F.slice("parts.shift", middle + 1, F.size("parts")))
+    return (
+        parts.join(breaks.select("break_id", "gap", "ledger_total", "holdings_sign"), "break_id")
+        .groupBy(ABOUT_BREAK)
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
+        .withColumn("offered", F.transform(upper, band))
+        .withColumn("lacking", F.transform(lower, lambda total: band(least_lack - total)))
+        .withColumn("lacking_next", F.transform("lacking", lambda own: own + 1))
+    )
+
+
+def _closing_sets(half_sets: DataFrame) -> DataFrame:
+    """The pairs of half sets that cancel the gap without emptying both sides."""
 
     def both(name: str) -> Column:
         return F.col(name) + F.col(f"upper.{name}")
 
-    first_band = band(-F.col("gap") - F.col("shift") - TOLERANCE)
-    bands = F.explode(F.array(first_band, first_band + 1))
-    lower = half_sets.where("half = 0").withColumn("band", bands)
-    upper = half_sets.where("half = 1").select(
-        "break_id",
-        band(F.col("shift")).alias("band"),
-        F.struct("size", "shift", "ledger_change", "ways", "set").alias("upper"),
-    )
+    upper = F.struct("size", "shift", "ledger_change", "ways", "set").alias("upper")
     return (
-        lower.join(upper, ["break_id", "band"])
+        half_sets.where("half = 0")
+        .join(half_sets.where("half = 1").select("break_id", "band", upper), ["break_id", "band"])
         .where(F.abs(F.col("ledger_total") + both("ledger_change")) > TOLERANCE)
         .select(
             "break_id",

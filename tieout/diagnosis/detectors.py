@@ -19,7 +19,7 @@ from tieout.functions.amounts import fill_missing, magnitude_difference
 from tieout.functions.keys import fold_case
 from tieout.operators.filters import with_values
 from tieout.operators.layout import stack_rows
-from tieout.plans.breaks import BREAK_KEY, SERIES
+from tieout.plans.breaks import SERIES
 from tieout.plans.comparisons import PORTFOLIO_PERIOD
 from tieout.plans.quality import is_field_variant
 from tieout.schemas import CENTS, TOTAL
@@ -67,21 +67,20 @@ def misspelled_fields(totals: BookTotals, breaks: DataFrame) -> DataFrame:
     """What is left of a field's breaks once all of its spellings are added up."""
     variant = F.when(is_field_variant(), F.col("financial_field"))
     labelled = {"financial_field": plain_label()}
+    products = totals.latest_products().withColumns({"variant": variant, **labelled})
     merged = (
-        totals.by_portfolio(totals.latest_products())
-        .withColumns({"variant": variant, **labelled})
-        .groupBy(*BREAK_KEY)
-        .agg(F.sum("balance").alias("balance"), F.min("variant").alias("variant"))
+        totals.stakes(with_measure(breaks.withColumns(labelled)))
+        .join(products, ["major_product", "period", "financial_field"])
+        .groupBy("break_id", "difference", "measure", *PORTFOLIO_PERIOD)
+        .agg(_listed_total(), F.min("variant").alias("variant"))
     )
-    left = magnitude_difference("balance", measure_value())
-    mended = (
-        with_values(with_measure(merged), "variant", "measure")
+    residual = magnitude_difference("balance", measure_value())
+    tried = (
+        with_values(merged, "variant", "measure")
         .join(totals.holdings, list(PORTFOLIO_PERIOD), "left")
-        .select(*BREAK_KEY, "variant", left.alias("left"))
+        .where(helps(residual))
     )
-    tried = breaks.withColumns(labelled).join(mended, list(BREAK_KEY)).where(helps(F.col("left")))
-    evidence = F.format_string("field '%s'", "variant")
-    return findings(tried, "misspelled_field", evidence, F.col("left"))
+    return findings(tried, "misspelled_field", F.format_string("field '%s'", "variant"), residual)
 
 
 def wrong_lines(totals: BookTotals, lines: DataFrame, stakes: DataFrame) -> DataFrame:
@@ -104,7 +103,7 @@ def wrong_lots(lots: DataFrame, holders: DataFrame) -> DataFrame:
     )
     surplus = fill_missing(live_total) - fill_missing(newest_live)
     restatement = live_total - newest_other
-    is_skipped = F.col("before").isNotNull() & F.col("after").isNotNull()
+    is_skipped = F.col("was_held") & F.col("is_held_next")
     fix = (
         F.when(is_absent, F.when(is_skipped, _fix("missing_lot", F.lit(None))))
         .when(F.col("is_stray"), _fix("mistyped_portfolio", fill_missing(live_total)))
@@ -129,7 +128,7 @@ def earlier_runs(totals: BookTotals, stakes: DataFrame) -> DataFrame:
         .withColumns(label)
         .join(earlier, ["major_product", "period", "financial_field"])
         .groupBy("break_id", "position_total", "run_id")
-        .agg(F.sum(F.col("balance") * F.col("listing_rows")).alias("balance"))
+        .agg(_listed_total())
         .where(F.abs(residual) <= TOLERANCE)
     )
     return findings(tied, "broken_by_reload", F.format_string("run %d", "run_id"), residual)
@@ -219,6 +218,10 @@ def _misposted_lines(lines: DataFrame, stakes: DataFrame) -> DataFrame:
     )
 
 
+def _listed_total() -> Column:
+    return F.sum(F.col("balance") * F.col("listing_rows")).alias("balance")
+
+
 def _line() -> Column:
     return F.format_string("account %s, product %s", "account_number", "written")
 

@@ -125,14 +125,18 @@ def nearby_lines(books: Books, totals: BookTotals, stakes: DataFrame) -> DataFra
     current = with_latest_run_id(books.ledger, totals.runs).where(
         run_id.isNull() | (run_id == F.col("latest_run_id"))
     )
-    lines = (
-        _meant_for(current, stakes, books.portfolios, "major_product")
-        .groupBy(*RUN, "major_product", "written", "account_number", "balance")
-        .agg(rows.alias("copies"))
-    )
     chart = books.accounts.groupBy("account_number", "financial_field").agg(
         rows.alias("account_rows"), F.first(plain_label()).alias("label")
     )
+    spelled = _spelled(current, "major_product")
+    own = _meant_for(spelled, stakes, books.portfolios, "major_product")
+    lines = (
+        with_accounts(own, chart, how="left")
+        .fillna({"label": "", "account_rows": 1})
+        .where((F.col("label") == "") | F.array_contains("labels", F.col("label")))
+        .groupBy(*RUN, "major_product", "written", "balance", *chart.columns)
+        .agg(rows.alias("copies"))
+    )
     is_misplaced = run_id.isNull() | (F.col("written") != F.col("major_product"))
     left_out = (
         F.when(run_id.isNull(), "line_without_run")
@@ -143,12 +147,8 @@ def nearby_lines(books: Books, totals: BookTotals, stakes: DataFrame) -> DataFra
     counted_under = F.when(~is_misplaced, F.col("financial_field"))
     missing_from = F.when(F.col("left_out").isNotNull(), F.col("label"))
     places = F.stack(F.lit(2), F.lit(True), counted_under, F.lit(False), missing_from)
-    placed = (
-        with_accounts(lines, chart, how="left")
-        .fillna({"label": "", "account_rows": 1})
-        .withColumns({"left_out": left_out, "amount": F.col("balance")})
-        .select("*", places.alias("is_counted", "field"))
-    )
+    explained = lines.withColumns({"left_out": left_out, "amount": F.col("balance")})
+    placed = explained.select("*", places.alias("is_counted", "field"))
     return with_values(placed, "field").select(
         *LINE_PLACE, "account_number", "written", "amount", "copies", "account_rows", "left_out"
     )
@@ -163,33 +163,42 @@ def nearby_lots(books: Books, totals: BookTotals, breaks: DataFrame) -> DataFram
     - ``row_count`` and ``live_count``: its rows on that date, which may be none;
     - ``live_total``, ``newest_live``, ``newest_other``: the measures of its live rows, and of its
       newest row with and without the live flag;
-    - ``before`` and ``after``: those of its newest row at the closes on either side.
+    - ``before``: those of its newest row at the close before;
+    - ``was_held`` and ``is_held_next``: whether it has a row at the closes on either side.
 
     Each row also counts towards the two closes beside it, so one aggregation gives all of this.
     """
-    closes = at_closes(totals.runs.select("period"), totals.runs)
-    periods = F.posexplode(F.array("period", "next_period", "previous_period"))
+    closes = at_closes(totals.runs, totals.runs).withColumnRenamed("period", "position_date")
+    # Versions loaded at the same moment are put in a fixed order by a hash of their amounts.
+    recency = F.shiftleft(F.unix_micros("loaded_at"), 10) + F.pmod(F.hash(*COMPARED_MEASURES), 1024)
     seen = (
-        books.positions.withColumnRenamed("position_date", "period")
+        _spelled(books.positions, "portfolio_number")
+        .withColumns({"recency": recency, "is_live": fill_missing(is_live(), False)})
         # There is one row per month end, so the calendar bounds this broadcast.
-        .join(F.broadcast(closes), "period", "left")
-        .select(periods.alias("role", "period"), *books.positions.drop("position_date").columns)
+        .join(F.broadcast(closes), "position_date", "left")
     )
+    periods = F.posexplode(F.array("position_date", "next_period", "previous_period"))
+    in_roles = seen.select("*", periods.alias("role", "period"))
     is_own, is_before, is_after = (F.col("role") == role for role in range(3))
-    counts = is_own & fill_missing(is_live(), False)
-    version = F.struct("loaded_at", *COMPARED_MEASURES)
+    counts = is_own & F.col("is_live")
+
+    def newest(condition: Column) -> Column:
+        order = F.when(condition, F.col("recency"))
+        return F.struct([F.max_by(name, order).alias(name) for name in COMPARED_MEASURES])
+
     live_totals = [F.sum(F.when(counts, F.col(name))).alias(name) for name in COMPARED_MEASURES]
     return (
-        _meant_for(seen, with_values(breaks, "measure"), books.portfolios, "portfolio_number")
+        _meant_for(in_roles, breaks, books.portfolios, "portfolio_number")
         .groupBy("lot_id", "period", "portfolio_number", "written")
         .agg(
             F.count_if(is_own).alias("row_count"),
             F.count_if(counts).alias("live_count"),
             F.struct(live_totals).alias("live_total"),
-            F.max(F.when(counts, version)).alias("newest_live"),
-            F.max(F.when(is_own & ~counts, version)).alias("newest_other"),
-            F.max(F.when(is_before, version)).alias("before"),
-            F.max(F.when(is_after, version)).alias("after"),
+            newest(counts).alias("newest_live"),
+            newest(is_own & ~counts).alias("newest_other"),
+            newest(is_before).alias("before"),
+            F.bool_or(is_before).alias("was_held"),
+            F.bool_or(is_after).alias("is_held_next"),
         )
         .withColumn("is_stray", F.col("written") != F.col("portfolio_number"))
     )
@@ -218,18 +227,23 @@ def opposite_breaks(breaks: DataFrame) -> DataFrame:
     )
 
 
+def _spelled(rows: DataFrame, key: str) -> DataFrame:
+    """Add the key as it was ``written``, and its ``plain`` form."""
+    return rows.withColumns({"written": F.col(key), "plain": F.coalesce(plain_key(key), key)})
+
+
 def _meant_for(rows: DataFrame, wanted: DataFrame, portfolios: DataFrame, key: str) -> DataFrame:
-    """Keep the rows of wanted periods and keys, before anything else shuffles them.
+    """Keep the spelled rows of wanted periods and keys, before anything else shuffles them.
 
-    A key is taken to mean the only listed one of the same plain form, or else itself. How it was
-    spelled is kept as ``written``.
+    A key is taken to mean the only listed one of the same plain form, or else itself. ``labels``
+    names the fields for which it is wanted.
     """
-    plain = F.coalesce(plain_key(key), key).alias("plain")
     only_match = F.when(F.min(key) == F.max(key), F.min(key)).alias("only_match")
-    listed = portfolios.groupBy(plain).agg(only_match)
-    lookup = materialize(wanted.select("period", plain).distinct().join(listed, "plain"))
-    return (
-        rows.select("*", plain)
-        .join(broadcast_if_small(lookup), ["plain", "period"])
-        .withColumns({"written": F.col(key), key: F.coalesce("only_match", key)})
+    lookup = materialize(
+        _spelled(wanted, key)
+        .groupBy("plain", "period")
+        .agg(F.collect_set(plain_label()).alias("labels"))
+        .join(_spelled(portfolios, key).groupBy("plain").agg(only_match), "plain")
     )
+    matched = rows.join(broadcast_if_small(lookup), ["plain", "period"])
+    return matched.withColumn(key, F.coalesce("only_match", key))

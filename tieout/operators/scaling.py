@@ -50,6 +50,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    text = F.concat_ws("", *[name for name, kind in rows.dtypes if kind == "string"])
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "array<string>")]
+    text = F.concat_ws("", *texts)
     row_bytes = F.octet_length(text) + BYTES_PER_VALUE * len(rows.columns)
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
