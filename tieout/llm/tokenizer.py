@@ -3,7 +3,7 @@
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -54,11 +54,7 @@ class TokenCounter:
     """Counts tokens piece by piece between safe cuts, and encodes a common piece only once."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        # Texts are split here, as tiktoken's own matcher overflows on very long pre-tokens.
-        self._pre_tokens = regex.compile(PRE_TOKEN).findall
-        self._encode = tiktoken.Encoding(
-            "pre-tokens", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
+        self._encoded = _piece_counter(ranks)
         self._remembered = lru_cache(REMEMBERED_PIECES)(self._encoded)
         visible = re.findall(ENDS_VISIBLE, bytes(range(256)))
         self._ends_visible = np.isin(range(256), list(b"".join(visible)))
@@ -86,5 +82,11 @@ class TokenCounter:
         ]
         return cuts, bounds_of(np.array(counts, np.int64)[pieces.indices.to_numpy()])
 
-    def _encoded(self, piece: bytes) -> int:
-        return sum(map(len, map(self._encode, self._pre_tokens(piece.decode(errors="replace")))))
+
+def _piece_counter(ranks: dict[bytes, int]) -> Callable[[bytes], int]:
+    """Pieces are split here, as tiktoken's own matcher overflows on very long pre-tokens."""
+    split = regex.compile(PRE_TOKEN).findall
+    encode = tiktoken.Encoding(
+        "pre-tokens", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
+    return lambda piece: sum(map(len, map(encode, split(piece.decode(errors="replace")))))
