@@ -34,13 +34,8 @@ def break_root_causes(books: Books) -> DataFrame:
     ``certainty`` is ``confirmed``, ``suspected`` or ``none``. ``evidence`` names the row to look
     at first, and ``residual`` is the difference that the fix would leave, if it has an amount.
     """
-
-    def total_and_compare() -> tuple[BookTotals, DataFrame]:
-        totals = BookTotals.of(books)
-        return totals, totals.numbered_breaks()
-
-    (totals, breaks), linked = run_together(
-        books.spark, total_and_compare, lambda: _linked_listings(books.portfolios)
+    (totals, breaks, in_totals), linked = run_together(
+        books.spark, lambda: _search_totals(books), lambda: _linked_listings(books.portfolios)
     )
     groups = _compared_groups(totals, linked)
     members = linked.select("group_key", "portfolio_number").distinct()
@@ -53,18 +48,25 @@ def break_root_causes(books: Books) -> DataFrame:
     gap, name = F.col("group_gap"), F.format_string("group %s", "group_key")
     shared = detectors.findings(sharing.where(detectors.helps(gap)), "shared_product", name, gap)
 
-    in_rows = materialize(_search_rows(books, totals, breaks, groups, linked))
+    in_rows = _search_rows(books, totals, breaks, groups, linked)
     inherited = in_rows.withColumnRenamed("break_id", "group_id").join(
         sharing.select("group_id", "break_id"), "group_id"
     )
-    own = [
-        in_rows,
+    for_group = stack_rows([shared, inherited.drop("group_id")]).withColumn("scope", F.lit("group"))
+    findings = stack_rows([in_totals, in_rows, for_group])
+    return _best_causes(breaks, findings.fillna({"scope": "portfolio"}))
+
+
+def _search_totals(books: Books) -> tuple[BookTotals, DataFrame, DataFrame]:
+    """The totals, the breaks, and the findings that need neither groups nor single rows."""
+    totals = BookTotals.of(books)
+    breaks = totals.numbered_breaks()
+    findings = [
         detectors.own_shape(breaks),
         detectors.transfers(breaks),
         detectors.misspelled_fields(totals, breaks),
     ]
-    for_group = stack_rows([shared, inherited.drop("group_id")]).withColumn("scope", F.lit("group"))
-    return _best_causes(breaks, stack_rows([*own, for_group]).fillna({"scope": "portfolio"}))
+    return totals, breaks, materialize(stack_rows(findings))
 
 
 def _linked_listings(portfolios: DataFrame) -> DataFrame:
@@ -94,17 +96,18 @@ def _search_rows(
     once_each = group_gaps_by("major_product").withColumn("listing_rows", F.lit(1))
     stakes = materialize(stack_rows([totals.stakes(breaks.where(is_open)), once_each]))
     holders = stack_rows([breaks.where(is_open), group_gaps_by("portfolio_number")])
-    lines, lots = run_together(
-        books.spark,
-        lambda: materialize(nearby_lines(books, totals, stakes)),
-        lambda: nearby_lots(books, totals, holders),
-    )
+
+    def among_lines() -> DataFrame:
+        lines = materialize(nearby_lines(books, totals, stakes))
+        return materialize(detectors.wrong_lines(totals, lines, stakes))
+
     return stack_rows(
-        [
-            detectors.wrong_lines(totals, lines, stakes),
-            detectors.wrong_lots(lots, holders),
-            detectors.earlier_runs(totals, stakes),
-        ]
+        run_together(
+            books.spark,
+            among_lines,
+            lambda: materialize(detectors.wrong_lots(nearby_lots(books, totals, holders), holders)),
+            lambda: materialize(detectors.earlier_runs(totals, stakes)),
+        )
     )
 
 
