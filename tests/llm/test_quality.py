@@ -12,8 +12,10 @@ from tests.llm.texts import ODD_ROWS, documents, prose, with_clashing_columns
 from tieout.llm import jobs, quality
 from tieout.llm.byte_network import (
     FILTER_BYTES,
+    TIMES_BEFORE,
     ByteNetwork,
     cut_chunks,
+    find_echoes,
     train_network,
     untrained_network,
 )
@@ -37,7 +39,8 @@ def samples(monkeypatch):
 def test_backpropagation_agrees_with_finite_differences():
     random = np.random.default_rng(0)
     network = ByteNetwork(*(w + random.normal(0, 0.1, w.shape) for w in untrained_network(random)))
-    texts, labels = pa.array([prose(Random(0), 150), "short", None]), np.array([1, 0, 1])
+    texts = pa.array([prose(Random(0), 150), "short", None, "again and " * 40])
+    labels = np.array([1, 0, 1, 0])
 
     def loss(model):
         chances = model.probabilities(texts)
@@ -60,6 +63,34 @@ def test_every_window_of_a_text_lies_in_some_chunk(length):
     assert windows(data) <= set().union(*map(windows, chunks.tolist()))
 
 
+def test_echoes_are_the_strings_that_came_often_before():
+    random = Random(5)
+    texts = ["".join(random.choices(["aaaa", "ab", "abab"], k=200))[:256] for _ in range(5)]
+    chunks, _ = cut_chunks(pa.array([*texts, "", "short"]))
+    *found, empty, short = find_echoes(chunks)
+    for text, echoes in zip(texts, found):
+        strings = [text[at : at + 8] for at in range(len(text) - 7)]
+        expected = [at for at, own in enumerate(strings) if strings[:at].count(own) >= TIMES_BEFORE]
+        assert np.flatnonzero(echoes).tolist() == expected != []
+    assert not empty.any() and not short.any()
+
+
+def test_few_labels_teach_repetition_whatever_is_repeated(spark, sample_root):
+    docs, labels = (
+        spark.read.parquet(f"{sample_root}/sf0.01/{name}.parquet")
+        for name in ("documents", "labels")
+    )
+    model = quality.fit_quality_model(docs, labels)
+    # The junk and the prose are made up for the test, in words that no label has seen.
+    junk = ["click here to win " * 50, "buy now " * 90, "lorem ipsum dolor sit amet " * 30]
+    clean = [
+        "The river rose in the night, and by morning the lower fields were under water. "
+        "Nobody in the village could remember the river standing so high in spring."
+    ]
+    assert (model.probabilities(pa.array(junk)) < quality.THRESHOLD).all()
+    assert (model.probabilities(pa.array(clean)) >= quality.THRESHOLD).all()
+
+
 def test_held_out_documents_are_judged_well(spark, sample_root):
     folder = sample_root / "sf0.1"
     scores = jobs.quality_scores(spark, str(folder)).where("held_out").toArrow()

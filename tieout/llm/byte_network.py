@@ -3,6 +3,9 @@
 A text is covered by overlapping chunks. Learned filters slide over the embedded bytes of each chunk
 and are max-pooled. A hidden layer describes each chunk from its pooled filters, and the mean and
 maximum of those descriptions over the text give one probability.
+
+Filters a few bytes wide cannot see that a text repeats itself. So a byte that echoes something
+earlier in its chunk has a learned vector added to its embedding, whatever it is that repeats.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tieout.llm.arrays import bounds_of, enumerate_groups, flat_bytes
+from tieout.llm.arrays import bounds_of, enumerate_groups, flat_bytes, scramble
 
 CHUNK_BYTES = 256
 OVERLAP_BYTES = 16
@@ -24,6 +27,10 @@ N_HIDDEN = 16
 # The symbol that fills up the one chunk of a short text.
 PADDING = 256
 
+# A byte is an echo if the eight bytes from there on came so often before in its chunk. Prose says
+# a word again, but seldom that often.
+TIMES_BEFORE = 3
+
 # A training step sees so many texts of each label, and of each up to so many chunks from anywhere
 # in it. That bounds the step, and keeps the network from recognising whole training texts.
 TEXTS_PER_CLASS = 16
@@ -35,6 +42,7 @@ class ByteNetwork(NamedTuple):
     """The weights of the network."""
 
     embedding: np.ndarray
+    echo: np.ndarray
     filters: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
@@ -50,9 +58,10 @@ class ByteNetwork(NamedTuple):
     def gradients(self, chunks: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> Self:
         """The gradient of the mean cross-entropy over these chunked texts, by backpropagation."""
         peaks = np.concatenate([responses.argmax(axis=2) for responses in self._responses(chunks)])
-        windows = sliding_window_view(chunks, FILTER_BYTES, axis=1)
-        peak_bytes = windows[np.arange(len(chunks))[:, None], peaks]
-        peak_inputs = self.embedding[peak_bytes].reshape(len(chunks), N_FILTERS, -1)
+        places = np.arange(len(chunks))[:, None, None], peaks[:, :, None] + np.arange(FILTER_BYTES)
+        peak_bytes, peak_echoes = chunks[places], find_echoes(chunks)[places]
+        embedded = self.embedding[peak_bytes] + peak_echoes[..., None] * self.echo
+        peak_inputs = embedded.reshape(len(chunks), N_FILTERS, -1)
         pooled = (peak_inputs * self.filters).sum(axis=2)
         described = self._describe(pooled)
         summary, probabilities = self._judge(described, bounds)
@@ -69,6 +78,7 @@ class ByteNetwork(NamedTuple):
         at_cells = (at_pooled * self.filters).ravel()
         return ByteNetwork(
             np.bincount(cells.ravel(), at_cells, self.embedding.size).reshape(-1, N_EMBEDDED),
+            at_cells.reshape(embedded.shape)[peak_echoes].sum(axis=0),
             (at_pooled * peak_inputs).sum(axis=0),
             pooled.T @ at_hidden,
             at_hidden.sum(axis=0),
@@ -78,8 +88,10 @@ class ByteNetwork(NamedTuple):
 
     def _responses(self, chunks: np.ndarray) -> Iterator[np.ndarray]:
         """Every filter's response at every byte, a cache-sized batch of chunks at a time."""
+        table = np.vstack([self.embedding, self.embedding + self.echo])
         for first in range(0, len(chunks), 16):
-            embedded = self.embedding.take(chunks[first : first + 16], axis=0)
+            batch = chunks[first : first + 16]
+            embedded = table.take(batch + find_echoes(batch) * len(self.embedding), axis=0)
             flat = embedded.reshape(len(embedded), -1)
             windows = sliding_window_view(flat, FILTER_BYTES * N_EMBEDDED, axis=1)[:, ::N_EMBEDDED]
             yield self.filters @ np.ascontiguousarray(windows).transpose(0, 2, 1)
@@ -108,11 +120,25 @@ def cut_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return chunks, bounds_of(counts)
 
 
+def find_echoes(chunks: np.ndarray) -> np.ndarray:
+    """For each byte of each chunk, whether it starts a string that keeps coming back there."""
+    data, n_places = np.ascontiguousarray(chunks, np.uint8), CHUNK_BYTES - 7
+    strings = np.ndarray((len(data), n_places), "<u8", data, strides=(CHUNK_BYTES, 1))
+    # With the place below the hash, one sort puts each string's occurrences side by side in order.
+    ordered = np.sort(scramble(strings) << 16 | np.arange(n_places, dtype=np.uint64))
+    later, earlier = ordered[:, TIMES_BEFORE:], ordered[:, :-TIMES_BEFORE]
+    rows, ranks = np.nonzero((later ^ earlier) < 2**16)
+    echoes = np.zeros(chunks.shape, bool)
+    echoes[rows, later[rows, ranks].astype(np.uint16)] = True
+    return echoes & (chunks != PADDING)
+
+
 def untrained_network(random: np.random.Generator) -> ByteNetwork:
     """Random filters that give every text a probability of one half."""
     n_inputs = FILTER_BYTES * N_EMBEDDED
     weights = (
         random.normal(0, 0.3, (PADDING + 1, N_EMBEDDED)),
+        random.normal(0, 0.3, N_EMBEDDED),
         random.normal(0, n_inputs**-0.5, (N_FILTERS, n_inputs)),
         random.normal(0, N_FILTERS**-0.5, (N_FILTERS, N_HIDDEN)),
         np.zeros(N_HIDDEN),
