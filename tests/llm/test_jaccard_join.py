@@ -18,7 +18,7 @@ from tests.llm.texts import (
     with_clashing_columns,
 )
 from tests.support import bag
-from tieout.llm import signature_tree
+from tieout.llm import linking, signature_tree
 from tieout.llm.jaccard_join import jaccard_components
 from tieout.llm.signature_tree import Level, similar_pairs, token_bitmaps
 
@@ -62,6 +62,31 @@ def test_a_group_too_large_for_a_task_loses_no_link(spark, small_blocks):
     assert bag(result) == by_every_pair(rows, width=3, percent=60)
 
 
+def test_the_sets_of_a_long_chain_travel_only_to_their_neighbours(spark, monkeypatch):
+    dealt, compare = [], linking._compare
+
+    def counting(members, task, percent):
+        dealt.append(members.count())
+        return compare(members, task, percent)
+
+    monkeypatch.setattr(linking, "_compare", counting)
+    sets = spark.range(600).selectExpr(
+        "id AS item",
+        "string(id) AS set_key",
+        "10L AS size",
+        "sequence(id, id + 9) AS tokens",
+        "array(xxhash64(id), xxhash64(id + 1)) AS probes",
+    )
+    linked = linking.link_similar_sets(sets, 75, tile_load=6000)
+    assert bag(linked, ["component", "n_links"]) == {(0, 2): 598, (0, 1): 2}
+    assert sum(dealt) <= 2 * 600
+
+
+@pytest.mark.parametrize("side", [linking.LEFT, linking.RIGHT])
+def test_a_meeting_that_one_side_stays_away_from_links_nothing(side):
+    assert not list(linking._similar_rows(leaves([range(9)] * 3), np.full(3, side), 75))
+
+
 @pytest.mark.parametrize("n_left", [None, 1, 37])
 def test_the_dual_traversal_finds_each_pair_once(n_left):
     sets = [set(Random(n).sample(range(14), 4 + n % 9)) for n in range(90)]

@@ -3,10 +3,12 @@
 Equal sets are handled once. Sets that share a probe form a group, and only sets of one group can
 link. Small groups are compared many to a task. In a large group, the sets close to a common centre
 all link by the triangle inequality and are never compared with each other; what remains is cut
-into tiles, and a task compares two tiles. Tasks return a spanning forest and link counts.
+into tiles. Two tiles meet with just those of their sets that share a probe with the other tile.
+Tasks return a spanning forest and link counts.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from tieout.llm.shared_keys import never_broadcast, settle
 from tieout.llm.signature_tree import Level, similar_pairs, token_bitmaps
 from tieout.operators.components import component_roots
+from tieout.operators.layout import stack_rows
 from tieout.operators.running import with_running_total
 from tieout.operators.scaling import join_on_hot_key
 
@@ -27,6 +30,9 @@ TILE_LOAD = 2**19
 
 MEMBER_COLUMNS = ["group", "node", "size", "copies", "tokens"]
 
+# A task compares its sets with each other, or those on its left side with those on its right.
+WITHIN, LEFT, RIGHT = range(3)
+
 
 def set_key(item: Column, size: Column, tokens: Column) -> Column:
     """A 128-bit name that equal sets share. A set with unlisted tokens equals no other."""
@@ -86,16 +92,12 @@ def _grouped(distinct: DataFrame) -> DataFrame:
 def _verified_links(members: DataFrame, percent: int, tile_load: int) -> DataFrame:
     """``(node, linked, n_links)`` rows that span all components and add up per node."""
     total_load, greatest_load = members.agg(F.sum("load"), F.max("group_load")).first()
-    n_batches = math.ceil(4 * (total_load or 1) / tile_load)
-    batch = F.pmod(F.xxhash64("group"), F.lit(n_batches))
-    small = members.where(F.col("group_load") <= tile_load).withColumn("is_right", F.lit(False))
-    links = _compare(small, batch, percent)
+    small = members.where(F.col("group_load") <= tile_load).withColumn("side", F.lit(WITHIN))
+    links = _compare(small, _batch(total_load, tile_load), percent)
     if (greatest_load or 0) <= tile_load:
         return links
     tiled = _tiled(members.where(F.col("group_load") > tile_load), percent, tile_load)
-    tile_pair = F.struct("group", "left_tile", "right_tile").cast("string")
-    across_tiles = _compare(_dealt_to_tile_pairs(tiled, percent), tile_pair, percent)
-    return links.unionByName(across_tiles).unionByName(_core_links(tiled))
+    return stack_rows([links, _tile_links(tiled, percent, tile_load), _core_links(tiled)])
 
 
 def _tiled(members: DataFrame, percent: int, tile_load: int) -> DataFrame:
@@ -110,7 +112,7 @@ def _tiled(members: DataFrame, percent: int, tile_load: int) -> DataFrame:
     summed = with_running_total(placed.drop("centre"), ["group", "in_core"], order, "load")
     number = F.floor(F.col("running_total") / tile_load)
     tile = F.when(F.col("in_core"), -1 - number).otherwise(number)
-    return settle(summed.select(*MEMBER_COLUMNS, "probes", tile.alias("tile")))
+    return settle(summed.select(*MEMBER_COLUMNS, "load", "probes", tile.alias("tile")))
 
 
 def _core_links(tiled: DataFrame) -> DataFrame:
@@ -120,29 +122,48 @@ def _core_links(tiled: DataFrame) -> DataFrame:
     return join_on_hot_key(core, whole, "group").select("node", "linked", others.alias("n_links"))
 
 
-def _dealt_to_tile_pairs(tiled: DataFrame, percent: int) -> DataFrame:
-    """Each set once for every tile that its own must meet: they share a probe and sizes fit."""
-    ranges = (
-        tiled.select("group", "tile", "size", F.explode("probes").alias("probe"))
-        .groupBy("group", "probe", "tile")
-        .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+def _tile_links(tiled: DataFrame, percent: int, tile_load: int) -> DataFrame:
+    """Compare the sets of each meeting. A large meeting has its own task, and small ones share."""
+    seats = settle(_seats(tiled, percent))
+    loads = seats.groupBy("meeting").agg(F.sum("load").alias("meeting_load"))
+    dealt = (
+        seats.join(never_broadcast(loads), "meeting")
+        .join(never_broadcast(tiled.select("node", "size", "copies", "tokens")), "node")
+        .withColumnRenamed("meeting", "group")
     )
-    left, right = (
-        ranges.toDF("group", "probe", f"{side}_tile", f"{side}_smallest", f"{side}_largest")
-        for side in ("left", "right")
+    batch = _batch(seats.agg(F.sum("load")).first()[0], tile_load)
+    number = F.when(F.col("meeting_load") > tile_load, F.xxhash64("group")).otherwise(batch)
+    return _compare(dealt, F.xxhash64(number, F.col("side") == WITHIN), percent)
+
+
+def _seats(tiled: DataFrame, percent: int) -> DataFrame:
+    """``(node, load, meeting, side)`` for each pair of tiles that a set has to attend.
+
+    It meets a tile only if that holds one of the set's own probes, at a size that could link. So in
+    a group that is one long chain, a set travels to its few neighbours and not to every tile.
+    """
+    probes = tiled.select("*", F.explode("probes").alias("probe"))
+    ranges = probes.groupBy("probe", F.col("tile").alias("other_tile")).agg(
+        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.count("*").alias("n")
     )
-    pairs = (
-        left.where("left_tile >= 0")
-        .join(right, ["group", "probe"])
-        .where("right_tile <= left_tile")
-        .where(100 * F.col("left_largest") >= percent * F.col("right_smallest"))
-        .where(100 * F.col("right_largest") >= percent * F.col("left_smallest"))
-        .select("group", "left_tile", "right_tile")
+    from_rim = join_on_hot_key(probes.where("tile >= 0"), ranges, "probe")
+    from_core = join_on_hot_key(probes.where("tile < 0"), ranges.where("other_tile >= 0"), "probe")
+    own, other = F.col("tile"), F.col("other_tile")
+    tiles = F.least(own, other).alias("left"), F.greatest(own, other).alias("right")
+    side = F.when(own < other, LEFT).when(own > other, RIGHT).otherwise(WITHIN)
+    return (
+        from_rim.unionByName(from_core)
+        .where((own != other) | (F.col("n") > 1))
+        .where(100 * F.col("size") >= percent * F.col("smallest"))
+        .where(100 * F.col("largest") >= percent * F.col("size"))
+        .select("node", "load", F.struct("group", *tiles).alias("meeting"), side.alias("side"))
         .distinct()
-        .withColumn("tile", F.explode(F.array_distinct(F.array("left_tile", "right_tile"))))
     )
-    dealt = tiled.join(pairs, ["group", "tile"])
-    return dealt.withColumn("is_right", F.col("tile") != F.col("left_tile"))
+
+
+def _batch(total_load: int | None, tile_load: int) -> Column:
+    """Deal whole groups by hash into batches that average a quarter of a tile."""
+    return F.pmod(F.xxhash64("group"), F.lit(math.ceil(4 * (total_load or 1) / tile_load)))
 
 
 def _compare(members: DataFrame, task: Column, percent: int) -> DataFrame:
@@ -151,7 +172,7 @@ def _compare(members: DataFrame, task: Column, percent: int) -> DataFrame:
 
     node_type = members.schema["node"].dataType.simpleString()
     return (
-        members.select(task.alias("task"), "is_right", *MEMBER_COLUMNS)
+        members.select(task.alias("task"), "side", *MEMBER_COLUMNS)
         .withColumn("group", F.xxhash64("group"))
         .groupBy("task")
         .applyInArrow(compare, f"node {node_type}, linked {node_type}, n_links long")
@@ -159,22 +180,18 @@ def _compare(members: DataFrame, task: Column, percent: int) -> DataFrame:
 
 
 def _spanning_links(sets: pa.Table, percent: int) -> pa.Table:
-    """Compare the left sets with the right ones, or with each other if there are none."""
-    sets = sets.sort_by([(name, "ascending") for name in ("is_right", "group", "size")])
+    """For each set that links within its group: a set that it reaches, and its number of links."""
+    sets = sets.sort_by([(name, "ascending") for name in ("side", "group", "size")])
     groups, sizes, copies = (sets[name].to_numpy() for name in ("group", "size", "copies"))
     tokens = sets["tokens"].combine_chunks()
     holders = pc.list_parent_indices(tokens).to_numpy()
     bitmaps = token_bitmaps(tokens.flatten().to_numpy(), holders, len(sets))
-    n_left = len(sets) - pc.sum(sets["is_right"]).as_py()
-    left = Level(bitmaps[:n_left], sizes[:n_left], sizes[:n_left])
-    right = Level(bitmaps[n_left:], sizes[n_left:], sizes[n_left:]) if n_left < len(sets) else None
 
     by_node = pc.sort_indices(sets, [("node", "ascending")]).to_numpy().astype(np.int64)
     ranks = np.argsort(by_node)
     roots = np.arange(len(sets))
     n_links = np.zeros(len(sets), np.int64)
-    for a, b in similar_pairs(left, right, percent):
-        b = b + n_left if right else b
+    for a, b in _similar_rows(Level(bitmaps, sizes, sizes), sets["side"].to_numpy(), percent):
         same_group = groups[a] == groups[b]
         a, b = a[same_group], b[same_group]
         np.add.at(n_links, a, copies[b])
@@ -185,6 +202,19 @@ def _spanning_links(sets: pa.Table, percent: int) -> pa.Table:
     return links.filter(n_links > 0)
 
 
+def _similar_rows(
+    leaves: Level, sides: np.ndarray, percent: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The similar pairs among leaves that are ordered by side. One side alone has none."""
+    n_left = np.count_nonzero(sides == LEFT)
+    if sides[0] == WITHIN:
+        yield from similar_pairs(leaves, None, percent)
+    elif 0 < n_left < len(sides):
+        left = Level(*(values[:n_left] for values in leaves))
+        right = Level(*(values[n_left:] for values in leaves))
+        yield from ((a, b + n_left) for a, b in similar_pairs(left, right, percent))
+
+
 def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest member of each member's component, once every ``a`` is linked to its ``b``."""
     while (apart := roots[a] != roots[b]).any():
