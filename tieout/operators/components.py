@@ -13,17 +13,21 @@ from tieout.sources.workspace import materialize
 
 def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """``(node, root)`` for every node but the smallest of its component, which is the root."""
-    ordered = edges.where(F.col(one_end) != F.col(other_end)).select(
-        F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
-    )
-    links = materialize(ordered.distinct())
-    while not _only_stars(links):
-        links = materialize(_large_star(links))
+    links = materialize(ordered_links(edges, one_end, other_end).distinct())
+    while not only_stars(links):
+        links = materialize(large_star(links))
         links = materialize(_small_star(links))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def ordered_links(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """``(high, low)`` for every edge between two different nodes."""
+    return edges.where(F.col(one_end) != F.col(other_end)).select(
+        F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
+    )
+
+
+def large_star(links: DataFrame) -> DataFrame:
     """Hang each node's higher neighbours on its lowest neighbour."""
     return _with_lowest_neighbour(links, "low").select(
         "high", F.coalesce("lowest", "low").alias("low")
@@ -42,7 +46,7 @@ def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
     return join_on_hot_key(links, lowest.withColumnRenamed("node", end), end, how="left")
 
 
-def _only_stars(links: DataFrame) -> bool:
+def only_stars(links: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other link."""
     ends = links.unpivot([], ["high", "low"], "end", "node")
     nodes = ends.groupBy("node").agg(
