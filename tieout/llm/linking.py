@@ -16,12 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.llm.contraction import contract_components, united
 from tieout.llm.shared_keys import never_broadcast, settle
 from tieout.llm.signature_tree import Level, similar_pairs, token_bitmaps
-from tieout.operators.components import component_roots
 from tieout.operators.layout import stack_rows
 from tieout.operators.running import with_running_total
-from tieout.operators.scaling import join_on_hot_key
+from tieout.operators.scaling import broadcast_if_small, join_on_hot_key
 
 # A set's load is its number of tokens plus a fixed share. A tile's load bounds both the rows and
 # the width of a task's bitmaps: two tiles need at most 64 MB for their leaves.
@@ -67,7 +67,7 @@ def link_similar_sets(sets: DataFrame, percent: int, tile_load: int = TILE_LOAD)
     links = settle(_verified_links(settle(members), percent, tile_load))
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_other"))
     return (
-        distinct.join(component_roots(links, "node", "linked"), "node", "left")
+        distinct.join(contract_components(links, "node", "linked"), "node", "left")
         .join(counts, "node", "left")
         .select(
             "set_key",
@@ -78,25 +78,25 @@ def link_similar_sets(sets: DataFrame, percent: int, tile_load: int = TILE_LOAD)
 
 
 def _grouped(distinct: DataFrame) -> DataFrame:
-    """The sets that collide with another, each with its ``group`` and that group's load."""
+    """The sets that collide with another, each with its ``group``."""
     probes = distinct.select("node", F.explode("probes").alias("probe"))
     firsts = probes.groupBy("probe").agg(F.min("node").alias("first"), F.count("*").alias("n"))
     collisions = join_on_hot_key(probes, firsts.where("n > 1"), "probe")
-    followers = component_roots(collisions, "node", "first").withColumnRenamed("root", "group")
+    edges = settle(collisions.where("node <> first").select("node", "first").distinct())
+    followers = contract_components(edges, "node", "first").withColumnRenamed("root", "group")
     leaders = followers.select(F.col("group").alias("node"), "group").distinct()
-    members = distinct.join(followers.unionByName(leaders), "node").drop("probes")
-    loads = members.groupBy("group").agg(F.sum("load").alias("group_load"))
-    return join_on_hot_key(members, loads, "group")
+    return distinct.join(followers.unionByName(leaders), "node").drop("probes")
 
 
 def _verified_links(members: DataFrame, percent: int, tile_load: int) -> DataFrame:
     """``(node, linked, n_links)`` rows that span all components and add up per node."""
-    total_load, greatest_load = members.agg(F.sum("load"), F.max("group_load")).first()
-    small = members.where(F.col("group_load") <= tile_load).withColumn("side", F.lit(WITHIN))
-    links = _compare(small, _batch(total_load, tile_load), percent)
-    if (greatest_load or 0) <= tile_load:
+    loads = members.groupBy("group").agg(F.sum("load").alias("group_load"))
+    large = broadcast_if_small(settle(loads.where(F.col("group_load") > tile_load).select("group")))
+    small = members.join(large, "group", "left_anti").withColumn("side", F.lit(WITHIN))
+    links = _compare(small, _batch(members, tile_load), percent)
+    if large.isEmpty():
         return links
-    tiled = _tiled(members.where(F.col("group_load") > tile_load), percent, tile_load)
+    tiled = _tiled(members.join(large, "group", "left_semi"), percent, tile_load)
     return stack_rows([links, _tile_links(tiled, percent, tile_load), _core_links(tiled)])
 
 
@@ -131,7 +131,7 @@ def _tile_links(tiled: DataFrame, percent: int, tile_load: int) -> DataFrame:
         .join(never_broadcast(tiled.select("node", "size", "copies", "tokens")), "node")
         .withColumnRenamed("meeting", "group")
     )
-    batch = _batch(seats.agg(F.sum("load")).first()[0], tile_load)
+    batch = _batch(seats, tile_load)
     number = F.when(F.col("meeting_load") > tile_load, F.xxhash64("group")).otherwise(batch)
     return _compare(dealt, F.xxhash64(number, F.col("side") == WITHIN), percent)
 
@@ -161,8 +161,9 @@ def _seats(tiled: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _batch(total_load: int | None, tile_load: int) -> Column:
+def _batch(sets: DataFrame, tile_load: int) -> Column:
     """Deal whole groups by hash into batches that average a quarter of a tile."""
+    total_load = sets.agg(F.sum("load")).first()[0]
     return F.pmod(F.xxhash64("group"), F.lit(math.ceil(4 * (total_load or 1) / tile_load)))
 
 
@@ -196,7 +197,7 @@ def _spanning_links(sets: pa.Table, percent: int) -> pa.Table:
         a, b = a[same_group], b[same_group]
         np.add.at(n_links, a, copies[b])
         np.add.at(n_links, b, copies[a])
-        roots = _united(roots, ranks[a], ranks[b])
+        roots = united(roots, ranks[a], ranks[b])
     linked = sets["node"].take(by_node[roots[ranks]])
     links = pa.table({"node": sets["node"], "linked": linked, "n_links": n_links})
     return links.filter(n_links > 0)
@@ -213,13 +214,3 @@ def _similar_rows(
         left = Level(*(values[:n_left] for values in leaves))
         right = Level(*(values[n_left:] for values in leaves))
         yield from ((a, b + n_left) for a, b in similar_pairs(left, right, percent))
-
-
-def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest member of each member's component, once every ``a`` is linked to its ``b``."""
-    while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(roots[roots], roots):
-            roots = roots[roots]
-    return roots
