@@ -24,7 +24,7 @@ def by_every_pair(rows):
         (doc_id, number): shingle_set(paragraph)
         for doc_id, text in rows
         for number, paragraph in enumerate((text or "").split("\n"))
-        if doc_id is not None and len(paragraph.split()) >= 20
+        if doc_id is not None
     }
     links = links_between(sets)
     first = {place: min(reachable(place, links)) for place in sets}
@@ -50,6 +50,13 @@ def test_one_paragraph_of_each_component_stays(spark, small_blocks):
     assert sum(len(row.paragraphs) for row in result) > 50
 
 
+def test_short_paragraphs_go_too_and_blank_lines_stay(spark):
+    line = prose(Random(3), 12)
+    rows = [(1, f"Home\n\n{line}"), (2, f"HOME\n\n{line} more\nAway"), (3, "Home")]
+    result = remove_repeated_paragraphs(documents(spark, rows)).select("doc_id", "text")
+    assert sorted(result.collect()) == [rows[0], (2, "\nAway"), (3, "")]
+
+
 def test_pairs_on_the_threshold_are_found_and_those_below_it_never(spark):
     random, rows = Random(6), []
     for pair in range(300):
@@ -74,10 +81,14 @@ def test_a_passage_pasted_into_other_paragraphs_goes_from_all_but_the_first(spar
 
     for row in remove_repeated_paragraphs(documents(spark, rows)).collect():
         origin, passage, is_repeat = pasted[row.doc_id]
-        assert len(row.spans) == is_repeat
-        ((start, end),) = row.spans or [(origin, origin)]
+        heading = len("é\n".encode()) if row.doc_id else 0
+        spans = list(row.spans)
+        if heading:
+            assert spans.pop(0) == (0, heading)
+        assert len(spans) == is_repeat
+        ((start, end),) = spans or [(origin, origin)]
         whole = rows[row.doc_id][1].encode()
-        assert row.text.encode() == whole[:start] + whole[end:]
+        assert row.text.encode() == whole[heading:start] + whole[end:]
         if is_repeat:
             assert origin <= start < end <= origin + len(passage)
             left_over = passage[: start - origin], passage[end - origin :]

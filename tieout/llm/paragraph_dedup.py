@@ -75,7 +75,6 @@ def tune_bands(similarity: float, recall: float) -> Banding:
 
 def remove_repeated_paragraphs(
     docs: DataFrame,
-    min_words: int = 20,
     shingle_words: int = 5,
     percent: int = 75,
     recall: float = 0.995,
@@ -89,12 +88,13 @@ def remove_repeated_paragraphs(
     kept_paragraph)``, counted from 0. ``spans`` has the ``(start, end)`` of all that goes, in UTF-8
     bytes, ``n_removed`` their total, and ``text`` what remains. Other columns are ignored.
 
+    Every line with a word in it is compared, however short. Blank lines stay.
+
     A null text stays null. A row without an id takes no part. Rows that share an id are taken for
     one document: they do not repeat each other, and lose the same spans.
 
     Args:
         docs: The corpus.
-        min_words: Shorter paragraphs, such as headings and greetings, may repeat freely.
         shingle_words: The number of words in a shingle.
         percent: The Jaccard similarity from which two paragraphs count as the same.
         recall: The chance of finding a pair exactly at that similarity. It rises quickly above.
@@ -106,7 +106,6 @@ def remove_repeated_paragraphs(
     named = texts.where(F.col("doc_id").isNotNull())
     sign = partial(
         _signatures,
-        min_words=min_words,
         shingle_words=shingle_words,
         passage_words=passage_words,
         banding=tune_bands(percent / 100, recall),
@@ -165,13 +164,12 @@ def _later_excerpts(colliding: DataFrame) -> DataFrame:
 
 
 def _signatures(
-    block: pa.Table, *, min_words: int, shingle_words: int, passage_words: int, banding: Banding
+    block: pa.Table, *, shingle_words: int, passage_words: int, banding: Banding
 ) -> Signatures:
     paragraphs = pc.split_pattern(block["text"].fill_null(""), "\n")
     words = split_words(pc.list_flatten(paragraphs))
     hashes = word_hashes(words)
     shingles = word_shingles(hashes, words.bounds, shingle_words)
-    shingles = shingles.take((np.diff(words.bounds) >= min_words)[shingles.holders])
     bands = _band_keys(shingles, banding)
     first_paragraphs = bounds_of(pc.list_value_length(paragraphs).to_numpy())
     excerpts = pick_excerpts(hashes, words.bounds[first_paragraphs], passage_words)
