@@ -226,6 +226,42 @@ def test_sets_are_built_from_every_kind_of_evidence(spark):
     assert kinds == {"gone_lot", "restated_lot", "changed_by_reload"}
 
 
+def test_small_sets_are_found_among_items_too_many_for_every_set(spark):
+    random, books, expected = Random(2), Planted(), {}
+
+    def amounts(count, near=10**5):
+        return [Decimal(n) / 100 for n in random.sample(range(80 * near, 120 * near), count)]
+
+    for count, size, near in [(30, 2, 10**5), (30, 3, 10**5), (22, 4, 10**5), (30, 5, 10**8)]:
+        lines = amounts(count, near)
+        books.portfolio(f"{size} lines", lines, [sum(lines[size:])])
+        expected[f"{size} lines"] = ("explained", 0, sorted(lines[:size]))
+    lots = amounts(400)
+    books.portfolio("two lots", [sum(lots[2:])], lots)
+    expected["two lots"] = ("explained", 0, sorted(lots[:2]))
+    lots = amounts(1000)
+    books.portfolio("one flag", [500 + lots[0]], [500])
+    for amount in lots:
+        books.lot("one flag", amount, flag="y")
+    expected["one flag"] = ("explained", 0, lots[:1])
+    lines, lots = amounts(30), amounts(25)
+    books.portfolio("bundle and line", lines, [sum(lines[1:]) - sum(lots)])
+    for amount in lots:
+        books.lot("bundle and line", amount, flag="y")
+    expected["bundle and line"] = ("explained", 0, sorted([lines[0], *lots]))
+    lots = amounts(30)
+    books.portfolio("rivals", [sum(lots[1:])], [*lots, lots[1]])
+    expected["rivals"] = ("ambiguous", 1, sorted(lots[:2]))
+    lines = amounts(30)
+    books.portfolio("nine lines", lines, [sum(lines[9:])])
+    expected["nine lines"] = ("too_many_candidates", None, [None])
+
+    assert expected == {
+        key[1]: (rows[0].status, rows[0].rival_sets, sorted(row.amount for row in rows))
+        for key, rows in sets_by_break(books_of(spark, **books.tables)).items()
+    }
+
+
 def test_opposite_breaks_count_only_where_such_sizes_are_rare(spark):
     crowded = [(cents, Decimal(cents) / 100) for cents in [*range(100, 200), -150]]
     rows = [*crowded, (1, Decimal(7000)), (2, Decimal(-7000))]

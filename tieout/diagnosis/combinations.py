@@ -5,8 +5,12 @@ there to try. That gives one rule for breaks of every size. Items with the same
 one *part*, and are told apart, rarest evidence first, for as long as a set that closes to the cent
 would still be unlikely by chance. Every set of parts, of any size, is then considered.
 
+Where that leaves items bundled, small sets of them are still few enough to mean something. Single
+items, pairs and every further size that would be unlikely by chance are then searched as well.
+
 Sets are not listed whole. Each half of a break's parts lists its own subsets, and these look up
-the amount that they lack in the other half through an equality join.
+the amount that they lack in the other half through an equality join. Likewise, the first half of
+a small set looks up its second half.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +35,9 @@ SPREAD_IN_ITEMS = 4
 
 ABOUT_BREAK = ["break_id", "gap", "ledger_total", "spread"]
 
+# What adds up over the parts of a small set. An item is loose if it was taken out of its bundle.
+SET_TOTALS = ["size", "shift", "ledger_change", "guesses", "item_count", "loose_count"]
+
 
 def break_item_combinations(books: Books) -> DataFrame:
     """One row per item of each remaining break's best set, or one row without if it has none.
@@ -45,7 +52,8 @@ def break_item_combinations(books: Books) -> DataFrame:
     - ``coincidence``: a set closes, but no better than chance would have it;
     - ``one_sided``: one side is empty, and emptying the other would explain nothing;
     - ``shared_product``: the ledger side includes what other portfolios hold;
-    - ``too_many_candidates``: items were too many to be told apart, and no set of parts closes;
+    - ``too_many_candidates``: no set of parts closes, nor any set of items small enough to be
+      unlikely by chance, and larger ones would prove nothing;
     - ``no_set``: no subset of the ``candidate_count`` items closes.
     """
     totals = BookTotals.of(books)
@@ -59,11 +67,18 @@ def break_item_combinations(books: Books) -> DataFrame:
     bundles = materialize(_bundles(items, claims))
     parts = materialize(_parts(bundles, items, claims))
     half_sets = materialize(_half_sets(parts, searched))
-    best = materialize(_best_sets(_closing_sets(half_sets)))
-    is_credible = F.col("chance") <= SIGNIFICANCE
     search = bundles.groupBy("break_id").agg(
-        F.sum("item_count").alias("candidate_count"), F.bool_and("is_split").alias("is_exhaustive")
+        F.sum("item_count").alias("candidate_count"),
+        F.bool_and("is_split").alias("is_exhaustive"),
+        F.max("spread").alias("spread"),
     )
+    crowded = materialize(_crowded_breaks(search, searched))
+    ranked = materialize(_ranked_items(crowded, bundles, items, claims))
+    found = [_best_sets(_closing_sets(half_sets)), _best_small_sets(ranked, crowded)]
+    best = materialize(_best_of(stack_rows(found)))
+    is_credible = F.col("chance") <= SIGNIFICANCE
+    credible = best.where(is_credible)
+    members = [_members(credible, parts, items, claims), _ranked_members(credible, ranked)]
     status = (
         F.when(is_rounding, "rounding")
         .when(is_credible & (F.col("rival_sets") == 0), "explained")
@@ -78,7 +93,7 @@ def break_item_combinations(books: Books) -> DataFrame:
         remaining.join(_sharing_portfolios(totals.portfolios), "portfolio_number", "left")
         .join(search, "break_id", "left")
         .join(best, "break_id", "left")
-        .join(_members(best.where(is_credible), parts, items, claims), "break_id", "left")
+        .join(stack_rows(members), "break_id", "left")
         .select(
             *BREAK_COLUMNS,
             status.alias("status"),
@@ -108,6 +123,25 @@ def _change() -> Column:
     return F.when(F.col("action") == "add", F.col("amount")).otherwise(-F.col("amount"))
 
 
+def _effects() -> list[Column]:
+    """How a part's ``change`` moves the gap and the ledger total, and whether it is a guess."""
+    is_line, change = F.col("item_type") == "line", F.col("change")
+    return [
+        F.when(is_line, change).otherwise(change * F.col("holdings_sign")).alias("shift"),
+        F.when(is_line, change).otherwise(0).alias("ledger_change"),
+        (F.col("evidence") == NO_EVIDENCE).cast("long").alias("guesses"),
+    ]
+
+
+def _band(amount: Column) -> Column:
+    return (F.floor(amount * int(1 / (2 * TOLERANCE))) % 2**62).cast("long")
+
+
+def _bands_near(amount: Column) -> Column:
+    """One row for each of the two bands that hold whatever is within the tolerance of an amount."""
+    return F.explode(F.array(_band(amount - TOLERANCE), _band(amount + TOLERANCE)))
+
+
 def _bundles(items: DataFrame, claims: DataFrame) -> DataFrame:
     """Each break's items added up by evidence, and whether each bundle ``is_split`` into parts."""
     per_place = items.groupBy(*PLACE, "evidence", "item_type").agg(
@@ -191,23 +225,13 @@ def _subset_bands(parts: DataFrame, breaks: DataFrame) -> DataFrame:
     Bands are twice as wide as the tolerance, so what completes a subset lies in one or the next.
     """
 
-    def band(amount: Column) -> Column:
-        return (F.floor(amount * int(1 / (2 * TOLERANCE))) % 2**62).cast("long")
-
     def subset_totals(shifts: Column) -> Column:
         def doubled(totals: Column, shift: Column) -> Column:
             return F.concat(totals, F.transform(totals, lambda total: (total + shift).cast(TOTAL)))
 
         return F.aggregate(shifts, F.array(F.lit(0)).cast(ArrayType(TOTAL)), doubled)
 
-    is_line, change = F.col("item_type") == "line", F.col("change")
-    part = F.struct(
-        "bit",
-        F.when(is_line, change).otherwise(change * F.col("holdings_sign")).alias("shift"),
-        F.when(is_line, change).otherwise(0).alias("ledger_change"),
-        (F.col("evidence") == NO_EVIDENCE).cast("long").alias("guesses"),
-        "item_count",
-    )
+    part = F.struct("bit", *_effects(), "item_count")
     middle, least_lack = F.shiftright(F.size("parts"), 1), -F.col("gap") - TOLERANCE
     lower = subset_totals(F.slice("parts.shift", 1, middle))
     upper = subset_totals(F.slice("parts.shift", middle + 1, F.size("parts")))
@@ -215,8 +239,8 @@ def _subset_bands(parts: DataFrame, breaks: DataFrame) -> DataFrame:
         parts.join(breaks.select("break_id", "gap", "ledger_total", "holdings_sign"), "break_id")
         .groupBy(ABOUT_BREAK)
         .agg(F.sort_array(F.collect_list(part)).alias("parts"))
-        .withColumn("offered", F.transform(upper, band))
-        .withColumn("lacking", F.transform(lower, lambda total: band(least_lack - total)))
+        .withColumn("offered", F.transform(upper, _band))
+        .withColumn("lacking", F.transform(lower, lambda total: _band(least_lack - total)))
         .withColumn("lacking_next", F.transform("lacking", lambda own: own + 1))
     )
 
@@ -257,13 +281,148 @@ def _best_sets(sets: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("size", "ways", "set")).alias("best"))
         .select(
             "break_id",
+            "best.size",
+            "best.ways",
             "best.set.*",
-            (F.col("best.ways") - 1).alias("rival_sets"),
             F.least(_chance(sets_tried, residual), F.lit(1.0)).alias("chance"),
         )
     )
 
 
+def _crowded_breaks(search: DataFrame, breaks: DataFrame) -> DataFrame:
+    """The breaks with bundled items, and the ``largest`` size of set that could be credible."""
+    most_sets = SIGNIFICANCE / _chance(F.lit(1), F.lit(0))
+    largest = F.floor(F.try_divide(F.log(most_sets), F.log("candidate_count"))).alias("largest")
+    return (
+        search.where("NOT is_exhaustive")
+        .join(breaks, "break_id")
+        .select(*ABOUT_BREAK, "holdings_sign", "candidate_count", largest)
+        .where("largest > 0")
+    )
+
+
+def _ranked_items(
+    crowded: DataFrame, bundles: DataFrame, items: DataFrame, claims: DataFrame
+) -> DataFrame:
+    """The items that could be in a small set. Those of one bundle follow each other in ``rank``.
+
+    A break so large that only a single item could be credible looks that up by its amount.
+    """
+    bundles = bundles.select("break_id", "evidence", "item_type", "is_split")
+    bundles, items = bundles.join(crowded, "break_id"), items.withColumn("change", _change())
+    sign = F.when(F.col("item_type") == "line", 1).otherwise(F.col("holdings_sign"))
+    fitting = (
+        bundles.where("largest = 1 AND NOT is_split")
+        .withColumn("band", _bands_near(-F.col("gap") * sign))
+        .join(claims, "break_id")
+        .join(items.withColumn("band", _band(_change())), [*PLACE, "evidence", "item_type", "band"])
+    )
+    in_order = Window.partitionBy("break_id").orderBy("evidence", *ITEM_COLUMNS)
+    rank = F.row_number().over(in_order).alias("rank")
+    return stack_rows([fitting, _items_of(bundles.where("largest > 1"), items, claims)]).select(
+        "break_id", "largest", "is_split", "evidence", *ITEM_COLUMNS, *_effects(), rank
+    )
+
+
+def _small_halves(ranked: DataFrame) -> DataFrame:
+    """The sets of up to half the ``largest`` size, rounded up, each listed in order of rank.
+
+    A part is an item or a whole bundle, and takes up the ranks from its ``first`` to its ``last``.
+    """
+    totals = [
+        F.min("rank").alias("first"),
+        F.max("rank").alias("last"),
+        *[F.sum(name).cast(TOTAL).alias(name) for name in ("shift", "ledger_change")],
+        F.max("guesses").alias("guesses"),
+        F.count("*").alias("item_count"),
+    ]
+    bundle = ["break_id", "largest", "evidence", "item_type", "is_split"]
+    singles = ranked.groupBy(*bundle, "rank").agg(*totals)
+    wholes = ranked.where("largest > 1 AND NOT is_split").groupBy(bundle).agg(*totals)
+    parts = materialize(
+        stack_rows([singles, wholes])
+        .withColumn("size", F.lit(1))
+        .withColumn("loose_count", (~F.col("is_split") & F.col("rank").isNotNull()).cast("int"))
+        .withColumn("ranks", F.array(F.struct("first", "last")))
+        .select("break_id", "largest", "first", "last", "ranks", *SET_TOTALS)
+    )
+    following = parts.select("break_id", F.struct("*").alias("upper"))
+    by_size = [parts]
+    for size in range(1, ((parts.agg(F.max("largest")).first()[0] or 0) + 1) // 2):
+        by_size.append(
+            by_size[-1]
+            .where(F.col("largest") > 2 * size)
+            .join(following, "break_id")
+            .where(F.col("last") < F.col("upper.first"))
+            .select("break_id", "largest", "first", "upper.last", *_joined_with_upper())
+        )
+    return stack_rows(by_size)
+
+
+def _joined_with_upper() -> list[Column]:
+    totals = [(F.col(name) + F.col(f"upper.{name}")).alias(name) for name in SET_TOTALS]
+    return [F.concat("ranks", "upper.ranks").alias("ranks"), *totals]
+
+
+def _best_small_sets(ranked: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each break's best closing set among the small ones that take some item out of its bundle."""
+
+    def alike(sets: DataFrame, edge: str) -> DataFrame:
+        preferred = F.min(F.struct("guesses", "item_count", "ranks")).alias("set")
+        return (
+            sets.groupBy("break_id", edge, "size", "shift", "ledger_change", "loose_count")
+            .agg(F.count("*").alias("ways"), preferred)
+            .select("*", "set.*")
+            .drop("set")
+        )
+
+    halves = _small_halves(ranked)
+    nothing = {name: F.lit(0) for name in ("last", *SET_TOTALS)}
+    empty = crowded.select("break_id").withColumns(nothing | {"ways": F.lit(1), "ranks": F.array()})
+    lower = stack_rows([alike(halves.where("2 * size <= largest"), "last"), empty])
+    upper = alike(halves, "first").select(
+        "break_id", _band(F.col("shift")).alias("band"), F.struct("*").alias("upper")
+    )
+    ways = (F.col("ways") * F.col("upper.ways")).alias("ways")
+    preferred = F.min(F.struct("guesses", "item_count", "residual", "ranks")).alias("set")
+    chance = _chance(F.pow("candidate_count", "size"), F.col("residual"))
+    return (
+        lower.join(crowded, "break_id")
+        .withColumn("band", _bands_near(-F.col("gap") - F.col("shift")))
+        .join(upper, ["break_id", "band"])
+        .where("last < upper.first AND upper.size - size IN (0, 1)")
+        .select(*crowded.columns, ways, *_joined_with_upper())
+        .withColumn("residual", F.abs(F.col("gap") + F.col("shift")).cast(TOTAL))
+        .where("size <= largest AND loose_count > 0")
+        .where(F.col("residual") <= TOLERANCE)
+        .where(F.abs(F.col("ledger_total") + F.col("ledger_change")) > TOLERANCE)
+        .groupBy("break_id", "spread", "candidate_count", "size")
+        .agg(F.sum("ways").alias("ways"), preferred)
+        .groupBy("break_id", "spread", "candidate_count")
+        .agg(F.min(F.struct("size", "ways", "set")).alias("best"))
+        .select("break_id", "spread", "candidate_count", "best.size", "best.ways", "best.set.*")
+        .withColumn("chance", F.least(chance, F.lit(1.0)))
+    )
+
+
+def _best_of(sets: DataFrame) -> DataFrame:
+    """The better of the searches' sets, a credible one first. No set is found by both."""
+    is_doubtful = (F.col("chance") > SIGNIFICANCE).alias("is_doubtful")
+    own = F.struct(is_doubtful, "guesses", "item_count", "residual", "chance", "bits", "ranks")
+    return (
+        sets.groupBy("break_id", "size")
+        .agg(F.sum("ways").alias("ways"), F.min(own).alias("set"))
+        .groupBy("break_id")
+        .agg(F.min(F.struct("set.is_doubtful", "size", "ways", "set")).alias("best"))
+        .select("break_id", "best.set.*", (F.col("best.ways") - 1).alias("rival_sets"))
+    )
+
+
+def _ranked_members(sets: DataFrame, ranked: DataFrame) -> DataFrame:
+    chosen = ranked.join(sets.select("break_id", F.inline("ranks")), "break_id")
+    return chosen.where("rank BETWEEN first AND last").select("break_id", "evidence", *ITEM_COLUMNS)
+
+
 def _members(sets: DataFrame, parts: DataFrame, items: DataFrame, claims: DataFrame) -> DataFrame:
     chosen = parts.join(sets.select("break_id", "bits"), "break_id")
     chosen = chosen.where(F.getbit("bits", F.col("bit")) == 1)
