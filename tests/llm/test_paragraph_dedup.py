@@ -90,9 +90,20 @@ def test_a_passage_pasted_into_other_paragraphs_goes_from_all_but_the_first(spar
         whole = rows[row.doc_id][1].encode()
         assert row.text.encode() == whole[heading:start] + whole[end:]
         if is_repeat:
-            assert origin <= start < end <= origin + len(passage)
-            left_over = passage[: start - origin], passage[end - origin :]
-            assert all(len(part.split()) <= 10 for part in left_over)
+            assert (start, end) == (origin, origin + len(passage))
+
+
+def test_a_passage_ends_where_the_longest_of_its_earlier_copies_does(spark):
+    random, rows, expected = Random(8), [], {}
+    for _ in range(20):
+        passage = prose(random, 70).split()
+        for part in (passage[4:-4], passage[:-4], passage[4:], passage):
+            number = len(rows)
+            before, after = f"{prose(random, 60)} <{number}> ", f" <{number}> {prose(random, 60)}"
+            rows.append((number, before + " ".join(part) + after))
+        expected |= {number - 3: rows[-4][1], number: before + after}
+    result = remove_repeated_paragraphs(documents(spark, rows)).collect()
+    assert {row.doc_id: row.text for row in result if row.doc_id in expected} == expected
 
 
 def test_bands_are_as_selective_as_the_recall_allows():

@@ -2,8 +2,10 @@
 
 An excerpt is a run of words that a text's own content picks: of every few runs in a row, the one
 with the smallest hash (winnowing). So a passage yields the same excerpts wherever it stands.
+They may stop a few words short of the passage's ends, which are found by growing them word by word.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +25,19 @@ class Excerpts(NamedTuple):
     firsts: np.ndarray
     lasts: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> "Excerpts":
+        """The excerpts that a mask or a list of indices picks."""
+        return Excerpts(*(values[chosen] for values in self))
+
+
+def margin_words(passage_words: int) -> int:
+    """The most words by which a passage can reach beyond its outermost excerpt."""
+    return passage_words - max(int(EXCERPT_SHARE * passage_words), 1)
+
 
 def pick_excerpts(hashes: np.ndarray, bounds: np.ndarray, passage_words: int) -> Excerpts:
     """Excerpts of texts given as word hashes, at least one in every ``passage_words`` words."""
-    length = max(int(EXCERPT_SHARE * passage_words), 1)
+    length = passage_words - margin_words(passage_words)
     padded = np.append(hashes, np.zeros(passage_words - 1, np.uint64))
     keys, checks = (fold_spans(own, 1, length, extend_hashes) for own in (padded, scramble(padded)))
 
@@ -37,3 +48,20 @@ def pick_excerpts(hashes: np.ndarray, bounds: np.ndarray, passage_words: int) ->
     smallest = fold_spans(placed, 1, passage_words - length + 1, np.minimum)[is_inside]
     firsts = smallest[run_starts(smallest)].astype(np.uint32).astype(np.int64)
     return Excerpts(keys[firsts], checks[firsts], holders[firsts], firsts, firsts + length - 1)
+
+
+def grow_excerpts(
+    excerpts: Excerpts, hashes: np.ndarray, bounds: np.ndarray, margin: int, ahead: bool
+) -> Iterator[Excerpts]:
+    """The excerpts with 1 to ``margin`` more words of their text, ``ahead`` or else backwards."""
+    grown = excerpts._replace(keys=scramble(excerpts.keys + np.uint64(ahead)))
+    for _ in range(margin):
+        grown = grown._replace(firsts=grown.firsts - (not ahead), lasts=grown.lasts + ahead)
+        begins, ends = bounds[grown.holders], bounds[grown.holders + 1]
+        grown = grown.take((grown.firsts >= begins) & (grown.lasts < ends))
+        added = hashes[grown.lasts if ahead else grown.firsts]
+        grown = grown._replace(
+            keys=extend_hashes(grown.keys, added),
+            checks=extend_hashes(grown.checks, scramble(added)),
+        )
+        yield grown

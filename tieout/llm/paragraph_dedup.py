@@ -4,17 +4,19 @@ Each paragraph gets a MinHash signature cut into bands. Paragraphs that collide
 and their exact Jaccard similarity is verified. Of each component of verified links, one stays.
 
 A passage pasted into a longer paragraph leaves the paragraphs unlike each other. The same pass
-therefore also compares ``excerpts``, which must be equal to count.
+therefore also compares ``excerpts``, which must be equal to count. Those at the edge of a repeat
+are then grown for as long as some earlier document has the same words around them.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import (
@@ -22,10 +24,12 @@ from tieout.llm.arrays import (
     cut_lists,
     enumerate_groups,
     extend_hashes,
+    flat_bytes,
     run_starts,
     scramble,
+    text_slices,
 )
-from tieout.llm.excerpts import Excerpts, pick_excerpts
+from tieout.llm.excerpts import Excerpts, grow_excerpts, margin_words, pick_excerpts
 from tieout.llm.expressions import merge_spans, without_spans
 from tieout.llm.linking import TILE_LOAD, link_similar_sets, set_key
 from tieout.llm.shared_keys import count_blocks, map_with_commonness, never_broadcast, settle
@@ -36,7 +40,13 @@ from tieout.operators.scaling import join_on_hot_key
 MOST_HASHES = 64
 
 # A paragraph with its shingles and shared bands, or an excerpt, whose tokens are its two hashes.
-COLLISION = "doc_id long, paragraph int, start int, end int, tokens array<long>, probes array<long>"
+# An excerpt may grow by so many bytes ``before`` and ``after`` it.
+COLLISION = (
+    "doc_id long, paragraph int, start int, end int, tokens array<long>, probes array<long>,"
+    " before int, after int"
+)
+GROWN_EXCERPT = "doc_id long, start int, end int, key long, check long"
+SIDES = ("before", "after")
 
 
 class Banding(NamedTuple):
@@ -54,6 +64,7 @@ class Signatures(NamedTuple):
     """What a block is compared by: the band ``keys`` of its paragraphs, then those of its excerpts.
 
     Paragraphs are numbered through the block, and are the ``holders`` of their bands and shingles.
+    ``reach`` has the first and the last word to which each excerpt may grow.
     """
 
     keys: np.ndarray
@@ -62,6 +73,7 @@ class Signatures(NamedTuple):
     words: Words
     shingles: Shingles
     excerpts: Excerpts
+    reach: tuple[np.ndarray, np.ndarray]
 
 
 def tune_bands(similarity: float, recall: float) -> Banding:
@@ -99,7 +111,7 @@ def remove_repeated_paragraphs(
         percent: The Jaccard similarity from which two paragraphs count as the same.
         recall: The chance of finding a pair exactly at that similarity. It rises quickly above.
         passage_words: A run of so many words from a document with a smaller id goes wherever it
-            stands, but for at most a fifth as many at either end.
+            stands, from its first word to its last. One of four fifths as many may go too.
         tile_load: How much of a large group of colliding paragraphs one task takes.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -113,18 +125,33 @@ def remove_repeated_paragraphs(
     colliding = settle(map_with_commonness(named, count_blocks(named), sign, _colliding, COLLISION))
 
     is_excerpt = F.col("paragraph").isNull()
+    hashes = {"key": F.col("tokens")[0], "check": F.col("tokens")[1]}
+    excerpts = colliding.where(is_excerpt).withColumns(hashes)
+    reaches = {
+        "before": F.struct("key", (F.col("start") - F.col("before")).alias("start"), "end"),
+        "after": F.struct("key", "start", (F.col("end") + F.col("after")).alias("end")),
+    }
     later = [
         _later_paragraphs(colliding.where(~is_excerpt), percent, tile_load),
-        _later_excerpts(colliding.where(is_excerpt)),
+        _later_excerpts(excerpts).withColumns(reaches),
     ]
-    removals = settle(
+    matches = settle(
         stack_rows(later)
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_set("removal")).alias("paragraphs"),
             F.collect_list(F.struct("start", "end")).alias("spans"),
+            *[F.collect_list(side).alias(side) for side in SIDES],
         )
         .withColumn("spans", merge_spans(F.col("spans")))
+        .withColumns({side: _uncovered(F.col(side), F.col("spans"))["key"] for side in SIDES})
+    )
+    ends = _passage_ends(named, excerpts, matches, passage_words)
+    with_ends = merge_spans(F.concat("spans", F.coalesce("ends", F.array())))
+    removals = settle(
+        matches.join(never_broadcast(ends), "doc_id", "left").select(
+            "doc_id", "paragraphs", with_ends.alias("spans")
+        )
     )
     spans = F.coalesce("spans", F.array())
     return (
@@ -157,12 +184,66 @@ def _later_paragraphs(colliding: DataFrame, percent: int, tile_load: int) -> Dat
     )
 
 
-def _later_excerpts(colliding: DataFrame) -> DataFrame:
-    hashed = colliding.withColumns({"key": F.col("tokens")[0], "check": F.col("tokens")[1]})
+def _later_excerpts(hashed: DataFrame) -> DataFrame:
     firsts = hashed.groupBy("key", "check").agg(F.min("doc_id").alias("first_doc"))
     return join_on_hot_key(hashed, firsts, "key", "check").where("doc_id > first_doc")
 
 
+def _uncovered(reaches: Column, spans: Column) -> Column:
+    def is_covered(own: Column) -> Column:
+        return F.exists(spans, lambda span: (span.start <= own.start) & (own.end <= span.end))
+
+    return F.filter(reaches, lambda own: ~is_covered(own))
+
+
+def _passage_ends(
+    texts: DataFrame, excerpts: DataFrame, matches: DataFrame, passage_words: int
+) -> DataFrame:
+    """``(doc_id, ends)``: the spans of grown excerpts that any earlier document has as well.
+
+    An excerpt grows, in all its documents, only to a side where somewhere it borders on kept text.
+    """
+    edges = stack_rows(
+        matches.select(F.explode(side).alias("key"), F.lit(side).alias("side")) for side in SIDES
+    ).distinct()
+    by_side = {side: F.when(F.col("side") == side, F.col("key")) for side in SIDES}
+    wanted = settle(
+        join_on_hot_key(excerpts.select("doc_id", "key"), never_broadcast(edges), "key")
+        .groupBy("doc_id")
+        .agg(*[F.collect_set(keys).alias(side) for side, keys in by_side.items()])
+    )
+    grow = partial(_grown_excerpts, passage_words=passage_words)
+    grown = settle(texts.join(never_broadcast(wanted), "doc_id").mapInArrow(grow, GROWN_EXCERPT))
+    ends = F.collect_list(F.struct("start", "end")).alias("ends")
+    return _later_excerpts(grown).groupBy("doc_id").agg(ends)
+
+
+def _grown_excerpts(
+    batches: Iterator[pa.RecordBatch], *, passage_words: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in text_slices(batch["text"]):
+            rows, batch = batch[: len(texts)], batch[len(texts) :]
+            words, (_, origins) = split_words(texts), flat_bytes(texts)
+            hashes = word_hashes(words)
+            picked = pick_excerpts(hashes, words.bounds, passage_words)
+            grown, margin = [], margin_words(passage_words)
+            for side in SIDES:
+                keys = rows[side].flatten().to_numpy().view(np.uint64)
+                wanted = picked.take(np.isin(picked.keys, keys))
+                grown += grow_excerpts(wanted, hashes, words.bounds, margin, side == "after")
+            for own in grown:
+                yield pa.record_batch(
+                    {
+                        "doc_id": rows["doc_id"].take(own.holders),
+                        "start": (words.starts[own.firsts] - origins[own.holders]).astype(np.int32),
+                        "end": (words.ends[own.lasts] - origins[own.holders]).astype(np.int32),
+                        "key": own.keys.view(np.int64),
+                        "check": own.checks.view(np.int64),
+                    }
+                )
+
+
 def _signatures(
     block: pa.Table, *, shingle_words: int, passage_words: int, banding: Banding
 ) -> Signatures:
@@ -172,9 +253,14 @@ def _signatures(
     shingles = word_shingles(hashes, words.bounds, shingle_words)
     bands = _band_keys(shingles, banding)
     first_paragraphs = bounds_of(pc.list_value_length(paragraphs).to_numpy())
-    excerpts = pick_excerpts(hashes, words.bounds[first_paragraphs], passage_words)
+    bounds, margin = words.bounds[first_paragraphs], margin_words(passage_words)
+    excerpts = pick_excerpts(hashes, bounds, passage_words)
+    reach = (
+        np.maximum(excerpts.firsts - margin, bounds[excerpts.holders]),
+        np.minimum(excerpts.lasts + margin, bounds[excerpts.holders + 1] - 1),
+    )
     keys, holders = np.append(bands.keys, excerpts.keys), np.append(bands.holders, excerpts.holders)
-    return Signatures(keys, holders, paragraphs, words, shingles, excerpts)
+    return Signatures(keys, holders, paragraphs, words, shingles, excerpts, reach)
 
 
 def _band_keys(shingles: Shingles, banding: Banding) -> Shingles:
@@ -221,14 +307,18 @@ def _colliding_paragraphs(found: Signatures, shared_bands: np.ndarray) -> pa.Tab
 def _colliding_excerpts(found: Signatures, chosen: np.ndarray) -> pa.Table:
     *_, origins = _layout(found.paragraphs)
     word_origins = np.repeat(origins, np.diff(found.words.bounds))
-    keys, checks, rows, firsts, lasts = (values[chosen] for values in found.excerpts)
+    keys, checks, rows, firsts, lasts = found.excerpts.take(chosen)
+    earliest, latest = (places[chosen] for places in found.reach)
+    starts, ends = found.words.starts - word_origins, found.words.ends - word_origins
     both_hashes = np.column_stack([keys, checks]).ravel().view(np.int64)
     return pa.table(
         {
             "row": rows,
-            "start": (found.words.starts - word_origins)[firsts].astype(np.int32),
-            "end": (found.words.ends - word_origins)[lasts].astype(np.int32),
+            "start": starts[firsts].astype(np.int32),
+            "end": ends[lasts].astype(np.int32),
             "tokens": cut_lists(both_hashes, np.full(len(rows), 2)),
+            "before": (starts[firsts] - starts[earliest]).astype(np.int32),
+            "after": (ends[latest] - ends[lasts]).astype(np.int32),
         }
     )
 
