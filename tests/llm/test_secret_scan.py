@@ -81,6 +81,18 @@ def test_random_keys_are_flagged_and_harmless_strings_are_not(spark):
     assert flagged(spark, harmless[3:6], allow_list=["EXAMPLE"]) == set(harmless[3:5])
 
 
+def test_keys_shorter_than_their_window_are_flagged_and_masked(spark):
+    # These keys are made up for the test.
+    random, alphabet = Random(16), CHARACTER_CLASSES[-1].alphabet
+    keys = {"".join(random.choices(alphabet, k=length)) for length in [19, 20, 21, 22, 23] * 200}
+    found = flagged(spark, [*keys, "SingletonProxyFactory", "a1Ba1Ba1Ba1Ba1Ba1Ba1Bz"])
+    assert found <= keys
+    lengths = Counter(map(len, found))
+    assert lengths.keys() == {20, 21, 22, 23} and min(lengths.values()) >= 180
+    docs = documents(spark, [(1, "use q7ZxK2mPv9LwRt4YhN8sJg== here")])
+    assert mask_secrets(docs, "*").first().text == "use * here"
+
+
 def test_overlapping_findings_get_one_mask_and_nothing_else_changes(spark):
     texts = {
         f'😀 token = "{"0123abcdef" * 4}" and AKIA{"Z" * 16}': '😀 token = "*" and *',

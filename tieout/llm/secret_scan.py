@@ -23,7 +23,8 @@ ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_KEY = "[0-9a-f]{24,}"
 
 # Strings worth measuring. Every access key and hex key lies inside one.
-CANDIDATE = "[A-Za-z0-9+/_-]{20,}={0,2}"
+SHORTEST_CANDIDATE = 20
+CANDIDATE = f"[A-Za-z0-9+/_-]{{{SHORTEST_CANDIDATE},}}={{0,2}}"
 
 # Candidates that may look random but are harmless.
 ALLOW_LIST = (
@@ -42,7 +43,11 @@ MICROBITS = 10**6
 
 
 class CharacterClass(NamedTuple):
-    """A run of ``alphabet`` is random if some ``window`` of it has ``bits`` per character."""
+    """A run of ``alphabet`` is random if some ``window`` of it has ``bits`` per character.
+
+    A run that is long enough for a candidate but shorter than the window is measured whole. It
+    must reach the same share of the highest entropy that its length allows.
+    """
 
     alphabet: str
     window: int
@@ -154,9 +159,23 @@ def peak_entropy(run: Column, kind: CharacterClass) -> Column:
 
 
 def _has_random_run(candidate: Column, kind: CharacterClass) -> Column:
-    pattern = f"[{re.escape(kind.alphabet)}]{{{kind.window},}}"
-    runs = F.regexp_extract_all(candidate, F.lit(pattern), 0)
-    return F.exists(runs, lambda run: peak_entropy(run, kind) >= kind.bits)
+    def is_random(run: Column) -> Column:
+        lowered = kind.bits * F.log2(F.length(run)) / math.log2(kind.window)
+        if_short = F.when(F.length(run) < kind.window, _entropy(run) >= lowered)
+        return if_short.otherwise(peak_entropy(run, kind) >= kind.bits)
+
+    pattern = f"[{re.escape(kind.alphabet)}]{{{min(kind.window, SHORTEST_CANDIDATE)},}}"
+    return F.exists(F.regexp_extract_all(candidate, F.lit(pattern), 0), is_random)
+
+
+def _entropy(run: Column) -> Column:
+    """The Shannon entropy of a whole run, in bits per character."""
+    length = F.length(run)
+
+    def add(bits: Column, char: Column) -> Column:
+        return bits + F.log2(length / (length - F.length(F.replace(run, char))))
+
+    return F.aggregate(F.split(run, ""), F.lit(0.0), add) / length
 
 
 def _inner_matches(kind: str, pattern: str, candidates: Column) -> Column:
