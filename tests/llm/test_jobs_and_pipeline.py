@@ -3,6 +3,7 @@
 import re
 from concurrent.futures import ThreadPoolExecutor
 from itertools import cycle
+from random import Random
 
 import duckdb
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.texts import ODD_ROWS, documents, with_clashing_columns
+from tests.llm.texts import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, bag
 from tieout.jobs.registry import jobs_in
 from tieout.llm import jobs
@@ -54,6 +55,20 @@ def test_masking_moves_only_the_counts_of_documents_with_secrets(spark, sample_r
     assert {row.doc_id for row in counts if row.n_tokens_masked != row.n_tokens} <= with_secrets
 
 
+def test_near_copies_from_different_sources_share_no_sequence(spark, tmp_path, count_tokens):
+    text, other = prose(Random(1), 60), prose(Random(2), 60)
+    ids = [1, 2, 2, None, 3, 4, 5]
+    texts = [text, f"{text} more", f"{text} more", f"{text} again", other, " ", " "]
+    table = pa.table({"doc_id": ids, "source": list("abcdefg"), "text": texts})
+    pq.write_table(table, tmp_path / "documents.parquet")
+
+    rows = jobs.packed_sequences(spark, str(tmp_path)).orderBy("source").collect()
+    assert [(row.doc_id, row.n_tokens) for row in rows] == list(zip(ids, map(count_tokens, texts)))
+    sequences = [row.sequence_id for row in rows]
+    assert len(set(sequences[:4])) == len(set(sequences)) == 4
+    assert sequences[5] != sequences[6]
+
+
 @pytest.mark.parametrize("n_rows", [0, 3])
 def test_tables_without_rows_or_without_any_text(spark, sample_dir, tmp_path, n_rows):
     def blank(name, table):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tieout.llm.corpus import read_corpus_table, read_documents
 from tieout.llm.decontamination import find_contamination
 from tieout.llm.jaccard_join import jaccard_components
-from tieout.llm.packing import pack_documents
+from tieout.llm.packing import pack_near_duplicates_apart
 from tieout.llm.paragraph_dedup import remove_repeated_paragraphs
 from tieout.llm.quality import fit_quality_model, is_held_out, score_quality
 from tieout.llm.secret_scan import find_secrets, masking_edits
@@ -84,7 +84,8 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, vocabulary: str | None = None
 ) -> DataFrame:
     """Lay out all documents in training sequences."""
-    return pack_documents(read_documents(spark, data_dir), load_vocabulary(spark, vocabulary))
+    docs = read_documents(spark, data_dir)
+    return pack_near_duplicates_apart(docs, load_vocabulary(spark, vocabulary))
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.llm.jaccard_join import jaccard_components
+from tieout.llm.shared_keys import never_broadcast, settle
 from tieout.llm.tokenizer import token_count
 from tieout.sources.workspace import materialize
 
@@ -29,14 +31,33 @@ class Bin:
 def pack_documents(docs: DataFrame, vocabulary: Broadcast, **options) -> DataFrame:
     """Count the tokens of ``(doc_id, source, text)`` and pack them with ``pack_sequences``.
 
-    Equal texts form a duplicate cluster. To keep near duplicates apart too, call ``pack_sequences``
-    with their component as the cluster.
+    Equal texts form a duplicate cluster. For a corpus that still has near duplicates, call
+    ``pack_near_duplicates_apart``.
     """
     n_tokens = token_count("text", vocabulary).alias("n_tokens")
     sized = docs.select("doc_id", "source", F.hex(F.xxhash64("text")).alias("cluster_id"), n_tokens)
     return pack_sequences(sized, **options)
 
 
+def pack_near_duplicates_apart(docs: DataFrame, vocabulary: Broadcast, **options) -> DataFrame:
+    """Like ``pack_documents``, with each component of ``jaccard_components`` as a cluster.
+
+    Rows are linked under a hash of their id and text, so those with a missing or shared id take
+    part too. Texts without words form a cluster only if they are equal.
+    """
+    key = F.xxhash64("doc_id", "text")
+    components = jaccard_components(docs.select(key.alias("doc_id"), "text"))
+    linked = components.where("n_links > 0").select(F.col("doc_id").alias("key"), "component_id")
+    n_tokens = token_count("text", vocabulary).alias("n_tokens")
+    text_hash = F.xxhash64("text").alias("text_hash")
+    sized = (
+        docs.select("doc_id", "source", key.alias("key"), text_hash, n_tokens)
+        .join(never_broadcast(settle(linked.distinct())), "key", "left")
+        .withColumn("cluster_id", F.hex(F.coalesce("component_id", "text_hash")))
+    )
+    return pack_sequences(sized, **options)
+
+
 def pack_sequences(
     docs: DataFrame, capacity: int = 2048, max_per_source: int = 1, shard_pieces: int = 4096
 ) -> DataFrame:
