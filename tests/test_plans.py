@@ -206,3 +206,17 @@ def test_only_the_list_of_periods_is_broadcast_regardless_of_size(as_if_huge, sp
 @pytest.mark.parametrize("name", ["serve_drill_requests", "run_restatements", "ledger_coverage"])
 def test_results_are_the_same_when_nothing_fits_a_broadcast(as_if_huge, spark, awkward_dir, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["reconciliation_by_run", "field_reconciliation_history"])
+def test_fields_are_compared_in_tasks_of_bounded_size_and_never_shuffled_singly(
+    as_if_huge, spark, awkward_books, awkward_dir, monkeypatch, name
+):
+    row_count = awkward_books.ledger.count() + awkward_books.positions.count()
+    rows_per_task = row_count // (spark.sparkContext.defaultParallelism + 9)
+    monkeypatch.setattr("tieout.operators.scaling.ROWS_PER_TASK", rows_per_task, raising=False)
+    rows = JOBS[name](spark, awkward_dir)
+    assert_matches_sql(rows, name, awkward_dir)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", plan_of(rows))
+    assert not [keys for keys, _ in shuffles if re.search("financial_field|_label", keys)]
+    assert sum(int(tasks) * rows_per_task >= row_count for _, tasks in shuffles) == 2

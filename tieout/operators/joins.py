@@ -49,13 +49,22 @@ def match_fields(ledger: DataFrame, holdings: DataFrame, keys: Sequence[str] = (
     """Pair totals on ``keys`` and the field, ignoring case, and keep the unpaired of both sides.
 
     The holdings' fields are in lower case. The result shows the ledger's spelling if there is one.
+    Sides that are both dealt by ``keys`` are not shuffled again.
     """
-    booked = ledger.withColumn("_label", fold_case("financial_field"))
-    held = holdings.withColumnRenamed("financial_field", "_label")
     # Keys run from coarse to fine, and the join sorts faster with the finest first.
-    paired = booked.join(held, [*reversed(keys), "_label"], "full")
-    spelling = F.coalesce("financial_field", "_label")
-    return paired.withColumn("financial_field", spelling).drop("_label")
+    keys = list(reversed(keys))
+    renames = {name: f"_held_{name}" for name in (*keys, "financial_field")}
+    booked = ledger.withColumn("_label", fold_case("financial_field"))
+    label, held_label = F.col("_label"), F.col(renames["financial_field"])
+    # A key has few fields. Written as an equality, their match would become part of the shuffle.
+    same_field = label.between(held_label, held_label) if keys else label == held_label
+    same_keys = [F.col(name) == F.col(renames[name]) for name in keys]
+    paired = (
+        booked.join(holdings.withColumnsRenamed(renames), [*same_keys, same_field], "full")
+        .withColumns({name: F.coalesce(name, held) for name, held in renames.items()})
+        .drop("_label", *renames.values())
+    )
+    return paired.select(*dict.fromkeys([*keys, *paired.columns]))
 
 
 def match_portfolios(ledger: DataFrame, holdings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

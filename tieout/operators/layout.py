@@ -21,8 +21,12 @@ def measures_to_fields(
     totals: DataFrame, keys: Sequence[str] = (), mapping: Mapping[str, str] = FIELD_MEASURES
 ) -> DataFrame:
     """One row per reconciled field, in lower case, with its measure as ``position_total``."""
-    labelled = [F.col(measure).alias(field.lower()) for field, measure in mapping.items()]
-    return totals.unpivot(list(keys), labelled, "financial_field", "position_total")
+    labelled = [
+        F.struct(F.lit(field.lower()).alias("financial_field"), F.col(name).alias("position_total"))
+        for field, name in mapping.items()
+    ]
+    # Unlike an unpivot, this keeps the rows' partitioning for a join that follows.
+    return totals.select(*keys, F.inline(F.array(labelled)))
 
 
 def stack_measures(totals: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -1,5 +1,8 @@
 """Keeping joins even at any size: broadcasts behind a size check, and hot keys that can split."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,9 @@ DECOMPRESSION_FACTOR = 8
 # The most that a number, a date or the header of a text takes in a row.
 BYTES_PER_VALUE = 24
 
+# So many lines or lots can be totalled and sorted in a few hundred megabytes.
+ROWS_PER_TASK = 2**18
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark rows that are expected to be few for broadcast, if they are. Else they are shuffled.
@@ -43,6 +49,25 @@ def join_on_hot_key(
     return joined.drop(*renames.values())
 
 
+def task_count(*tables: DataFrame) -> int | None:
+    """How many tasks should share the work on these tables; ``None`` if they are small.
+
+    Spark sizes tasks by compressed shuffle bytes, and so overfills those that unfold their rows.
+    """
+    if sum(map(estimated_bytes, tables)) <= BROADCAST_LIMIT_BYTES:
+        return None
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(sum(rows.count() for rows in tables) / ROWS_PER_TASK))
+
+
+def dealt_by(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Shuffle the rows once for all totals and joins on these keys, given from coarse to fine."""
+    if not keys:
+        return rows
+    # A join sorts in the order of these keys, and does so faster with the finest first.
+    return rows.repartition(tasks, *keys[::-1]) if tasks else rows.repartition(*keys[::-1])
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size of the rows in memory, going by Spark's estimate. Nothing is read."""
     on_disk = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

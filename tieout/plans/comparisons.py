@@ -2,7 +2,8 @@
 
 Each side is reduced on its own before the two meet, and ledger lines are totalled per product
 before the portfolio map is joined. However many lines a product or lots a portfolio has, every
-join here sees a handful of rows for it.
+join here sees a handful of rows for it. Fields travel side by side, and become rows of their own
+only after the last shuffle.
 """
 
 from collections.abc import Sequence
@@ -14,9 +15,16 @@ from pyspark.sql import functions as F
 
 from tieout.fields import COMPARED_MEASURES, SUMMARY_MEASURES
 from tieout.functions.amounts import fill_missing, magnitude, magnitude_difference, round_money
+from tieout.operators.field_columns import (
+    columns_to_fields,
+    fields_to_columns,
+    net_column_totals,
+    with_field_slots,
+)
 from tieout.operators.filters import exclude_fields, include_fields, live_positions, with_values
 from tieout.operators.joins import match_fields, match_portfolios, with_accounts, with_portfolios
 from tieout.operators.layout import measures_to_fields
+from tieout.operators.scaling import dealt_by
 from tieout.operators.totals import currency_totals, gross_totals, measure_totals, net_totals
 from tieout.schemas import CENTS, TEXT, schema_of
 
@@ -30,20 +38,39 @@ SUMMARY_ROW = schema_of(
 )
 
 
+def product_subtotals(lines: DataFrame, accounts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The signed totals per key and product, with the fields side by side."""
+    slotted = with_accounts(lines, with_field_slots(accounts))
+    return net_column_totals(fields_to_columns(slotted), [*keys, "major_product"])
+
+
 def product_field_totals(
     lines: DataFrame, accounts: DataFrame, keys: Sequence[str] = ("period",)
 ) -> DataFrame:
     """The signed ``balance`` per key, product and financial field."""
-    return net_totals(with_accounts(lines, accounts), [*keys, "major_product", "financial_field"])
+    return columns_to_fields(product_subtotals(lines, accounts, keys))
 
 
 def ledger_by_field(
-    lines: DataFrame, accounts: DataFrame, portfolios: DataFrame, keys: Sequence[str] = ("period",)
+    lines: DataFrame,
+    accounts: DataFrame,
+    portfolios: DataFrame,
+    keys: Sequence[str] = ("period",),
+    tasks: int | None = None,
 ) -> DataFrame:
     """The ledger side of the field comparison: ``balance`` per key, portfolio and field."""
-    subtotals = product_field_totals(lines, exclude_fields(accounts), keys)
+    subtotals = product_subtotals(lines, exclude_fields(accounts), keys)
+    return portfolio_field_totals(subtotals, portfolios, keys, tasks)
+
+
+def portfolio_field_totals(
+    subtotals: DataFrame, portfolios: DataFrame, keys: Sequence[str], tasks: int | None = None
+) -> DataFrame:
+    """:func:`product_subtotals` added up to a ``balance`` per key, portfolio and field."""
+    owner = [*keys, "portfolio_number"]
     mapped = with_portfolios(subtotals, with_values(portfolios, "portfolio_number"))
-    return net_totals(mapped, [*keys, "portfolio_number", "financial_field"])
+    fields = columns_to_fields(dealt_by(mapped, owner, tasks))
+    return net_totals(fields, [*owner, "financial_field"])
 
 
 def holdings_by_portfolio(positions: DataFrame) -> DataFrame:
@@ -53,13 +80,17 @@ def holdings_by_portfolio(positions: DataFrame) -> DataFrame:
 
 
 def compare_fields(
-    ledger: DataFrame, holdings: DataFrame, keys: Sequence[str] = PORTFOLIO_PERIOD
+    ledger: DataFrame,
+    holdings: DataFrame,
+    keys: Sequence[str] = PORTFOLIO_PERIOD,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Compare signed totals field by field, keeping fields found on one side only.
 
     Each spelling of a ledger field is a row of its own and meets the whole holdings total.
+    ``tasks`` is the number into which the ledger side was dealt.
     """
-    matched = match_fields(ledger, measures_to_fields(holdings, keys), keys)
+    matched = match_fields(ledger, measures_to_fields(dealt_by(holdings, keys, tasks), keys), keys)
     return matched.select(*keys, "financial_field", *_compared_amounts())
 
 

@@ -19,7 +19,7 @@ from tieout.operators.runs import (
     latest_run_per_period,
     latest_runs,
 )
-from tieout.operators.scaling import broadcast_if_small
+from tieout.operators.scaling import broadcast_if_small, task_count
 from tieout.operators.totals import currency_totals, measure_totals
 from tieout.plans.comparisons import (
     PORTFOLIO_PERIOD,
@@ -52,7 +52,8 @@ def field_reconciliation_history(books: Books) -> DataFrame:
     holdings = _portfolio_periods(books).join(
         holdings_by_portfolio(books.positions), list(PORTFOLIO_PERIOD), "left"
     )
-    return compare_fields(latest_ledger_by_field(books), holdings)
+    tasks = task_count(books.ledger, books.positions)
+    return compare_fields(latest_ledger_by_field(books, tasks), holdings, tasks=tasks)
 
 
 def booked_field_history(books: Books) -> DataFrame:
@@ -62,12 +63,14 @@ def booked_field_history(books: Books) -> DataFrame:
     """
     holdings = in_periods_with_run(holdings_by_portfolio(books.positions), books.ledger)
     listed = known_portfolios_only(holdings, books.portfolios)
-    return compare_fields(latest_ledger_by_field(books), listed)
+    tasks = task_count(books.ledger, books.positions)
+    return compare_fields(latest_ledger_by_field(books, tasks), listed, tasks=tasks)
 
 
-def latest_ledger_by_field(books: Books) -> DataFrame:
+def latest_ledger_by_field(books: Books, tasks: int | None = None) -> DataFrame:
     """The unrounded ledger side of the field history."""
-    return ledger_by_field(latest_run_per_period(books.ledger), books.accounts, books.portfolios)
+    lines, tasks = latest_run_per_period(books.ledger), tasks or task_count(books.ledger)
+    return ledger_by_field(lines, books.accounts, books.portfolios, tasks=tasks)
 
 
 def reconciliation_as_of(books: Books, moment: datetime) -> DataFrame:
@@ -97,10 +100,11 @@ def reconciliation_as_of(books: Books, moment: datetime) -> DataFrame:
 def reconciliation_by_run(books: Books) -> DataFrame:
     """The breaks that each run would leave if it were the period's only one."""
     runs = materialize(all_runs(books.ledger))
-    ledger = ledger_by_field(books.ledger.where(is_placed()), books.accounts, books.portfolios, RUN)
+    lines, tasks = books.ledger.where(is_placed()), task_count(books.ledger, books.positions)
+    ledger = ledger_by_field(lines, books.accounts, books.portfolios, RUN, tasks)
     holdings = known_portfolios_only(holdings_by_portfolio(books.positions), books.portfolios)
     held_per_run = holdings.join(broadcast_if_small(runs), "period")
-    compared = compare_fields(ledger, held_per_run, [*RUN, "portfolio_number"])
+    compared = compare_fields(ledger, held_per_run, [*RUN, "portfolio_number"], tasks)
     breaks = compared.where(F.col("difference") != 0).select(*RUN, "portfolio_number", "difference")
 
     in_order = Window.partitionBy("period").orderBy("run_id")
