@@ -12,6 +12,8 @@ from tieout.diagnosis.evidence import (
     nearby_lines,
     nearby_lots,
     opposite_breaks,
+    relisted_balances,
+    with_balances,
     with_line_places,
 )
 from tieout.diagnosis.explanations import measure_value
@@ -99,11 +101,12 @@ def _lot_items(lots: DataFrame) -> DataFrame:
 def _reload_items(totals: BookTotals, stakes: DataFrame) -> DataFrame:
     """By how much the latest run moved a product's total from what an earlier run had."""
     product = ["major_product", "period", "label"]
-    label = {"label": fold_case("financial_field")}
+    label = fold_case("financial_field")
     is_latest = F.col("run_id") == F.col("latest_run_id")
+    wanted = stakes.select("major_product", "period", label.alias("financial_field")).distinct()
     moves = (
-        totals.products.withColumns(label)
-        .join(stakes.withColumns(label), product, "left_semi")
+        with_balances(wanted, totals.subtotals, label)
+        .withColumn("label", label)
         .groupBy(*product, "run_id", "latest_run_id")
         .agg(fill_missing(F.sum("balance")).alias("balance"))
         .groupBy(product)
@@ -118,13 +121,10 @@ def _reload_items(totals: BookTotals, stakes: DataFrame) -> DataFrame:
 
 
 def _listing_items(totals: BookTotals, stakes: DataFrame) -> DataFrame:
-    relisted = stakes.where(F.col("listing_rows") > 1).join(
-        totals.latest_products(), ["major_product", "period", "financial_field"]
-    )
     surplus = F.col("balance") * (F.col("listing_rows") - 1)
     place = _place("break", "portfolio_number", F.col("financial_field"))
     item = _item("repeated_mapping", "line", "remove", surplus)
-    return _listed(relisted, place, item, "major_product")
+    return _listed(relisted_balances(totals, stakes), place, item, "major_product")
 
 
 def _transfer_items(offset_breaks: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from tieout.diagnosis.evidence import (
     BookTotals,
     opposite_breaks,
     plain_label,
+    relisted_balances,
+    with_balances,
     with_line_places,
 )
 from tieout.diagnosis.explanations import measure_value, with_measure
@@ -19,10 +21,12 @@ from tieout.functions.amounts import fill_missing, magnitude_difference
 from tieout.functions.keys import fold_case
 from tieout.operators.filters import with_values
 from tieout.operators.layout import stack_rows
+from tieout.operators.scaling import broadcast_if_small
 from tieout.plans.breaks import SERIES
 from tieout.plans.comparisons import PORTFOLIO_PERIOD
 from tieout.plans.quality import is_field_variant
 from tieout.schemas import CENTS, TOTAL
+from tieout.sources.workspace import materialize
 
 # Ways to mispost one line, each with the factor that puts its amount right.
 MISPOSTINGS = (
@@ -34,6 +38,9 @@ MISPOSTINGS = (
     ("unsupported_line", Decimal("0")),
 )
 
+# Up to so many lines in a place, trying each costs a gap less than looking up its culprits.
+FEW_LINES = 32
+
 GAP_COLUMNS = ["break_id", "ledger_total", "position_total", "difference"]
 
 
@@ -66,13 +73,11 @@ def transfers(breaks: DataFrame) -> DataFrame:
 def misspelled_fields(totals: BookTotals, breaks: DataFrame) -> DataFrame:
     """What is left of a field's breaks once all of its spellings are added up."""
     variant = F.when(is_field_variant(), F.col("financial_field"))
-    labelled = {"financial_field": plain_label()}
-    products = totals.latest_products().withColumns({"variant": variant, **labelled})
+    stakes = totals.stakes(with_measure(breaks.withColumn("financial_field", plain_label())))
     merged = (
-        totals.stakes(with_measure(breaks.withColumns(labelled)))
-        .join(products, ["major_product", "period", "financial_field"])
+        with_balances(stakes, totals.latest_subtotals(), plain_label())
         .groupBy("break_id", "difference", "measure", *PORTFOLIO_PERIOD)
-        .agg(_listed_total(), F.min("variant").alias("variant"))
+        .agg(_listed_total(), F.min(variant).alias("variant"))
     )
     residual = magnitude_difference("balance", measure_value())
     tried = (
@@ -120,13 +125,11 @@ def wrong_lots(lots: DataFrame, holders: DataFrame) -> DataFrame:
 
 def earlier_runs(totals: BookTotals, stakes: DataFrame) -> DataFrame:
     """Gaps that a superseded run of the period did not have."""
-    label = {"financial_field": fold_case("financial_field")}
-    earlier = totals.superseded_products().withColumns(label)
+    label = fold_case("financial_field")
+    held = stakes.where(F.col("position_total") != 0).withColumn("financial_field", label)
     residual = magnitude_difference("balance", "position_total")
     tied = (
-        stakes.where(F.col("position_total") != 0)
-        .withColumns(label)
-        .join(earlier, ["major_product", "period", "financial_field"])
+        with_balances(held, totals.superseded_subtotals(), label)
         .groupBy("break_id", "position_total", "run_id")
         .agg(_listed_total())
         .where(F.abs(residual) <= TOLERANCE)
@@ -176,21 +179,20 @@ def _faulty_lines(lines: DataFrame, stakes: DataFrame) -> DataFrame:
 
 
 def _relisted(totals: BookTotals, stakes: DataFrame) -> DataFrame:
-    return (
-        stakes.where(F.col("listing_rows") > 1)
-        .join(totals.latest_products(), ["major_product", "period", "financial_field"])
-        .withColumns(
-            {
-                "cause": F.lit("repeated_mapping"),
-                "fix": (fill_missing("balance") * (1 - F.col("listing_rows"))).cast(TOTAL),
-                "evidence": F.format_string("product %s", "major_product"),
-            }
-        )
+    return relisted_balances(totals, stakes).withColumns(
+        {
+            "cause": F.lit("repeated_mapping"),
+            "fix": (fill_missing("balance") * (1 - F.col("listing_rows"))).cast(TOTAL),
+            "evidence": F.format_string("product %s", "major_product"),
+        }
     )
 
 
 def _misposted_lines(lines: DataFrame, stakes: DataFrame) -> DataFrame:
-    """Each gap works out the amounts that a culprit would have, and looks them up."""
+    """Try every repair of a line on the gaps that have a stake in its place.
+
+    In a crowded place, each gap works out the amounts that a culprit would have, and looks them up.
+    """
 
     def ways(*options: tuple[str | None, Decimal]) -> Column:
         structs = F.array(*[F.struct(F.lit(cause), F.lit(gain)) for cause, gain in options])
@@ -198,21 +200,31 @@ def _misposted_lines(lines: DataFrame, stakes: DataFrame) -> DataFrame:
 
     mispostings = ways(*[(cause, factor - 1) for cause, factor in MISPOSTINGS])
     repairs = F.when(F.col("is_counted"), mispostings).otherwise(ways((None, Decimal(1))))
-    held, gain = F.col("position_total"), F.col("gain") * F.col("listing_rows")
-    culprits = [(target - F.col("ledger_total")).cast("double") / gain for target in (held, -held)]
-    wanted, slack = F.col("wanted"), 2 * float(TOLERANCE)
-    wholes = F.array_distinct(F.array(F.floor(wanted - slack), F.floor(wanted + slack)))
+    held, slack = F.col("position_total"), 2 * float(TOLERANCE)
+
+    def culprits(repair: Column) -> Column:
+        gain = repair["gain"] * F.col("listing_rows")
+        wanted = [(goal - F.col("ledger_total")).cast("double") / gain for goal in (held, -held)]
+        return F.array([F.floor(own + margin) for own in wanted for margin in (-slack, slack)])
+
+    suspects = lines.where(~F.col("is_counted") | (F.col("copies") * F.col("account_rows") == 1))
+    sizes = suspects.groupBy(LINE_PLACE).agg((F.count("*") > FEW_LINES).alias("is_crowded"))
+    crowded = broadcast_if_small(materialize(sizes.where("is_crowded")))
+    is_crowded = F.col("is_crowded")
+    wholes = F.when(is_crowded, F.array_distinct(F.flatten(F.transform(repairs, culprits))))
     lookups = (
         stakes.where((held != 0) | ~F.col("is_counted"))
-        .select(*GAP_COLUMNS, *LINE_PLACE, "listing_rows", F.inline(repairs))
-        .withColumn("wanted", F.explode(F.array(culprits)))
-        .withColumn("whole", F.explode(wholes))
+        .join(crowded, LINE_PLACE, "left")
+        .withColumn("whole", F.explode(wholes.otherwise(F.array(F.lit(0)))))
+        .select(*GAP_COLUMNS, *LINE_PLACE, "listing_rows", "whole")
     )
-    fix = (F.col("amount") * gain).cast(TOTAL)
+    fix = (F.col("amount") * (F.col("gain") * F.col("listing_rows"))).cast(TOTAL)
     return (
-        lines.where(~F.col("is_counted") | (F.col("copies") * F.col("account_rows") == 1))
-        .withColumn("whole", F.floor("amount").cast("long"))
-        .join(lookups, ["whole", *LINE_PLACE])
+        with_values(suspects, "amount")
+        .join(crowded, LINE_PLACE, "left")
+        .withColumn("whole", F.when(is_crowded, F.floor("amount").cast("long")).otherwise(0))
+        .join(lookups, [*LINE_PLACE, "whole"])
+        .select("*", F.inline(repairs))
         .where(_would_tie(ledger_fix=fix))
         .withColumns({"cause": F.coalesce("slip", "left_out"), "fix": fix, "evidence": _line()})
     )

@@ -15,8 +15,9 @@ from tieout.diagnosis.explanations import with_measure
 from tieout.fields import COMPARED_MEASURES, RECONCILED_FIELDS
 from tieout.functions.amounts import CENT, fill_missing
 from tieout.functions.keys import fold_case, plain_key, trim_key
+from tieout.operators.field_columns import columns_to_fields
 from tieout.operators.filters import exclude_fields, is_live, with_values
-from tieout.operators.joins import known_portfolios_only, with_accounts, with_portfolios
+from tieout.operators.joins import known_portfolios_only, with_accounts
 from tieout.operators.periods import at_closes
 from tieout.operators.runs import (
     RUN,
@@ -25,9 +26,13 @@ from tieout.operators.runs import (
     latest_runs,
     with_latest_run_id,
 )
-from tieout.operators.scaling import broadcast_if_small, join_on_hot_key
-from tieout.operators.totals import net_totals
-from tieout.plans.comparisons import compare_fields, holdings_by_portfolio, product_field_totals
+from tieout.operators.scaling import broadcast_if_small, dealt_by, join_on_hot_key, task_count
+from tieout.plans.comparisons import (
+    compare_fields,
+    holdings_by_portfolio,
+    portfolio_field_totals,
+    product_subtotals,
+)
 from tieout.plans.quality import is_field_variant
 from tieout.sources.books import Books
 from tieout.sources.workspace import materialize, run_together
@@ -35,6 +40,9 @@ from tieout.sources.workspace import materialize, run_together
 # Where a line bears on breaks: counted under exactly that field, or left out of that label.
 LINE_PLACE = ["major_product", "period", "is_counted", "field"]
 
+# A larger portfolio is cut, between its lots, into slices of about so many positions rows.
+ROWS_PER_SLICE = 2**15
+
 
 @dataclass(frozen=True)
 class BookTotals:
@@ -42,49 +50,54 @@ class BookTotals:
 
     Attributes:
         runs: The latest run of each period.
-        products: The ``balance`` per run, product and compared field, with the ``latest_run_id``.
+        subtotals: The compared fields side by side per run and product, with the ``latest_run_id``.
         holdings: The measures of each listed portfolio in each period with a run.
         portfolios: The rows of the map that name a portfolio.
+        tasks: Into how many tasks the comparison is dealt, if the books are large.
     """
 
     runs: DataFrame
-    products: DataFrame
+    subtotals: DataFrame
     holdings: DataFrame
     portfolios: DataFrame
+    tasks: int | None
 
     @classmethod
     def of(cls, books: Books) -> Self:
         """Total the books, in two scans of the ledger and one of the positions."""
         runs = materialize(latest_runs(books.ledger))
         lines, accounts = books.ledger.where(is_placed()), exclude_fields(books.accounts)
-        booked = with_latest_run_id(product_field_totals(lines, accounts, RUN), runs)
+        booked = with_latest_run_id(product_subtotals(lines, accounts, RUN), runs)
         held = in_periods_with_run(holdings_by_portfolio(books.positions), runs)
-        products, holdings = run_together(
+        subtotals, holdings, tasks = run_together(
             books.spark,
             lambda: materialize(booked),
             lambda: materialize(known_portfolios_only(held, books.portfolios)),
+            lambda: task_count(books.ledger, books.positions),
         )
-        return cls(runs, products, holdings, with_values(books.portfolios, "portfolio_number"))
+        listed = with_values(books.portfolios, "portfolio_number")
+        return cls(runs, subtotals, holdings, listed, tasks)
 
-    def latest_products(self) -> DataFrame:
-        """The product totals that the reports use."""
-        return self.products.where(F.col("run_id") == F.col("latest_run_id"))
+    def latest_subtotals(self) -> DataFrame:
+        """The subtotals that the reports use."""
+        return self.subtotals.where(F.col("run_id") == F.col("latest_run_id"))
 
-    def superseded_products(self) -> DataFrame:
-        """The product totals of all earlier runs."""
-        return self.products.where(F.col("run_id") < F.col("latest_run_id"))
+    def superseded_subtotals(self) -> DataFrame:
+        """The subtotals of all earlier runs."""
+        return self.subtotals.where(F.col("run_id") < F.col("latest_run_id"))
 
-    def by_portfolio(self, products: DataFrame) -> DataFrame:
-        """Product totals added up per run, portfolio and field."""
-        keys = [*RUN, "portfolio_number", "financial_field"]
-        return net_totals(with_portfolios(products, self.portfolios), keys)
+    def latest_products(self) -> DataFrame:
+        """The ``balance`` that the reports use for each period, product and field."""
+        return columns_to_fields(self.latest_subtotals())
 
     def numbered_breaks(self) -> DataFrame:
         """The breaks with their ``measure`` and a ``break_id`` that is cheaper to carry than a key.
 
         The ids are written down, so that a retried task cannot number the breaks differently.
         """
-        compared = compare_fields(self.by_portfolio(self.latest_products()), self.holdings)
+        latest = self.latest_subtotals()
+        booked = portfolio_field_totals(latest, self.portfolios, ["period"], self.tasks)
+        compared = compare_fields(booked, self.holdings, tasks=self.tasks)
         breaks = with_measure(compared.where(F.col("difference") != 0))
         return materialize(breaks.withColumn("break_id", F.monotonically_increasing_id()))
 
@@ -99,6 +112,24 @@ def plain_label() -> Column:
     return fold_case(trim_key("financial_field"))
 
 
+def with_balances(stakes: DataFrame, subtotals: DataFrame, label: Column) -> DataFrame:
+    """Each stake with every ``balance`` of its product and period whose ``label`` is its field.
+
+    In the result, ``financial_field`` is spelled as in the ledger.
+    """
+    wanted = stakes.withColumnRenamed("financial_field", "wanted_field")
+    fields = columns_to_fields(wanted.join(subtotals, ["major_product", "period"]))
+    return fields.where(label == F.col("wanted_field")).drop("wanted_field")
+
+
+def relisted_balances(totals: BookTotals, stakes: DataFrame) -> DataFrame:
+    """The stakes whose product is listed repeatedly, each with its latest ``balance``."""
+    relisted = stakes.where(F.col("listing_rows") > 1)
+    products = broadcast_if_small(relisted.select("major_product").distinct())
+    subtotals = totals.latest_subtotals().join(products, "major_product", "left_semi")
+    return with_balances(relisted, subtotals, F.col("financial_field"))
+
+
 def with_line_places(stakes: DataFrame) -> DataFrame:
     """Each stake once for every place whose lines its break counts or could be missing."""
     field = F.col("financial_field")
@@ -167,13 +198,16 @@ def nearby_lots(books: Books, totals: BookTotals, breaks: DataFrame) -> DataFram
     - ``was_held`` and ``is_held_next``: whether it has a row at the closes on either side.
 
     Each row also counts towards the two closes beside it, so one aggregation gives all of this.
+    A lot's rows are brought together first, and take on these three roles only after the shuffle.
     """
     closes = at_closes(totals.runs, totals.runs).withColumnRenamed("period", "position_date")
     # Versions loaded at the same moment are put in a fixed order by a hash of their amounts.
     recency = F.shiftleft(F.unix_micros("loaded_at"), 10) + F.pmod(F.hash(*COMPARED_MEASURES), 1024)
+    rows = books.positions.withColumns(
+        {"recency": recency, "is_live": fill_missing(is_live(), False)}
+    )
     seen = (
-        _spelled(books.positions, "portfolio_number")
-        .withColumns({"recency": recency, "is_live": fill_missing(is_live(), False)})
+        _in_slices(rows, breaks, books.portfolios, totals.tasks)
         # There is one row per month end, so the calendar bounds this broadcast.
         .join(F.broadcast(closes), "position_date", "left")
     )
@@ -188,8 +222,8 @@ def nearby_lots(books: Books, totals: BookTotals, breaks: DataFrame) -> DataFram
 
     live_totals = [F.sum(F.when(counts, F.col(name))).alias(name) for name in COMPARED_MEASURES]
     return (
-        _meant_for(in_roles, breaks, books.portfolios, "portfolio_number")
-        .groupBy("lot_id", "period", "portfolio_number", "written")
+        in_roles.where(F.array_contains("periods", F.col("period")))
+        .groupBy("lot_id", "period", "portfolio_number", "written", "slice")
         .agg(
             F.count_if(is_own).alias("row_count"),
             F.count_if(counts).alias("live_count"),
@@ -201,6 +235,7 @@ def nearby_lots(books: Books, totals: BookTotals, breaks: DataFrame) -> DataFram
             F.bool_or(is_after).alias("is_held_next"),
         )
         .withColumn("is_stray", F.col("written") != F.col("portfolio_number"))
+        .drop("slice")
     )
 
 
@@ -228,8 +263,41 @@ def opposite_breaks(breaks: DataFrame) -> DataFrame:
 
 
 def _spelled(rows: DataFrame, key: str) -> DataFrame:
-    """Add the key as it was ``written``, and its ``plain`` form."""
-    return rows.withColumns({"written": F.col(key), "plain": F.coalesce(plain_key(key), key)})
+    """The rows that have the key, with it as it was ``written`` and in its ``plain`` form."""
+    # A form that cannot be null spares a join from working it out once more for its null test.
+    plain = F.coalesce(plain_key(key), key, F.lit(""))
+    return with_values(rows, key).withColumns({"written": F.col(key), "plain": plain})
+
+
+def _only_matches(portfolios: DataFrame, key: str) -> DataFrame:
+    """Each ``plain`` form of a listed key, with its ``only_match`` unless several keys have it."""
+    only_match = F.when(F.min(key) == F.max(key), F.min(key)).alias("only_match")
+    return _spelled(portfolios, key).groupBy("plain").agg(only_match)
+
+
+def _in_slices(
+    positions: DataFrame, breaks: DataFrame, portfolios: DataFrame, tasks: int | None
+) -> DataFrame:
+    """The rows meant for portfolios with breaks, dealt by ``written`` number and ``slice``.
+
+    A number is read as in :func:`_meant_for`. ``periods`` lists those in which it is wanted.
+    """
+    key, slices = "portfolio_number", F.ceil(F.count("*") / ROWS_PER_SLICE).alias("slices")
+    sizes = materialize(_spelled(positions.groupBy(key).agg(slices), key))
+    periods = _spelled(breaks, key).groupBy("plain").agg(F.collect_set("period").alias("periods"))
+    wanted = (
+        sizes.join(periods, "plain")
+        .join(_only_matches(portfolios, key), "plain")
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .select("written", "slice", "periods", F.coalesce("only_match", key).alias(key))
+    )
+    large = broadcast_if_small(sizes.where("slices > 1").select("written", "slices"))
+    sliced = (
+        positions.withColumnRenamed(key, "written")
+        .join(large, "written", "left")
+        .withColumn("slice", F.pmod(F.xxhash64("lot_id"), fill_missing("slices", 1)))
+    )
+    return dealt_by(sliced, ["slice", "written"], tasks).join(wanted, ["written", "slice"])
 
 
 def _meant_for(rows: DataFrame, wanted: DataFrame, portfolios: DataFrame, key: str) -> DataFrame:
@@ -238,12 +306,11 @@ def _meant_for(rows: DataFrame, wanted: DataFrame, portfolios: DataFrame, key: s
     A key is taken to mean the only listed one of the same plain form, or else itself. ``labels``
     names the fields for which it is wanted.
     """
-    only_match = F.when(F.min(key) == F.max(key), F.min(key)).alias("only_match")
     lookup = materialize(
         _spelled(wanted, key)
         .groupBy("plain", "period")
         .agg(F.collect_set(plain_label()).alias("labels"))
-        .join(_spelled(portfolios, key).groupBy("plain").agg(only_match), "plain")
+        .join(_only_matches(portfolios, key), "plain")
     )
     matched = rows.join(broadcast_if_small(lookup), ["plain", "period"])
     return matched.withColumn(key, F.coalesce("only_match", key))
