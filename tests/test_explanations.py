@@ -318,3 +318,20 @@ def test_combinations_cover_the_breaks_that_no_single_item_explains(awkward_book
     sets = sets_by_break(awkward_books)
     assert set(sets) == breaks - explained
     assert any(rows[0].item_count for rows in sets.values())
+
+
+def test_a_bundle_looks_for_its_items_only_where_it_has_some(spark, monkeypatch):
+    visited, parts_of = [], combinations._parts
+
+    def watching(bundles, items, claims):
+        visited.extend(row.place_type for row in claims.collect())
+        return parts_of(bundles, items, claims)
+
+    monkeypatch.setattr(combinations, "_parts", watching)
+    books = Planted()
+    # The gap and some subsets are beyond the amount at which the screening wraps around.
+    large = [6 * 10**13 + 11, 7 * 10**13 + 23, 9 * 10**13 + 47]
+    books.portfolio("large", lines=[100, *large], lots=["100.03"])
+    (rows,) = sets_by_break(books_of(spark, **books.tables)).values()
+    assert sorted(row.amount for row in rows) == large
+    assert sorted(visited) == ["counted lines", "lots"]

@@ -15,7 +15,6 @@ a small set looks up its second half.
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tieout.diagnosis.candidates import ITEM_COLUMNS, NO_EVIDENCE, PLACE, candidate_items
 from tieout.diagnosis.causes import SIGNIFICANCE, TOLERANCE
@@ -28,11 +27,19 @@ from tieout.operators.scaling import join_on_hot_key
 from tieout.plans.breaks import BREAK_COLUMNS, BREAK_KEY
 from tieout.schemas import TOTAL
 from tieout.sources.books import Books
-from tieout.sources.workspace import materialize
+from tieout.sources.workspace import materialize, run_together
 
 # The totals of subsets spread over about this many times a typical item, or more.
 SPREAD_IN_ITEMS = 4
 
+# Subsets are screened in whole hundredths of a cent, modulo a number that keeps their sums in 64
+# bits. That loses no match, and what passes is then added up exactly.
+UNITS_PER_AMOUNT = 10**TOTAL.scale
+UNITS_PER_BAND = int(2 * TOLERANCE * UNITS_PER_AMOUNT)
+WRAP_AMOUNT = 10**14
+WRAP_UNITS = WRAP_AMOUNT * UNITS_PER_AMOUNT
+
+BUNDLE = ["break_id", "evidence", "item_type"]
 ABOUT_BREAK = ["break_id", "gap", "ledger_total", "spread"]
 
 # What adds up over the parts of a small set. An item is loose if it was taken out of its bundle.
@@ -63,18 +70,27 @@ def break_item_combinations(books: Books) -> DataFrame:
     is_rounding = F.abs("difference") <= TOLERANCE
     searched = remaining.where(~is_rounding & F.col("measure").isNotNull())
 
-    items, claims = candidate_items(books, totals, searched, breaks)
-    bundles = materialize(_bundles(items, claims))
-    parts = materialize(_parts(bundles, items, claims))
-    half_sets = materialize(_half_sets(parts, searched))
+    items, places = candidate_items(books, totals, searched, breaks)
+    shares = materialize(_shares(items, places))
+    claims = shares.select(*BUNDLE, *PLACE)
+    bundles = materialize(_bundles(shares))
     search = bundles.groupBy("break_id").agg(
         F.sum("item_count").alias("candidate_count"),
         F.bool_and("is_split").alias("is_exhaustive"),
         F.max("spread").alias("spread"),
     )
-    crowded = materialize(_crowded_breaks(search, searched))
-    ranked = materialize(_ranked_items(crowded, bundles, items, claims))
-    found = [_best_sets(_closing_sets(half_sets)), _best_small_sets(ranked, crowded)]
+
+    def search_parts() -> tuple[DataFrame, DataFrame]:
+        parts = materialize(_parts(bundles, items, claims))
+        half_sets = materialize(_half_sets(parts, searched))
+        return parts, _best_sets(_closing_sets(half_sets))
+
+    def search_small_sets() -> tuple[DataFrame, DataFrame]:
+        crowded = materialize(_crowded_breaks(search, searched))
+        ranked = materialize(_ranked_items(crowded, bundles, items, claims))
+        return ranked, _best_small_sets(ranked, crowded)
+
+    (parts, ranked), found = zip(*run_together(books.spark, search_parts, search_small_sets))
     best = materialize(_best_of(stack_rows(found)))
     is_credible = F.col("chance") <= SIGNIFICANCE
     credible = best.where(is_credible)
@@ -142,21 +158,25 @@ def _bands_near(amount: Column) -> Column:
     return F.explode(F.array(_band(amount - TOLERANCE), _band(amount + TOLERANCE)))
 
 
-def _bundles(items: DataFrame, claims: DataFrame) -> DataFrame:
-    """Each break's items added up by evidence, and whether each bundle ``is_split`` into parts."""
+def _shares(items: DataFrame, places: DataFrame) -> DataFrame:
+    """What each place adds to each bundle of a break. Places that add nothing are left out."""
     per_place = items.groupBy(*PLACE, "evidence", "item_type").agg(
         F.count("*").alias("item_count"),
         F.sum(_change()).alias("change"),
         F.sum(F.log(F.abs("amount")).cast("decimal(12,6)")).alias("log_sizes"),
     )
+    return join_on_hot_key(places, per_place, *PLACE)
+
+
+def _bundles(shares: DataFrame) -> DataFrame:
+    """Each break's items added up by evidence, and whether each bundle ``is_split`` into parts."""
     whole_break = Window.partitionBy("break_id")
     rarest_first = whole_break.orderBy(F.col("evidence") == NO_EVIDENCE, "item_count", "evidence")
     typical = F.exp(F.sum("log_sizes").over(whole_break) / F.sum("item_count").over(whole_break))
     part_count = F.count("*").over(whole_break) + F.sum(F.col("item_count") - 1).over(rarest_first)
     is_telling = _chance(F.pow(2, part_count), F.lit(0)) <= SIGNIFICANCE
     return (
-        join_on_hot_key(claims, per_place, *PLACE)
-        .groupBy("break_id", "evidence", "item_type")
+        shares.groupBy(BUNDLE)
         .agg(*[F.sum(name).alias(name) for name in ("item_count", "change", "log_sizes")])
         .withColumn("spread", SPREAD_IN_ITEMS * typical)
         .withColumn("is_split", (F.col("item_count") == 1) | is_telling)
@@ -169,7 +189,7 @@ def _chance(sets_tried: Column, residual: Column) -> Column:
 
 
 def _items_of(bundles: DataFrame, items: DataFrame, claims: DataFrame) -> DataFrame:
-    return bundles.join(claims, "break_id").join(items, [*PLACE, "evidence", "item_type"])
+    return bundles.join(claims, BUNDLE).join(items, [*PLACE, "evidence", "item_type"])
 
 
 def _parts(bundles: DataFrame, items: DataFrame, claims: DataFrame) -> DataFrame:
@@ -225,23 +245,28 @@ def _subset_bands(parts: DataFrame, breaks: DataFrame) -> DataFrame:
     Bands are twice as wide as the tolerance, so what completes a subset lies in one or the next.
     """
 
-    def subset_totals(shifts: Column) -> Column:
+    def units(amount: Column) -> Column:
+        return (F.pmod(amount, F.lit(WRAP_AMOUNT)) * UNITS_PER_AMOUNT).cast("long")
+
+    def bands(start: Column, shifts: Column) -> Column:
         def doubled(totals: Column, shift: Column) -> Column:
-            return F.concat(totals, F.transform(totals, lambda total: (total + shift).cast(TOTAL)))
+            return F.concat(totals, F.transform(totals, lambda total: (total + shift) % WRAP_UNITS))
 
-        return F.aggregate(shifts, F.array(F.lit(0)).cast(ArrayType(TOTAL)), doubled)
+        totals = F.aggregate(F.transform(shifts, units), F.array(units(start)), doubled)
+        return F.transform(totals, lambda own: F.call_function("div", own, F.lit(UNITS_PER_BAND)))
 
     part = F.struct("bit", *_effects(), "item_count")
     middle, least_lack = F.shiftright(F.size("parts"), 1), -F.col("gap") - TOLERANCE
-    lower = subset_totals(F.slice("parts.shift", 1, middle))
-    upper = subset_totals(F.slice("parts.shift", middle + 1, F.size("parts")))
+    lower = F.transform(F.slice("parts.shift", 1, middle), lambda shift: -shift)
+    upper = F.slice("parts.shift", middle + 1, F.size("parts"))
+    band_count = WRAP_UNITS // UNITS_PER_BAND
     return (
         parts.join(breaks.select("break_id", "gap", "ledger_total", "holdings_sign"), "break_id")
         .groupBy(ABOUT_BREAK)
         .agg(F.sort_array(F.collect_list(part)).alias("parts"))
-        .withColumn("offered", F.transform(upper, _band))
-        .withColumn("lacking", F.transform(lower, lambda total: _band(least_lack - total)))
-        .withColumn("lacking_next", F.transform("lacking", lambda own: own + 1))
+        .withColumn("offered", bands(F.lit(0), upper))
+        .withColumn("lacking", bands(least_lack, lower))
+        .withColumn("lacking_next", F.transform("lacking", lambda own: (own + 1) % band_count))
     )
 
 
@@ -308,13 +333,13 @@ def _ranked_items(
 
     A break so large that only a single item could be credible looks that up by its amount.
     """
-    bundles = bundles.select("break_id", "evidence", "item_type", "is_split")
+    bundles = bundles.select(*BUNDLE, "is_split")
     bundles, items = bundles.join(crowded, "break_id"), items.withColumn("change", _change())
     sign = F.when(F.col("item_type") == "line", 1).otherwise(F.col("holdings_sign"))
     fitting = (
         bundles.where("largest = 1 AND NOT is_split")
         .withColumn("band", _bands_near(-F.col("gap") * sign))
-        .join(claims, "break_id")
+        .join(claims, BUNDLE)
         .join(items.withColumn("band", _band(_change())), [*PLACE, "evidence", "item_type", "band"])
     )
     in_order = Window.partitionBy("break_id").orderBy("evidence", *ITEM_COLUMNS)

@@ -99,29 +99,26 @@ def _fitting_lines(books: Books, breaks: DataFrame) -> DataFrame:
     units = (F.abs("balance") * 10_000).cast("bigint").alias("units")
     nearest_cents = F.expr("sequence(units div 100, (units + 99) div 100)")
     keys = ["cents", "major_product", "period", "financial_field"]
+    sized = breaks.withColumn("cents", (F.abs("difference") * 100).try_cast("bigint"))
+    wanted = with_products(sized, books.portfolios)
+    # Hardly any line fits, so the lines are neither sorted nor counted until the others are gone.
     lines = (
         with_accounts(latest_run_per_period(books.ledger), books.accounts)
         .select("*", units)
         .withColumn("cents", F.explode(nearest_cents))
-        .groupBy(keys)
-        .agg(F.count("*").alias("line_count"), F.min("account_number").alias("account_number"))
+        .join(wanted.select(keys).hint("shuffle_hash"), keys, "left_semi")
+        .select(*keys, "account_number")
     )
-    sized = breaks.withColumn("cents", (F.abs("difference") * 100).try_cast("bigint"))
-    wanted = with_products(sized, books.portfolios)
-    return lines.join(wanted, keys).select(*breaks.columns, "line_count", "account_number")
+    counts = [F.count("*").alias("line_count"), F.min("account_number").alias("account_number")]
+    fitting = materialize(lines).groupBy(keys).agg(*counts)
+    return fitting.join(wanted, keys).select(*breaks.columns, "line_count", "account_number")
 
 
 def _fitting_lots(books: Books, breaks: DataFrame) -> DataFrame:
-    """Try each distinct set of lot amounts against its portfolio's few breaks."""
-    keys = ["portfolio_number", "period"]
-    lots = (
-        live_positions(books.positions)
-        .withColumnRenamed("position_date", "period")
-        .groupBy(*keys, *COMPARED_MEASURES)
-        .agg(F.count("*").alias("lot_count"), F.min("lot_id").alias("lot_id"))
-    )
+    """Try each lot against its portfolio's few breaks."""
+    lots = live_positions(books.positions).withColumnRenamed("position_date", "period")
     return (
-        lots.join(with_values(with_measure(breaks), "measure"), keys)
+        lots.join(with_values(with_measure(breaks), "measure"), ["portfolio_number", "period"])
         .where(F.abs(F.abs(measure_value()) - F.abs("difference")) < CENT)
-        .select(*breaks.columns, "lot_count", "lot_id")
+        .select(*breaks.columns, F.lit(1).alias("lot_count"), "lot_id")
     )
