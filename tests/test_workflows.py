@@ -232,6 +232,23 @@ def test_a_close_takes_deliveries_in_any_order_and_survives_a_stop(
         assert stored(spark, store_dir, quarantine).count() == 1
 
 
+def test_a_first_close_writes_the_positions_once(spark, awkward_books, awkward_dir, store_dir):
+    result = close.close_from_deliveries(awkward_books, store_dir)
+    assert_matches_sql(result, "close_from_deliveries", awkward_dir)
+    assert stored(spark, store_dir, stored_books.APPLIED_CORRECTIONS).count() > 0
+    assert Store(spark, store_dir).unused_folders(stored_books.STORED_POSITIONS) == []
+
+
+def test_a_first_close_that_is_stopped_starts_over(spark, awkward_books, awkward_dir, store_dir):
+    with stopped_before_commit():
+        close.close_from_deliveries(awkward_books, store_dir)
+    assert not close.is_complete(Store(spark, store_dir))
+    result = close.close_from_deliveries(awkward_books, store_dir)
+    assert_matches_sql(result, "close_from_deliveries", awkward_dir)
+    positions = stored(spark, store_dir, stored_books.STORED_POSITIONS)
+    assert_matches_sql(positions, "apply_position_corrections", awkward_dir)
+
+
 def test_a_failed_call_writes_no_pack(small_books, tmp_path):
     answer = close_pack.write_close_pack(small_books, "2023-10-27", str(tmp_path), TODAY)
     assert answer.collect() == [("FAILED", "No runid found for period 2023-10-27")]

@@ -2,7 +2,8 @@
 
 Deliveries are committed together with the list of periods that they leave to be reconciled. The
 result is committed after them, with the note ``complete``. Wherever a run stops, the next one finds
-what is left to do.
+what is left to do. The opening books are committed with the first deliveries, so that the
+positions are written only once.
 """
 
 from collections.abc import Iterable
@@ -48,12 +49,17 @@ def close_from_deliveries(books: Books, store_dir: str) -> DataFrame:
     the periods that those touch. Bad lines and undated corrections go to quarantine tables.
     """
     store = Store(books.spark, store_dir)
-    if not store.has(OPENING_DIFFERENCES):
-        _open_books(store, books)
+    is_new = not store.has(OPENING_DIFFERENCES)
+    opening_positions = books.positions if is_new else None
+
+    def update_ledger() -> list[date]:
+        opened = _open_ledger(store, books) if is_new else []
+        return opened + _post_extract(store, books.table("ledger_extract"))
+
     touched = run_together(
         books.spark,
-        lambda: _post_extract(store, books.table("ledger_extract")),
-        lambda: take_corrections(store, books.table("position_corrections")),
+        update_ledger,
+        lambda: take_corrections(store, books.table("position_corrections"), opening_positions),
     )
     _commit_as_pending(store, (day for days in touched for day in days))
     _reconcile_pending(store, books)
@@ -65,17 +71,16 @@ def is_complete(store: Store) -> bool:
     return store.notes.get("complete", False)
 
 
-def _open_books(store: Store, books: Books) -> None:
+def _open_ledger(store: Store, books: Books) -> list[date]:
     opening = field_reconciliation_history(books)
     differences = opening.withColumnRenamed("difference", "previous_difference")
     *_, periods = run_together(
         books.spark,
         lambda: store.replace(STORED_LEDGER, books.ledger),
-        lambda: store.replace(STORED_POSITIONS, books.positions),
         lambda: store.replace(OPENING_DIFFERENCES, differences),
         lambda: distinct_dates(books.ledger),
     )
-    _commit_as_pending(store, periods)
+    return periods
 
 
 def _post_extract(store: Store, extract: DataFrame) -> list[date]:

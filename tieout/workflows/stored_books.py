@@ -70,14 +70,20 @@ def apply_position_corrections(
     return store.read(STORED_POSITIONS)
 
 
-def take_corrections(store: Store, corrections: DataFrame) -> list[date]:
-    """Write the new corrections' effect, for the caller to commit. Returns the dates changed."""
+def take_corrections(
+    store: Store, corrections: DataFrame, opening: DataFrame | None = None
+) -> list[date]:
+    """Write the new corrections' effect, for the caller to commit. Returns the dates changed.
+
+    ``opening`` positions start the stored history, and are written once, already corrected.
+    """
     applied = store.read(APPLIED_CORRECTIONS)
     rivals = applied.join(corrections.select(*LOT_DATE).distinct(), list(LOT_DATE), "left_semi")
     standing = winning_corrections(stack_rows([corrections, rivals]))
     winners = materialize(standing.join(rivals, "correction_id", "left_anti"))
     dates = distinct_dates(winners, "position_date")
-    corrected = corrected_positions(store.read(STORED_POSITIONS, dates), winners)
+    positions = store.read(STORED_POSITIONS, dates) if opening is None else opening
+    corrected = corrected_positions(positions, winners)
     undated = (
         corrections.where(F.col("position_date").isNull())
         .distinct()
@@ -85,7 +91,7 @@ def take_corrections(store: Store, corrections: DataFrame) -> list[date]:
     )
     run_together(
         store.spark,
-        lambda: store.replace(STORED_POSITIONS, corrected, dates),
+        lambda: store.replace(STORED_POSITIONS, corrected, dates if opening is None else None),
         lambda: store.append(APPLIED_CORRECTIONS, winners),
         lambda: store.append(UNDATED_CORRECTIONS, undated),
     )
