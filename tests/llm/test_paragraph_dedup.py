@@ -17,6 +17,7 @@ from tests.llm.texts import (
     with_clashing_columns,
 )
 from tieout.llm.paragraph_dedup import remove_repeated_paragraphs, tune_bands
+from tieout.llm.shared_keys import settle
 
 
 def by_every_pair(rows):
@@ -106,6 +107,26 @@ def test_a_passage_ends_where_the_longest_of_its_earlier_copies_does(spark):
     assert {row.doc_id: row.text for row in result if row.doc_id in expected} == expected
 
 
+def test_copies_of_a_passage_are_not_written_once_for_every_added_word(spark, monkeypatch):
+    written = []
+
+    def counting(rows):
+        table = settle(rows)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr("tieout.llm.paragraph_dedup.settle", counting)
+    random = Random(9)
+    passage = prose(random, 50)
+    before, after = f"{prose(random, 60)} <a> ", f" <a> {prose(random, 60)}"
+    original = f"{prose(random, 9)} <b> {passage} <b> {prose(random, 9)}"
+    rows = [*((n, original) for n in range(100)), (100, before + passage + after)]
+    result = remove_repeated_paragraphs(documents(spark, rows)).collect()
+    kept = {row.doc_id: row.text for row in result if row.text}
+    assert kept == {0: original, 100: before + after}
+    assert max(written) < 15 * len(rows)
+
+
 def test_bands_are_as_selective_as_the_recall_allows():
     banding = tune_bands(0.75, 0.995)
     assert banding == (14, 4)

@@ -59,6 +59,26 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The indices that sort 64-bit hashes, in a fraction of the time that ``argsort`` takes.
+
+    With its index in place of its lowest bits, a plain sort gets nearly every hash in order.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    placed = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    placed.sort()
+    order = (placed & low_bits).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def hash_ranks(hashes: np.ndarray) -> np.ndarray:
+    """For each 64-bit hash, the number of distinct smaller ones."""
+    order = hash_order(hashes)
+    ordered, ranks = hashes[order], np.zeros(len(hashes), np.int64)
+    ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return ranks
+
+
 def fold_spans(values: np.ndarray, covered: int, wanted: int, combine: Callable) -> np.ndarray:
     """From values that each stand for ``covered`` places, those that stand for ``wanted``."""
     while covered < wanted:

@@ -5,7 +5,6 @@ with the smallest hash (winnowing). So a passage yields the same excerpts wherev
 They may stop a few words short of the passage's ends, which are found by growing them word by word.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -51,17 +50,16 @@ def pick_excerpts(hashes: np.ndarray, bounds: np.ndarray, passage_words: int) ->
 
 
 def grow_excerpts(
-    excerpts: Excerpts, hashes: np.ndarray, bounds: np.ndarray, margin: int, ahead: bool
-) -> Iterator[Excerpts]:
-    """The excerpts with 1 to ``margin`` more words of their text, ``ahead`` or else backwards."""
-    grown = excerpts._replace(keys=scramble(excerpts.keys + np.uint64(ahead)))
-    for _ in range(margin):
-        grown = grown._replace(firsts=grown.firsts - (not ahead), lasts=grown.lasts + ahead)
-        begins, ends = bounds[grown.holders], bounds[grown.holders + 1]
-        grown = grown.take((grown.firsts >= begins) & (grown.lasts < ends))
-        added = hashes[grown.lasts if ahead else grown.firsts]
-        grown = grown._replace(
-            keys=extend_hashes(grown.keys, added),
-            checks=extend_hashes(grown.checks, scramble(added)),
-        )
-        yield grown
+    excerpts: Excerpts, bounds: np.ndarray, margin: int, ahead: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """By how many words, up to ``margin``, each excerpt can grow ``ahead`` or else backwards.
+
+    Then come those words, excerpt by excerpt and the nearest first.
+    """
+    if ahead:
+        edges, room = excerpts.lasts, bounds[excerpts.holders + 1] - 1 - excerpts.lasts
+    else:
+        edges, room = excerpts.firsts, excerpts.firsts - bounds[excerpts.holders]
+    counts = np.minimum(room, margin)
+    owners, steps = enumerate_groups(counts)
+    return counts, edges[owners] + (steps + 1) * (1 if ahead else -1)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tieout.llm.arrays import (
     bounds_of,
+    cut_bytes,
     cut_lists,
     enumerate_groups,
     extend_hashes,
@@ -30,7 +31,7 @@ from tieout.llm.arrays import (
     text_slices,
 )
 from tieout.llm.excerpts import Excerpts, grow_excerpts, margin_words, pick_excerpts
-from tieout.llm.expressions import merge_spans, without_spans
+from tieout.llm.expressions import indices, merge_spans, without_spans
 from tieout.llm.linking import TILE_LOAD, link_similar_sets, set_key
 from tieout.llm.shared_keys import count_blocks, map_with_commonness, never_broadcast, settle
 from tieout.llm.words import Shingles, Words, split_words, word_hashes, word_shingles
@@ -45,7 +46,11 @@ COLLISION = (
     "doc_id long, paragraph int, start int, end int, tokens array<long>, probes array<long>,"
     " before int, after int"
 )
-GROWN_EXCERPT = "doc_id long, start int, end int, key long, check long"
+
+# One side of an excerpt, with the hashes of the ``words`` there, the nearest first. Where it borders
+# on kept text, each word has a stop: grown to that word, it spans from its ``anchor`` to that stop.
+MARGIN = "doc_id long, key long, check long, words binary, anchor int, stops array<int>"
+BYTES_PER_HASH = 8
 SIDES = ("before", "after")
 
 
@@ -133,7 +138,7 @@ def remove_repeated_paragraphs(
     }
     later = [
         _later_paragraphs(colliding.where(~is_excerpt), percent, tile_load),
-        _later_excerpts(excerpts).withColumns(reaches),
+        _later_excerpts(excerpts, excerpts).withColumns(reaches),
     ]
     matches = settle(
         stack_rows(later)
@@ -184,8 +189,8 @@ def _later_paragraphs(colliding: DataFrame, percent: int, tile_load: int) -> Dat
     )
 
 
-def _later_excerpts(hashed: DataFrame) -> DataFrame:
-    firsts = hashed.groupBy("key", "check").agg(F.min("doc_id").alias("first_doc"))
+def _later_excerpts(hashed: DataFrame, known: DataFrame) -> DataFrame:
+    firsts = known.groupBy("key", "check").agg(F.min("doc_id").alias("first_doc"))
     return join_on_hot_key(hashed, firsts, "key", "check").where("doc_id > first_doc")
 
 
@@ -201,45 +206,68 @@ def _passage_ends(
 ) -> DataFrame:
     """``(doc_id, ends)``: the spans of grown excerpts that any earlier document has as well.
 
-    An excerpt grows, in all its documents, only to a side where somewhere it borders on kept text.
+    An excerpt grows only where it borders on kept text. Its other copies just tell which words they
+    have on that side, and of those with the same words only the first is compared word by word.
     """
     edges = stack_rows(
         matches.select(F.explode(side).alias("key"), F.lit(side).alias("side")) for side in SIDES
     ).distinct()
     by_side = {side: F.when(F.col("side") == side, F.col("key")) for side in SIDES}
+    own_edges = matches.select("doc_id", *[F.col(side).alias(f"own_{side}") for side in SIDES])
     wanted = settle(
         join_on_hot_key(excerpts.select("doc_id", "key"), never_broadcast(edges), "key")
         .groupBy("doc_id")
         .agg(*[F.collect_set(keys).alias(side) for side, keys in by_side.items()])
+        .join(never_broadcast(own_edges), "doc_id", "left")
+    )
+    read = partial(_margins, passage_words=passage_words)
+    margins = settle(texts.join(never_broadcast(wanted), "doc_id").mapInArrow(read, MARGIN))
+
+    added = F.substring("words", F.lit(1), BYTES_PER_HASH * (F.col("step") + 1))
+    hashes = {name: F.xxhash64(name, added) for name in ("key", "check")}
+    known = (
+        margins.groupBy("key", "check", "words")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .withColumn("step", F.explode(indices((F.length("words") / BYTES_PER_HASH).cast("int"))))
+    )
+    grown = margins.select("*", F.posexplode("stops").alias("step", "stop"))
+    start, end = F.min(F.least("anchor", "stop")), F.max(F.greatest("anchor", "stop"))
+    return (
+        _later_excerpts(grown.withColumns(hashes), known.withColumns(hashes))
+        .groupBy("doc_id", "anchor")
+        .agg(F.struct(start.alias("start"), end.alias("end")).alias("longest"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("longest").alias("ends"))
     )
-    grow = partial(_grown_excerpts, passage_words=passage_words)
-    grown = settle(texts.join(never_broadcast(wanted), "doc_id").mapInArrow(grow, GROWN_EXCERPT))
-    ends = F.collect_list(F.struct("start", "end")).alias("ends")
-    return _later_excerpts(grown).groupBy("doc_id").agg(ends)
 
 
-def _grown_excerpts(
-    batches: Iterator[pa.RecordBatch], *, passage_words: int
-) -> Iterator[pa.RecordBatch]:
+def _margins(batches: Iterator[pa.RecordBatch], *, passage_words: int) -> Iterator[pa.RecordBatch]:
+    def is_among(keys: np.ndarray, lists: pa.Array) -> np.ndarray:
+        found = pc.is_in(pa.array(keys.view(np.int64)), lists.flatten())
+        return found.to_numpy(zero_copy_only=False)
+
+    margin = margin_words(passage_words)
     for batch in batches:
         for texts in text_slices(batch["text"]):
             rows, batch = batch[: len(texts)], batch[len(texts) :]
             words, (_, origins) = split_words(texts), flat_bytes(texts)
             hashes = word_hashes(words)
             picked = pick_excerpts(hashes, words.bounds, passage_words)
-            grown, margin = [], margin_words(passage_words)
             for side in SIDES:
-                keys = rows[side].flatten().to_numpy().view(np.uint64)
-                wanted = picked.take(np.isin(picked.keys, keys))
-                grown += grow_excerpts(wanted, hashes, words.bounds, margin, side == "after")
-            for own in grown:
+                own, ahead = picked.take(is_among(picked.keys, rows[side])), side == "after"
+                counts, added = grow_excerpts(own, words.bounds, margin, ahead)
+                origin, is_edge = origins[own.holders], is_among(own.keys, rows[f"own_{side}"])
+                anchors = (words.starts[own.firsts] if ahead else words.ends[own.lasts]) - origin
+                stops = (words.ends if ahead else words.starts)[added] - np.repeat(origin, counts)
+                stops = stops[np.repeat(is_edge, counts)]
                 yield pa.record_batch(
                     {
                         "doc_id": rows["doc_id"].take(own.holders),
-                        "start": (words.starts[own.firsts] - origins[own.holders]).astype(np.int32),
-                        "end": (words.ends[own.lasts] - origins[own.holders]).astype(np.int32),
-                        "key": own.keys.view(np.int64),
+                        "key": scramble(own.keys + np.uint64(ahead)).view(np.int64),
                         "check": own.checks.view(np.int64),
+                        "words": cut_bytes(hashes[added], bounds_of(counts)),
+                        "anchor": pa.array(anchors.astype(np.int32), mask=~is_edge),
+                        "stops": cut_lists(stops.astype(np.int32), counts * is_edge),
                     }
                 )
 

@@ -20,7 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.arrays import SLICE_BYTES, cut_bytes, flat_bytes, run_starts, scramble
+from tieout.llm.arrays import (
+    SLICE_BYTES,
+    cut_bytes,
+    flat_bytes,
+    hash_order,
+    hash_ranks,
+    run_starts,
+    scramble,
+)
 from tieout.sources.workspace import materialize
 
 BLOCKS_PER_BUCKET = 4
@@ -111,7 +119,7 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 def _questions(found: Keyed, block: int, n_buckets: int) -> pa.Table:
     """The upper half of a key picks its bucket, so only the lower half travels."""
     keys = scramble(found.keys)
-    order = np.argsort(keys)
+    order = hash_order(keys)
     firsts = run_starts(keys[order])
     keys, holders = keys[order[firsts]], found.holders[order]
     is_private = np.minimum.reduceat(holders, firsts) == np.maximum.reduceat(holders, firsts)
@@ -132,7 +140,7 @@ def _questions(found: Keyed, block: int, n_buckets: int) -> pa.Table:
 def _answers(questions: pa.Table) -> pa.Table:
     keys, _ = flat_bytes(questions["keys"])
     counts, bounds = flat_bytes(questions["counts"])
-    _, key_numbers = np.unique(keys.view(np.uint32), return_inverse=True)
+    key_numbers = hash_ranks(keys.view(np.uint32).astype(np.uint64) << np.uint64(32))
     answers = commonness(np.bincount(key_numbers, counts))[key_numbers]
     return questions.select(["asker", "bucket"]).append_column(
         "commonness", cut_bytes(answers, bounds)
@@ -141,5 +149,4 @@ def _answers(questions: pa.Table) -> pa.Table:
 
 def _answer_per_key(found: Keyed, answers: pa.Table) -> np.ndarray:
     in_key_order, _ = flat_bytes(answers.sort_by("bucket")["commonness"])
-    _, key_numbers = np.unique(scramble(found.keys), return_inverse=True)
-    return in_key_order[key_numbers]
+    return in_key_order[hash_ranks(scramble(found.keys))]

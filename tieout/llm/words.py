@@ -13,6 +13,7 @@ from tieout.llm.arrays import (
     enumerate_groups,
     extend_hashes,
     flat_bytes,
+    hash_order,
     run_starts,
     scramble,
 )
@@ -53,7 +54,7 @@ class Shingles(NamedTuple):
     def once_per_text(self) -> np.ndarray:
         """The indices, ascending, of one occurrence of each shingle in each text."""
         tagged = self.keys + scramble(self.holders.astype(np.uint64))
-        order = np.argsort(tagged)
+        order = hash_order(tagged)
         return np.sort(order[run_starts(tagged[order])])
 
 
