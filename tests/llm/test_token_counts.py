@@ -3,6 +3,7 @@
 from random import Random
 
 import pyarrow as pa
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -34,6 +35,21 @@ def test_cutting_at_safe_places_changes_no_count(vocabulary, count_tokens):
     agrees()
 
 
+def test_new_pieces_are_encoded_together_and_once(vocabulary, count_tokens, monkeypatch):
+    texts = [" ".join(f"word{n}" for n in range(2000)), "~ | ~", "~ ", " |", "|~ |~ | \n", "~"]
+    expected, calls = list(map(count_tokens, texts)), []
+
+    def counting(encode):
+        return lambda *args, **options: calls.append(encode) or encode(*args, **options)
+
+    for name in ("encode_ordinary", "encode_to_numpy"):
+        monkeypatch.setattr(tiktoken.Encoding, name, counting(getattr(tiktoken.Encoding, name)))
+    counter = TokenCounter(vocabulary.value)
+    for _ in range(2):
+        assert counter.count(pa.array(texts)).tolist() == expected
+    assert len(calls) == 1
+
+
 def test_a_pre_token_of_millions_of_characters(vocabulary):
     assert TokenCounter(vocabulary.value).count(pa.array([" " * 2_000_000])).tolist() == [2_000_000]
 

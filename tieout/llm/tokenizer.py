@@ -4,7 +4,8 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +30,12 @@ ENDS_VISIBLE = rb"[\x21-\x7E\x8B-\x9E\xA1-\xA7\xAA-\xAE\xB0-\xBF]"
 REMEMBERED_PIECES = 2**18
 LONGEST_REMEMBERED = 64
 
+# tiktoken's own matcher overflows on very long pre-tokens, so longer pieces are split here.
+LONGEST_MATCHED = 2**12
+
+# After any piece, this special token makes the next one begin as a text does.
+SEPARATOR = "~ |"
+
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Read a ``.tiktoken`` rank file, by default from ``$TOKENIZER_DIR``, for all executors."""
@@ -54,8 +61,13 @@ class TokenCounter:
     """Counts tokens piece by piece between safe cuts, and encodes a common piece only once."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._encoded = _piece_counter(ranks)
-        self._remembered = lru_cache(REMEMBERED_PIECES)(self._encoded)
+        self._ranks = ranks
+        self._separator = max(ranks.values()) + 1
+        special = {SEPARATOR: self._separator}
+        self._encoding = tiktoken.Encoding(
+            "pieces", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special
+        )
+        self._remembered: dict[bytes, int] = {}
         visible = re.findall(ENDS_VISIBLE, bytes(range(256)))
         self._ends_visible = np.isin(range(256), list(b"".join(visible)))
 
@@ -76,17 +88,33 @@ class TokenCounter:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = cut_bytes(data, cuts).dictionary_encode()
-        counts = [
-            self._remembered(piece) if len(piece) <= LONGEST_REMEMBERED else self._encoded(piece)
-            for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        return cuts, bounds_of(np.array(counts, np.int64)[pieces.indices.to_numpy()])
-
-
-def _piece_counter(ranks: dict[bytes, int]) -> Callable[[bytes], int]:
-    """Pieces are split here, as tiktoken's own matcher overflows on very long pre-tokens."""
-    split = regex.compile(PRE_TOKEN).findall
-    encode = tiktoken.Encoding(
-        "pre-tokens", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}
-    ).encode_ordinary
-    return lambda piece: sum(map(len, map(encode, split(piece.decode(errors="replace")))))
+        counts = self._counts(pieces.dictionary.to_numpy(zero_copy_only=False))
+        return cuts, bounds_of(counts[pieces.indices.to_numpy()])
+
+    def _counts(self, pieces: np.ndarray) -> np.ndarray:
+        counts = np.fromiter(map(self._remembered.get, pieces, repeat(-1)), np.int64, len(pieces))
+        new = np.flatnonzero(counts < 0)
+        sizes = np.fromiter(map(len, pieces[new]), np.int64, len(new))
+        usual, long = new[sizes <= LONGEST_MATCHED], new[sizes > LONGEST_MATCHED]
+        if len(usual):
+            counts[usual] = self._encode_together(pieces[usual])
+        counts[long] = [self._encode_alone(piece) for piece in pieces[long]]
+        if len(self._remembered) > REMEMBERED_PIECES:
+            self._remembered.clear()
+        short = new[sizes <= LONGEST_REMEMBERED]
+        self._remembered.update(zip(pieces[short], counts[short].tolist()))
+        return counts
+
+    def _encode_together(self, pieces: np.ndarray) -> np.ndarray:
+        """One call encodes them all. The separator has a safe cut inside, so no piece holds it."""
+        text = SEPARATOR.encode().join([*pieces, b""]).decode(errors="replace")
+        tokens = self._encoding.encode_to_numpy(text, allowed_special="all")
+        return np.diff(np.flatnonzero(tokens == self._separator), prepend=-1) - 1
+
+    @cached_property
+    def _encode_alone(self) -> Callable[[bytes], int]:
+        split = regex.compile(PRE_TOKEN).findall
+        encode = tiktoken.Encoding(
+            "pre-tokens", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={}
+        ).encode_ordinary
+        return lambda piece: sum(map(len, map(encode, split(piece.decode(errors="replace")))))
