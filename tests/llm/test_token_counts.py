@@ -50,6 +50,32 @@ def test_new_pieces_are_encoded_together_and_once(vocabulary, count_tokens, monk
     assert len(calls) == 1
 
 
+def test_a_large_stock_of_words_is_encoded_once(vocabulary, count_tokens, monkeypatch):
+    text = " ".join(map(str, range(300_000)))
+    expected, encode, calls = [count_tokens(text)], tiktoken.Encoding.encode_to_numpy, []
+
+    def counting(*args, **options):
+        calls.append(encode)
+        return encode(*args, **options)
+
+    monkeypatch.setattr(tiktoken.Encoding, "encode_to_numpy", counting)
+    counter = TokenCounter(vocabulary.value)
+    for _ in range(3):
+        assert counter.count(pa.array([text])).tolist() == expected
+    assert len(calls) == 1
+
+
+def test_pieces_that_compete_for_a_slot_keep_their_counts(vocabulary, count_tokens, monkeypatch):
+    monkeypatch.setattr("tieout.llm.tokenizer.SLOT_BITS", 3)
+    monkeypatch.setattr("tieout.llm.tokenizer.REMEMBERED_PIECES", 20)
+    stem, ends = " internationalization", ("", "\x00", "\x00\x00", "q", "é")
+    pieces = [stem[:size] + end for size in range(1, len(stem) + 1) for end in ends]
+    random, counter = Random(3), TokenCounter(vocabulary.value)
+    for _ in range(300):
+        texts = ["".join(random.choices(pieces, k=random.choice((0, 1, 30)))) for _ in range(2)]
+        assert counter.count(pa.array(texts)).tolist() == list(map(count_tokens, texts))
+
+
 def test_a_pre_token_of_millions_of_characters(vocabulary):
     assert TokenCounter(vocabulary.value).count(pa.array([" " * 2_000_000])).tolist() == [2_000_000]
 

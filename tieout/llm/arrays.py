@@ -8,6 +8,9 @@ import pyarrow as pa
 # Tasks work on about this much text at a time, which bounds their temporary arrays.
 SLICE_BYTES = 2**21
 
+# So many bytes fit into two 64-bit numbers, with one byte left for their count.
+LONGEST_PACKED = 15
+
 
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and the bounds between values. A null is empty."""
@@ -28,6 +31,25 @@ def cut_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def pack_bytes(
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit numbers for each stretch of bytes, which spell it out up to ``LONGEST_PACKED``.
+
+    A longer stretch never gets the numbers of a short one, but may get those of another long one.
+    """
+    padded = np.append(data, np.zeros(16, np.uint8))
+    eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    masks = [divmod(256 ** min(size, LONGEST_PACKED) - 1, 2**64) for size in range(17)]
+    high_masks, low_masks = np.array(masks, np.uint64).T
+    sizes = np.minimum(sizes, LONGEST_PACKED + 1)
+    low, high = eight_bytes[starts], eight_bytes[8:][starts]
+    low &= low_masks[sizes]
+    high &= high_masks[sizes]
+    high.view(np.uint8)[7::8] = sizes
+    return low, high
+
+
 def cut_lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """One list for each count, filled from ``values`` in order."""
     return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), values)
@@ -59,23 +81,34 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def hash_order(hashes: np.ndarray) -> np.ndarray:
-    """The indices that sort 64-bit hashes, in a fraction of the time that ``argsort`` takes.
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indices that sort 64-bit hashes, with ties in their given order, and the sorted hashes.
 
     With its index in place of its lowest bits, a plain sort gets nearly every hash in order.
     """
     low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
-    placed = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    placed = hashes & ~low_bits
+    placed |= np.arange(len(hashes), dtype=np.uint64)
     placed.sort()
-    order = (placed & low_bits).view(np.int64)
-    return order[np.argsort(hashes[order], kind="stable")]
+    placed &= low_bits
+    order = placed.view(np.int64)
+    ordered = hashes[order]
+    if (ordered[:-1] <= ordered[1:]).all():
+        return order, ordered
+    exact = np.argsort(ordered, kind="stable")
+    return order[exact], ordered[exact]
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The indices that sort 64-bit hashes, in a fraction of the time that ``argsort`` takes."""
+    return sort_hashes(hashes)[0]
 
 
 def hash_ranks(hashes: np.ndarray) -> np.ndarray:
     """For each 64-bit hash, the number of distinct smaller ones."""
-    order = hash_order(hashes)
-    ordered, ranks = hashes[order], np.zeros(len(hashes), np.int64)
-    ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    (order, ordered), ranks = sort_hashes(hashes), np.zeros(len(hashes), np.int64)
+    steps = (ordered[1:] != ordered[:-1]).astype(np.int64)
+    ranks[order[1:]] = np.cumsum(steps, out=steps)
     return ranks
 
 
@@ -95,9 +128,13 @@ def char_offsets(data: np.ndarray, byte_offsets: np.ndarray) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map 64-bit values one to one onto evenly spread ones (the SplitMix64 finaliser)."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    mixed = values >> np.uint64(30)
+    mixed ^= values
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> np.uint64(27)
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> np.uint64(31)
+    return mixed
 
 
 def extend_hashes(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:

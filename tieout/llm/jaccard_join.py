@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.arrays import cut_lists
+from tieout.llm.arrays import cut_lists, hash_order
 from tieout.llm.linking import TILE_LOAD, link_similar_sets, set_key
 from tieout.llm.shared_keys import count_blocks, map_with_commonness, settle
-from tieout.llm.words import Shingles, split_words, word_hashes, word_shingles
+from tieout.llm.words import Shingles, split_words, word_keys, word_shingles
 from tieout.operators.scaling import join_on_hot_key
 
 
@@ -67,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
 def _shingles(block: pa.Table, *, width: int) -> Shingles:
     words = split_words(block["text"])
-    return word_shingles(word_hashes(words), words.bounds, width)
+    return word_shingles(word_keys(words), words.bounds, width)
 
 
 def _profiles(
@@ -75,14 +75,17 @@ def _profiles(
 ) -> pa.Table:
     """Each set's size and, if it shares enough to link at all, its shared tokens, rarest first."""
     distinct = shingles.once_per_text()
-    (keys, holders), commonness = shingles.take(distinct), commonness[distinct]
-    sizes = np.bincount(holders, minlength=len(block))
-    n_shared = np.bincount(holders[commonness > 0], minlength=len(block))
+    keys, holders = shingles
+    shared = distinct[commonness[distinct] > 0]
+    sizes = np.diff(np.searchsorted(holders[distinct], np.arange(len(block) + 1)))
+    n_shared = np.bincount(holders[shared], minlength=len(block))
     least_overlap = np.maximum(-(-percent * sizes // 100), 1)
     may_link = n_shared >= least_overlap
 
-    listed = np.flatnonzero((commonness > 0) & may_link[holders])
-    listed = listed[np.lexsort((keys[listed], commonness[listed], holders[listed]))]
+    listed = shared[may_link[holders[shared]]]
+    listed = listed[hash_order(keys[listed])]
+    by_holder_then_rarity = (holders[listed] << 8 | commonness[listed]) << 24
+    listed = listed[hash_order(by_holder_then_rarity.view(np.uint64))]
     return pa.table(
         {
             "item": block["doc_id"],

@@ -24,10 +24,10 @@ from tieout.llm.arrays import (
     SLICE_BYTES,
     cut_bytes,
     flat_bytes,
-    hash_order,
     hash_ranks,
     run_starts,
     scramble,
+    sort_hashes,
 )
 from tieout.sources.workspace import materialize
 
@@ -118,21 +118,24 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 
 def _questions(found: Keyed, block: int, n_buckets: int) -> pa.Table:
     """The upper half of a key picks its bucket, so only the lower half travels."""
-    keys = scramble(found.keys)
-    order = hash_order(keys)
-    firsts = run_starts(keys[order])
-    keys, holders = keys[order[firsts]], found.holders[order]
+    order, keys = sort_hashes(scramble(found.keys))
+    repeated, firsts = _repeated(keys)
+    holders = found.holders[order[repeated]]
     is_private = np.minimum.reduceat(holders, firsts) == np.maximum.reduceat(holders, firsts)
-    counts = np.where(is_private, 1, np.diff(firsts, append=len(order)))
+    lengths = np.minimum(np.diff(firsts, append=len(repeated)), 255)
+    counts = np.ones(len(keys), np.uint8)
+    counts[repeated] = 0
+    counts[repeated[firsts]] = np.where(is_private, 1, lengths)
+    keys, counts = keys[counts > 0], counts[counts > 0]
 
-    buckets = ((keys >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
+    buckets = ((keys >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).view(np.int64)
     bounds = np.append(run_starts(buckets), len(keys))
     return pa.table(
         {
             "asker": np.full(len(bounds) - 1, block),
             "bucket": buckets[bounds[:-1]],
             "keys": cut_bytes(keys.astype(np.uint32), bounds),
-            "counts": cut_bytes(np.minimum(counts, 255).astype(np.uint8), bounds),
+            "counts": cut_bytes(counts, bounds),
         }
     )
 
@@ -140,13 +143,30 @@ def _questions(found: Keyed, block: int, n_buckets: int) -> pa.Table:
 def _answers(questions: pa.Table) -> pa.Table:
     keys, _ = flat_bytes(questions["keys"])
     counts, bounds = flat_bytes(questions["counts"])
-    key_numbers = hash_ranks(keys.view(np.uint32).astype(np.uint64) << np.uint64(32))
-    answers = commonness(np.bincount(key_numbers, counts))[key_numbers]
+    # Sorted as one 64-bit number, each key takes its place in the questions along.
+    placed = keys.view(np.uint32).astype(np.uint64)
+    placed <<= np.uint64(32)
+    placed |= np.arange(len(placed), dtype=np.uint32)
+    placed.sort()
+    repeated, firsts = _repeated(placed >> np.uint64(32))
+    places = placed[repeated].astype(np.uint32)
+    totals = np.add.reduceat(counts[places], firsts, dtype=np.int64)
+    answers = np.zeros(len(counts), np.uint8)
+    answers[counts > 1] = commonness(counts[counts > 1].astype(np.int64))
+    answers[places] = np.repeat(commonness(totals), np.diff(firsts, append=len(places)))
     return questions.select(["asker", "bucket"]).append_column(
         "commonness", cut_bytes(answers, bounds)
     )
 
 
+def _repeated(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indices of sorted keys that occur more than once, and where among them runs begin."""
+    as_before = np.zeros(len(ordered) + 1, bool)
+    as_before[1:-1] = ordered[1:] == ordered[:-1]
+    repeated = np.flatnonzero(as_before[:-1] | as_before[1:])
+    return repeated, np.flatnonzero(~as_before[repeated])
+
+
 def _answer_per_key(found: Keyed, answers: pa.Table) -> np.ndarray:
     in_key_order, _ = flat_bytes(answers.sort_by("bucket")["commonness"])
     return in_key_order[hash_ranks(scramble(found.keys))]

@@ -10,23 +10,42 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm.arrays import bounds_of, cut_bytes, flat_bytes, text_slices
+from tieout.llm.arrays import (
+    LONGEST_PACKED,
+    bounds_of,
+    cut_bytes,
+    extend_hashes,
+    flat_bytes,
+    pack_bytes,
+    run_starts,
+    scramble,
+    sort_hashes,
+    text_slices,
+)
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # How these vocabularies split a text into pre-tokens, each of which is then encoded by itself.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+VISIBLE_PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+BLANK_PRE_TOKEN = r"\s+(?!\S)|\s+"
+PRE_TOKEN = f"{VISIBLE_PRE_TOKEN}|{BLANK_PRE_TOKEN}"
+
+# The same split, but faster: tiktoken tries a group that never looks ahead in a single step.
+GROUPED_PRE_TOKEN = f"(?:{VISIBLE_PRE_TOKEN})|{BLANK_PRE_TOKEN}"
 
 # Whatever surrounds them, a pre-token ends between a visible character and a space or line break.
 # These are the bytes in which a visible character may end, but no kind of white space does.
 ENDS_VISIBLE = rb"[\x21-\x7E\x8B-\x9E\xA1-\xA7\xAA-\xAE\xB0-\xBF]"
 
+# Short pieces are remembered in 2**SLOT_BITS slots of 17 bytes, and those without a slot by name.
+SLOT_BITS = 20
 REMEMBERED_PIECES = 2**18
 LONGEST_REMEMBERED = 64
 
@@ -57,6 +76,35 @@ def token_count(text: Column | str, vocabulary: Broadcast) -> Column:
     return count(text)
 
 
+class PieceSlots:
+    """Recognises short pieces by all their bytes, many at once. The first comer keeps a slot."""
+
+    def __init__(self, bits: int):
+        self._shift = np.uint64(64 - bits)
+        self._low, self._high = np.zeros((2, 2**bits), np.uint64)
+        self._n_taken = 0
+
+    def find(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each piece's slot, -1 if it has none, and one piece for each slot that was just taken."""
+        if 2 * self._n_taken > len(self._high):
+            self._high[:], self._n_taken = 0, 0
+        sizes = np.diff(cuts)
+        low, high = pack_bytes(data, cuts[:-1], sizes)
+        slots = (scramble(extend_hashes(high, low)) >> self._shift).view(np.int64)
+        unknown = np.flatnonzero(~self._hold(slots, low, high))
+
+        free = unknown[(self._high[slots[unknown]] == 0) & (sizes[unknown] <= LONGEST_PACKED)]
+        order, wanted = sort_hashes(slots[free].view(np.uint64) << self._shift)
+        takers = free[order[run_starts(wanted)]]
+        self._low[slots[takers]], self._high[slots[takers]] = low[takers], high[takers]
+        self._n_taken += len(takers)
+        slots[unknown[~self._hold(slots[unknown], low[unknown], high[unknown])]] = -1
+        return slots, takers
+
+    def _hold(self, slots: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return (self._low[slots] == low) & (self._high[slots] == high)
+
+
 class TokenCounter:
     """Counts tokens piece by piece between safe cuts, and encodes a common piece only once."""
 
@@ -65,8 +113,10 @@ class TokenCounter:
         self._separator = max(ranks.values()) + 1
         special = {SEPARATOR: self._separator}
         self._encoding = tiktoken.Encoding(
-            "pieces", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special
+            "pieces", pat_str=GROUPED_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special
         )
+        self._slots = PieceSlots(SLOT_BITS)
+        self._slot_counts = np.zeros(2**SLOT_BITS, np.uint8)
         self._remembered: dict[bytes, int] = {}
         visible = re.findall(ENDS_VISIBLE, bytes(range(256)))
         self._ends_visible = np.isin(range(256), list(b"".join(visible)))
@@ -87,27 +137,40 @@ class TokenCounter:
         is_cut[gaps] = self._ends_visible[data[gaps - 1]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = cut_bytes(data, cuts).dictionary_encode()
-        counts = self._counts(pieces.dictionary.to_numpy(zero_copy_only=False))
-        return cuts, bounds_of(counts[pieces.indices.to_numpy()])
-
-    def _counts(self, pieces: np.ndarray) -> np.ndarray:
-        counts = np.fromiter(map(self._remembered.get, pieces, repeat(-1)), np.int64, len(pieces))
-        new = np.flatnonzero(counts < 0)
-        sizes = np.fromiter(map(len, pieces[new]), np.int64, len(new))
-        usual, long = new[sizes <= LONGEST_MATCHED], new[sizes > LONGEST_MATCHED]
-        if len(usual):
-            counts[usual] = self._encode_together(pieces[usual])
-        counts[long] = [self._encode_alone(piece) for piece in pieces[long]]
-        if len(self._remembered) > REMEMBERED_PIECES:
-            self._remembered.clear()
-        short = new[sizes <= LONGEST_REMEMBERED]
-        self._remembered.update(zip(pieces[short], counts[short].tolist()))
+        return cuts, bounds_of(self._counts(data, cuts))
+
+    def _counts(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        pieces = cut_bytes(data, cuts)
+        slots, takers = self._slots.find(data, cuts)
+        slotless = np.flatnonzero(slots < 0)
+        others = pieces.take(slotless).dictionary_encode()
+        names = others.dictionary.to_numpy(zero_copy_only=False)
+        by_name = np.fromiter(map(self._remembered.get, names, repeat(-1)), np.int64, len(names))
+        new = np.flatnonzero(by_name < 0)
+        if len(takers) or len(new):
+            unseen = others.dictionary.take(new)
+            encoded = self._encode(pa.concat_arrays([pieces.take(takers), unseen]))
+            self._slot_counts[slots[takers]], by_name[new] = np.split(encoded, [len(takers)])
+            if len(self._remembered) > REMEMBERED_PIECES:
+                self._remembered.clear()
+            short = new[pc.binary_length(unseen).to_numpy() <= LONGEST_REMEMBERED]
+            self._remembered.update(zip(names[short], by_name[short].tolist()))
+        counts = self._slot_counts[slots].astype(np.int64)
+        counts[slotless] = by_name[others.indices.to_numpy()]
+        return counts
+
+    def _encode(self, pieces: pa.Array) -> np.ndarray:
+        counts = np.zeros(len(pieces), np.int64)
+        is_long = pc.binary_length(pieces).to_numpy() > LONGEST_MATCHED
+        if not is_long.all():
+            counts[~is_long] = self._encode_together(pieces.filter(~is_long))
+        counts[is_long] = [self._encode_alone(piece.as_py()) for piece in pieces.filter(is_long)]
         return counts
 
-    def _encode_together(self, pieces: np.ndarray) -> np.ndarray:
+    def _encode_together(self, pieces: pa.Array) -> np.ndarray:
         """One call encodes them all. The separator has a safe cut inside, so no piece holds it."""
-        text = SEPARATOR.encode().join([*pieces, b""]).decode(errors="replace")
+        separated, _ = flat_bytes(pc.binary_join_element_wise(pieces, b"", SEPARATOR.encode()))
+        text = separated.tobytes().decode(errors="replace")
         tokens = self._encoding.encode_to_numpy(text, allowed_special="all")
         return np.diff(np.flatnonzero(tokens == self._separator), prepend=-1) - 1
 

@@ -8,14 +8,14 @@ import pyarrow as pa
 import xxhash
 
 from tieout.llm.arrays import (
+    LONGEST_PACKED,
     bounds_of,
     cut_bytes,
-    enumerate_groups,
     extend_hashes,
     flat_bytes,
-    hash_order,
-    run_starts,
+    pack_bytes,
     scramble,
+    sort_hashes,
 )
 
 SPACE = ord(" ")
@@ -29,17 +29,22 @@ class Words(NamedTuple):
     """The words of several texts, in order.
 
     Attributes:
-        letters: The bytes of all words end to end, lower-cased.
-        starts: Where each word begins in the bytes of the texts laid end to end.
+        folded: The bytes of the texts end to end, lower-cased, with only spaces between words.
+        starts: Where each word begins in them.
         ends: Where each word ends there.
         bounds: The number of each text's first word, and then the number of all words.
     """
 
-    letters: np.ndarray
+    folded: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
 
+    @property
+    def letters(self) -> np.ndarray:
+        """The bytes of all words end to end."""
+        return self.folded[self.folded != SPACE]
+
 
 class Shingles(NamedTuple):
     """The 64-bit hashes of shingles, each with the number of the text that holds it."""
@@ -53,9 +58,11 @@ class Shingles(NamedTuple):
 
     def once_per_text(self) -> np.ndarray:
         """The indices, ascending, of one occurrence of each shingle in each text."""
-        tagged = self.keys + scramble(self.holders.astype(np.uint64))
-        order = hash_order(tagged)
-        return np.sort(order[run_starts(tagged[order])])
+        tags = scramble(np.arange(self.holders.max(initial=0) + 1, dtype=np.uint64))
+        order, tagged = sort_hashes(tags[self.holders] + self.keys)
+        is_first = np.ones(len(order), bool)
+        is_first[order[1:][tagged[1:] == tagged[:-1]]] = False
+        return np.flatnonzero(is_first)
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, folding: bytes = BY_WHITE_SPACE) -> Words:
@@ -68,24 +75,43 @@ def split_words(texts: pa.Array | pa.ChunkedArray, folding: bytes = BY_WHITE_SPA
     breaks[bounds] = True
     starts = np.flatnonzero(breaks[:-1] & inside)
     ends = np.flatnonzero(breaks[1:] & inside) + 1
-    return Words(folded[inside], starts, ends, np.searchsorted(starts, bounds))
+    return Words(folded, starts, ends, np.searchsorted(starts, bounds))
 
 
 def word_shingles(hashes: np.ndarray, bounds: np.ndarray, width: int) -> Shingles:
     """Every run of ``width`` hashed words. A text with fewer, but not none, is one shingle."""
     n_words = np.diff(bounds)
-    holders, places = enumerate_groups(np.maximum(n_words - width + 1, np.minimum(n_words, 1)))
-    first, last = bounds[holders] + places, bounds[holders + 1] - 1
-    keys = hashes[first]
+    keys = hashes.copy()
     for step in range(1, width):
-        longer = extend_hashes(keys, hashes[np.minimum(first + step, last)])
-        keys = np.where(first + step <= last, longer, keys)
-    return Shingles(keys, holders)
+        ended = bounds[:-1][(n_words > 0) & (n_words <= step)]
+        whole_texts = keys[ended]
+        keys[:-step] = extend_hashes(keys[:-step], hashes[step:])
+        keys[ended] = whole_texts
+    counts = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
+    stretches = np.column_stack([counts, n_words - counts]).ravel()
+    begins_shingle = np.repeat(np.tile([True, False], len(counts)), stretches)
+    return Shingles(keys[begins_shingle], np.repeat(np.arange(len(counts)), counts))
+
+
+def word_keys(words: Words) -> np.ndarray:
+    """A 64-bit hash of each word, to compare words by. Only long ones are hashed one at a time."""
+    sizes = words.ends - words.starts
+    low, high = pack_bytes(words.folded, words.starts, sizes)
+    keys = scramble(scramble(low) + high)
+    long = np.flatnonzero(sizes > LONGEST_PACKED)
+    edges = np.append(0, np.column_stack([words.starts[long], words.ends[long]]))
+    spellings = cut_bytes(words.folded, edges).take(2 * np.arange(len(long)) + 1)
+    keys[long] = _xxh3(spellings)
+    return keys
 
 
 def word_hashes(words: Words) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    encoded = cut_bytes(words.letters, bounds_of(words.ends - words.starts)).dictionary_encode()
+    """The XXH3 hash of each word, for signatures whose outcome depends on the very values."""
+    return _xxh3(cut_bytes(words.letters, bounds_of(words.ends - words.starts)))
+
+
+def _xxh3(values: pa.Array) -> np.ndarray:
+    encoded = values.dictionary_encode()
     spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     return hashes[encoded.indices.to_numpy()]
