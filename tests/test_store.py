@@ -3,7 +3,7 @@
 import pytest
 
 from tests.small_tables import LOADED, MONTH_END, PERIOD
-from tests.support import data_files, frame
+from tests.support import bag, data_files, frame
 from tieout.schemas import LEDGER
 from tieout.sources.store import Store, Table
 
@@ -43,6 +43,18 @@ def test_replacing_dates_keeps_the_others_and_deletes_no_file(spark, tmp_path):
     assert len(store.unused_folders(LINES)) == 2
 
 
+def test_partitions_are_listed_without_reading_a_file(spark, awkward_books, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.append(LINES, awkward_books.ledger.limit(0))
+    assert store.partitions(LINES).collect() == []
+
+    for _ in range(2):
+        store.append(LINES, awkward_books.ledger)
+    partitions, runs = store.partitions(LINES), awkward_books.ledger.select("period", "run_id")
+    assert (partitions.dtypes, bag(partitions)) == (runs.dtypes, bag(runs.distinct()))
+    assert partitions.inputFiles() == []
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit(writer="first")

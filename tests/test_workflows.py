@@ -239,6 +239,20 @@ def test_a_first_close_writes_the_positions_once(spark, awkward_books, awkward_d
     assert Store(spark, store_dir).unused_folders(stored_books.STORED_POSITIONS) == []
 
 
+def test_a_first_close_reads_the_source_ledger_once(spark, awkward_books, awkward_dir, store_dir):
+    lines_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        lines_read.add(1)
+        return True
+
+    books = awkward_books.replace(ledger=awkward_books.ledger.where(counted.asNondeterministic()()))
+    result = close.close_from_deliveries(books, store_dir)
+    assert_matches_sql(result, "close_from_deliveries", awkward_dir)
+    assert lines_read.value == awkward_books.ledger.count()
+
+
 def test_a_first_close_that_is_stopped_starts_over(spark, awkward_books, awkward_dir, store_dir):
     with stopped_before_commit():
         close.close_from_deliveries(awkward_books, store_dir)

@@ -42,9 +42,13 @@ def collect_latest_runs(ledger: DataFrame) -> dict[date, int]:
     return dict(latest_runs(ledger).collect())
 
 
-def latest_run_per_period(ledger: DataFrame) -> DataFrame:
-    """The lines of every period's latest run. The lines themselves are not shuffled."""
-    return ledger.join(F.broadcast(latest_runs(ledger)), list(RUN), "left_semi")
+def latest_run_per_period(ledger: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """The lines of every period's latest run. The lines themselves are not shuffled.
+
+    Pass the ledger's ``(period, run_id)`` pairs as ``runs`` if they are known, to save a scan.
+    """
+    latest = latest_runs(ledger if runs is None else runs)
+    return ledger.join(F.broadcast(latest), list(RUN), "left_semi")
 
 
 def latest_run(ledger: DataFrame, period: date, run_id: int | None = None) -> DataFrame:

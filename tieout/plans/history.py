@@ -47,13 +47,18 @@ def portfolio_reconciliation_history(books: Books) -> DataFrame:
     return compare_portfolios(ledger, holdings, books.portfolios, RUN)
 
 
-def field_reconciliation_history(books: Books) -> DataFrame:
-    """The comparison per field for every listed portfolio and every period with a run."""
-    holdings = _portfolio_periods(books).join(
+def field_reconciliation_history(
+    books: Books, runs: DataFrame | None = None, tasks: int | None = None
+) -> DataFrame:
+    """The comparison per field for every listed portfolio and every period with a run.
+
+    The books are scanned for the ledger's ``runs`` and the number of ``tasks`` unless given them.
+    """
+    holdings = _portfolio_periods(books, runs).join(
         holdings_by_portfolio(books.positions), list(PORTFOLIO_PERIOD), "left"
     )
-    tasks = task_count(books.ledger, books.positions)
-    return compare_fields(latest_ledger_by_field(books, tasks), holdings, tasks=tasks)
+    tasks = tasks or task_count(books.ledger, books.positions)
+    return compare_fields(latest_ledger_by_field(books, tasks, runs), holdings, tasks=tasks)
 
 
 def booked_field_history(books: Books) -> DataFrame:
@@ -67,9 +72,11 @@ def booked_field_history(books: Books) -> DataFrame:
     return compare_fields(latest_ledger_by_field(books, tasks), listed, tasks=tasks)
 
 
-def latest_ledger_by_field(books: Books, tasks: int | None = None) -> DataFrame:
+def latest_ledger_by_field(
+    books: Books, tasks: int | None = None, runs: DataFrame | None = None
+) -> DataFrame:
     """The unrounded ledger side of the field history."""
-    lines, tasks = latest_run_per_period(books.ledger), tasks or task_count(books.ledger)
+    lines, tasks = latest_run_per_period(books.ledger, runs), tasks or task_count(books.ledger)
     return ledger_by_field(lines, books.accounts, books.portfolios, tasks=tasks)
 
 
@@ -164,5 +171,6 @@ def summary_field_bridge(books: Books) -> DataFrame:
     )
 
 
-def _portfolio_periods(books: Books) -> DataFrame:
-    return for_every_period(listed_portfolios(books.portfolios), latest_runs(books.ledger))
+def _portfolio_periods(books: Books, runs: DataFrame | None = None) -> DataFrame:
+    latest = latest_runs(books.ledger if runs is None else runs)
+    return for_every_period(listed_portfolios(books.portfolios), latest)

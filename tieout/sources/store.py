@@ -77,6 +77,18 @@ class Store:
         """The table's rows with their declared types: all of them, or those of some dates."""
         return self._read(table, self._folders_of(table, dates))
 
+    def partitions(self, table: Table) -> DataFrame:
+        """The dates and numbers of each partition with rows, from the manifest. Nothing is read."""
+        names = sorted(set(map(dirname, self._folders_of(table))))
+        folder = F.explode(F.lit(names).cast("array<string>")).alias("folder")
+        levels = F.str_to_map("folder", F.lit("/"), F.lit("="))
+        values = [
+            F.nullif(levels[name], F.lit(NULL_PARTITION)).cast(table.schema[name].dataType)
+            for name in table.partition_by
+        ]
+        folders = self.spark.range(1, numPartitions=1).select(folder)
+        return folders.select(values).toDF(*table.partition_by)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
         self.replace(table, rows, dates=())

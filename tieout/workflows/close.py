@@ -6,7 +6,7 @@ what is left to do. The opening books are committed with the first deliveries, s
 positions are written only once.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tieout.operators.periods import distinct_dates
 from tieout.operators.runs import latest_runs
+from tieout.operators.scaling import task_count
 from tieout.plans.breaks import BREAK_KEY
 from tieout.plans.comparisons import FIELD_ROW
 from tieout.plans.history import field_reconciliation_history
@@ -49,20 +50,8 @@ def close_from_deliveries(books: Books, store_dir: str) -> DataFrame:
     the periods that those touch. Bad lines and undated corrections go to quarantine tables.
     """
     store = Store(books.spark, store_dir)
-    is_new = not store.has(OPENING_DIFFERENCES)
-    opening_positions = books.positions if is_new else None
-
-    def update_ledger() -> list[date]:
-        opened = _open_ledger(store, books) if is_new else []
-        return opened + _post_extract(store, books.table("ledger_extract"))
-
-    touched = run_together(
-        books.spark,
-        update_ledger,
-        lambda: take_corrections(store, books.table("position_corrections"), opening_positions),
-    )
-    _commit_as_pending(store, (day for days in touched for day in days))
-    _reconcile_pending(store, books)
+    take_deliveries = _update_books if store.has(OPENING_DIFFERENCES) else _open_books
+    _commit_result(store, take_deliveries(store, books))
     return store.read(CLOSE_RESULT)
 
 
@@ -71,22 +60,49 @@ def is_complete(store: Store) -> bool:
     return store.notes.get("complete", False)
 
 
-def _open_ledger(store: Store, books: Books) -> list[date]:
-    opening = field_reconciliation_history(books)
-    differences = opening.withColumnRenamed("difference", "previous_difference")
-    *_, periods = run_together(
+def _open_books(store: Store, books: Books) -> DataFrame:
+    """Commit the opening books with their first deliveries, and return the updated history.
+
+    The source ledger is read only to be copied. The copy's folders then tell its periods and runs,
+    and let both comparisons skip the lines of superseded runs.
+    """
+    _, corrected = run_together(
         books.spark,
         lambda: store.replace(STORED_LEDGER, books.ledger),
-        lambda: store.replace(OPENING_DIFFERENCES, differences),
-        lambda: distinct_dates(books.ledger),
+        lambda: take_corrections(store, books.table("position_corrections"), books.positions),
     )
-    return periods
+    opening = books.replace(ledger=store.read(STORED_LEDGER))
+    opening_runs = store.partitions(STORED_LEDGER)
+
+    _post_extract(store, books.table("ledger_extract"))
+    runs = store.partitions(STORED_LEDGER)
+    periods = {*distinct_dates(runs), *corrected}
+    updated = _stored_books(store, books, periods)
+    # Deliveries only add rows, so this many tasks are enough for the opening books too.
+    tasks = task_count(updated.ledger, updated.positions)
+
+    before = field_reconciliation_history(opening, opening_runs, tasks)
+    differences = before.withColumnRenamed("difference", "previous_difference")
+    store.replace(OPENING_DIFFERENCES, differences)
+    _commit_as_pending(store, periods)
+    return field_reconciliation_history(updated, runs, tasks)
+
+
+def _update_books(store: Store, books: Books) -> DataFrame:
+    """Commit further deliveries, and return the updated history of the pending periods."""
+    posted, corrected = run_together(
+        books.spark,
+        lambda: distinct_dates(_post_extract(store, books.table("ledger_extract"))),
+        lambda: take_corrections(store, books.table("position_corrections")),
+    )
+    _commit_as_pending(store, posted + corrected)
+    return field_reconciliation_history(_stored_books(store, books, _pending(store)))
 
 
-def _post_extract(store: Store, extract: DataFrame) -> list[date]:
+def _post_extract(store: Store, extract: DataFrame) -> DataFrame:
     lines = take_extract(store, materialize(parse_ledger_extract(extract)))
     store.append(STORED_LEDGER, lines.withColumn("loaded_at", F.current_timestamp()))
-    return distinct_dates(lines)
+    return lines
 
 
 def _commit_as_pending(store: Store, periods: Iterable[date]) -> None:
@@ -94,13 +110,18 @@ def _commit_as_pending(store: Store, periods: Iterable[date]) -> None:
     store.commit(pending=sorted(pending), complete=is_complete(store) and not pending)
 
 
-def _reconcile_pending(store: Store, books: Books) -> None:
-    periods = list(map(date.fromisoformat, store.notes["pending"]))
+def _pending(store: Store) -> list[date]:
+    return list(map(date.fromisoformat, store.notes["pending"]))
+
+
+def _stored_books(store: Store, books: Books, periods: Collection[date]) -> Books:
     ledger, positions = store.read(STORED_LEDGER, periods), store.read(STORED_POSITIONS, periods)
-    result = (
-        field_reconciliation_history(books.replace(ledger=ledger, positions=positions))
-        .join(F.broadcast(latest_runs(ledger)), "period")
-        .join(store.read(OPENING_DIFFERENCES, periods), list(BREAK_KEY), "left")
-    )
-    store.replace(CLOSE_RESULT, result, periods)
+    return books.replace(ledger=ledger, positions=positions)
+
+
+def _commit_result(store: Store, history: DataFrame) -> None:
+    periods = _pending(store)
+    compared = history.join(store.read(OPENING_DIFFERENCES, periods), list(BREAK_KEY), "left")
+    runs = latest_runs(store.partitions(STORED_LEDGER))
+    store.replace(CLOSE_RESULT, compared.join(F.broadcast(runs), "period"), periods)
     store.commit(pending=[], complete=True)
