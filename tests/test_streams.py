@@ -6,10 +6,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.small_tables import LOADED, PERIOD
+from tests.small_tables import LOADED, MONTH_END, PERIOD, SMALL_TABLES
 from tests.support import arrow_table, assert_matches_sql, bag, deliver, stopped_before_commit
 from tieout import Books, Source
 from tieout.jobs import streams
+from tieout.schemas import INPUT_SCHEMAS
 from tieout.sources.store import Store
 from tieout.streaming import ledger, reconciliation, requests
 from tieout.streaming.sinks import await_all
@@ -174,6 +175,60 @@ def test_the_subtotals_of_a_period_do_not_pile_up(spark, small_books, tmp_path,
     assert max(files_read) == 1
 
 
+@pytest.fixture
+def reconcile(spark, tmp_path):
+    """Deliver lines and lots as one batch, hold the comparison against SQL and give the store."""
+    for table in INPUT_SCHEMAS.keys() - {"ledger", "positions"}:
+        deliver(tmp_path, table, SMALL_TABLES.get(table, []))
+
+    def run(lines, lots):
+        deliver(tmp_path, "ledger", [(*line, LOADED) for line in lines])
+        deliver(tmp_path, "positions", [(*lot, 1, LOADED) for lot in lots])
+        result = streams.stream_portfolio_reconciliation(spark, str(tmp_path), f"{tmp_path}/store")
+        assert_matches_sql(result, "stream_portfolio_reconciliation", tmp_path)
+        return Store(spark, f"{tmp_path}/store")
+
+    return run
+
+
+def test_only_subtotals_that_still_count_are_read_from_the_store(reconcile, monkeypatch):
+    folders_read, read = set(), Store.read
+
+    def noting(store, table, dates=None):
+        rows = read(store, table, dates)
+        if table is not reconciliation.COMPARISON:
+            folders_read.update(path.split("/")[-3] for path in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Store, "read", noting)
+    lot = ("Y", "Portfolio123", "USD", 0, 7, -2, 1)
+    reconcile([(PERIOD, 1, "1000", "MP1", 9), (MONTH_END, 1, "1000", "MP1", 4)], [(PERIOD, *lot)])
+    assert folders_read == set()
+
+    reload, addition = (PERIOD, 2, "1100", "MP1", 3), (MONTH_END, 1, "1010", "MP1", -6)
+    reconcile([reload, addition], [(MONTH_END, *lot)])
+    assert folders_read == {f"period={MONTH_END}", f"position_date={PERIOD}"}
+
+
+def test_subtotals_keep_nulls_repeats_and_fields_that_net_to_zero(reconcile):
+    lines = [("1000", "MP1", 5), ("1000", "MP1", 5), ("1100", "MP1", None), ("1000", None, 1)]
+    lines += [("1200", "MP2", 3), ("1200", "MP2", -3), ("1900", "MP3", 8), (None, "MP3", 8)]
+    lots = [(PERIOD, "Y", owner, None, 1, None, 2, -3) for owner in ("Portfolio123", None)]
+    reconcile([(PERIOD, 1, *line) for line in lines], lots * 2)
+    store = reconcile([], [])
+
+    assert bag(store.read(reconciliation.LEDGER_SUBTOTALS).drop("period", "run_id")) == {
+        ("MP1", "Book Value", 10): 1,
+        ("MP1", "Accrued Interest - Asset", 0): 1,
+        ("MP2", "Unrealized Gain/Loss - Asset", 0): 1,
+        (None, "Book Value", 1): 1,
+    }
+    assert bag(store.read(reconciliation.HOLDINGS_SUBTOTALS)) == {
+        (PERIOD, "Portfolio123", None, 0, 4, -6): 1,
+        (PERIOD, None, None, 0, 4, -6): 1,
+    }
+
+
 def test_a_stop_between_the_two_request_outputs_loses_and_repeats_nothing(spark, tmp_path):
     def outcomes():
         checked = streams.stream_request_checks(spark, str(tmp_path), f"{tmp_path}/store")

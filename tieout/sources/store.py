stream_portfolio_reconciliation: total a batch only once

Symptom: A batch's finished subtotals were totalled a second time, written and read straight back, even for periods with nothing stored to add them to.
Evidence: On 0.11 GB it read 9,320,384 rows for 7,035,066 of input and shuffled 277 MB in 28 stages; subtotals travelled as one row per field, and the largest task held 168 MB.
Fix: Keep one subtotal row per product with its fields side by side, and store and compare new or reloaded periods straight from it; only continued periods are merged with the store.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1199 -> 869 s, shuffle 2.80 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 7.91 -> 5.15 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 839 -> 268 MB; at 6 GB of input CPU 4190 -> 2776 s, shuffle 16.59 -> 10.94 GB, spill 5.59 -> 0.07 GB, read 47.09 -> 30.38 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 973 -> 537 MB; with hot keys, at 1 GB of input CPU 926 -> 852 s, shuffle 2.51 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 4.96 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 738 -> 268 MB.

@@ -73,6 +73,10 @@ class Store:
         """Whether the table has been written, be it without rows."""
         return table.name in self._folders
 
+    def holds(self, table: Table, day: date) -> bool:
+        """Whether the table has rows for that date."""
+        return bool(self._folders_of(table, [day]))
+
     def read(self, table: Table, dates: Collection[date | None] | None = None) -> DataFrame:
         """The table's rows with their declared types: all of them, or those of some dates."""
         return self._read(table, self._folders_of(table, dates))

@@ -1,13 +1,21 @@
 """The summary of all portfolios, kept current while ledger and position loads both arrive."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.fields import SUMMARY_MEASURES
-from tieout.operators.filters import classified_only, include_fields, live_positions, with_values
+from tieout.fields import RECONCILED_FIELDS, SUMMARY_MEASURES
+from tieout.operators.filters import (
+    classified_only,
+    for_periods,
+    include_fields,
+    live_positions,
+    with_values,
+)
 from tieout.operators.joins import known_portfolios_only, with_accounts
 from tieout.operators.layout import stack_rows
 from tieout.operators.periods import distinct_dates
@@ -20,9 +28,10 @@ from tieout.schemas import DATE, LEDGER_LINE, NUMBER, TEXT, TOTAL, schema_of
 from tieout.sources.store import Store, Table
 from tieout.sources.workspace import cached, run_together
 from tieout.streaming.sinks import merge_into_store
-from tieout.workflows.current_ledger import advance_runs
+from tieout.workflows.current_ledger import RunChanges, advance_runs
 
-PRODUCT_FIELD = (*RUN, "major_product", "financial_field")
+PRODUCT = (*RUN, "major_product")
+PRODUCT_FIELD = (*PRODUCT, "financial_field")
 
 COMPARISON = Table("comparison", HISTORY_ROW, ("period",))
 LEDGER_SUBTOTALS = Table(
@@ -54,20 +63,21 @@ def start_portfolio_reconciliation(
 
     Both streams feed one query, so the store has one writer and one commit per batch. A batch is
     read once, into subtotals. These are added to the stored subtotals of the periods it touches,
-    which they then replace, so a batch costs the same however many came before it.
+    which they then replace, so a batch costs the same however many came before it. Those of a new
+    period or a reload have nothing to be added to, and are stored and compared as they are.
     """
 
     def merge(store: Store, batch: DataFrame) -> None:
         with cached(_subtotals(batch, accounts)) as arrived:
-            runs = advance_runs(store, arrived).accepted
-            dates = distinct_dates(arrived, "position_date")
-            run_together(
+            runs = advance_runs(store, arrived)
+            dates = set(distinct_dates(arrived, "position_date"))
+            periods = {*runs.accepted, *dates}
+            ledger, holdings = run_together(
                 store.spark,
-                lambda: _add_ledger(store, arrived, runs),
-                lambda: _add_holdings(store, arrived, dates),
+                lambda: _add_ledger(store, arrived, runs, periods),
+                lambda: _add_holdings(store, arrived, dates, periods),
             )
-        periods = {*runs, *dates}
-        store.replace(COMPARISON, _compare(store, periods, portfolios), periods)
+            store.replace(COMPARISON, _compare(ledger, holdings, portfolios), periods)
 
     arrivals = stack_rows(
         [
@@ -79,28 +89,72 @@ def start_portfolio_reconciliation(
 
 
 def _subtotals(batch: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Lines outside the reconciled fields keep only their run, which may supersede another."""
-    labelled = with_accounts(batch, include_fields(accounts), how="left")
-    product = F.when(F.col("financial_field").isNotNull(), F.col("major_product"))
-    return measure_totals(
-        labelled.withColumn("major_product", product),
-        ["balance", *SUMMARY_MEASURES],
-        [*PRODUCT_FIELD, *HOLDING_GROUP],
-    )
-
-
-def _add_ledger(store: Store, arrived: DataFrame, runs: dict[date, int]) -> None:
-    both = stack_rows([store.read(LEDGER_SUBTOTALS, runs), classified_only(arrived)])
-    store.replace(LEDGER_SUBTOTALS, net_totals(for_runs(both, runs), PRODUCT_FIELD), runs)
+    """One row per run and product or per group of holdings, with its amounts side by side.
 
+    ``amount_<n>`` is a product's nth reconciled field, or the holdings' nth measure. ``lines_<n>``
+    tells a field without lines from one that nets to zero. Lines outside the reconciled fields
+    keep only their run, which may supersede another.
+    """
+    field = F.col("financial_field")
+    values = {}
+    for n, name in enumerate(RECONCILED_FIELDS):
+        values[f"amount_{n}"] = F.when(field == name, F.col("balance"))
+        values[f"lines_{n}"] = F.when(field == name, 1)
+    for n, measure in enumerate(SUMMARY_MEASURES):
+        values[f"amount_{n}"] = F.coalesce(values[f"amount_{n}"], measure)
 
-def _add_holdings(store: Store, arrived: DataFrame, dates: list[date]) -> None:
-    stored = store.read(HOLDINGS_SUBTOTALS, dates)
-    both = stack_rows([stored, with_values(arrived, "position_date")])
-    store.replace(HOLDINGS_SUBTOTALS, currency_totals(both, SUMMARY_MEASURES), dates)
+    labelled = with_accounts(batch, include_fields(accounts), how="left")
+    product = F.when(field.isNotNull(), F.col("major_product"))
+    rows = labelled.withColumns({"major_product": product, **values})
+    return measure_totals(rows, list(values), [*PRODUCT, *HOLDING_GROUP])
+
+
+def _add_ledger(
+    store: Store, arrived: DataFrame, runs: RunChanges, periods: set[date]
+) -> DataFrame:
+    fields = []
+    for n, name in enumerate(RECONCILED_FIELDS):
+        fields += [F.when(F.col(f"lines_{n}") > 0, name), F.col(f"amount_{n}")]
+    stacked = F.stack(F.lit(len(RECONCILED_FIELDS)), *fields).alias("financial_field", "balance")
+    booked = classified_only(for_runs(arrived, runs.accepted).select(*PRODUCT, stacked))
+
+    dates = set(runs.accepted)
+    new = {day for day in dates if day in runs.superseded or not store.holds(LEDGER_SUBTOTALS, day)}
+    add_up = partial(net_totals, keys=PRODUCT_FIELD)
+    return _add(store, LEDGER_SUBTOTALS, booked, add_up, new, dates - new, periods)
+
+
+def _add_holdings(
+    store: Store, arrived: DataFrame, dates: set[date], periods: set[date]
+) -> DataFrame:
+    measures = [F.col(f"amount_{n}").alias(name) for n, name in enumerate(SUMMARY_MEASURES)]
+    held = with_values(arrived, "position_date").select(*HOLDING_GROUP, *measures)
+
+    new = {day for day in dates if not store.holds(HOLDINGS_SUBTOTALS, day)}
+    add_up = partial(currency_totals, measures=SUMMARY_MEASURES)
+    return _add(store, HOLDINGS_SUBTOTALS, held, add_up, new, dates - new, periods)
+
+
+def _add(
+    store: Store,
+    table: Table,
+    subtotals: DataFrame,
+    add_up: Callable[[DataFrame], DataFrame],
+    new: set[date],
+    continued: set[date],
+    periods: set[date],
+) -> DataFrame:
+    """Store the ``new`` dates as they are, and add the ``continued`` ones to what is stored.
+
+    Returns the table's rows for ``periods``, without reading the new dates back.
+    """
+    column = table.partition_by[0]
+    whole = for_periods(subtotals, column, new)
+    parts = stack_rows([store.read(table, continued), for_periods(subtotals, column, continued)])
+    store.replace(table, stack_rows([add_up(parts), whole]), new | continued)
+    return stack_rows([store.read(table, periods - new), whole])
 
 
-def _compare(store: Store, periods: set[date], portfolios: DataFrame) -> DataFrame:
-    products = gross_totals(store.read(LEDGER_SUBTOTALS, periods), [*RUN, "major_product"])
-    listed = known_portfolios_only(store.read(HOLDINGS_SUBTOTALS, periods), portfolios)
-    return compare_portfolios(products, listed, portfolios, RUN)
+def _compare(ledger: DataFrame, holdings: DataFrame, portfolios: DataFrame) -> DataFrame:
+    listed = known_portfolios_only(holdings, portfolios)
+    return compare_portfolios(gross_totals(ledger, PRODUCT), listed, portfolios, RUN)
